@@ -1,0 +1,56 @@
+"""From raw model outputs to cautious decisions."""
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardline.functions import sql
+from wardline.functions.binding import let
+
+# Probabilities this close to the top one are a tie, which goes to the graver class.
+TIE_TOLERANCE = 1e-9
+# A decision is flagged as uncertain when its top probability is below these.
+TRIAGE_CONFIDENCE = 0.50
+DISEASE_CONFIDENCE = 0.40
+IMAGE_CONFIDENCE = 0.50
+# A COVID-19 probability above this raises a clinical alert.
+COVID_ALERT_PROBABILITY = 0.80
+# A differential lists up to three diseases that are at least this likely relative to the first.
+DIFFERENTIAL_SIZE = 3
+DIFFERENTIAL_RATIO = 0.70
+
+
+def all_finite(numbers: Sequence[str]) -> Column:
+    """Whether none of the SQL expressions is null, infinite or NaN, which Spark orders above every number."""
+    return F.expr(" AND ".join(f"abs({number}) < double('inf')" for number in numbers))
+
+
+def most_probable(probabilities: Mapping[str, str], tolerance: float = TIE_TOLERANCE) -> Column:
+    """The first class whose probability, given as a SQL expression, is within ``tolerance`` of the top one."""
+    top = f"greatest({', '.join(probabilities.values())})"
+    branches = " ".join(
+        f"WHEN {top} - {probability} <= {sql.literal(tolerance)} THEN {sql.literal(label)}"
+        for label, probability in probabilities.items()
+    )
+    return F.expr(f"CASE {branches} END")
+
+
+def softmax(logits: Sequence[str]) -> list[Column]:
+    """One probability per SQL expression. Shifting by the largest keeps them finite for logits of any size."""
+    weights = [f"exp({logit} - greatest({', '.join(logits)}))" for logit in logits]
+    return [F.expr(f"{weight} / ({' + '.join(weights)})") for weight in weights]
+
+
+def differential(entries: Column, ratio: float = DIFFERENTIAL_RATIO) -> Column:
+    """The likeliest of the ``(label, probability)`` entries and its close rivals, ties by label; empty if none."""
+    usable = F.filter(entries, lambda entry: entry["label"].isNotNull() & (F.abs(entry["probability"]) < math.inf))
+    keyed = F.transform(usable, lambda entry: F.struct((-entry["probability"]).alias("rank"), entry.alias("entry")))
+    likeliest = F.slice(F.sort_array(keyed), 1, DIFFERENTIAL_SIZE)["entry"]
+
+    def close_to_first(top: Column) -> Column:
+        floor = F.get(top, 0)["probability"] * ratio
+        return F.filter(top, lambda entry, place: (place == 0) | (entry["probability"] >= floor))
+
+    return F.coalesce(let(likeliest, close_to_first), F.array())

@@ -1,0 +1,80 @@
+"""A small convolutional network over one flat weight vector, so that Spark can average many tasks' copies."""
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from wardline.imaging import pictures
+
+CLASSES = 3
+# Channels of the input and of each 3x3 convolution, every one of which halves the picture.
+CHANNELS = (1, 12, 24, 32)
+
+# Each layer is a matrix whose last row is its bias.
+_SHAPES = [(9 * inputs + 1, outputs) for inputs, outputs in zip(CHANNELS, CHANNELS[1:])]
+_SHAPES.append(((pictures.SIDE >> len(_SHAPES)) ** 2 * CHANNELS[-1] + 1, CLASSES))
+_ENDS = np.cumsum([rows * columns for rows, columns in _SHAPES])
+
+HEAD = slice(int(_ENDS[-2]), None)
+ALL_LAYERS = slice(None)
+
+
+def initial_weights(seed: int) -> np.ndarray:
+    """Random convolutions scaled to their fan-in, and a head that favours no class."""
+    random = np.random.default_rng(seed)
+    weights = np.zeros(_ENDS[-1], np.float32)
+    for layer in _layers(weights)[:-1]:
+        layer[:-1] = random.normal(0, np.sqrt(2 / len(layer)), layer[:-1].shape)
+    return weights
+
+
+def probabilities(weights: np.ndarray, stack: np.ndarray) -> np.ndarray:
+    """The class probabilities of each picture."""
+    return _forward(_layers(weights), stack)[0]
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Each row of logits as probabilities."""
+    odds = np.exp(logits - logits.max(1, keepdims=True), dtype=np.float64)
+    return odds / odds.sum(1, keepdims=True)
+
+
+def gradient(
+    weights: np.ndarray, stack: np.ndarray, labels: np.ndarray, emphasis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of the mean cross-entropy, each picture weighted by its ``emphasis``, and the probabilities."""
+    layers, slope = _layers(weights), np.empty_like(weights)
+    predicted, inputs, outputs = _forward(layers, stack)
+    error = ((predicted - np.eye(CLASSES)[labels]) * emphasis[:, None] / len(stack)).astype(weights.dtype)
+    for depth, part in reversed(list(enumerate(_layers(slope)))):
+        part[:-1], part[-1] = inputs[depth].T @ error, error.sum(0)
+        if depth:
+            below = outputs[depth - 1]
+            spread = error @ layers[depth][:-1].T
+            spread = spread.reshape(below.shape) if depth == len(outputs) else _scatter(spread, below.shape)
+            error = (spread * (below > 0)).reshape(-1, below.shape[-1])
+    return slope, predicted
+
+
+def _layers(weights: np.ndarray) -> list[np.ndarray]:
+    return [part.reshape(shape) for part, shape in zip(np.split(weights, _ENDS[:-1]), _SHAPES)]
+
+
+def _forward(layers: list[np.ndarray], stack: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    maps, inputs, outputs = stack[..., None], [], []
+    for layer in layers[:-1]:
+        windows = sliding_window_view(np.pad(maps, [(0, 0), (1, 0), (1, 0), (0, 0)]), (3, 3), (1, 2))[:, ::2, ::2]
+        inputs.append(np.moveaxis(windows, 3, -1).reshape(-1, len(layer) - 1))
+        maps = np.maximum(inputs[-1] @ layer[:-1] + layer[-1], 0).reshape(*windows.shape[:3], -1)
+        outputs.append(maps)
+    inputs.append(maps.reshape(len(stack), -1))
+    return softmax(inputs[-1] @ layers[-1][:-1] + layers[-1][-1]), inputs, outputs
+
+
+def _scatter(errors: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Add each window's error back onto the pixels that the window covered."""
+    count, side, _, channels = shape
+    windows = errors.reshape(count, side // 2, side // 2, 3, 3, channels)
+    padded = np.zeros((count, side + 1, side + 1, channels), errors.dtype)
+    for y, x in np.ndindex(3, 3):
+        padded[:, y : y + side - 1 : 2, x : x + side - 1 : 2] += windows[:, :, :, y, x]
+    return padded[:, 1:, 1:]

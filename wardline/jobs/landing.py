@@ -1,0 +1,87 @@
+"""Jobs on the landing zone: screening and cataloguing uploads, and stripping identifying columns from them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardline.functions import clock, csv_text, sql
+from wardline.jobs import events
+from wardline.operators.groups import with_group_aggregates
+from wardline.session import concurrently, materialize
+from wardline.sources import landing
+from wardline.sources.store import Store
+from wardline.vocabulary import IDENTIFYING_COLUMNS
+
+CATALOG_TABLE = "landing_catalog"
+STRIPPED_TABLE = "stripped_records"
+
+
+def run_id() -> Column:
+    """The id of the run that handles a file. It follows from the upload, so a retried run keeps it."""
+    day = F.translate(clock.utc_date("uploaded_at").cast("string"), "-", "")
+    return F.concat(F.lit("run-"), day, F.lit("-"), F.substring(F.sha2("file_key", 256), 1, 24))
+
+
+def identifying_names() -> Column:
+    """The distinct identifying names in a screened file's ``header``, as it spells them."""
+    pattern = sql.literal(rf"(?i)\A(?:{'|'.join(IDENTIFYING_COLUMNS)})\z")
+    return F.expr(f"if(accepted, array_distinct(filter(header, name -> regexp_like(name, {pattern}))), array())")
+
+
+def refusal_event() -> Column:
+    """The error event of a screened file, if it has a ``reason``."""
+    file, refused = F.col("file_key").alias("file"), F.col("reason").isNotNull()
+    return events.event("pipeline.file.rejected", "File refused", file, "reason", level="error", when=refused)
+
+
+def dropped_column_events(columns: DataFrame, at: str) -> DataFrame:
+    """A warning event for each row of ``run_id`` and ``column_name``."""
+    name = F.col("column_name").alias("column")
+    dropped = events.event("anonymization.dropped_column", "Identifying column dropped", name, level="warning")
+    return events.emit(columns, dropped, run="run_id", at=at)
+
+
+def screen_files(store: Store, files: DataFrame) -> DataFrame:
+    """Decide for each upload whether it is a readable CSV file, and record an error event for each that is not."""
+    screened = landing.screen(files).select("file_key", "uploaded_at", "accepted", "reason", "rows_in_csv")
+    verdicts = materialize(screened)
+    with store.commit() as commit:
+        runs = verdicts.withColumn("run_id", run_id())
+        events.record_once(commit, events.emit(runs, refusal_event(), run="run_id", at="uploaded_at"))
+    return verdicts.drop("uploaded_at")
+
+
+def catalog_files(store: Store, files: DataFrame) -> DataFrame:
+    """Store each upload's size and content hash, and mark those whose bytes were uploaded before."""
+    hashed = files.select(
+        "file_key",
+        "uploaded_at",
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        landing.content_hash().alias("content_hash"),
+    )
+    first_key = F.min(F.struct("uploaded_at", "file_key"))["file_key"].alias("first_key")
+    catalog = with_group_aggregates(hashed, ["content_hash"], ["file_key"], F.count("*").alias("copies"), first_key)
+    with store.commit() as commit:
+        return commit.replace(CATALOG_TABLE, catalog.withColumn("is_duplicate", F.expr("first_key != file_key")))
+
+
+def strip_identifying_columns(store: Store, files: DataFrame) -> DataFrame:
+    """Store the records of the readable files without identifying columns, and report what each file brought.
+
+    Returns ``file_key``, ``column_name`` and ``values_dropped``, the number of non-empty cells under that name.
+    """
+    leaking = landing.screen(files).withColumn("names", identifying_names())
+    # Only the records of a file with identifying names are split into cells.
+    split = leaking.withColumn("records", F.when(F.size("names") > 0, F.transform("records", csv_text.cells)))
+    filled = "size(filter(cells, (cell, place) -> cell != '' AND header[place] = name))"
+    counts = f"transform(names, name -> (name, aggregate(records, 0L, (total, cells) -> total + {filled})))"
+    per_name = split.select("file_key", "uploaded_at", F.inline(F.expr(counts)).alias("column_name", "values_dropped"))
+
+    with store.commit() as commit:
+        new_files = store.unseen(STRIPPED_TABLE, files, ["file_key"])
+        audit, _ = concurrently(
+            store.spark,
+            lambda: materialize(per_name),
+            lambda: commit.append(STRIPPED_TABLE, landing.parse(new_files)),
+        )
+        events.record_once(commit, dropped_column_events(audit.withColumn("run_id", run_id()), at="uploaded_at"))
+    return audit.drop("uploaded_at")
