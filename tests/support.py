@@ -3,9 +3,7 @@
 import json
 import uuid
 from datetime import UTC, datetime, timedelta
-from importlib import import_module
 from pathlib import Path
-from pkgutil import iter_modules
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +12,6 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardline import plans
 from wardline.plans.sql_files import read_sql
 from wardline.sources.tables import SCHEMAS
 
@@ -115,13 +112,6 @@ def values(frame, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
-def plan_named(name):
-    """The plan function of this name."""
-    areas = (area.name for area in iter_modules(plans.__path__) if area.ispkg)
-    modules = (import_module(f"{plans.__name__}.{area}.queries") for area in areas)
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 def run_sql(data_dir, query):
     """The rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:

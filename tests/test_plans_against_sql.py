@@ -3,7 +3,8 @@
 import pytest
 
 from tests import odd_rows
-from tests.support import assert_matches_sql, deliver, plan_named, run_sql, values
+from tests.support import assert_matches_sql, deliver, run_sql, values
+from wardline.plans.catalog import plan_named
 from wardline.plans.sql_files import sql_names
 
 

@@ -11,9 +11,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def unless_null(value: Column) -> Column:
-    """Selecting this gives ``value`` and drops the rows where it is null.
+def once(value: Column) -> Column:
+    """Selecting this gives ``value``, which later filters then read instead of computing it again.
 
-    A separate filter would be pushed below the projection and compute the value a second time.
+    Spark pushes a filter below a projection by copying the projected expressions into it, once per use and layer.
+    It never pushes one below the generator that produces its input.
     """
+    return F.explode(F.array(value))
+
+
+def unless_null(value: Column) -> Column:
+    """Like ``once``, but drops the rows where the value is null."""
     return F.explode(F.array_compact(F.array(value)))

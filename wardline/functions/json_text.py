@@ -1,51 +1,79 @@
-"""Strict reading of JSON objects held in text columns."""
+"""Strict reading and exact rewriting of JSON objects held in text columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardline.functions.binding import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 _END = "_end_of_text"
 
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING_OR_NUMBER = rf'"({_INSIDE_STRING})"|(-?[0-9][0-9.eE+-]*+)'
+_TAGGED_STRING_OR_NUMBER = rf'("):({_INSIDE_STRING}")|"([^:]++):"'
+
 
 def json_object(text: Column | str, fields: str) -> Column:
     """The ``fields`` (in DDL) of a complete JSON object, or null if the text is anything else.
 
     A field that is absent or of another JSON type is null, except that a string field takes any value as its
     text. Of a repeated key the last value counts.
-
-    ``from_json`` alone would accept trailing text and return the start of a cut-off object. Here the text is
-    read as the first item of a two-item array, so the second item is reached only if the first ends cleanly.
     """
-    length = F.octet_length(text)
-    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), length.cast("string"), F.lit("}]"))
-    schema = f"array<struct<{fields}, {_END} int>>"
 
-    def first_if_complete(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)[_END] == length), F.get(items, 0).dropFields(_END))
+    def if_complete(parsed: Column) -> Column:
+        # Trouble is either a field of another type or broken syntax. Only then is the text read a second time.
+        is_sound = parsed["trouble"].isNull() | is_json_object(text)
+        return F.when(_ends_cleanly(parsed, text) & is_sound, F.get(parsed["pair"], 0).dropFields(_END))
 
-    starts_as_object = F.regexp_like(text, F.lit(r"\A[ \t\r\n]*+\{"))
-    return F.when(starts_as_object, let(F.from_json(pair, schema, _STRICT), first_if_complete))
+    return F.when(_starts_as_object(text), let(_parse_as_pair(text, f"{fields}, "), if_complete))
 
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is one complete JSON object."""
-    return json_object(text, "unused string").isNotNull()
+    ends_cleanly = let(_parse_as_pair(text, ""), lambda parsed: _ends_cleanly(parsed, text))
+    return (_starts_as_object(text) & ends_cleanly).eqNullSafe(True)
 
 
-def object_entries(text: Column | str, value_type: str) -> Column:
-    """The ``(key, value)`` entries of a JSON object in the order of the text.
+def object_entries(text: Column | str) -> Column:
+    """The entries of a valid JSON object in the order of the text: each ``key``, and its ``value`` as JSON.
 
-    A repeated key keeps its first place and its last value.
+    Numbers keep their digits. A repeated key keeps its first place and its last value.
     """
+    # Spark's parser would round numbers and not tell "1" from 1. So they pass through it as ":1" and "1:".
+    tagged = F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"')
+
+    def untag(entry: Column) -> Column:
+        value = entry["value"]
+        as_json = (
+            F.when(value.startswith(":"), json_string(F.substr(value, F.lit(2))))
+            .when(value.endswith(":"), F.rtrim(value, F.lit(":")))
+            .otherwise(F.coalesce(F.regexp_replace(value, _TAGGED_STRING_OR_NUMBER, "$1$2$3"), F.lit("null")))
+        )
+        return json_entry(F.substr(entry["key"], F.lit(2)), as_json)
 
     def each_key_once(entries: Column) -> Column:
         keys = F.array_distinct(entries["key"])
         last_of_each = F.transform(keys, lambda key: F.element_at(F.filter(entries, lambda e: e["key"] == key), -1))
         return F.when(F.size(keys) == F.size(entries), entries).otherwise(last_of_each)
 
-    return let(F.map_entries(F.from_json(text, f"map<string, {value_type}>", _STRICT)), each_key_once)
+    return F.transform(let(F.map_entries(F.from_json(tagged, "map<string, string>")), each_key_once), untag)
+
+
+def json_entry(key: Column | str, value: Column) -> Column:
+    """An entry like those of ``object_entries``."""
+    return F.struct(F.lit(key).alias("key"), value.alias("value"))
+
+
+def object_text(entries: Column | str) -> Column:
+    """The JSON object with these entries, in their order."""
+    members = F.transform(entries, lambda entry: F.concat(json_string(entry["key"]), F.lit(":"), entry["value"]))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def json_string(text: Column) -> Column:
+    """Text as a JSON string, with characters beyond ASCII left as they are."""
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def string_value(value: Column) -> Column:
@@ -56,3 +84,21 @@ def string_value(value: Column) -> Column:
 def number_value(value: Column) -> Column:
     """A variant's value if it is a JSON number, else null."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+
+
+def _starts_as_object(text: Column | str) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
+def _parse_as_pair(text: Column | str, fields: str) -> Column:
+    """Read the text as the first item of a pair, whose second is reached only if the first ends cleanly.
+
+    ``from_json`` on the text itself would accept trailing garbage and return the start of a cut-off object.
+    """
+    length = F.octet_length(text).cast("string")
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":'), length, F.lit("}]}"))
+    return F.from_json(wrapped, f"pair array<struct<{fields}{_END} int>>, trouble string", _STRICT)
+
+
+def _ends_cleanly(parsed: Column, text: Column | str) -> Column:
+    return (F.size(parsed["pair"]) == 2) & (F.get(parsed["pair"], 1)[_END] == F.octet_length(text))

@@ -1,7 +1,4 @@
-"""JPEG files as grey pictures, read from their luminance.
-
-Baseline files are read exactly. Of a progressive file, the scans that only add low-order bits are skipped.
-"""
+"""Baseline and progressive JPEG files as grey pictures, read from their luminance."""
 
 import re
 import struct
@@ -88,25 +85,26 @@ class _Frame:
 
     def read_scan(self, header: bytes, coded: bytes, codes: dict[int, Codes], restart: int) -> None:
         tables, (first, last, precision) = dict(struct.iter_unpack("BB", header[1:-3])), header[-3:]
-        if self.luma not in tables or precision > 15:
+        if self.luma not in tables:
             return
-        alone = len(tables) == 1
+        alone, (refines, shift) = len(tables) == 1, divmod(precision, 16)
         rows, columns = (-(-self.height // 8), -(-self.width // 8)) if alone else self.units
         intervals, per_interval = _RESTART_MARKER.split(coded), restart or rows * columns
         for unit, (row, column) in enumerate(product(range(rows), range(columns))):
             if unit % per_interval == 0:
-                bits, level = _Bits(intervals[unit // per_interval]), 0
+                bits, levels = _Bits(intervals[unit // per_interval]), dict.fromkeys(tables, 0)
             for name, table in tables.items():
                 down, across = (1, 1) if alone else self.blocks_per_unit[name]
                 for y, x in product(range(down), range(across)):
-                    block = [0] * 64
+                    place = row * down + y, column * across + x
+                    block = self.luminance[place].tolist() if name == self.luma else [0] * 64
                     if first == 0:
-                        block[0] = bits.signed(bits.symbol(codes[table >> 4]))
+                        levels[name] = bits.take(1) if refines else levels[name] + bits.difference(codes[table >> 4])
+                        block[0] += levels[name] << shift
                     if last > 0:
-                        bits.fill(block, codes[16 + (table & 15)], max(first, 1), last)
+                        bits.fill(block, codes[16 + (table & 15)], max(first, 1), last, 1 << shift)
                     if name == self.luma:
-                        block[0] = level = level + block[0]
-                        self.luminance[row * down + y, column * across + x] += np.array(block) << precision
+                        self.luminance[place] = block
         self.has_pixels = True
 
 
@@ -132,12 +130,25 @@ class _Bits:
         value = self.take(count)
         return value if 2 * value >= 1 << count else value + 1 - (1 << count)
 
-    def fill(self, block: list[int], codes: Codes, index: int, last: int) -> None:
-        while index <= last and not self.empty_blocks:
-            zeros, size = divmod(self.symbol(codes), 16)
-            if size or zeros == 15:
-                block[index + zeros] = self.signed(size)
-                index += zeros + 1
-            else:
-                self.empty_blocks = (1 << zeros) + self.take(zeros)
+    def difference(self, codes: Codes) -> int:
+        return self.signed(self.symbol(codes))
+
+    def fill(self, block: list[float], codes: Codes, index: int, last: int, unit: int) -> None:
+        """Read a band's new coefficients into the block, and one more bit of those that earlier scans set."""
+        while index <= last:
+            zeros, size = (0, 0) if self.empty_blocks else divmod(self.symbol(codes), 16)
+            if not size and zeros < 15:
+                self.empty_blocks, zeros = self.empty_blocks or (1 << zeros) + self.take(zeros), 64
+                if not any(block[index:]):
+                    break
+            value = self.signed(size) * unit
+            while index <= last and (block[index] or zeros):
+                if block[index]:
+                    block[index] += self.take(1) * (unit if block[index] > 0 else -unit)
+                else:
+                    zeros -= 1
+                index += 1
+            if value:
+                block[index] = value
+            index += 1
         self.empty_blocks = max(0, self.empty_blocks - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clock
-from wardline.functions.json_text import is_json_object, object_entries
+from wardline.functions.json_text import is_json_object, json_entry, json_string, object_entries, object_text
 from wardline.sources.store import Commit
 
 EVENTS_TABLE = "system_events"
@@ -83,11 +83,8 @@ def as_log_lines(events: DataFrame) -> DataFrame:
     }
 
     def is_extra(entry: Column) -> Column:
-        return ~entry["key"].isin(*core) & ~F.schema_of_variant(entry["value"]).rlike("^(OBJECT|ARRAY|VOID)")
+        return ~entry["key"].isin(*core) & ~entry["value"].rlike(r"^(\{|\[|null)")
 
-    own = F.array(
-        *(F.struct(F.lit(name).alias("key"), value.cast("variant").alias("value")) for name, value in core.items())
-    )
-    extras = F.when(is_json_object("payload"), F.filter(object_entries("payload", "variant"), is_extra))
-    entries = F.concat(F.filter(own, lambda entry: entry["value"].isNotNull()), F.coalesce(extras, F.array()))
-    return events.select("event_id", F.to_json(F.map_from_entries(entries)).alias("line"))
+    own = F.array(*(F.when(text.isNotNull(), json_entry(name, json_string(text))) for name, text in core.items()))
+    extras = F.when(is_json_object("payload"), F.filter(object_entries("payload"), is_extra)).otherwise(F.array())
+    return events.select("event_id", object_text(F.concat(F.array_compact(own), extras)).alias("line"))

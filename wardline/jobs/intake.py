@@ -5,6 +5,7 @@ and predictions, the id counters, and the record that it was handled, all exist
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,15 +113,19 @@ def ingest_files(
     scorer: Scorer | None = rule_scorer,
     prefix: str = "patients/",
     key: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Ingest the file with one ``key``, or every CSV file under a ``prefix``, each as a run of its own.
 
-    An unreadable file fails alone, and a file that was handled before is skipped. Returns all run summaries.
+    An unreadable file fails alone, and a file that was handled before is skipped. A run is dated ``now``,
+    or else by its file's upload. Returns the summaries of all the store's runs.
     """
     file_key = F.col("file_key")
     chosen = file_key == key if key else file_key.startswith(prefix) & file_key.endswith(".csv")
     with store.commit() as commit:
         fresh = store.unseen(RUNS_TABLE, files.where(chosen), ["file_key"]).withColumn("run_id", landing_jobs.run_id())
+        if now:
+            fresh = fresh.withColumn("uploaded_at", F.lit(now))
         rows = landing.parse(fresh).withColumnsRenamed(landing.STAGED_NAMES)
         screened = landing.screen(fresh).select(
             "run_id", "file_key", "uploaded_at", "reason", landing_jobs.identifying_names().alias("leaks")

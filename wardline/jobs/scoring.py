@@ -14,7 +14,7 @@ from wardline.jobs.serials import SCORE_IDS, SCORES_TABLE
 from wardline.operators.groups import latest_per_key, union_all
 from wardline.session import materialize
 from wardline.sources.store import Store
-from wardline.sources.tables import DISEASE_PROBABILITIES_TYPE, TRIAGE_PROBABILITIES_TYPE
+from wardline.sources.tables import DISEASE_PROBABILITIES_TYPE, TRIAGE_PROBABILITIES_TYPE, conform
 from wardline.vocabulary import TRIAGE_CLASSES, TRIAGE_SUFFIXES
 
 # A scorer takes rows with a ``ficha_snapshot`` and adds the columns of ``SCORER_OUTPUTS``, null where it fails.
@@ -64,7 +64,7 @@ def score_forms(forms: DataFrame, scorer: Scorer, persist: Callable[[DataFrame],
     def attempt(chosen: Scorer) -> DataFrame:
         scored = "triage_probabilities IS NOT NULL AND disease_probabilities IS NOT NULL"
         rows = chosen(forms).withColumn("status", F.expr(f"if({scored}, '{COMPLETED}', '{PENDING}')"))
-        return persist(with_differential(with_triage_decision(rows)))
+        return persist(with_differential(with_triage_decision(conform(rows, SCORES_TABLE))))
 
     try:
         return attempt(scorer)

@@ -134,8 +134,8 @@ def build_form_dataset(store: Store, forms: DataFrame, row_id: str, seed: int =
 
 
 def read_form_dataset(store: Store) -> DataFrame:
-    """The published forms of all splits, in the shape of the ``labelled_forms`` table."""
-    forms = union_all(store.read(f"forms_{split}") for split in SPLITS)
+    """The published forms in the shape of the ``labelled_forms`` table, with their ``split``."""
+    forms = union_all(store.read(f"forms_{split}").withColumn("split", F.lit(split)) for split in SPLITS)
     return number_rows(forms, forms.columns, "form_id").rows.select("form_id", *forms.columns)
 
 

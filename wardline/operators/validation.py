@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import sql
+from wardline.functions.binding import once
 from wardline.functions.cells import decimal_number, present, reason_list, whole_number
 from wardline.rules.expression import NUMBER, TEXT, Operand, to_sql
 from wardline.rules.rulebook import CrossFieldRule, EntityRules, FieldRule
@@ -25,7 +26,7 @@ def validate(rows: DataFrame, rules: EntityRules, blanks: Sequence[str] = BLANK_
     return (
         rows.withColumns(checks.cells(blanks))
         .withColumns(checks.numbers())
-        .withColumn("_field_reasons", checks.field_reasons())
+        .withColumn("_field_reasons", once(checks.field_reasons()))
         .select(*map(sql.name, rows.columns), checks.reasons().alias("reasons"), checks.warnings().alias("warnings"))
         .withColumn("is_valid", F.size("reasons") == 0)
     )

@@ -1,6 +1,8 @@
 """The tables of the intake system, as Parquet files or folders named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.sources.files import literal_path
 from wardline.vocabulary import BOUNDS, CONDITIONS_FIELD, FORM_FIELDS, PATIENT_FIELDS, SYMPTOM_FIELDS
@@ -62,6 +64,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """The rows with a null for each column of the table that they lack, so that every job on it can read them."""
+    absent = (column for column in StructType.fromDDL(SCHEMAS[table]) if column.name not in rows.columns)
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One table as a stream of its files, those that arrive later included.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clock
 from wardline.functions.binding import unless_null
-from wardline.functions.json_text import json_object, number_value, object_entries
+from wardline.functions.json_text import json_entry, json_object, number_value, object_entries, object_text
 from wardline.functions.normalize import screen_label_code
 from wardline.sources.files import literal_path
 from wardline.sources.tables import SCHEMAS
@@ -45,20 +45,16 @@ def raw_key() -> Column:
 
 def raw_documents(deliveries: DataFrame) -> DataFrame:
     """Each body that is a JSON object as a ``document`` with sorted keys, unvalidated but for a filled-in hour."""
-    marked = deliveries.select("*", unless_null(json_object("body", f"{HOUR_FIELD} string")).alias("form"))
-    hour = F.struct(F.lit(HOUR_FIELD).alias("key"), _hour_received().cast("variant").alias("value"))
+    objects = deliveries.select("*", unless_null(json_object("body", f"{HOUR_FIELD} string")).alias("form"))
+    hour = json_entry(HOUR_FIELD, _hour_received().cast("string"))
     with_hour = F.array_append(F.filter("entries", lambda entry: entry["key"] != HOUR_FIELD), hour)
-    by_key = "array_sort(entries, (a, b) -> CASE WHEN a.key < b.key THEN -1 WHEN a.key > b.key THEN 1 ELSE 0 END)"
     return (
-        marked.withColumns(
-            {"hour_filled": F.col("form")[HOUR_FIELD].isNull(), "entries": object_entries("body", "variant")}
-        )
-        .withColumn("entries", F.when(F.col("hour_filled"), with_hour).otherwise(F.col("entries")))
-        .withColumn("entries", F.expr(by_key))
+        objects.withColumns({"hour_filled": F.col("form")[HOUR_FIELD].isNull(), "entries": object_entries("body")})
+        .withColumn("entries", F.sort_array(F.when(F.col("hour_filled"), with_hour).otherwise(F.col("entries"))))
         .select(
             "correlation_id",
             raw_key().alias("raw_key"),
-            F.to_json(F.map_from_entries("entries")).alias("document"),
+            object_text("entries").alias("document"),
             F.col("entries.key").alias("field_names"),
             "hour_filled",
         )

@@ -12,6 +12,7 @@ from wardline.ml.images import ImageModel, decode_images
 from wardline.ml.registry import Registry
 from wardline.session import concurrently, materialize
 from wardline.sources.store import Commit, Store
+from wardline.sources.tables import conform
 from wardline.streaming.runner import start
 
 REFUSED_IMAGES_TABLE = "unscorable_radiographs"
@@ -36,7 +37,7 @@ def classify_radiographs(
         logits = F.array(*(F.log(F.greatest(name, F.lit(1e-300))) for name in IMAGE_PROBABILITY_COLUMNS))
         concurrently(
             store.spark,
-            lambda: commit.append(IMAGE_SCORES_TABLE, scores.withColumn("logits", logits)),
+            lambda: commit.append(IMAGE_SCORES_TABLE, conform(scores.withColumn("logits", logits), IMAGE_SCORES_TABLE)),
             lambda: commit.append(REFUSED_IMAGES_TABLE, results.where(F.col("status") != COMPLETED)),
         )
 
