@@ -9,14 +9,14 @@ from wardline.plans.common import AS_OF
 
 TICK = timedelta(microseconds=1)
 
-_NUMBERS = ["72.0", "45.7", "72,5", "1e2", " 7 ", "+5", "-0.9", "-1", "120.9", "121", "9" * 400, "4\n", "４２", "5."]
-_NUMBERS += [".5", "2147483648", "\x1c5", "", " ", "NA", "na", "NONE", None]
+_NUMBERS = ["72.0", "45.7", "72,5", "1e2", " 7\u00a0", "+5", "-0.9", "-1", "120.9", "121", "9" * 400, "4\n"]
+_NUMBERS += ["４２", "5.", ".5", "2147483648", "\x1c5", "", " ", "NA", "na", "NONE", None]
 _CODES = {
-    "sexo": ["M", "m", " F", "MUJER", "Otro", "　hombre\t", "null", None],
-    "fumador": ["SÍ", "sí", "Ex Fumador", "fumador", "N/A"],
+    "sexo": ["M", "m", " F", "MUJER", "Otro", "\u3000hombre\t", "null", None],
+    "fumador": ["SÍ", "si\u0301", "Ex Fumador", "fumador", "N/A"],
     "motivo_principal": ["Dolor Torácico", "síntomas neurologicos", "sintomas neurologicos", "fiebre\n"],
     "duracion_sintomas": ["1–3 días", "4-7 DIAS", "Más de 1 semana", ">1SEM"],
-    "enfermedades_cronicas": ["Cardiopatía, ASMA-EPOC,ninguna,gota", "ninguna|ninguna", " a||diabetes,x|diabetes ", "NA"],
+    "enfermedades_cronicas": ["Cardiopatía, ASMA-EPOC,ninguna,gota", "ninguna|ninguna", " a||diabetes,x|diabetes "],
 }
 
 INTAKE_ROWS = [
@@ -28,6 +28,7 @@ INTAKE_ROWS = [
     {"pseudo_id": "NEW", "source_file": "é.csv", "enfermedades_cronicas": " a||b ", "run_id": "r2"},
     {"pseudo_id": "NEW", "source_file": "😀.csv", "motivo": 'say "x"\\', "nombre": "Zorvath", "run_id": "r3"},
     dict.fromkeys(FORM),
+    dict.fromkeys(FORM, "NA"),
     *[{"row_index": 1000, "pseudo_id": "PAT-000002"}] * 3,
     *[{"row_index": 1001, "edad": "-4", "tos": "x", "dni": "00000000X"}] * 2,
 ]
@@ -94,7 +95,8 @@ ADMISSIONS = [
     {"motivo_principal": None, "intensidad_dolor": None, "tos": "seca", "fiebre_subjetiva": "leve"},
     {"paciente_pseudo_id": "PAT-000003", "motivo_principal": "dolor_toracico", "fecha_ingreso": AS_OF},
     {"paciente_pseudo_id": "PAT-000003", "fiebre_subjetiva": "ALTA", "tos": "", "hora_envio": 24},
-    {"motivo_principal": "dolor_abdominal", "intensidad_dolor": 11, "duracion_sintomas": "?", "ingested_at": at(days=-1)},
+    {"motivo_principal": "dolor_abdominal", "intensidad_dolor": 11, "duracion_sintomas": "?"},
+    {"ingested_at": at(days=-1)},
     {"paciente_pseudo_id": "unknown", "fecha_ingreso": datetime(1900, 1, 1, tzinfo=UTC)},
     {"fecha_ingreso": datetime(1900, 1, 1, tzinfo=UTC) - TICK},
     {"fecha_ingreso": datetime(1500, 3, 1, tzinfo=UTC)},
@@ -132,11 +134,13 @@ FORM_SCORES = [
 
 
 def _check(minutes, healthy, target="db"):
-    return {"event": "health.check", "ts": at(minutes=minutes), "payload": json.dumps({"target": target, "healthy": healthy})}
+    payload = json.dumps({"target": target, "healthy": healthy})
+    return {"event": "health.check", "ts": at(minutes=minutes), "payload": payload}
 
 
 _PAYLOADS = ['{"valid": 3, "rejected": "4", "records_in": 5.5}', '{"valid": 3', '{"valid": 1} x', "[]", None, "{}"]
-_PAYLOADS += ['{"rejected": {"valid": 9}, "valid": 2, "records_in": true}', '{"valid": 1' + "0" * 30 + ', "rejected": 2}']
+_PAYLOADS += ['{"rejected": {"valid": 9}, "valid": 2, "records_in": true}']
+_PAYLOADS += [json.dumps({"valid": 10**30, "rejected": 2})]
 
 SYSTEM_EVENTS = [
     *({"ts": at(minutes=minutes)} for minutes in (0, 0, 9.99, 10, 15, 20, 45)),
@@ -155,6 +159,11 @@ SYSTEM_EVENTS = [
     *(_check(minutes, False, target=5) for minutes in (0, 30)),
 ]
 
+
+def _end_line(**fields):
+    return {"line": json.dumps({"event": "pipeline.run.end", **fields})}
+
+
 CONTAINER_LOGS = [
     *({"line": "same", "collected_at": at(minutes=minutes)} for minutes in (0, 5)),
     {"line": "same", "container": "api-1"},
@@ -163,8 +172,8 @@ CONTAINER_LOGS = [
     *({"collected_at": at(hours=2) + n * TICK} for n in (0, 1)),
     *({"compose_project": project} for project in (None, "other")),
     {"line": ""},
-    {"line": '{"event": "pipeline.run.end", "correlation_id": "r1", "level": "ERROR", "duration_ms": 5, "records_in": 2}'},
-    {"line": '{"event": "pipeline.run.end", "correlation_id": 7, "level": true, "duration_ms": "5", "records_in": 2.0}'},
+    _end_line(correlation_id="r1", level="ERROR", duration_ms=5, records_in=2),
+    _end_line(correlation_id=7, level=True, duration_ms="5", records_in=2.0),
     {"line": '{"event": "pipeline.run.end", "correlation_id": "cut'},
     {"line": "pipeline-run-end"},
     *({"logged_at": AS_OF - timedelta(hours=168) - n * TICK} for n in (0, 1)),
@@ -206,7 +215,11 @@ _MODELS = {
     "triage/current/metrics.json": {"per_class": {"z": {}}},
     "disease/a/metrics.json": {"feature_importance_permutation": {"hora_envio": -1}},
     "disease/a/metadata.json": {"model_version": "v"},
-    "radiography/a/metrics.json": {"f1_macro": "high", "accuracy": 1, "confusion_matrix": [[0, 2, 2], [2, 0, 3], [1, 1, 9]]},
+    "radiography/a/metrics.json": {
+        "f1_macro": "high",
+        "accuracy": 1,
+        "confusion_matrix": [[0, 2, 2], [2, 0, 3], [1, 1, 9]],
+    },
     "radiography/a/metadata.json": {"config": "none", "version": None},
     "radiography/b/metrics.json": {"f1_macro": 0.5, "backbone": "x", "test_rows": 4},
     "radiography/b/metadata.json": {"config": {"backbone": "y"}, "best_val_f1_macro": 0},

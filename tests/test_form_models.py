@@ -77,7 +77,8 @@ def test_importances_find_the_symptoms_and_reach_the_review_jobs(spark, trained,
     assert rows[0]["feature"] == "motivo_principal" and abs(importances["hora_envio"]) < 0.01
 
     test = labelled.where("split = 'test'").toPandas()
-    shuffled = spark.createDataFrame(test.assign(motivo_principal=test["motivo_principal"].sample(frac=1, random_state=1).values))
+    reasons = test["motivo_principal"].sample(frac=1, random_state=1).to_numpy()
+    shuffled = spark.createDataFrame(test.assign(motivo_principal=reasons))
     scored = forms.FormModel.load(DISEASE, trained.current("disease")).score(shuffled)
     by_hand = rows[0]["baseline_accuracy"] - scored.where("predicted_class = disease_target").count() / len(test)
     assert rows[0]["importance"] == pytest.approx(by_hand, abs=0.05)
@@ -92,7 +93,8 @@ def test_cross_validation_covers_train_and_val(registry, labelled):
     assert sum(row["fold_rows"] for row in folds) == folds[0]["rows_total"] == labelled.where("split != 'test'").count()
     assert folds[0]["accuracy_mean"] == pytest.approx(statistics.mean(accuracies)) and min(accuracies) > 0.85
     assert folds[0]["accuracy_std"] == pytest.approx(statistics.stdev(accuracies))
-    assert [fold["accuracy"] for fold in registry.folder.read_json("triage/cross_validation.json")["folds"]] == accuracies
+    written = registry.folder.read_json("triage/cross_validation.json")
+    assert [fold["accuracy"] for fold in written["folds"]] == accuracies
 
 
 def test_scored_visits_mostly_agree_with_the_rules(spark, trained, store, data_dir):
@@ -101,20 +103,23 @@ def test_scored_visits_mostly_agree_with_the_rules(spark, trained, store, data_d
     by_rules = run_sql(data_dir, f"{read_sql('_labelled_visits')} ORDER BY admission_id")
     for label in ("triage_class", "disease"):
         assert statistics.mean(a[label] == b[label] for a, b in zip(scores, by_rules, strict=True)) > 0.9
-    assert {(row["status"], row["triage_version"]) for row in scores} == {("completed", trained.current("triage").version)}
+    version = trained.current("triage").version
+    assert {(row["status"], row["triage_version"]) for row in scores} == {("completed", version)}
     assert {len(row["differential"]) for row in scores} <= {1, 2, 3}
 
 
 def test_visits_stay_pending_without_a_model(spark, registry, store):
     stored = visits(table(spark, "admissions", {"hora_envio": None, "tos": " SECA"}), table(spark, "patients", {}))
     scores = serving.score_visits(store, stored, serving.ModelScorer(registry), START)
-    assert values(scores, "status", "ficha_snapshot.hora_envio", "ficha_snapshot.tos") == [("pending_triage", 0, "seca")]
+    assert values(scores, "status") == ["pending_triage"]
+    assert values(scores, "ficha_snapshot.hora_envio", "ficha_snapshot.tos") == [(0, "seca")]
 
 
 @pytest.mark.parametrize("inline_limit", [features.MAX_INLINE_CODES, 1])
 def test_saved_medians_and_codes_apply_to_new_forms(spark, store, monkeypatch, inline_limit):
     monkeypatch.setattr(features, "MAX_INLINE_CODES", inline_limit)
-    features.save_preparation(store, table(spark, "labelled_forms", {"sexo": "M", "peso_kg": 71}, {}, {"peso_kg": None}))
+    known = table(spark, "labelled_forms", {"sexo": "M", "peso_kg": 71}, {}, {"peso_kg": None})
+    features.save_preparation(store, known)
     new = features.prepare(store, table(spark, "labelled_forms", {"sexo": "M", "tos": "seca", "peso_kg": None}))
     assert values(new, "sexo", "tos", "peso_kg") == [(1, -1, 65.5)]
 
@@ -158,8 +163,8 @@ def test_a_balanced_dataset_is_published_with_its_manifest(spark, store, tmp_pat
     assert values(published, *columns) == values(dataset.where("balanced"), *columns)
     assert {split: about["rows"] for split, about in manifest["splits"].items()} == Counter(values(dataset, "split"))
     root = tmp_path / "store"
-    on_disk = {str(path.relative_to(root)): hashlib.sha256(path.read_bytes()).hexdigest() for path in root.rglob("*.csv")}
-    assert manifest["sha256"] == on_disk
+    files = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*.csv")}
+    assert manifest["sha256"] == {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
 
 
 def test_an_unbalanced_dataset_is_not_published(spark, store):

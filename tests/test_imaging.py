@@ -79,7 +79,8 @@ def test_cut_off_files_are_refused_and_damaged_ones_never_raise(java_file, kind)
 
 def test_thumbnails_ignore_size_and_exposure():
     small = np.random.default_rng(1).integers(0, 100, (32, 32))
-    stack = pictures.standardized([pictures.thumbnail(small), pictures.thumbnail(np.kron(small * 2 + 9, np.ones((3, 5))))])
+    large_and_bright = np.kron(small * 2 + 9, np.ones((3, 5)))
+    stack = pictures.standardized([pictures.thumbnail(small), pictures.thumbnail(large_and_bright)])
     assert stack[0] == pytest.approx(stack[1], abs=0.001)
     assert pictures.fixed_features(stack) == pytest.approx(pictures.fixed_features(stack[:, :, ::-1]), abs=1e-5)
 

@@ -59,7 +59,8 @@ def test_search_filters_are_optional(spark):
     scores = table(spark, "radiograph_scores", {"logits": [1.0, 0.0, 0.0]})
     found = radiographs.search(files, scores, radiographs.ImageFilter())
     assert values(found, "position", "radiograph_id", "predicted_class") == [(1, 2, None), (2, 1, "Sana")]
-    assert values(radiographs.search(files, scores, radiographs.ImageFilter(patient="P"), page=1), "radiograph_id") == [1]
+    of_patient = radiographs.search(files, scores, radiographs.ImageFilter(patient="P"), page=1)
+    assert values(of_patient, "radiograph_id") == [1]
 
 
 def test_image_lists_and_manifest_agree(spark, store, data_dir):
@@ -95,7 +96,8 @@ def test_training_stops_when_nothing_improves(spark, registry):
 
 
 def test_the_stream_scores_each_usable_image_once(spark, store, head, tmp_path):
-    contents = [PICTURE, PICTURE[:-1], b"", b"text", png_file(np.zeros((63, 64))), png_file(np.zeros((64, 64))), PICTURE]
+    small, blank = png_file(np.zeros((63, 64))), png_file(np.zeros((64, 64)))
+    contents = [PICTURE, PICTURE[:-1], b"", b"text", small, blank, PICTURE]
     for delivered in (contents[:6], contents):
         deliver(tmp_path, "radiographs", *({"content": content} for content in delivered))
         classify_radiographs(store, stream_table(spark, str(tmp_path), "radiographs"), head[0]).awaitTermination()

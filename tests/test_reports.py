@@ -18,11 +18,13 @@ from wardline.plans.catalog import plan_named
 def test_a_scan_refreshes_its_alerts_and_leaves_the_others(spark, store):
     old = table(spark, "system_events", {"message": "first"}, {"event": "other"})
     alerts.scan_recent(store, old, START)
-    recent = table(spark, "system_events", *[{"ts": at(hours=1), "message": "last"}] * 10, {"ts": at(hours=1), "level": "error"}, first=3)
+    repeats = [{"ts": at(hours=1), "message": "last"}] * 10
+    recent = table(spark, "system_events", *repeats, {"ts": at(hours=1), "level": "error"}, first=3)
     for inserted in (1, 0):
         scan = alerts.scan_recent(store, old.union(recent), at(hours=1))
-        assert (scan.events_scanned, scan.alerts_inserted, scan.alerts_existing) == (11, inserted, 11 - inserted)
-    assert alerts.scan_recent(store, old, at(days=1)).events_scanned == 0
+        reported = values(scan.report, "events_scanned", "alerts_inserted", "alerts_existing")
+        assert reported == [(11, inserted, 11 - inserted)]
+    assert values(alerts.scan_recent(store, old, at(days=1)).report, "events_scanned") == [0]
     assert values(store.read("alerts"), "dedup_key", "message", "last_message") == [
         ("other:r1:warning", "", ""),
         ("slow:r1:error", "", ""),
@@ -35,14 +37,16 @@ def test_a_day_keeps_its_last_run_in_whatever_order_runs_are_applied(spark, stor
         end = {"event": "pipeline.run.end", "ts": at(hours=hours), "payload": json.dumps({"valid": valid})}
         with store.commit() as commit:
             daily.upsert_last_runs(commit, table(spark, "system_events", end))
-    assert values(store.read("aggregates_daily"), "report_date", "valid") == [(date(2026, 3, 1), 20), (date(2026, 3, 2), 5)]
+    days = values(store.read("aggregates_daily"), "report_date", "valid")
+    assert days == [(date(2026, 3, 1), 20), (date(2026, 3, 2), 5)]
 
 
 def test_rerunning_a_day_replaces_only_its_report(spark, store, rules):
     def publish(hours, *days):
         uploads = [{"uploaded_at": at(days=28, hours=hour)} for hour in hours]
-        tables = lambda name: table(spark, name, *(uploads if name == "radiographs" else []))
-        daily.publish_reports(store, daily.daily_report(tables, rules, *days))
+        rows = {"radiographs": uploads}
+        reports = daily.daily_report(lambda name: table(spark, name, *rows.get(name, [])), rules, *days)
+        daily.publish_reports(store, reports)
         return values(store.read("daily_reports"), "report_date", "radiographs_ingested")
 
     # Summer time starts on 29 March, so that day ends at 22:00 UTC.
@@ -63,8 +67,12 @@ def test_a_second_retention_run_removes_and_writes_nothing(spark, store):
 
 
 def test_the_audit_finds_repeated_keys_and_unfilled_columns(spark):
-    found = audits.constraint_violations(table(spark, "patients", {}, {"pseudo_id": "PAT-000001"}), table(spark, "admissions", {"source": None}))
-    assert values(found, "row_key", "column_name", "kind") == [("1", "source", "not_null"), ("PAT-000001", "pseudo_id", "primary_key")]
+    patients = table(spark, "patients", {}, {"pseudo_id": "PAT-000001"})
+    found = audits.constraint_violations(patients, table(spark, "admissions", {"source": None}))
+    assert values(found, "row_key", "column_name", "kind") == [
+        ("1", "source", "not_null"),
+        ("PAT-000001", "pseudo_id", "primary_key"),
+    ]
 
 
 def test_log_search_takes_a_range_and_a_limit(spark):
@@ -120,8 +128,8 @@ def test_latency_percentiles_are_close(spark, data_root):
 
 def test_patient_search_filters_are_optional(spark):
     tables = table(spark, "patients", {}, {"edad": 80}), table(spark, "admissions", {}), table(spark, "form_scores")
-    everyone = patient_lists.search(*tables, PatientFilter())
-    assert values(everyone, "position", "pseudo_id", "fecha_ingreso") == [(1, "PAT-000001", START), (2, "PAT-000002", None)]
+    everyone = values(patient_lists.search(*tables, PatientFilter()), "position", "pseudo_id", "fecha_ingreso")
+    assert everyone == [(1, "PAT-000001", START), (2, "PAT-000002", None)]
     assert values(patient_lists.search(*tables, PatientFilter(min_age=80), page=1), "edad", "total") == [(80, 1)]
     with pytest.raises(ValueError, match="unknown triage class"):
         patient_lists.search(*tables, PatientFilter(triage_class="alta"))

@@ -174,9 +174,11 @@ def tidy(spark: SparkSession, args: Arguments) -> None:
     store = Store(spark, args.store)
     if args.expire:
         monitoring.enforce_retention(store, _now())
+    if unknown := set(args.compact) - set(store.tables()):
+        raise ValueError(f"the store has no table {', '.join(sorted(unknown))}")
     for table in args.compact:
         with store.commit() as commit:
-            commit.replace(table, store.read(table))
+            commit.compact(table)
     print("\n".join(store.unused_folders()))
 
 

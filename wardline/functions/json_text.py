@@ -39,7 +39,7 @@ def object_entries(text: Column | str) -> Column:
 
     Numbers keep their digits. A repeated key keeps its first place and its last value.
     """
-    # Spark's parser would round numbers and not tell "1" from 1. So they pass through it as ":1" and "1:".
+    # Spark's parser would shorten numbers and not tell "1" from 1. So they pass through it as ":1" and "1:".
     tagged = F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"')
 
     def untag(entry: Column) -> Column:

@@ -84,11 +84,11 @@ def conditions(items: Column) -> Column:
     return F.coalesce(let(F.array_distinct(F.array_compact(F.transform(items, recognise))), settle), F.array())
 
 
-def model_form(items: Column) -> Column:
-    """The struct that scorers take, from a row's typed form columns and the ``items`` of its list of conditions."""
+def model_form(cleaned_conditions: Column) -> Column:
+    """The struct that scorers take, from a row's typed form columns and its list from ``conditions``."""
     fields = {field: code(field) for field in CODES}
     fields |= {field: integer(field, F.col(field)) for field in BOUNDS}
-    fields[CONDITIONS_FIELD] = conditions(items)
+    fields[CONDITIONS_FIELD] = cleaned_conditions
     return F.struct(*(fields[field].alias(field) for field in FORM_FIELDS))
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clock
@@ -12,10 +12,11 @@ from wardline.functions.json_text import json_object, string_value
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import paginate, take_page
 from wardline.operators.throttle import throttle
-from wardline.session import materialize
+from wardline.session import concurrently, materialize
 from wardline.sources.store import Commit, Store
 
 ALERTS_TABLE = "alerts"
+SCANS_TABLE = "alert_scans"
 OPERATIONAL_ALERTS_TABLE = "operational_alerts"
 
 LOOK_BACK = timedelta(minutes=10)
@@ -37,12 +38,10 @@ _LAST = ("last_seen_at", "last_event_id", "last_message", "last_payload")
 
 @dataclass(frozen=True)
 class Scan:
-    """The outcome of merging events into the alerts: the alerts that were hit, and the totals."""
+    """The alerts that a merge hit, and its stored report: events scanned, alerts inserted and alerts existing."""
 
     alerts: DataFrame
-    events_scanned: int
-    alerts_inserted: int
-    alerts_existing: int
+    report: DataFrame
 
 
 def alerting_events(events: DataFrame) -> DataFrame:
@@ -84,13 +83,19 @@ def merge_events(commit: Commit, events: DataFrame) -> Scan:
         "events AS events_scanned",
         "events - int(status IS NULL) AS existing_hits",
     )
-    totals = Observation()
-    sums = [F.sum("events_scanned").alias("scanned"), F.count_if("inserted").alias("inserted")]
     alerts = materialize(merged)
-    changes = alerts.observe(totals, *sums).select("dedup_key", "status", *_FIRST, *_LAST)
-    commit.upsert(ALERTS_TABLE, changes, ["dedup_key"])
-    scanned, inserted = totals.get["scanned"] or 0, totals.get["inserted"]
-    return Scan(alerts, scanned, inserted, scanned - inserted)
+    totals = alerts.selectExpr(
+        "current_timestamp() AS scanned_at",
+        "ifnull(sum(events_scanned), 0) AS events_scanned",
+        "count_if(inserted) AS alerts_inserted",
+        "ifnull(sum(existing_hits), 0) AS alerts_existing",
+    )
+    _, report = concurrently(
+        commit.store.spark,
+        lambda: commit.upsert(ALERTS_TABLE, alerts.select("dedup_key", "status", *_FIRST, *_LAST), ["dedup_key"]),
+        lambda: commit.append(SCANS_TABLE, totals),
+    )
+    return Scan(alerts, report)
 
 
 def scan_recent(store: Store, events: DataFrame, now: datetime, look_back: timedelta = LOOK_BACK) -> Scan:

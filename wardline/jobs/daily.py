@@ -15,6 +15,7 @@ from wardline.operators.groups import latest_per_key, union_all
 from wardline.operators.metrics import with_share
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
+from wardline.session import shuffle_width
 from wardline.sources.store import Commit, Store
 from wardline.vocabulary import IMAGE_CLASSES, IMAGE_SUFFIXES, ROW_KEY, RUN_COUNTERS, TRIAGE_CLASSES, TRIAGE_SUFFIXES
 
@@ -94,8 +95,9 @@ def daily_report(
 
 def publish_reports(store: Store, reports: DataFrame) -> DataFrame:
     """Write one JSON report per day. It replaces that day's earlier report and leaves the other days alone."""
+    days = reports.repartition(shuffle_width(store.spark), "report_date")
     with store.commit() as commit:
-        return commit.upsert(REPORTS_TABLE, reports, ["report_date"], format="json", partition_by=["report_date"])
+        return commit.upsert(REPORTS_TABLE, days, ["report_date"], format="json", partition_by=["report_date"])
 
 
 def age_sex_distribution(admissions: DataFrame, patients: DataFrame) -> DataFrame:

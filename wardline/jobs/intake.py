@@ -4,18 +4,29 @@ Staged rows, landed files and web forms all end in ``load_forms``, inside one co
 and predictions, the id counters, and the record that it was handled, all exist or none does.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import clinical, clock, normalize
+from wardline.functions import clinical, clock, normalize, sql
+from wardline.functions.cells import reason_list
 from wardline.jobs import events, records
 from wardline.jobs import landing as landing_jobs
 from wardline.jobs.daily import upsert_last_runs
 from wardline.jobs.decisions import COMPLETED
-from wardline.jobs.quality import REJECTS_TABLE, RUN_OF_ROW, identifying_columns, quarantine_event, reject_records
+from wardline.jobs.quality import (
+    REJECTS_TABLE,
+    RUN_OF_ROW,
+    drop_identifying,
+    identifying_columns,
+    quarantine_event,
+    raw_record,
+    reject_records,
+)
 from wardline.jobs.scoring import Scorer, rule_scorer, score_forms
 from wardline.jobs.serials import (
     ADMISSION_IDS,
@@ -28,7 +39,7 @@ from wardline.jobs.serials import (
 )
 from wardline.operators.groups import union_all
 from wardline.operators.metrics import with_share
-from wardline.operators.ordering import number_rows
+from wardline.operators.ordering import number_ranges
 from wardline.operators.validation import split_valid, validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently, materialize
@@ -39,27 +50,31 @@ from wardline.vocabulary import ARRIVAL_ORDER, CONDITIONS_FIELD, ROW_KEY, RUN_CO
 RUNS_TABLE = "intake_runs"
 SUMMARY_COUNTERS = (*RUN_COUNTERS, "rejects_persisted")
 
-_FORM_COLUMNS = (*ARRIVAL_ORDER, "run_id", *landing.RECORD_FIELDS)
-
 
 @dataclass(frozen=True)
 class Loaded:
-    """The rows that one load wrote. ``scores`` is ``None`` if scoring was switched off."""
+    """The rows that one load checked, and those that it wrote. ``scores`` is ``None`` if scoring was off."""
 
+    checked: DataFrame
     patients: DataFrame
     admissions: DataFrame
     rejects: DataFrame
     scores: DataFrame | None
 
 
-def load_forms(commit: Commit, forms: DataFrame, rejects: DataFrame, scorer: Scorer | None) -> Loaded:
-    """Write a new patient, an admission and a score row for each typed form, and quarantine the ``rejects``.
+def load_forms(
+    commit: Commit, rows: DataFrame, check: Callable[[DataFrame], DataFrame], entity: str, scorer: Scorer | None
+) -> Loaded:
+    """Write a new patient, an admission and a score row for each valid form, and quarantine the others.
 
-    Ids rise without gaps in order of arrival. ``forms`` also holds the list to be scored as ``condition_items``.
+    Ids rise without gaps in order of arrival. ``check`` works row by row, after the one shuffle into that order:
+    it validates, types the fields, and adds ``source``, the cleaned ``conditions`` and a reject's ``raw_record``.
     """
-    numbered, total = number_rows(forms.select(*_FORM_COLUMNS, "source", "condition_items"), ARRIVAL_ORDER, "place")
+    arrivals = check(rows.repartitionByRange(*ARRIVAL_ORDER))
+    checked, total = number_ranges(arrivals, ARRIVAL_ORDER, "place", only="is_valid")
+    accepted, rejected = split_valid(checked)
     place = F.col("place")
-    identified = numbered.withColumns(
+    forms = accepted.withColumns(
         {
             "pseudo_id": pseudo_id(place + PATIENT_NUMBERS.reserve(commit, total)),
             "admission_id": place + ADMISSION_IDS.reserve(commit, total),
@@ -69,11 +84,11 @@ def load_forms(commit: Commit, forms: DataFrame, rejects: DataFrame, scorer: Sco
     def write_scores() -> DataFrame | None:
         if scorer is None:
             return None
-        requests = identified.select(
+        requests = forms.select(
             (place + SCORE_IDS.reserve(commit, total)).alias("score_id"),
             F.col("pseudo_id").alias("patient_pseudo_id"),
             "admission_id",
-            normalize.model_form(F.col("condition_items")).alias("ficha_snapshot"),
+            normalize.model_form(F.col("conditions")).alias("ficha_snapshot"),
             F.col("run_id").alias("correlation_id"),
             *records.provenance(),
             *ROW_KEY,
@@ -82,27 +97,25 @@ def load_forms(commit: Commit, forms: DataFrame, rejects: DataFrame, scorer: Sco
 
     written = concurrently(
         commit.store.spark,
-        lambda: commit.append(PATIENTS_TABLE, records.patient_rows(identified)),
-        lambda: commit.append(ADMISSIONS_TABLE, records.admission_rows(identified)),
-        lambda: commit.append(REJECTS_TABLE, rejects),
+        lambda: commit.append(PATIENTS_TABLE, records.patient_rows(forms)),
+        lambda: commit.append(ADMISSIONS_TABLE, records.admission_rows(forms)),
+        lambda: commit.append(REJECTS_TABLE, reject_records(rejected, entity)),
         write_scores,
     )
-    return Loaded(*written)
+    return Loaded(checked, *written)
 
 
 def ingest_rows(store: Store, rows: DataFrame, rules: EntityRules, scorer: Scorer | None = rule_scorer) -> Loaded:
     """Load the staged rows that are neither loaded nor quarantined yet. Each accepted one is a new patient."""
-    leaks = F.array(*(F.when(F.col(name) != "", name) for name in identifying_columns(rows))).cast("array<string>")
+    leaks = reason_list(*({f"string({sql.name(name)}) != ''": name} for name in identifying_columns(rows)))
     with store.commit() as commit:
-        fresh = rows.select(*_FORM_COLUMNS, leaks.alias("leaks")).distinct()
+        fresh = drop_identifying(rows.withColumn("leaks", leaks)).distinct()
         for table in (ADMISSIONS_TABLE, REJECTS_TABLE):
             fresh = store.unseen(table, fresh, ROW_KEY)
-        checked = materialize(validate(fresh, rules))
-        loaded = _load_csv_rows(commit, checked, rules, scorer)
-        runs = _close_runs(commit, _tallies(checked, loaded), scoring=scorer is not None)
-        leaked = checked.select("run_id", "received_at", F.explode("leaks").alias("column_name")).dropna()
-        columns = leaked.groupBy("run_id", "column_name").agg(F.min("received_at").alias("received_at"))
-        events.record(commit, runs.unionByName(landing_jobs.dropped_column_events(columns, at="received_at")))
+        loaded = load_forms(commit, fresh, partial(_check_csv_rows, rules), rules.name, scorer)
+        leaked = loaded.checked.select("run_id", "received_at", F.explode("leaks").alias("column_name"))
+        columns = leaked.groupBy("run_id", "column_name").agg(F.min("received_at").alias("started_at"))
+        _close_runs(commit, _tallies(loaded), columns, scoring=scorer is not None)
     return loaded
 
 
@@ -127,18 +140,14 @@ def ingest_files(
         if now:
             fresh = fresh.withColumn("uploaded_at", F.lit(now))
         rows = landing.parse(fresh).withColumnsRenamed(landing.STAGED_NAMES)
-        screened = landing.screen(fresh).select(
-            "run_id", "file_key", "uploaded_at", "reason", landing_jobs.identifying_names().alias("leaks")
-        )
-        checked, verdicts = concurrently(
-            store.spark, lambda: materialize(validate(rows, rules)), lambda: materialize(screened)
+        screened = landing.screen(fresh).withColumn("leaks", landing_jobs.identifying_names())
+        loaded, verdicts = concurrently(
+            store.spark,
+            lambda: load_forms(commit, rows, partial(_check_csv_rows, rules), rules.name, scorer),
+            lambda: materialize(screened.selectExpr("run_id", "file_key", "uploaded_at started_at", "reason", "leaks")),
         )
-        loaded = _load_csv_rows(commit, checked, rules, scorer)
-        every_file = verdicts.selectExpr("run_id", "file_key", "uploaded_at AS started_at", "reason")
-        runs = _close_runs(commit, [every_file, *_tallies(checked, loaded)], scoring=scorer is not None)
-        columns = verdicts.select("run_id", "uploaded_at", F.explode("leaks").alias("column_name"))
-        notices = landing_jobs.dropped_column_events(columns, at="uploaded_at")
-        events.record(commit, runs.unionByName(notices))
+        columns = verdicts.select("run_id", "started_at", F.explode("leaks").alias("column_name"))
+        _close_runs(commit, [verdicts.drop("leaks"), *_tallies(loaded)], columns, scoring=scorer is not None)
     return store.read(RUNS_TABLE)
 
 
@@ -151,19 +160,20 @@ def case_mix(rows: DataFrame, rules: EntityRules) -> DataFrame:
     return with_share(cases.agg(F.count("*").alias("forms")), "forms", within=["triage_class"])
 
 
-def _load_csv_rows(commit: Commit, checked: DataFrame, rules: EntityRules, scorer: Scorer | None) -> Loaded:
-    accepted, rejected = split_valid(checked)
-    items = normalize.condition_items(F.col(CONDITIONS_FIELD))
-    forms = records.typed_csv_forms(accepted.withColumn("condition_items", items))
-    return load_forms(commit, forms, reject_records(rejected, rules.name), scorer)
+def _check_csv_rows(rules: EntityRules, rows: DataFrame) -> DataFrame:
+    additions = {
+        "raw_record": F.when(~F.col("is_valid"), raw_record(rows)),
+        "conditions": normalize.conditions(normalize.condition_items(F.col(CONDITIONS_FIELD))),
+    }
+    return records.typed_csv_forms(validate(rows, rules).withColumns(additions))
 
 
-def _tallies(checked: DataFrame, loaded: Loaded) -> list[DataFrame]:
+def _tallies(loaded: Loaded) -> list[DataFrame]:
     """What each row read and each row written adds to the counters of its run."""
     run = f"{RUN_OF_ROW} AS run_id"
     read = ["1 AS records_in", "int(is_valid) AS valid", "int(NOT is_valid) AS rejected"]
     tallies = [
-        checked.selectExpr("run_id", "source_file AS file_key", "received_at AS started_at", *read),
+        loaded.checked.selectExpr("run_id", "source_file AS file_key", "received_at AS started_at", *read),
         loaded.patients.selectExpr(run, "1 AS pacientes_insertados"),
         loaded.admissions.selectExpr(run, "1 AS ingresos_insertados"),
         loaded.rejects.selectExpr(run, "1 AS rejects_persisted"),
@@ -174,8 +184,8 @@ def _tallies(checked: DataFrame, loaded: Loaded) -> list[DataFrame]:
     return tallies
 
 
-def _close_runs(commit: Commit, tallies: list[DataFrame], scoring: bool) -> DataFrame:
-    """Store one summary per run and the daily aggregate, and return the runs' events."""
+def _close_runs(commit: Commit, tallies: list[DataFrame], dropped_columns: DataFrame, scoring: bool) -> None:
+    """Store each run's summary and events, and the daily aggregate."""
     facts = {"file_key": "string", "started_at": "timestamp", "reason": "string"}
     absent = {name: f"{kind}(NULL)" for name, kind in facts.items()} | dict.fromkeys(SUMMARY_COUNTERS, "0")
     sums = [F.sum(name).alias(name) for name in SUMMARY_COUNTERS]
@@ -188,8 +198,12 @@ def _close_runs(commit: Commit, tallies: list[DataFrame], scoring: bool) -> Data
     runs = summed.groupBy("run_id").agg(*(F.min(name).alias(name) for name in facts), *sums)
     runs = commit.append(RUNS_TABLE, runs.withColumn("status", F.expr("if(reason IS NULL, 'completed', 'failed')")))
     run_events = events.emit(runs, *_phases(scoring), run="run_id", at="started_at")
-    upsert_last_runs(commit, run_events)
-    return run_events
+    notices = landing_jobs.dropped_column_events(dropped_columns, at="started_at")
+    concurrently(
+        commit.store.spark,
+        lambda: upsert_last_runs(commit, run_events),
+        lambda: events.record(commit, run_events.union(notices)),
+    )
 
 
 def _phases(scoring: bool) -> list[Column]:

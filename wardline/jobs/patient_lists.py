@@ -12,6 +12,7 @@ from wardline.jobs.decisions import SCORE_ORDER, latest_triage, with_differentia
 from wardline.operators.groups import latest_per_key
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import DEFAULT_PAGE_SIZE, paginate, take_page
+from wardline.session import shuffle_width
 from wardline.sources.store import Store
 from wardline.vocabulary import CONDITIONS_FIELD, SYMPTOM_FIELDS, TRIAGE_CLASSES
 
@@ -145,6 +146,7 @@ def details(
         .fillna({"admissions_total": 0})
         .withColumn("volumes", F.expr(f"greatest(1, int(ceil(admissions_total / {volume_size})))"))
         .withColumn("volume", F.explode(F.sequence(F.lit(1), "volumes")))
+        .repartition(shuffle_width(patients.sparkSession), "pseudo_id", "volume")
     )
     filled = volumes.join(histories, ["pseudo_id", "volume"], "left")
     return filled.withColumns({name: F.coalesce(name, F.array()) for name in ("admissions", "differential")})

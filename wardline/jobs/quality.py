@@ -39,9 +39,9 @@ def processed_by() -> Column:
 
 def deliver_checked(store: Store, rows: DataFrame, rules: EntityRules) -> tuple[DataFrame, DataFrame]:
     """Write the accepted and the rejected rows to folders of their own in one pass, and return both."""
-    checked = validate(drop_identifying(rows).distinct(), rules)
+    checked = drop_identifying(validate(rows.distinct(), rules))
     with store.commit() as commit:
-        return split_valid(commit.replace(CHECKED_TABLE, checked, partition_by=["is_valid"], gather=False))
+        return split_valid(commit.replace(CHECKED_TABLE, checked, partition_by=["is_valid"]))
 
 
 def form_warnings(rows: DataFrame, rules: EntityRules) -> DataFrame:
@@ -50,13 +50,17 @@ def form_warnings(rows: DataFrame, rules: EntityRules) -> DataFrame:
     return validate(rows, rules).select(*ROW_KEY, warned).distinct().withColumn("severity", F.lit("warning"))
 
 
+def raw_record(rows: DataFrame) -> Column:
+    """A form's unchanged cells as JSON, from which it can be corrected and sent again. Nothing identifying is in it."""
+    return F.to_json(F.struct(*(field for field in _RAW_RECORD_FIELDS if field in rows.columns))).alias("raw_record")
+
+
 def reject_records(rejected: DataFrame, entity: str) -> DataFrame:
-    """Rows with their ``reasons`` as quarantine records, which give back the raw cells but nothing identifying."""
-    raw_fields = [field for field in _RAW_RECORD_FIELDS if field in rejected.columns]
+    """Rows with their ``reasons`` and ``raw_record`` as quarantine records."""
     return rejected.select(
         *ROW_KEY,
         F.lit(entity).alias("entity"),
-        F.to_json(F.struct(*raw_fields)).alias("raw_record"),
+        "raw_record",
         F.coalesce(F.get("reasons", 0), F.lit("unknown")).alias("reject_reason"),
         F.col("reasons").alias("reject_reasons"),
         F.lit("error").alias("severity"),
@@ -68,7 +72,7 @@ def reject_records(rejected: DataFrame, entity: str) -> DataFrame:
 
 def quarantine_rejects(store: Store, rows: DataFrame, rules: EntityRules) -> DataFrame:
     """Quarantine the staged rows that break the rules, and return those that were not quarantined before."""
-    rejected = validate(drop_identifying(rows), rules).where("NOT is_valid")
+    rejected = validate(rows, rules).where("NOT is_valid").select("*", raw_record(rows))
     with store.commit() as commit:
         return _quarantine(commit, reject_records(rejected, rules.name).distinct())
 
@@ -76,19 +80,17 @@ def quarantine_rejects(store: Store, rows: DataFrame, rules: EntityRules) -> Dat
 def quarantine_duplicates(store: Store, rows: DataFrame, rules: EntityRules) -> DataFrame:
     """Apply the rule file's key and policy in order of arrival, and quarantine the rows that lose.
 
-    Returns every distinct row with ``kept`` and ``reject_reason``. Blank key cells are null, and equal each other.
+    Returns the id, key, ``kept`` and ``reject_reason`` of each distinct row. Blank keys are null, and equal each other.
     """
-    keys = [key for key in rules.dedup_key if key in rows.columns]
-    raw_keys = {key: f"_raw_{key}" for key in keys}
-    distinct = rows.drop(*(column for column in identifying_columns(rows) if column not in keys)).distinct()
-    keyed = distinct.withColumnsRenamed(raw_keys).withColumns({key: present(raw) for key, raw in raw_keys.items()})
-    decided = materialize(deduplicate(keyed, rules.dedup_key, ARRIVAL_ORDER, rules.dedup_policy))
-    losers = decided.where("NOT kept").withColumns(
-        {"reasons": F.array("reject_reason")} | {key: F.col(raw) for key, raw in raw_keys.items()}
-    )
+    keys = {key: present(key) for key in rules.dedup_key if key in rows.columns and key not in ARRIVAL_ORDER}
+    identities = rows.withColumns(keys).select(*ARRIVAL_ORDER, *keys).distinct()
+    decided = materialize(deduplicate(identities, rules.dedup_key, ARRIVAL_ORDER, rules.dedup_policy))
+    # The decisions are made on ids alone. Whole rows are shuffled once, to meet them.
+    losers = decided.where("NOT kept").select(*ROW_KEY, F.array("reject_reason").alias("reasons"))
+    whole = rows.select(*ARRIVAL_ORDER, "run_id", raw_record(rows)).dropDuplicates(list(ROW_KEY))
     with store.commit() as commit:
-        _quarantine(commit, reject_records(losers, rules.name))
-    return decided.drop(*raw_keys.values())
+        _quarantine(commit, reject_records(whole.join(losers, list(ROW_KEY)), rules.name))
+    return decided
 
 
 def quarantine_event(count: Column) -> Column:

@@ -25,6 +25,8 @@ from wardline.vocabulary import (
     SYMPTOM_FIELDS,
 )
 
+LAST_MERGE_VALUE = "last_patient_merge"
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -88,16 +90,20 @@ def merge_patients(store: Store, rows: DataFrame, rules: EntityRules) -> Merge:
     with store.commit() as commit:
         added = commit.append_new(PATIENTS_TABLE, patient_rows(firsts), ["pseudo_id"])
         PATIENT_NUMBERS.forget(commit)
-    return Merge(added, attempted=firsts.agg(F.sum("forms")).first()[0] or 0, inserted=added.count())
+        merge = Merge(added, attempted=firsts.agg(F.sum("forms")).first()[0] or 0, inserted=added.count())
+        commit.set(LAST_MERGE_VALUE, {"attempted": merge.attempted, "inserted": merge.inserted})
+    return merge
 
 
 def append_admissions(store: Store, rows: DataFrame, rules: EntityRules) -> DataFrame:
     """Append the accepted forms of stored patients as new admissions, and return those not appended before."""
+    forms = _accepted_with_id(rows, rules)
+    episodes = forms.select(*ARRIVAL_ORDER, "run_id", "source", "pseudo_id", NOTE_FIELD, *SYMPTOM_FIELDS).distinct()
     with store.commit() as commit:
-        forms = store.unseen(ADMISSIONS_TABLE, _accepted_with_id(rows, rules), ROW_KEY)
-        returning = forms.join(store.read(PATIENTS_TABLE).select("pseudo_id"), "pseudo_id", "left_semi")
-        episodes = returning.select(*ARRIVAL_ORDER, "run_id", "source", "pseudo_id", NOTE_FIELD, *SYMPTOM_FIELDS)
-        numbered = ADMISSION_IDS.assign(commit, episodes.distinct(), ARRIVAL_ORDER, "admission_id")
+        known = store.read(PATIENTS_TABLE).select("pseudo_id")
+        # Nothing after this join relies on its partitioning, so adaptive execution may split a frequent patient.
+        returning = store.unseen(ADMISSIONS_TABLE, episodes, ROW_KEY).join(known, "pseudo_id")
+        numbered = ADMISSION_IDS.assign(commit, returning, ARRIVAL_ORDER, "admission_id")
         return commit.append(ADMISSIONS_TABLE, admission_rows(numbered))
 
 

@@ -57,7 +57,7 @@ def score_visits(store: Store, visits: DataFrame, scorer: Scorer, now: datetime)
             "score_id",
             F.col("pseudo_id").alias("patient_pseudo_id"),
             "admission_id",
-            normalize.model_form(F.col(CONDITIONS_FIELD)).alias("ficha_snapshot"),
+            normalize.model_form(normalize.conditions(F.col(CONDITIONS_FIELD))).alias("ficha_snapshot"),
             F.lit(run_id).alias("correlation_id"),
             F.lit("stored_visits").alias("source"),
             F.lit(now).alias("ingested_at"),

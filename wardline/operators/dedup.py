@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardline.operators.groups import with_group_aggregates
 
-# The rows that each policy keeps, in terms of the columns of ``mark_copies``.
-POLICIES = {"first_wins": "kept_first_wins", "last_wins": "kept_last_wins", "error": "NOT conflict"}
+# The one row that each policy keeps of a key, given the key's first and last.
+POLICIES = {"first_wins": "_first", "last_wins": "_last", "error": "if(_first = _last, _first, NULL)"}
 
 
 def mark_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,7 +37,12 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], poli
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy!r}; choose from {', '.join(POLICIES)}")
     if keys and set(keys) <= set(rows.columns):
-        decided = mark_copies(rows, keys, order).select(*rows.columns, F.expr(POLICIES[policy]).alias("kept"))
+        # Joining on a whole row's identity, not on its key, spreads a hot key evenly.
+        key, place = F.struct(*keys).alias("_key"), F.struct(*order).alias("_place")
+        ends = rows.groupBy(key).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+        winners = ends.selectExpr("_key", f"{POLICIES[policy]} AS _place", "true AS kept")
+        joined = rows.select("*", key, place).join(winners, ["_key", "_place"], "left")
+        decided = joined.drop("_key", "_place").fillna({"kept": False})
     else:
         decided = rows.withColumn("kept", F.lit(True))
     return decided.withColumn("reject_reason", F.when(~F.col("kept"), f"duplicate_key:{'+'.join(keys)}"))

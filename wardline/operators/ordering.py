@@ -28,6 +28,11 @@ class Numbered(NamedTuple):
     total: int
 
 
+def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Give every task an equal range of ``order``. Written by day, that makes few files and splits a hot day."""
+    return rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into evenly sized ranges of ``order``, identified by the rising column ``SLICE``.
 
@@ -38,15 +43,26 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> Numbered:
     """Number all rows without gaps by a total ``order``, from ``after + 1``. Costs one shuffle."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
+    return number_ranges(rows.repartitionByRange(*order), order, name, after)
+
+
+def number_ranges(
+    ranges: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, only: str = "true"
+) -> Numbered:
+    """Like ``number_rows``, for rows that are range-partitioned by ``order`` already.
+
+    Work done after that partitioning is not repeated for its sample. Rows that fail the SQL condition ``only`` are
+    kept, but get no number. The result is materialised.
+    """
+    in_order = ranges.sortWithinPartitions(F.expr(only).desc(), *order)
+    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     place = sql.name(name)
     slice_number = f"int(shiftright({place}, {_POSITION_BITS}))"
     # One row per partition.
-    sizes = dict(placed.groupBy(F.expr(slice_number)).count().collect())
+    sizes = dict(placed.where(only).groupBy(F.expr(slice_number)).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
-    number = F.expr(f"get(array({sql.literals(starts)}), {slice_number}) + ({place} & {2**_POSITION_BITS - 1})")
-    return Numbered(placed.withColumn(name, number), sum(sizes.values()))
+    number = f"get(array({sql.literals(starts)}), {slice_number}) + ({place} & {2**_POSITION_BITS - 1})"
+    return Numbered(placed.withColumn(name, F.expr(f"if({only}, {number}, NULL)")), sum(sizes.values()))
 
 
 def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:

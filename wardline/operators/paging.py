@@ -21,6 +21,7 @@ def take_page(rows: DataFrame, order: Sequence[Column], limit: int = DEFAULT_PAG
         raise ValueError(f"offset must be 0 or more, not {offset}")
     if offset + limit <= _TOP_K_DEPTH:
         top = rows.orderBy(*order).limit(offset + limit)
+        # The window has no partition key, but sees only the top-k.
         numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
         numbered = number_rows(rows, order, "position").rows

@@ -37,5 +37,7 @@ def working_registry(spark: SparkSession) -> Registry:
 
 def drain(job: Callable[..., StreamingQuery], store: Store, data_dir: str, table: str, **options: Any) -> Store:
     """Run a streaming job over all that a table holds now, wait for it, and return its store."""
+    if not Folder(store.spark, data_dir).exists(f"{table}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {table}")
     job(store, stream_table(store.spark, data_dir, table), every=None, **options).awaitTermination()
     return store

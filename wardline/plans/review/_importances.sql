@@ -3,6 +3,7 @@ WITH entries AS (
            try_cast(unnest(metrics -> '$.feature_importance_permutation.*')::VARCHAR AS DOUBLE) AS importance
     FROM (SELECT *, json_keys(metrics, '$.feature_importance_permutation') AS names FROM {{_models}})
     WHERE family <> 'radiography')
-SELECT family, folder, (row_number() OVER (PARTITION BY family, folder ORDER BY importance DESC, place))::INT AS ranking,
+SELECT family, folder,
+       (row_number() OVER (PARTITION BY family, folder ORDER BY importance DESC, place))::INT AS ranking,
        feature, importance
 FROM entries WHERE importance IS NOT NULL

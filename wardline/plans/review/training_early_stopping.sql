@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT folder, [string_split(line, ',') FOR line IN regexp_split_to_array(history, '\r?\n') IF line <> ''] AS records
+    SELECT folder,
+           [string_split(line, ',') FOR line IN regexp_split_to_array(history, '\r?\n') IF line <> ''] AS records
     FROM {{_models}} WHERE family = 'radiography'),
 records AS (
     SELECT folder, records[1] AS header, unnest(records) AS cells, generate_subscripts(records, 1) AS line FROM files),

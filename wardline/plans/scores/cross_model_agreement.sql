@@ -4,7 +4,8 @@ WITH urgencies AS (
     WHERE confidence IS NOT NULL GROUP BY ALL),
 severities AS (
     SELECT patient_pseudo_id, last(predicted_class ORDER BY ingested_at, score_id) AS image_class
-    FROM radiograph_scores JOIN {{radiograph_decisions}} USING (score_id) WHERE predicted_class IS NOT NULL GROUP BY ALL),
+    FROM radiograph_scores JOIN {{radiograph_decisions}} USING (score_id)
+    WHERE predicted_class IS NOT NULL GROUP BY ALL),
 cells AS (
     SELECT ['Alta', 'Media', 'Baja'][cell // 3 + 1] AS triage_class,
            ['COVID-19', 'Neumonía', 'Sana'][cell % 3 + 1] AS image_class, cell % 4 = 0 AS agrees

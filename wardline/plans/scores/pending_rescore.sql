@@ -6,7 +6,8 @@ forms AS (
     SELECT score_id, patient_pseudo_id, attempts_before, unnest(ficha_snapshot),
            ficha_snapshot.enfermedades_cronicas AS conditions, ficha_snapshot IS NOT NULL AND attempts_before < 3 AS ok
     FROM latest WHERE status = 'pending_triage')
-SELECT score_id, patient_pseudo_id, attempts_before, if(ok, attempts_before + 1, greatest(attempts_before, 3)) AS attempts,
+SELECT score_id, patient_pseudo_id, attempts_before,
+       if(ok, attempts_before + 1, greatest(attempts_before, 3)) AS attempts,
        if(ok, 'completed', 'prediction_failed') AS status, if(ok, triage_class, NULL) AS triage_class,
        if(ok, disease, NULL) AS disease
 FROM {{_rule_labels}}

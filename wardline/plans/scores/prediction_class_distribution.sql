@@ -1,5 +1,6 @@
 WITH labels AS (
-    SELECT 'triage' AS model, ingested_at, triage_class AS label FROM form_scores JOIN {{triage_decisions}} USING (score_id)
+    SELECT 'triage' AS model, ingested_at, triage_class AS label
+    FROM form_scores JOIN {{triage_decisions}} USING (score_id)
     UNION ALL
     SELECT 'radiography', ingested_at, predicted_class
     FROM radiograph_scores JOIN {{radiograph_decisions}} USING (score_id))

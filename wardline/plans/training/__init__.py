@@ -1 +1 @@
-"""Plans that prepare data for, train and judge the form models."""
+"""Plans that prepare data for, train and evaluate the form models."""

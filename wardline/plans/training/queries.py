@@ -20,6 +20,7 @@ from wardline.operators.groups import union_all
 from wardline.operators.metrics import chi_squared, predicted_count_columns
 from wardline.plans.common import AS_OF, working_registry, working_store
 from wardline.session import concurrently
+from wardline.sources.store import Store
 from wardline.sources.tables import read_table, read_tables
 from wardline.vocabulary import FORM_FIELDS, TRIAGE_SUFFIXES
 
@@ -57,10 +58,13 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.class_balance(read_table(spark, data_dir, "labelled_forms"))
 
 
-def training_dataset_build(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def training_dataset_build(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
     """Label the stored visits by the rules, add noise, split them, check their balance and export them."""
     visits = records.visits(*read_tables(spark, data_dir, "admissions", "patients"))
-    return datasets.build_form_dataset(working_store(spark, data_dir), visits, "admission_id", seed).selectExpr(
+    store = Store(spark, output_dir) if output_dir else working_store(spark, data_dir)
+    return datasets.build_form_dataset(store, visits, "admission_id", seed).selectExpr(
         "admission_id",
         "enfermedades_cronicas",
         "original_target AS rule_target",

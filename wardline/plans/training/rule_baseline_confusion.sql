@@ -9,7 +9,8 @@ models (model, classes) AS (VALUES
                  'cardiopatia_aguda_sospecha', 'gastroenteritis', 'apendicitis_sospecha', 'traumatismo',
                  'cefalea_migrana', 'ictus_sospecha', 'inespecifico'])),
 cells AS (
-    SELECT model, real_class, unnest(classes) AS predicted_class FROM (SELECT *, unnest(classes) AS real_class FROM models)),
+    SELECT model, real_class, unnest(classes) AS predicted_class
+    FROM (SELECT *, unnest(classes) AS real_class FROM models)),
 counts AS (
     SELECT model, real_class, predicted_class, count(form_id) AS forms
     FROM cells LEFT JOIN pairs USING (model, real_class, predicted_class) GROUP BY ALL)

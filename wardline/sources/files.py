@@ -5,7 +5,6 @@ import re
 import uuid
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,10 @@ def literal_path(path: str) -> str:
 
 
 def read_tree(spark: SparkSession, root: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
-    """One row per file below ``root`` whose name matches: ``path`` (relative), ``modified_at`` and ``content``."""
+    """One row per file below ``root`` whose name matches: ``path`` (relative), ``modified_at`` and ``content``.
+
+    Like all of Spark's file sources, this skips empty files and those whose names start with a dot or underscore.
+    """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     found = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern).load(literal_path(root))
     relative = F.substr("path", F.lit(len(Folder(spark, root).uri) + 2))
@@ -29,8 +31,8 @@ class Folder:
     """Small text files below one folder, such as manifests, model metadata and version pointers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._new_path = self._hadoop.Path
         given = self._new_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -69,14 +71,13 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        how = self._jvm.java.lang.reflect.Array.newInstance(self._hadoop.Options.Rename._java_lang_class, 1)
-        how[0] = self._hadoop.Options.Rename.OVERWRITE if replace else self._hadoop.Options.Rename.NONE
-        try:
-            self._hadoop.FileContext.getFileContext(target.toUri(), self._system.getConf()).rename(draft, target, how)
-        except Py4JJavaError as error:
-            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
-                raise FileExistsError(target.toString()) from None
-            raise
+        if not self._system.exists(target) and self._system.rename(draft, target):
+            return
+        if not replace:
+            raise FileExistsError(target.toString())
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileContext.getFileContext(target.toUri(), self._system.getConf()).rename(draft, target, overwrite)
 
     def write_json(self, name: str, content: Any, replace: bool = False) -> None:
         """Write a JSON file as ``write_text`` does."""

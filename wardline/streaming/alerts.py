@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
 from wardline.functions.decisions import COVID_ALERT_PROBABILITY
-from wardline.jobs.alerts import LOOK_BACK, alerting_events, merge_events, raise_operational
+from wardline.jobs.alerts import ALERTS_TABLE, LOOK_BACK, alerting_events, merge_events, raise_operational
 from wardline.jobs.decisions import SCORE_ORDER, with_image_decision
 from wardline.operators.groups import first_per_key
 from wardline.operators.validation import validate
@@ -17,7 +17,6 @@ from wardline.sources.store import Commit, Store
 from wardline.streaming.runner import first_deliveries, keep_current, start
 from wardline.vocabulary import ROW_KEY
 
-SCANS_TABLE = "alert_scans"
 FAULT_COUNTS_TABLE = "fault_counts"
 CLINICAL_ALERTS_TABLE = "clinical_alerts"
 NOTIFICATIONS_TABLE = "notification_log"
@@ -32,18 +31,7 @@ def upsert_alerts(store: Store, events: DataFrame, every: timedelta | None = SCA
 
     It runs every 30 seconds; with ``every=None`` it runs once over what has arrived.
     """
-
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        scan = merge_events(commit, batch)
-        totals = store.spark.range(1).selectExpr(
-            "current_timestamp() AS scanned_at",
-            f"{scan.events_scanned}L AS events_scanned",
-            f"{scan.alerts_inserted}L AS alerts_inserted",
-            f"{scan.alerts_existing}L AS alerts_existing",
-        )
-        commit.append(SCANS_TABLE, totals)
-
-    return start(alerting_events(events), store, "alerts", apply, every)
+    return start(alerting_events(events), store, ALERTS_TABLE, merge_events, every)
 
 
 def count_faults(store: Store, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -11,10 +11,11 @@ from wardline.jobs.daily import finished_runs
 from wardline.jobs.decisions import SCORE_ORDER, with_triage_decision
 from wardline.jobs.monitoring import LOGS_TABLE, run_states
 from wardline.operators.groups import latest_per_key
-from wardline.session import concurrently, materialize
+from wardline.operators.ordering import spread_in_order
+from wardline.session import concurrently
 from wardline.sources import logs
 from wardline.sources.store import Commit, Store
-from wardline.streaming.runner import first_deliveries, keep_current, start
+from wardline.streaming.runner import first_deliveries, keep_current, settle, start
 from wardline.vocabulary import RUN_COUNTERS
 
 RUN_STATES_TABLE = "run_states"
@@ -63,8 +64,9 @@ def ship_logs(
     dropped = own.where(~is_timely).select(F.lit(True).alias("dropped"))
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        entries = logs.label_lines(batch.where("dropped IS NULL")).withColumn("day", clock.utc_date("logged_at"))
+        batch = settle(batch, store)
+        in_order = spread_in_order(batch.where("dropped IS NULL"), "logged_at", "digest")
+        entries = logs.label_lines(in_order).withColumn("day", clock.utc_date("logged_at"))
         report = batch.selectExpr("count_if(dropped IS NULL) AS lines_shipped", "count(dropped) AS lines_dropped")
         concurrently(
             store.spark,
@@ -72,5 +74,5 @@ def ship_logs(
             lambda: commit.append(SHIPMENTS_TABLE, report.withColumn("shipped_at", F.current_timestamp())),
         )
 
-    both = kept.select(*logs.LINE_COLUMNS).unionByName(dropped, allowMissingColumns=True)
+    both = kept.select(*logs.LINE_COLUMNS, "digest").unionByName(dropped, allowMissingColumns=True)
     return start(both, store, "log_shipping", apply, every)

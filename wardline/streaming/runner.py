@@ -4,9 +4,11 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
+from wardline.session import materialize
 from wardline.sources.store import Commit, Store
 
 
@@ -42,6 +44,14 @@ def start(
     )
 
 
+def settle(batch: DataFrame, store: Store) -> DataFrame:
+    """A stateful stream's batch, computed once and moved to the store's session for further work.
+
+    The stream's own session has adaptive execution switched off. A union takes the session of its left side.
+    """
+    return store.spark.range(0).select().unionByName(materialize(batch), allowMissingColumns=True)
+
+
 def keep_current(
     rows: DataFrame, store: Store, table: str, keys: Sequence[str], every: timedelta | None = None
 ) -> StreamingQuery:
@@ -55,6 +65,9 @@ def first_deliveries(rows: DataFrame, keys: Sequence[str], at: str, horizon: tim
     By default every key is remembered, which is exact however late a row comes. A ``horizon`` bounds that state, at
     the price of dropping the rows whose time ``at`` lies further than that behind the newest.
     """
-    if horizon is None:
-        return rows.dropDuplicates(list(keys))
-    return rows.withWatermark(at, clock.interval(horizon)).dropDuplicatesWithinWatermark(list(keys))
+    drop_repeats = DataFrame.dropDuplicates if horizon is None else DataFrame.dropDuplicatesWithinWatermark
+    if horizon is not None:
+        rows = rows.withWatermark(at, clock.interval(horizon))
+    # Streaming deduplication has no map-side step. Salting the first pass keeps a flood of copies out of one task.
+    thinned = drop_repeats(rows.withColumn("_salt", F.spark_partition_id()), [*keys, "_salt"])
+    return drop_repeats(thinned.drop("_salt"), list(keys))

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.functions import normalize
 from wardline.functions.cells import without_empty_items
 from wardline.jobs import events, records
 from wardline.jobs.decisions import COMPLETED
 from wardline.jobs.intake import Loaded, load_forms
-from wardline.jobs.quality import RUN_OF_ROW, reject_records
+from wardline.jobs.quality import RUN_OF_ROW, raw_record
 from wardline.jobs.scoring import Scorer, rule_scorer
-from wardline.operators.validation import split_valid, validate
+from wardline.operators.ordering import spread_in_order
+from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
-from wardline.session import concurrently, materialize
+from wardline.session import concurrently
 from wardline.sources import web_forms
 from wardline.sources.store import Commit, Store
-from wardline.streaming.runner import first_deliveries, start
+from wardline.streaming.runner import first_deliveries, settle, start
 from wardline.vocabulary import CONDITIONS_FIELD
 
 RAW_FORMS_TABLE = "online"
@@ -36,7 +38,7 @@ def archive_forms(
 ) -> StreamingQuery:
     """Keep every submitted form, valid or not, as a JSON document in the folder of the day on which it came."""
     requests = _requests(deliveries, horizon)
-    return start(requests, store, "raw_archive", lambda commit, batch: _archive(commit, materialize(batch)), every)
+    return start(requests, store, "raw_archive", lambda commit, batch: _archive(commit, settle(batch, store)), every)
 
 
 def find_raw_form(store: Store, raw_key: str) -> DataFrame:
@@ -55,7 +57,7 @@ def _requests(deliveries: DataFrame, horizon: timedelta | None) -> DataFrame:
 def _archive(commit: Commit, requests: DataFrame) -> None:
     parts = F.split("raw_key", "/")
     folders = {folder: parts[place] for place, folder in enumerate(_DATE_FOLDERS, start=1)}
-    documents = web_forms.raw_documents(requests).withColumns(folders)
+    documents = web_forms.raw_documents(spread_in_order(requests, "received_at", "correlation_id")).withColumns(folders)
     commit.append(RAW_FORMS_TABLE, documents, format="json", partition_by=_DATE_FOLDERS)
 
 
@@ -70,7 +72,7 @@ def process_forms(
     """Archive, validate, load and score web forms as the batch intake does, and store the answer to each request."""
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        requests = materialize(batch)
+        requests = settle(batch, store)
         archived, responses = concurrently(
             store.spark,
             lambda: events.best_effort("archive raw forms", lambda: _archive(commit, requests)),
@@ -82,22 +84,24 @@ def process_forms(
 
 
 def _load_requests(commit: Commit, requests: DataFrame, rules: EntityRules, scorer: Scorer | None) -> Loaded:
+    def check(rows: DataFrame) -> DataFrame:
+        cells = web_forms.with_form_cells(rows)
+        reasons = F.when(F.col("is_object"), F.col("reasons")).otherwise(F.lit([MALFORMED]))
+        return validate(cells, rules, _WEB_BLANKS).withColumns(
+            {
+                **records.typed_fields(_WEB_BLANKS),
+                CONDITIONS_FIELD: without_empty_items(CONDITIONS_FIELD),
+                "reasons": reasons,
+                "is_valid": F.size(reasons) == 0,
+                "raw_record": F.when(F.size(reasons) > 0, raw_record(cells)),
+                "conditions": normalize.conditions(F.col(CONDITIONS_FIELD)),
+                "source": F.lit(WEB_SOURCE),
+            }
+        )
+
     # A request is a run with a single record, and its raw key tells it from all others.
-    rows = web_forms.with_form_cells(requests).withColumns(
-        {"source_file": web_forms.raw_key(), "row_index": F.lit(0).cast("bigint"), "run_id": F.col("correlation_id")}
-    )
-    reasons = F.when(F.col("is_object"), F.col("reasons")).otherwise(F.lit([MALFORMED]))
-    checked = validate(rows, rules, _WEB_BLANKS).withColumns({"reasons": reasons, "is_valid": F.size(reasons) == 0})
-    accepted, rejected = split_valid(materialize(checked))
-    forms = accepted.withColumns(
-        {
-            **records.typed_fields(_WEB_BLANKS),
-            "condition_items": F.col(CONDITIONS_FIELD),
-            CONDITIONS_FIELD: without_empty_items(CONDITIONS_FIELD),
-            "source": F.lit(WEB_SOURCE),
-        }
-    )
-    return load_forms(commit, forms, reject_records(rejected, rules.name), scorer)
+    origin = {"source_file": web_forms.raw_key(), "row_index": F.expr("0L"), "run_id": F.col("correlation_id")}
+    return load_forms(commit, requests.withColumns(origin), check, rules.name, scorer)
 
 
 def _responses(loaded: Loaded) -> DataFrame:
