@@ -67,12 +67,15 @@ def test_a_large_file_is_read_whole_and_spread_over_tasks(spark, like_a_cluster)
     assert len({row["task"] for row in rows}) > 4
 
 
-def test_a_landing_folder_gives_relative_keys(spark, tmp_path):
+def test_a_landing_folder_gives_relative_keys_and_keeps_empty_files(spark, tmp_path):
     path = tmp_path / "zona 1" / "patients" / "centro ñ" / "envío 100%.csv"
     path.parent.mkdir(parents=True)
     path.write_bytes(csv_file({}))
-    files = landing.read_landing_folder(spark, str(tmp_path / "zona 1"))
-    assert values(files, "file_key", "content") == [("patients/centro ñ/envío 100%.csv", csv_file({}))]
+    path.with_name("vacío +1%.csv").touch()
+    assert values(landing.read_landing_folder(spark, str(tmp_path / "zona 1")), "file_key", "content") == [
+        ("patients/centro ñ/envío 100%.csv", csv_file({})),
+        ("patients/centro ñ/vacío +1%.csv", b""),
+    ]
 
 
 def test_a_backfill_keeps_its_row_order_across_blocks(spark, settings, tmp_path):
@@ -80,6 +83,7 @@ def test_a_backfill_keeps_its_row_order_across_blocks(spark, settings, tmp_path)
     (tmp_path / "big.csv").write_bytes(csv_file(*({"edad": str(n), "dni": "X"} for n in range(999)), extra=["dni"]))
     rows = landing.read_large_csv(spark, str(tmp_path / "big.csv"), "r1", START)
     assert values(rows, "row_index", "edad") == [(n, str(n)) for n in range(999)]
+    assert set(values(rows, "dni")) == {"*"}
 
 
 def as_object(text):

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,7 +208,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.parquet(args.output)
         elif result is not None:
             result.show(args.rows, truncate=False)
-    except (ValueError, OSError, AnalysisException, ConcurrentCommitError) as error:
+    except (ValueError, OSError, AnalysisException, StreamingQueryException, ConcurrentCommitError) as error:
         print(f"wardline: {error}", file=sys.stderr)
         return 1
     return 0

@@ -12,7 +12,7 @@ from wardline.jobs.decisions import SCORE_ORDER, latest_triage, with_differentia
 from wardline.operators.groups import latest_per_key
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import DEFAULT_PAGE_SIZE, paginate, take_page
-from wardline.session import shuffle_width
+from wardline.session import materialize, shuffle_width
 from wardline.sources.store import Store
 from wardline.vocabulary import CONDITIONS_FIELD, SYMPTOM_FIELDS, TRIAGE_CLASSES
 
@@ -153,7 +153,8 @@ def details(
 
 
 def _newest_patients(patients: DataFrame, limit: int, offset: int) -> DataFrame:
-    page = take_page(patients, [F.desc("ingested_at"), F.asc("pseudo_id")], limit, offset)
+    shown = patients.select("pseudo_id", "ingested_at", "edad", "sexo", CONDITIONS_FIELD)
+    page = materialize(take_page(shown, [F.desc("ingested_at"), F.asc("pseudo_id")], limit, offset))
     return page.withColumn("total", patients.select(F.count("*")).scalar())
 
 

@@ -58,7 +58,7 @@ def _lines() -> Column:
     conditions = F.nullif(F.array_join(without_empty_items(CONDITIONS_FIELD), ", "), F.lit(""))
     own_fields = F.array(
         _line(TITLE, "Paciente %s", "pseudo_id"),
-        _line(NOTE, "Alta en el sistema: %s UTC · Tomo %s de %s", clock.utc_text("ingested_at"), "volume", "volumes"),
+        _line(NOTE, "Fecha de registro: %s UTC · Tomo %s de %s", clock.utc_text("ingested_at"), "volume", "volumes"),
         _line(HEADING, "Datos del paciente"),
         _line(TEXT, "Edad: %s · Sexo: %s · Peso (kg): %s · Altura (cm): %s", "edad", "sexo", "peso_kg", "altura_cm"),
         _line(TEXT, "Fumador: %s · Embarazo: %s", "fumador", "embarazo"),

@@ -50,6 +50,10 @@ IMAGES_PER_CLASS = 1000
 _MASK_FOLDER = "/masks/"
 
 
+class NoImagesError(ValueError):
+    """The image store holds nothing to build a data set from."""
+
+
 def label_rows(forms: DataFrame, *carried: str) -> DataFrame:
     """Two rows per form, one for each ``label_column`` with its ``label``."""
     return forms.unpivot(list(carried), list(LABELS), "label_column", "label")
@@ -167,7 +171,7 @@ def prepare_image_dataset(
     # One row per image class and split.
     counts = dataset.groupBy("class_target", "split").agg(F.count("*").alias("files"), masks.alias("masks")).collect()
     if not counts:
-        raise ValueError("no labelled image was found")
+        raise NoImagesError("no labelled image was found")
     if any(row.masks for row in counts):
         raise ValueError("a segmentation mask reached the image lists")
 
@@ -192,7 +196,7 @@ def image_split_counts(store: Store, radiographs: DataFrame) -> DataFrame:
     """For each image class, the files available and those in each of the store's published lists."""
     every_class = store.spark.range(1).selectExpr(f"explode(array({sql.literals(IMAGE_CLASSES)})) AS class_target")
     lists = {"none": every_class, "available": labelled_images(radiographs)}
-    lists |= {split: store.read(f"images_{split}") for split in SPLITS}
+    lists |= {split: store.read(f"images_{split}") for split in SPLITS if store.has(f"images_{split}")}
     entries = union_all(rows.select("class_target", F.lit(name).alias("list")) for name, rows in lists.items())
     counts = entries.groupBy("class_target").pivot("list", ["available", *SPLITS]).count().fillna(0)
     return counts.selectExpr(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.ordering import number_rows
@@ -20,9 +20,8 @@ def take_page(rows: DataFrame, order: Sequence[Column], limit: int = DEFAULT_PAG
     if offset < 0:
         raise ValueError(f"offset must be 0 or more, not {offset}")
     if offset + limit <= _TOP_K_DEPTH:
-        top = rows.orderBy(*order).limit(offset + limit)
-        # The window has no partition key, but sees only the top-k.
-        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        top = rows.orderBy(*order).limit(offset + limit).coalesce(1).sortWithinPartitions(*order)
+        numbered = top.withColumn("position", F.monotonically_increasing_id() + 1)
     else:
         numbered = number_rows(rows, order, "position").rows
     return numbered.where(F.col("position").between(offset + 1, offset + limit))

@@ -1,5 +1,7 @@
 """Taking in, listing, training on and classifying radiographs."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.draws import DEFAULT_SEED
@@ -40,7 +42,8 @@ def radiograph_dataset_prepare(
 def radiograph_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the written image lists spread over classes and splits."""
     store, files = working_store(spark, data_dir), read_table(spark, data_dir, "radiographs")
-    datasets.prepare_image_dataset(store, files)
+    with suppress(datasets.NoImagesError):
+        datasets.prepare_image_dataset(store, files)
     return datasets.image_split_counts(store, files)
 
 

@@ -5,9 +5,12 @@ import re
 import uuid
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.session import materialize
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -19,14 +22,27 @@ def literal_path(path: str) -> str:
 def read_tree(spark: SparkSession, root: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
     """One row per file below ``root`` whose name matches: ``path`` (relative), ``modified_at`` and ``content``.
 
-    Like all of Spark's file sources, this skips empty files and those whose names start with a dot or underscore.
+    Names that start with a dot or an underscore are skipped, and in a stream so are empty files.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     found = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern).load(literal_path(root))
+    if not streaming:
+        found = _with_empty_files(found)
     relative = F.substr("path", F.lit(len(Folder(spark, root).uri) + 2))
     return found.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
 
 
+def _with_empty_files(found: DataFrame) -> DataFrame:
+    """Spark lists empty files but reads no row from them, and an empty upload must not go unnoticed."""
+    if len(found._jdf.inputFiles()) == found.count():
+        return found
+    # Only names are fetched, from the listing that Spark holds in memory anyway.
+    path = "regexp_replace(url_decode(replace(uri, '+', '%2B')), '^file:///', 'file:/') AS path"
+    listed = found.sparkSession.createDataFrame(pa.table({"uri": found.inputFiles()})).selectExpr(path)
+    empty = listed.join(found, "path", "left_anti").selectExpr("path", "current_timestamp()", "0L", "X''")
+    return found.union(materialize(empty))
+
+
 class Folder:
     """Small text files below one folder, such as manifests, model metadata and version pointers."""
 

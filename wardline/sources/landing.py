@@ -10,7 +10,7 @@ from wardline.functions import csv_text, sql
 from wardline.functions.cells import present
 from wardline.operators.ordering import number_rows
 from wardline.sources.files import literal_path, read_tree
-from wardline.vocabulary import FORM_FIELDS, NOTE_FIELD
+from wardline.vocabulary import FORM_FIELDS, IDENTIFYING_COLUMNS, NOTE_FIELD
 
 RECORD_FIELDS = (*FORM_FIELDS, NOTE_FIELD)
 # What a file's columns are called once its records are staged.
@@ -35,6 +35,8 @@ def read_large_csv(spark: SparkSession, path: str, run_id: str, received_at: dat
         present(field).alias(field) if field in lines.columns else F.expr(f"string(NULL) AS {field}")
         for field in ("pseudo_id", *RECORD_FIELDS)
     ]
+    # Identifying cells are masked at once; the intake only needs to know that they were there.
+    cells += [F.when(F.col(n) != "", "*").alias(n) for n in lines.columns if n.lower() in IDENTIFYING_COLUMNS]
     placed = lines.select(
         F.lit(path).alias("source_file"),
         F.lit(run_id).alias("run_id"),

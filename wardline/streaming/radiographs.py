@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.jobs.decisions import COMPLETED, IMAGE_PROBABILITY_COLUMNS
 from wardline.jobs.serials import IMAGE_SCORE_IDS, IMAGE_SCORES_TABLE
-from wardline.ml.images import ImageModel, decode_images
+from wardline.ml.images import FAMILY, ImageModel, decode_images
 from wardline.ml.registry import Registry
 from wardline.session import concurrently, materialize
 from wardline.sources.store import Commit, Store
@@ -23,6 +23,8 @@ def classify_radiographs(
 ) -> StreamingQuery:
     """Score each arriving image once with the model that is current then. Unusable files are set aside."""
     key = ["radiograph_id", "model_version"]
+    # Without any model the stream should fail now, not at its first batch.
+    registry.current(FAMILY)
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         model = ImageModel.load(registry)
