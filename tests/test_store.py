@@ -40,6 +40,16 @@ def test_the_later_of_two_writers_is_refused(spark, store):
     assert values(store.read("t"), "value") == ["fast"]
 
 
+def test_writers_of_different_tables_both_succeed(spark, store):
+    with store.commit() as commit:
+        commit.append("b", pairs(spark, (0, "old")))
+    with store.commit() as slow:
+        slow.append("a", pairs(spark, (1, "slow")))
+        with Store(spark, store.folder.uri).commit() as fast:
+            fast.append("b", pairs(spark, (1, "fast")))
+    assert values(store.read("a").union(store.read("b")), "value") == ["fast", "old", "slow"]
+
+
 @pytest.mark.parametrize("layout", [{}, {"format": "json", "partition_by": ["key"]}])
 def test_upserts_replace_by_key_and_are_compacted(spark, store, monkeypatch, layout):
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)

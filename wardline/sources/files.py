@@ -90,7 +90,7 @@ class Folder:
         if not self._system.exists(target) and self._system.rename(draft, target):
             return
         if not replace:
-            raise FileExistsError(target.toString())
+            raise (FileExistsError if self._system.exists(target) else OSError)(f"cannot create {target}")
         overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
         self._hadoop.FileContext.getFileContext(target.toUri(), self._system.getConf()).rename(draft, target, overwrite)

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import clock
 from wardline.functions.json_text import json_object
+from wardline.sources.files import literal_path
 
 PROJECT = "intake"
 MAX_DELAY = timedelta(hours=2)
@@ -15,6 +16,24 @@ MAX_DELAY = timedelta(hours=2)
 LINE_COLUMNS = ("container", "compose_service", "logstream", "logged_at", "line")
 
 
+def stream_docker_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Finished files of Docker's ``json-file`` logging, in a folder per container, as a ``container_logs`` stream.
+
+    The compose labels are there if Docker is told to log them. A line is collected when its file is read.
+    """
+    schema = "log string, stream string, time timestamp, attrs map<string, string>"
+    lines = spark.readStream.schema(schema).json(f"{literal_path(root)}/*")
+    return lines.where("log IS NOT NULL AND time IS NOT NULL").select(
+        F.regexp_extract("_metadata.file_path", "(/[^/]+)/[^/]+$", 1).alias("container"),
+        F.col("attrs")["com.docker.compose.project"].alias("compose_project"),
+        F.col("attrs")["com.docker.compose.service"].alias("compose_service"),
+        F.col("stream").alias("logstream"),
+        F.col("time").alias("logged_at"),
+        F.current_timestamp().alias("collected_at"),
+        F.regexp_replace("log", r"\r?\n\z", "").alias("line"),
+    )
+
+
 def is_timely(max_delay: timedelta = MAX_DELAY) -> Column:
     """Whether a line was collected soon enough after it was logged to be worth keeping."""
     return clock.micros_between("logged_at", "collected_at") <= clock.micros(max_delay)
