@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from wardline.ml.registry import Registry
 from wardline.rules.rulebook import load_rules
-from wardline.session import build_session
+from wardline.session import build_session, temporarily
 from wardline.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -56,16 +57,8 @@ def registry(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(temporarily(spark, values))
 
 
 @pytest.fixture

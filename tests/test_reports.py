@@ -156,7 +156,7 @@ def test_sheets_hold_every_admission_even_of_a_frequent_patient(spark, store, li
     files = sheets.export_sheets(store, patients, admissions, table(spark, "form_scores", prediction), volume_size=100)
     texts = []
     for row in records(files, "pseudo_id", "volume"):
-        document = Path(row["file"].removeprefix("file:")).read_bytes()
+        document = Path(row["path"].removeprefix("file:")).read_bytes()
         assert hashlib.sha256(document).hexdigest() == row["sha256"] and document.count(b"/Type/Page/") == row["pages"]
         assert ".." not in row["file"]
         texts.append(pdf_text(document))

@@ -81,7 +81,7 @@ def patients(spark: SparkSession, args: Arguments) -> DataFrame:
 def export_sheets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the PDF sheets of all patients, or of one."""
     store = Store(spark, args.store)
-    return sheets.export_sheets(store, *_patient_tables(store), args.patient).select("pseudo_id", "pages", "file")
+    return sheets.export_sheets(store, *_patient_tables(store), args.patient).select("pseudo_id", "pages", "path")
 
 
 def runs(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -130,8 +130,8 @@ def ingest_files(
 ) -> DataFrame:
     """Ingest the file with one ``key``, or every CSV file under a ``prefix``, each as a run of its own.
 
-    An unreadable file fails alone, and a file that was handled before is skipped. A run is dated ``now``,
-    or else by its file's upload. Returns the summaries of all the store's runs.
+    An unreadable file fails alone. A key that was handled before is skipped, so a corrected file needs a new one.
+    A run is dated ``now``, or else by its file's upload. Returns the summaries of all the store's runs.
     """
     file_key = F.col("file_key")
     chosen = file_key == key if key else file_key.startswith(prefix) & file_key.endswith(".csv")

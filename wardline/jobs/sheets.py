@@ -28,7 +28,7 @@ def export_sheets(
     """Write a PDF sheet for every patient, or for one, with own fields, latest predictions and all admissions.
 
     A history beyond ``volume_size`` admissions continues in further files, one per ``volume``. Returns one row per
-    file; the store's index of sheets points to the new files only once all are written.
+    ``file`` with its full ``path``; the store's index of sheets points to the new files only once all are written.
     """
     folder = f"{store.folder.uri}/sheets/export-{uuid.uuid4().hex}"
     # Ids are free text, so a name is made safe, and kept unique by a hash that also spreads the files over folders.
@@ -43,7 +43,7 @@ def export_sheets(
         F.expr(file).alias("file"),
         _lines().alias("lines"),
     )
-    written = write_pdfs(documents, folder).withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
+    written = write_pdfs(documents, folder).withColumn("path", F.concat(F.lit(f"{folder}/"), "file"))
     with store.commit() as commit:
         return commit.upsert(SHEETS_TABLE, written, ["pseudo_id", "volume"])
 

@@ -1,5 +1,6 @@
 """What the plans share."""
 
+import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
@@ -8,20 +9,24 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.ml.registry import Registry
-from wardline.session import new_work_folder
+from wardline.session import new_work_folder, temporarily
 from wardline.sources.files import Folder
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table, stream_table
+from wardline.streaming.runner import settings_for_backlog
 
 # The moment as of which time-dependent plans run unless they are told otherwise, so that results can be reproduced.
 AS_OF = datetime(2026, 5, 1, tzinfo=UTC)
 # The start of the period that the searches cover by default.
 SEARCH_SINCE = datetime(2026, 2, 1, tzinfo=UTC)
 
+log = logging.getLogger(__name__)
+
 
 def working_store(spark: SparkSession, data_dir: str, *copied_tables: str) -> Store:
     """A new store that starts with copies of some of the data folder's tables."""
     store = Store(spark, new_work_folder(spark, "store"))
+    log.info("writing to %s", store.folder.uri)
     if copied_tables:
         home = Folder(spark, data_dir).uri
         with store.commit() as commit:
@@ -37,7 +42,8 @@ def working_registry(spark: SparkSession) -> Registry:
 
 def drain(job: Callable[..., StreamingQuery], store: Store, data_dir: str, table: str, **options: Any) -> Store:
     """Run a streaming job over all that a table holds now, wait for it, and return its store."""
-    if not Folder(store.spark, data_dir).exists(f"{table}.parquet"):
-        raise FileNotFoundError(f"{data_dir} has no table {table}")
-    job(store, stream_table(store.spark, data_dir, table), every=None, **options).awaitTermination()
+    spark = store.spark
+    with temporarily(spark, settings_for_backlog(spark, Folder(spark, data_dir).size(f"{table}.parquet"))):
+        query = job(store, stream_table(spark, data_dir, table), every=None, **options)
+    query.awaitTermination()
     return store

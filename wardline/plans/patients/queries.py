@@ -7,6 +7,7 @@ from wardline.functions.clinical import body_mass_index
 from wardline.jobs import patient_lists, sheets
 from wardline.jobs.patient_lists import PatientFilter
 from wardline.plans.common import AS_OF, SEARCH_SINCE, working_store
+from wardline.sources.store import Store
 from wardline.sources.tables import read_table, read_tables
 from wardline.vocabulary import PATIENT_FIELDS
 
@@ -72,12 +73,14 @@ def patient_detail(spark: SparkSession, data_dir: str, pseudo_id: str | None = N
     )
 
 
-def patient_sheet_export(spark: SparkSession, data_dir: str, pseudo_id: str | None = None) -> DataFrame:
+def patient_sheet_export(
+    spark: SparkSession, data_dir: str, pseudo_id: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Write each patient's PDF sheet, and return one row per patient with its first file and what it holds."""
-    store = working_store(spark, data_dir)
+    store = Store(spark, output_dir) if output_dir else working_store(spark, data_dir)
     files = sheets.export_sheets(store, *read_tables(spark, data_dir, *_RECORD_TABLES), pseudo_id)
     return files.groupBy("pseudo_id", "triage_class", "disease").agg(
-        F.min_by("file", "volume").alias("file"),
+        *(F.min_by(name, "volume").alias(name) for name in ("file", "sha256")),
         F.count("*").alias("volumes"),
         *(F.sum(name).alias(name) for name in ("admissions", "pages", "size_bytes")),
     )

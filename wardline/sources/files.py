@@ -58,6 +58,12 @@ class Folder:
         """Whether the file or folder exists."""
         return self._system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in the file or folder."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"{self.uri} has no {name}")
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def subfolders(self, pattern: str) -> list[str]:
         """The full paths of the folders that match a pattern."""
         matches = self._system.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}")) or []

@@ -3,14 +3,36 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
-from wardline.session import materialize
+from wardline.session import materialize, temporarily
 from wardline.sources.store import Commit, Store
 
+_STATE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+
+# The streams remember keys without a time limit, which is more than a heap should hold. A session's own settings win.
+STATE_SETTINGS = {
+    f"{_STATE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Bytes of compressed input per state partition: worth a task, small enough for a heap, and the most to aim for.
+_WORTH_A_TASK, _FITS_A_HEAP, _FULL_PARTITION = 2**18, 2**22, 2**29
+
+
+def settings_for_backlog(spark: SparkSession, size: int) -> dict[str, str]:
+    """State settings for a stream that will only ever read ``size`` bytes, since Spark cannot adapt them itself."""
+    partitions = max(min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK + 1), size // _FULL_PARTITION)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if size <= partitions * _FITS_A_HEAP:
+        settings[f"{_STATE}.providerClass"] = f"{_PROVIDERS}.HDFSBackedStateStoreProvider"
+    return settings
+
 
 def start(
     rows: DataFrame,
@@ -35,13 +57,10 @@ def start(
             commit.set(progress, number)
 
     trigger = {"processingTime": clock.interval(every)} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.folder.uri}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(apply_once)
-        .start()
-    )
+    writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_once)
+    spark = rows.sparkSession
+    with temporarily(spark, {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}):
+        return writer.start(checkpointLocation=f"{store.folder.uri}/_streams/{name}")
 
 
 def settle(batch: DataFrame, store: Store) -> DataFrame:
@@ -65,9 +84,9 @@ def first_deliveries(rows: DataFrame, keys: Sequence[str], at: str, horizon: tim
     By default every key is remembered, which is exact however late a row comes. A ``horizon`` bounds that state, at
     the price of dropping the rows whose time ``at`` lies further than that behind the newest.
     """
-    drop_repeats = DataFrame.dropDuplicates if horizon is None else DataFrame.dropDuplicatesWithinWatermark
-    if horizon is not None:
-        rows = rows.withWatermark(at, clock.interval(horizon))
-    # Streaming deduplication has no map-side step. Salting the first pass keeps a flood of copies out of one task.
-    thinned = drop_repeats(rows.withColumn("_salt", F.spark_partition_id()), [*keys, "_salt"])
-    return drop_repeats(thinned.drop("_salt"), list(keys))
+    # Streaming deduplication has no map-side step. Salting a first pass keeps a flood of copies out of one task.
+    salted, salted_keys = rows.withColumn("_salt", F.spark_partition_id()), [*keys, "_salt"]
+    if horizon is None:
+        return salted.dropDuplicates(salted_keys).drop("_salt").dropDuplicates(list(keys))
+    thinned = salted.withWatermark(at, clock.interval(horizon)).dropDuplicatesWithinWatermark(salted_keys)
+    return thinned.drop("_salt").dropDuplicatesWithinWatermark(list(keys))
