@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from wardline import __version__
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.jobs import alerts, intake, monitoring, patient_lists, radiographs, records, scoring, sheets
-from wardline.jobs.events import EVENTS_TABLE
-from wardline.jobs.serials import ADMISSIONS_TABLE, PATIENTS_TABLE, SCORES_TABLE
+from wardline.jobs.runs import RUNS_TABLE
 from wardline.ml import datasets, evaluation, forms, images, network
 from wardline.ml.registry import Registry
 from wardline.ml.serving import ModelScorer
@@ -27,7 +26,7 @@ from wardline.session import build_session
 from wardline.sources import landing
 from wardline.sources.store import ConcurrentCommitError, Store
 from wardline.sources.synthetic import synthetic_forms
-from wardline.sources.tables import SCHEMAS, stream_table
+from wardline.sources.tables import ADMISSIONS_TABLE, EVENTS_TABLE, PATIENTS_TABLE, SCHEMAS, SCORES_TABLE, stream_table
 from wardline.streaming import alerts as alert_streams
 from wardline.streaming import monitoring as monitoring_streams
 from wardline.streaming.landing import stage_new_files
@@ -51,8 +50,9 @@ def seed(spark: SparkSession, args: Arguments) -> None:
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load and score the new CSV files of a landing folder."""
     rules, files, now = load_rules(args.rules), landing.read_landing_folder(spark, args.landing), _now()
-    runs = intake.ingest_files(Store(spark, args.store), files, rules, _scorer(spark, args), args.prefix, args.key, now)
-    return runs.where(F.col("started_at") == now).orderBy("file_key")
+    store = Store(spark, args.store)
+    summaries = intake.ingest_files(store, files, rules, _scorer(spark, args), args.prefix, args.key, now)
+    return summaries.where(F.col("started_at") == now).orderBy("file_key")
 
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -60,7 +60,7 @@ def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     rules, store, now = load_rules(args.rules), Store(spark, args.store), _now()
     run_id = f"run-{now:%Y%m%d}-{uuid.uuid4().hex[:8]}"
     intake.ingest_rows(store, landing.read_large_csv(spark, args.file, run_id, now), rules, _scorer(spark, args))
-    return store.read(intake.RUNS_TABLE).where(F.col("run_id") == run_id)
+    return store.read(RUNS_TABLE).where(F.col("run_id") == run_id)
 
 
 def ingest_images(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -227,9 +227,11 @@ def _parser() -> argparse.ArgumentParser:
     scored.add_argument("--no-scoring", action="store_true", help="load the forms without predictions")
     seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    def add(command: Command, positionals: str, *shared: argparse.ArgumentParser) -> Callable[..., object]:
+    def add(command: Command, positionals: str, *shared: argparse.ArgumentParser, epilog: str = "") -> Callable:
+        """Register a command, and return the function that adds its own arguments."""
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        own = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+        own = commands.add_parser(name, help=purpose, description=purpose, parents=shared, epilog=epilog)
+        own.formatter_class = argparse.RawDescriptionHelpFormatter
         own.set_defaults(command=command)
         for positional in positionals.split():
             own.add_argument(positional)
@@ -255,7 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     option = add(stream, "data store", ruled, scored)
     option("job", choices=_STREAMS)
     option("--every", type=float, metavar="SECONDS", help="keep running, with a batch so often")
-    add(plan, "data", output)("name", help=", ".join(sorted(all_plans())))
+    catalog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in sorted(all_plans().items()))
+    add(plan, "data", output, epilog=catalog)("name", help="one of the plans below")
     option = add(show, "store", output)
     option("table", nargs="?")
     option("--where", default="true", help="a Spark SQL condition")

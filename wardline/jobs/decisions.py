@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import decisions
-from wardline.functions.decisions import COVID_ALERT_PROBABILITY
+from wardline.functions.probabilities import (
+    COVID_ALERT_PROBABILITY,
+    DISEASE_CONFIDENCE,
+    IMAGE_CONFIDENCE,
+    TRIAGE_CONFIDENCE,
+    all_finite,
+    differential,
+    most_probable,
+    softmax,
+)
 from wardline.operators.groups import latest_per_key
 from wardline.vocabulary import IMAGE_CLASSES, IMAGE_SUFFIXES, TRIAGE_CLASSES, TRIAGE_SUFFIXES
 
@@ -25,24 +33,24 @@ def with_triage_decision(scores: DataFrame) -> DataFrame:
     Only a completed row with three finite probabilities has a class. A tie goes to the graver class.
     """
     fields = [f"triage_probabilities.{suffix}" for suffix in TRIAGE_SUFFIXES]
-    usable = (F.col("status") == COMPLETED) & decisions.all_finite(fields)
+    usable = (F.col("status") == COMPLETED) & all_finite(fields)
     return scores.withColumns(
         {
-            "triage_class": F.when(usable, decisions.most_probable(dict(zip(TRIAGE_CLASSES, fields)))),
+            "triage_class": F.when(usable, most_probable(dict(zip(TRIAGE_CLASSES, fields)))),
             "confidence": F.when(usable, F.greatest(*fields)),
         }
-    ).withColumn("triage_low_confidence", _is_below(F.col("confidence"), decisions.TRIAGE_CONFIDENCE))
+    ).withColumn("triage_low_confidence", _is_below(F.col("confidence"), TRIAGE_CONFIDENCE))
 
 
 def with_differential(scores: DataFrame) -> DataFrame:
     """Add ``differential``, its first ``disease`` and ``disease_probability``, and ``disease_low_confidence``."""
     entries = F.when(F.col("status") == COMPLETED, F.col("disease_probabilities"))
     first = F.get("differential", 0)
-    return scores.withColumn("differential", decisions.differential(entries)).withColumns(
+    return scores.withColumn("differential", differential(entries)).withColumns(
         {
             "disease": first["label"],
             "disease_probability": first["probability"],
-            "disease_low_confidence": _is_below(first["probability"], decisions.DISEASE_CONFIDENCE),
+            "disease_low_confidence": _is_below(first["probability"], DISEASE_CONFIDENCE),
         }
     )
 
@@ -52,8 +60,8 @@ def with_image_class(rows: DataFrame, covid_threshold: float = COVID_ALERT_PROBA
     gravest_first = dict(reversed(list(zip(IMAGE_CLASSES, IMAGE_PROBABILITY_COLUMNS))))
     return rows.withColumns(
         {
-            "predicted_class": decisions.most_probable(gravest_first),
-            "low_confidence": F.greatest(*IMAGE_PROBABILITY_COLUMNS) < decisions.IMAGE_CONFIDENCE,
+            "predicted_class": most_probable(gravest_first),
+            "low_confidence": F.greatest(*IMAGE_PROBABILITY_COLUMNS) < IMAGE_CONFIDENCE,
             "triggers_covid_alert": F.col("p_covid") > covid_threshold,
         }
     )
@@ -61,7 +69,7 @@ def with_image_class(rows: DataFrame, covid_threshold: float = COVID_ALERT_PROBA
 
 def with_image_decision(scores: DataFrame, covid_threshold: float = COVID_ALERT_PROBABILITY) -> DataFrame:
     """Add the softmax of ``logits`` and the columns of ``with_image_class``. All are null for unusable logits."""
-    probabilities = decisions.softmax(_LOGITS)
+    probabilities = softmax(_LOGITS)
     usable = has_usable_logits()
     columns = {name: F.when(usable, value) for name, value in zip(IMAGE_PROBABILITY_COLUMNS, probabilities)}
     return with_image_class(scores.withColumns(columns), covid_threshold)
@@ -74,7 +82,7 @@ def decided_image_scores(scores: DataFrame) -> DataFrame:
 
 def has_usable_logits() -> Column:
     """Whether ``logits`` holds one finite number per image class."""
-    return (F.size("logits") == len(IMAGE_CLASSES)) & decisions.all_finite(_LOGITS)
+    return (F.size("logits") == len(IMAGE_CLASSES)) & all_finite(_LOGITS)
 
 
 def latest_triage(form_scores: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from wardline.functions import clock
 from wardline.functions.json_text import is_json_object, json_entry, json_string, object_entries, object_text
 from wardline.sources.store import Commit
-
-EVENTS_TABLE = "system_events"
+from wardline.sources.tables import EVENTS_TABLE
 
 log = logging.getLogger(__name__)
 

@@ -9,35 +9,24 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import clinical, clock, normalize, sql
+from wardline.functions import clinical, normalize, sql
 from wardline.functions.cells import reason_list
-from wardline.jobs import events, records
-from wardline.jobs import landing as landing_jobs
-from wardline.jobs.daily import upsert_last_runs
+from wardline.jobs import records, uploads
 from wardline.jobs.decisions import COMPLETED
 from wardline.jobs.quality import (
     REJECTS_TABLE,
     RUN_OF_ROW,
     drop_identifying,
     identifying_columns,
-    quarantine_event,
     raw_record,
     reject_records,
 )
+from wardline.jobs.runs import RUNS_TABLE, close_runs
 from wardline.jobs.scoring import Scorer, rule_scorer, score_forms
-from wardline.jobs.serials import (
-    ADMISSION_IDS,
-    ADMISSIONS_TABLE,
-    PATIENT_NUMBERS,
-    PATIENTS_TABLE,
-    SCORE_IDS,
-    SCORES_TABLE,
-    pseudo_id,
-)
-from wardline.operators.groups import union_all
+from wardline.jobs.serials import ADMISSION_IDS, PATIENT_NUMBERS, SCORE_IDS, pseudo_id
 from wardline.operators.metrics import with_share
 from wardline.operators.ordering import number_ranges
 from wardline.operators.validation import split_valid, validate
@@ -45,10 +34,8 @@ from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently, materialize
 from wardline.sources import landing
 from wardline.sources.store import Commit, Store
-from wardline.vocabulary import ARRIVAL_ORDER, CONDITIONS_FIELD, ROW_KEY, RUN_COUNTERS
-
-RUNS_TABLE = "intake_runs"
-SUMMARY_COUNTERS = (*RUN_COUNTERS, "rejects_persisted")
+from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE, SCORES_TABLE
+from wardline.vocabulary import ARRIVAL_ORDER, CONDITIONS_FIELD, ROW_KEY
 
 
 @dataclass(frozen=True)
@@ -115,7 +102,7 @@ def ingest_rows(store: Store, rows: DataFrame, rules: EntityRules, scorer: Score
         loaded = load_forms(commit, fresh, partial(_check_csv_rows, rules), rules.name, scorer)
         leaked = loaded.checked.select("run_id", "received_at", F.explode("leaks").alias("column_name"))
         columns = leaked.groupBy("run_id", "column_name").agg(F.min("received_at").alias("started_at"))
-        _close_runs(commit, _tallies(loaded), columns, scoring=scorer is not None)
+        close_runs(commit, _tallies(loaded), columns, scoring=scorer is not None)
     return loaded
 
 
@@ -136,18 +123,18 @@ def ingest_files(
     file_key = F.col("file_key")
     chosen = file_key == key if key else file_key.startswith(prefix) & file_key.endswith(".csv")
     with store.commit() as commit:
-        fresh = store.unseen(RUNS_TABLE, files.where(chosen), ["file_key"]).withColumn("run_id", landing_jobs.run_id())
+        fresh = store.unseen(RUNS_TABLE, files.where(chosen), ["file_key"]).withColumn("run_id", uploads.run_id())
         if now:
             fresh = fresh.withColumn("uploaded_at", F.lit(now))
         rows = landing.parse(fresh).withColumnsRenamed(landing.STAGED_NAMES)
-        screened = landing.screen(fresh).withColumn("leaks", landing_jobs.identifying_names())
+        screened = landing.screen(fresh).withColumn("leaks", uploads.identifying_names())
         loaded, verdicts = concurrently(
             store.spark,
             lambda: load_forms(commit, rows, partial(_check_csv_rows, rules), rules.name, scorer),
             lambda: materialize(screened.selectExpr("run_id", "file_key", "uploaded_at started_at", "reason", "leaks")),
         )
         columns = verdicts.select("run_id", "started_at", F.explode("leaks").alias("column_name"))
-        _close_runs(commit, [verdicts.drop("leaks"), *_tallies(loaded)], columns, scoring=scorer is not None)
+        close_runs(commit, [verdicts.drop("leaks"), *_tallies(loaded)], columns, scoring=scorer is not None)
     return store.read(RUNS_TABLE)
 
 
@@ -182,52 +169,3 @@ def _tallies(loaded: Loaded) -> list[DataFrame]:
         done = f"int(status = '{COMPLETED}')"
         tallies.append(loaded.scores.selectExpr(run, f"{done} AS triage_completed", f"1 - {done} AS triage_pending"))
     return tallies
-
-
-def _close_runs(commit: Commit, tallies: list[DataFrame], dropped_columns: DataFrame, scoring: bool) -> None:
-    """Store each run's summary and events, and the daily aggregate."""
-    facts = {"file_key": "string", "started_at": "timestamp", "reason": "string"}
-    absent = {name: f"{kind}(NULL)" for name, kind in facts.items()} | dict.fromkeys(SUMMARY_COUNTERS, "0")
-    sums = [F.sum(name).alias(name) for name in SUMMARY_COUNTERS]
-    stacked = union_all(
-        tally.selectExpr("*", *(f"{value} AS {name}" for name, value in absent.items() if name not in tally.columns))
-        for tally in tallies
-    )
-    # Summing first leaves few rows for the text aggregates, which need a sort.
-    summed = stacked.groupBy("run_id", *facts).agg(*sums)
-    runs = summed.groupBy("run_id").agg(*(F.min(name).alias(name) for name in facts), *sums)
-    runs = commit.append(RUNS_TABLE, runs.withColumn("status", F.expr("if(reason IS NULL, 'completed', 'failed')")))
-    run_events = events.emit(runs, *_phases(scoring), run="run_id", at="started_at")
-    notices = landing_jobs.dropped_column_events(dropped_columns, at="started_at")
-    concurrently(
-        commit.store.spark,
-        lambda: upsert_last_runs(commit, run_events),
-        lambda: events.record(commit, run_events.union(notices)),
-    )
-
-
-def _phases(scoring: bool) -> list[Column]:
-    """The events of one run, from its summary."""
-    file, ran, rejected = F.col("file_key").alias("file"), F.col("reason").isNull(), F.col("rejected") > 0
-    day = clock.utc_date("started_at").alias("date")
-    pending = F.col("triage_pending") > 0
-    event, warning_if = events.event, events.warning_if
-    return [
-        event("pipeline.run.start", "Batch run started", file, F.lit(scoring).alias("apply_triage")),
-        landing_jobs.refusal_event(),
-        event("pipeline.file.read", "File read", file, "records_in", when=ran),
-        event("pipeline.validation.done", "Forms checked", "valid", "rejected", level=warning_if(rejected), when=ran),
-        event("pipeline.transformation.done", "Forms pseudonymised", F.col("valid").alias("records"), when=ran),
-        event("pipeline.loading.done", "Forms loaded", "pacientes_insertados", "ingresos_insertados", when=ran),
-        quarantine_event(F.col("rejects_persisted")),
-        event(
-            "pipeline.ml.done",
-            "Forms scored",
-            "triage_completed",
-            "triage_pending",
-            level=warning_if(pending),
-            when=pending | (F.col("triage_completed") > 0),
-        ),
-        event("pipeline.aggregates.updated", "Daily aggregate updated", day, when=ran),
-        event("pipeline.run.end", "Batch run completed", "run_id", file, *SUMMARY_COUNTERS, when=ran),
-    ]

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clock
 from wardline.functions.json_text import json_object
-from wardline.jobs.events import EVENTS_TABLE
 from wardline.operators.groups import union_all
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import take_page
 from wardline.sources.store import Store
-
-LOGS_TABLE = "container_logs"
+from wardline.sources.tables import EVENTS_TABLE, LOGS_TABLE
 
 # The events that end a run, and the correlation id of events outside any run.
 TERMINAL_EVENTS = ("pipeline.run.end", "pipeline.online.end", "pipeline.online.rejected")

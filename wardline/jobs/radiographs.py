@@ -15,8 +15,8 @@ from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently, materialize
 from wardline.sources.files import read_tree
 from wardline.sources.store import Store
+from wardline.sources.tables import IMAGES_TABLE
 
-IMAGES_TABLE = "radiographs"
 REJECTED_IMAGES_TABLE = "radiograph_rejects"
 
 # The bytes with which a whole PNG file, and a whole JPEG file, starts and ends.

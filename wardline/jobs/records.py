@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wardline.functions.cells import bar_list, present, whole_number
 from wardline.jobs.quality import processed_by
-from wardline.jobs.serials import ADMISSION_IDS, ADMISSIONS_TABLE, PATIENT_NUMBERS, PATIENTS_TABLE
+from wardline.jobs.serials import ADMISSION_IDS, PATIENT_NUMBERS
 from wardline.operators.groups import first_per_key
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import materialize
 from wardline.sources.store import Store
+from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE
 from wardline.vocabulary import (
     ARRIVAL_ORDER,
     BLANK_CELLS,

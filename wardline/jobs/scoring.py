@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wardline.functions import clinical
 from wardline.jobs.alerts import raise_operational
 from wardline.jobs.decisions import COMPLETED, FAILED, PENDING, SCORE_ORDER, with_differential, with_triage_decision
-from wardline.jobs.serials import SCORE_IDS, SCORES_TABLE
+from wardline.jobs.serials import SCORE_IDS
 from wardline.operators.groups import latest_per_key, union_all
 from wardline.session import materialize
 from wardline.sources.store import Store
-from wardline.sources.tables import DISEASE_PROBABILITIES_TYPE, TRIAGE_PROBABILITIES_TYPE, conform
+from wardline.sources.tables import DISEASE_PROBABILITIES_TYPE, SCORES_TABLE, TRIAGE_PROBABILITIES_TYPE, conform
 from wardline.vocabulary import TRIAGE_CLASSES, TRIAGE_SUFFIXES
 
 # A scorer takes rows with a ``ficha_snapshot`` and adds the columns of ``SCORER_OUTPUTS``, null where it fails.

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.ordering import number_rows
 from wardline.sources.store import Commit
-
-PATIENTS_TABLE = "patients"
-ADMISSIONS_TABLE = "admissions"
-SCORES_TABLE = "form_scores"
-IMAGE_SCORES_TABLE = "radiograph_scores"
+from wardline.sources.tables import ADMISSIONS_TABLE, IMAGE_SCORES_TABLE, PATIENTS_TABLE, SCORES_TABLE
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from wardline.functions import normalize, sql
 from wardline.jobs.scoring import SCORER_OUTPUTS, Scorer, score_forms
-from wardline.jobs.serials import SCORE_IDS, SCORES_TABLE
+from wardline.jobs.serials import SCORE_IDS
 from wardline.ml.forms import DISEASE, TRIAGE, FormModel, Task
 from wardline.ml.registry import Registry
 from wardline.session import concurrently, use_all_cores
 from wardline.sources.store import Store
+from wardline.sources.tables import SCORES_TABLE
 from wardline.vocabulary import CONDITIONS_FIELD, DISEASE_CLASSES, TRIAGE_SUFFIXES
 
 # Each model's array of ``probabilities`` in the layout of the score table.

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import clock
-from wardline.jobs import intake, records
-from wardline.jobs.serials import PATIENTS_TABLE
+from wardline.jobs import intake, records, runs
 from wardline.operators.dedup import mark_copies
 from wardline.plans.common import drain, working_store
 from wardline.rules.rulebook import load_rules
-from wardline.sources.tables import read_table
+from wardline.sources.tables import PATIENTS_TABLE, read_table
 from wardline.streaming import web_forms
 from wardline.vocabulary import ROW_KEY
 
@@ -39,7 +38,7 @@ def intake_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged forms without scoring them, and return what each run read, rejected and wrote."""
     store = working_store(spark, data_dir, "patients")
     intake.ingest_rows(store, read_table(spark, data_dir, "intake_rows"), load_rules(), scorer=None)
-    return store.read(intake.RUNS_TABLE).select("run_id", "file_key", "started_at", *intake.SUMMARY_COUNTERS)
+    return store.read(runs.RUNS_TABLE).select("run_id", "file_key", "started_at", *runs.SUMMARY_COUNTERS)
 
 
 def online_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:

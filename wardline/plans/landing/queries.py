@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.jobs import intake
-from wardline.jobs import landing as landing_jobs
+from wardline.jobs import intake, uploads
 from wardline.plans.common import drain, working_store
 from wardline.rules.rulebook import load_rules
 from wardline.sources import landing
@@ -13,7 +12,7 @@ from wardline.streaming.landing import stage_new_files, staging_ledger
 
 def landing_file_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is a readable CSV file, why not, and how many records it has."""
-    return landing_jobs.screen_files(working_store(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    return uploads.screen_files(working_store(spark, data_dir), read_table(spark, data_dir, "landing_files"))
 
 
 def landing_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +23,13 @@ def landing_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload with its size and content hash, and whether the same bytes came earlier."""
-    return landing_jobs.catalog_files(working_store(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    return uploads.catalog_files(working_store(spark, data_dir), read_table(spark, data_dir, "landing_files"))
 
 
 def identifying_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip identifying columns from the uploads, and tell which file brought which."""
     files = read_table(spark, data_dir, "landing_files")
-    return landing_jobs.strip_identifying_columns(working_store(spark, data_dir), files)
+    return uploads.strip_identifying_columns(working_store(spark, data_dir), files)
 
 
 def landing_skip_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,11 @@ from wardline.functions.draws import DEFAULT_SEED
 from wardline.jobs import daily, radiographs
 from wardline.jobs.decisions import IMAGE_PROBABILITY_COLUMNS, with_image_decision
 from wardline.jobs.radiographs import ImageFilter
-from wardline.jobs.serials import IMAGE_SCORES_TABLE
 from wardline.ml import datasets, images, network
 from wardline.operators.metrics import predicted_count_columns
 from wardline.plans.common import AS_OF, SEARCH_SINCE, drain, working_registry, working_store
 from wardline.rules.rulebook import load_rules
-from wardline.sources.tables import read_table, read_tables
+from wardline.sources.tables import IMAGE_SCORES_TABLE, read_table, read_tables
 from wardline.streaming.radiographs import REFUSED_IMAGES_TABLE, classify_radiographs
 from wardline.vocabulary import IMAGE_SUFFIXES
 

@@ -7,6 +7,16 @@ from pyspark.sql.types import StructType
 from wardline.sources.files import literal_path
 from wardline.vocabulary import BOUNDS, CONDITIONS_FIELD, FORM_FIELDS, PATIENT_FIELDS, SYMPTOM_FIELDS
 
+# Jobs keep these tables in a store under the same names, with further columns of their own.
+STAGING_TABLE = "intake_rows"
+PATIENTS_TABLE = "patients"
+ADMISSIONS_TABLE = "admissions"
+SCORES_TABLE = "form_scores"
+EVENTS_TABLE = "system_events"
+LOGS_TABLE = "container_logs"
+IMAGES_TABLE = "radiographs"
+IMAGE_SCORES_TABLE = "radiograph_scores"
+
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 _FIELD_TYPES = {field: "int" if field in BOUNDS else "string" for field in FORM_FIELDS}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
-from wardline.functions.decisions import COVID_ALERT_PROBABILITY
+from wardline.functions.probabilities import COVID_ALERT_PROBABILITY
 from wardline.jobs.alerts import ALERTS_TABLE, LOOK_BACK, alerting_events, merge_events, raise_operational
 from wardline.jobs.decisions import SCORE_ORDER, with_image_decision
 from wardline.operators.groups import first_per_key

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.jobs import events
-from wardline.jobs import landing as landing_jobs
+from wardline.jobs import events, uploads
 from wardline.operators.groups import first_per_key
 from wardline.session import concurrently, materialize
 from wardline.sources import landing
 from wardline.sources.store import Commit, Store
+from wardline.sources.tables import STAGING_TABLE
 from wardline.streaming.runner import start
 
-STAGING_TABLE = "intake_rows"
 LEDGER_TABLE = "landing_ledger"
 
 _STAGED_FIELDS = ("pseudo_id", *landing.RECORD_FIELDS)
@@ -27,8 +26,8 @@ def stage_new_files(store: Store, files: DataFrame, every: timedelta | None = No
     """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        uploads = F.count("*").alias("files_seen")
-        contents = materialize(first_per_key(batch, ["content_hash"], ["uploaded_at", "file_key"], uploads))
+        copies = F.count("*").alias("files_seen")
+        contents = materialize(first_per_key(batch, ["content_hash"], ["uploaded_at", "file_key"], copies))
         new = store.unseen(LEDGER_TABLE, contents, ["content_hash"])
         entries = landing.screen(new).selectExpr(
             "content_hash", "file_key AS handled_key", "if(accepted, 'staged', 'rejected') AS status", "files_seen"
@@ -37,14 +36,14 @@ def stage_new_files(store: Store, files: DataFrame, every: timedelta | None = No
             counts = contents.selectExpr("content_hash", "files_seen AS more")
             again = store.read(LEDGER_TABLE).join(counts, "content_hash")
             entries = entries.union(again.selectExpr("content_hash", "handled_key", "status", "files_seen + more"))
-        staged = landing.parse(new.drop("files_seen").withColumn("run_id", landing_jobs.run_id()), _STAGED_FIELDS)
+        staged = landing.parse(new.drop("files_seen").withColumn("run_id", uploads.run_id()), _STAGED_FIELDS)
         ledger, _ = concurrently(
             store.spark,
             lambda: commit.upsert(LEDGER_TABLE, entries, ["content_hash"]),
             lambda: commit.append(STAGING_TABLE, staged.withColumnsRenamed(landing.STAGED_NAMES)),
         )
         repeats = contents.join(ledger.select("content_hash", "handled_key"), "content_hash").select(
-            "*", landing_jobs.run_id().alias("run_id"), F.expr("files_seen - int(file_key = handled_key) AS files")
+            "*", uploads.run_id().alias("run_id"), F.expr("files_seen - int(file_key = handled_key) AS files")
         )
         present = events.event("pipeline.file.skipped", "Files already present", "files", "handled_key")
         events.record(commit, events.emit(repeats.where("files > 0"), present, run="run_id", at="uploaded_at"))

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.functions import clock
 from wardline.jobs.daily import finished_runs
 from wardline.jobs.decisions import SCORE_ORDER, with_triage_decision
-from wardline.jobs.monitoring import LOGS_TABLE, run_states
+from wardline.jobs.monitoring import run_states
 from wardline.operators.groups import latest_per_key
 from wardline.operators.ordering import spread_in_order
 from wardline.session import concurrently
 from wardline.sources import logs
 from wardline.sources.store import Commit, Store
+from wardline.sources.tables import LOGS_TABLE
 from wardline.streaming.runner import first_deliveries, keep_current, settle, start
 from wardline.vocabulary import RUN_COUNTERS
 

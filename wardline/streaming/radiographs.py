@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.jobs.decisions import COMPLETED, IMAGE_PROBABILITY_COLUMNS
-from wardline.jobs.serials import IMAGE_SCORE_IDS, IMAGE_SCORES_TABLE
+from wardline.jobs.serials import IMAGE_SCORE_IDS
 from wardline.ml.images import FAMILY, ImageModel, decode_images
 from wardline.ml.registry import Registry
 from wardline.session import concurrently, materialize
 from wardline.sources.store import Commit, Store
-from wardline.sources.tables import conform
+from wardline.sources.tables import IMAGE_SCORES_TABLE, conform
 from wardline.streaming.runner import start
 
 REFUSED_IMAGES_TABLE = "unscorable_radiographs"
