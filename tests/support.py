@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -112,6 +113,12 @@ def values(frame, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def largest_task_share(frame):
+    """The share of a DataFrame's rows that its busiest task produces."""
+    sizes = Counter(row["task"] for row in records(frame.selectExpr("*", "spark_partition_id() AS task")))
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(data_dir, query):
     """The rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:

@@ -54,6 +54,14 @@ def test_odd_training_forms_give_unseen_classes_no_probability(spark, registry):
     assert values(scored, "predicted_class", "probabilities") == [("Baja", [0, 0, 1])]
 
 
+def test_many_unlisted_codes_do_not_widen_the_model(spark):
+    typos = [{"tos": f"typo {n}", "target": "Alta"} for n in range(1500)]
+    rows = table(spark, "labelled_forms", *typos, *[{}] * 500)
+    model = forms.FormModel.fit(TRIAGE, rows)
+    assert model.forest.numFeatures == 20
+    assert model.score(rows).where("predicted_class != target").isEmpty()
+
+
 def test_input_without_a_column_is_refused(registry, store, labelled):
     with pytest.raises(ValueError, match="tos"):
         forms.split_forms(labelled.drop("tos"))

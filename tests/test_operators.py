@@ -8,10 +8,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, records, values
+from tests.support import at, largest_task_share, records, values
 from wardline.operators import paging
 from wardline.operators.dedup import deduplicate
 from wardline.operators.groups import first_per_key, latest_per_key, with_group_aggregates
+from wardline.operators.joins import salted_join
 from wardline.operators.metrics import chi_squared, class_scores, confusion_matrix
 from wardline.operators.ordering import number_rows, with_random_rank, with_running_sums
 from wardline.operators.sampling import stratified_folds, stratified_split
@@ -28,11 +29,6 @@ def skewed(spark):
     return spark.createDataFrame(ROWS, "id bigint, key string, amount int")
 
 
-def largest_task_share(frame):
-    sizes = Counter(row["task"] for row in records(frame.withColumn("task", F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
-
-
 def test_rows_are_numbered_without_gaps_across_many_tasks(skewed):
     numbered, total = number_rows(skewed, [F.desc("amount"), "id"], "n", after=2**40)
     expected = sorted(ROWS, key=lambda row: (-row[2], row[0]))
@@ -63,6 +59,14 @@ def test_group_aggregates_reach_every_row_without_gathering_the_hot_key(skewed):
     assert largest_task_share(result) < 0.35
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+    lookup = spark.createDataFrame([("hot", 1), ("k1", 2), (None, 3), ("unused", 4)], "key string, extra int")
+    plain = records(skewed.join(lookup, "key", how), "id")
+    assert records(salted_join(skewed, lookup, "key", ["id"], how), "id") == plain
+    assert records(salted_join(skewed, lookup, "key", ["id"], how, hot={}), "id") == plain
+
+
 def test_first_and_latest_keep_whole_rows(spark):
     rows = spark.createDataFrame([("k", 1, "a"), ("k", 2, None), (None, 3, "b")], "key string, at int, text string")
     assert values(first_per_key(rows, ["key"], ["at"]), "at", "text") == [(1, "a"), (3, "b")]

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import deliver
+from tests.support import deliver, largest_task_share
 from wardline.jobs import records
 from wardline.jobs.serials import Serial
 from wardline.operators.validation import validate
@@ -56,37 +56,24 @@ def test_image_bytes_are_not_read_for_lists(spark, data_dir, name):
 
 @pytest.fixture
 def hot_patient_dir(spark, settings, like_a_cluster, tmp_path):
-    """Tables in which one patient has half of the rows, with Spark's idea of a large partition scaled down."""
-    for part in range(4):
-        ids = [f"PAT-{1 if n % 2 else n:06d}" for n in range(4000)]
-        deliver(tmp_path, "admissions", *({"paciente_pseudo_id": given} for given in ids), first=4000 * part)
-        deliver(tmp_path, "intake_rows", *({"pseudo_id": given} for given in ids), first=4000 * part)
+    """Tables in which one patient has half of the rows, in a session where Spark does not split skewed joins."""
+    ids = [f"PAT-{1 if n % 2 else n:06d}" for n in range(1, 4001)]
+    deliver(tmp_path, "admissions", *({"paciente_pseudo_id": given} for given in ids))
+    deliver(tmp_path, "intake_rows", *({"pseudo_id": given} for given in ids))
     deliver(tmp_path, "patients", *[{}] * 4000)
-    settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        }
-    )
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
     return str(tmp_path)
 
 
-def assert_split_by_adaptive_execution(frame):
-    frame.collect()
-    assert "skew=true" in physical_plan(frame)
-
-
 def test_the_visits_of_a_frequent_patient_are_joined_by_many_tasks(spark, hot_patient_dir):
-    assert_split_by_adaptive_execution(plan_named("triage_rule_labels")(spark, hot_patient_dir))
+    assert largest_task_share(plan_named("triage_rule_labels")(spark, hot_patient_dir)) < 0.3
 
 
 def test_the_new_visits_of_a_frequent_patient_are_joined_by_many_tasks(spark, hot_patient_dir, rules, monkeypatch):
     def inspect(serial, commit, rows, order, name):
-        assert_split_by_adaptive_execution(rows)
+        assert largest_task_share(rows) < 0.3
         return rows.withColumn(name, F.lit(0))
 
     monkeypatch.setattr(Serial, "assign", inspect)
     store = working_store(spark, hot_patient_dir, "patients")
-    assert records.append_admissions(store, read_table(spark, hot_patient_dir, "intake_rows"), rules).count() == 15_996
+    assert records.append_admissions(store, read_table(spark, hot_patient_dir, "intake_rows"), rules).count() == 4000

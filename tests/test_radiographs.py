@@ -79,6 +79,12 @@ def test_the_linear_model_learns(head):
     assert_learned(head[1])
 
 
+def test_a_linear_model_of_one_class_still_gives_probabilities(spark, registry):
+    files = table(spark, "radiographs", {"filepath": "COVID/images/a.png", "content": PICTURE})
+    scored = images.train_head(registry, images.training_images(files), START.date())
+    assert values(scored, "predicted_class", "p_covid") == [("COVID-19", 1)]
+
+
 def test_the_network_learns_and_keeps_its_best_epoch(spark, registry, store, examples):
     assert_learned(network.train_network(registry, examples, START.date()))
     files = read_model_folders(spark, registry.folder.uri)

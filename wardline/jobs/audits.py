@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clock, sql
 from wardline.operators.groups import union_all
+from wardline.operators.joins import salted_join
 from wardline.session import materialize
 from wardline.sources.store import Store
 from wardline.vocabulary import BOUNDS, CODES, PATIENT_FIELDS, SYMPTOM_FIELDS
@@ -37,7 +38,8 @@ AUDITED_TIMES = {
 
 def constraint_violations(patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """One row per stored row and broken constraint, whose ``kind`` is check, not_null, primary_key or foreign_key."""
-    orphans = admissions.join(patients, admissions["paciente_pseudo_id"] == patients["pseudo_id"], "left_anti")
+    known = patients.selectExpr("pseudo_id AS paciente_pseudo_id")
+    orphans = salted_join(admissions, known, "paciente_pseudo_id", ["admission_id"], "left_anti")
     return union_all(
         [
             *_table_violations(patients, "patients", PATIENT_FIELDS, REQUIRED_IN_PATIENTS),

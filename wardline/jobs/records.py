@@ -9,6 +9,7 @@ from wardline.functions.cells import bar_list, present, whole_number
 from wardline.jobs.quality import processed_by
 from wardline.jobs.serials import ADMISSION_IDS, PATIENT_NUMBERS
 from wardline.operators.groups import first_per_key
+from wardline.operators.joins import hot_keys, salted_join
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import materialize
@@ -75,12 +76,9 @@ def admission_rows(forms: DataFrame) -> DataFrame:
 
 
 def visits(admissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each admission of a stored patient as a whole form: ``admission_id``, ``pseudo_id`` and the 15 fields.
-
-    Both sides go straight into the join, which lets adaptive execution split a very frequent patient.
-    """
+    """Each admission of a stored patient as a whole form: ``admission_id``, ``pseudo_id`` and the 15 fields."""
     symptoms = admissions.select("admission_id", F.col("paciente_pseudo_id").alias("pseudo_id"), *SYMPTOM_FIELDS)
-    joined = symptoms.join(patients.select("pseudo_id", *PATIENT_FIELDS), "pseudo_id")
+    joined = salted_join(symptoms, patients.select("pseudo_id", *PATIENT_FIELDS), "pseudo_id", ["admission_id"])
     return joined.select("admission_id", "pseudo_id", *PATIENT_FIELDS, *SYMPTOM_FIELDS)
 
 
@@ -102,8 +100,8 @@ def append_admissions(store: Store, rows: DataFrame, rules: EntityRules) -> Data
     episodes = forms.select(*ARRIVAL_ORDER, "run_id", "source", "pseudo_id", NOTE_FIELD, *SYMPTOM_FIELDS).distinct()
     with store.commit() as commit:
         known = store.read(PATIENTS_TABLE).select("pseudo_id")
-        # Nothing after this join relies on its partitioning, so adaptive execution may split a frequent patient.
-        returning = store.unseen(ADMISSIONS_TABLE, episodes, ROW_KEY).join(known, "pseudo_id")
+        fresh = store.unseen(ADMISSIONS_TABLE, episodes, ROW_KEY)
+        returning = salted_join(fresh, known, "pseudo_id", ROW_KEY, hot=hot_keys(rows, "pseudo_id"))
         numbered = ADMISSION_IDS.assign(commit, returning, ARRIVAL_ORDER, "admission_id")
         return commit.append(ADMISSIONS_TABLE, admission_rows(numbered))
 

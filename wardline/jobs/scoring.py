@@ -12,6 +12,7 @@ from wardline.jobs.alerts import raise_operational
 from wardline.jobs.decisions import COMPLETED, FAILED, PENDING, SCORE_ORDER, with_differential, with_triage_decision
 from wardline.jobs.serials import SCORE_IDS
 from wardline.operators.groups import latest_per_key, union_all
+from wardline.operators.joins import salted_join
 from wardline.session import materialize
 from wardline.sources.store import Store
 from wardline.sources.tables import DISEASE_PROBABILITIES_TYPE, SCORES_TABLE, TRIAGE_PROBABILITIES_TYPE, conform
@@ -139,7 +140,7 @@ def reconcile_orphans(
     }
     with store.commit() as commit:
         flagged = store.read(SCORES_TABLE).where(F.col("reconciliation_status") == AWAITING_PATIENT)
-        joined = flagged.join(known, "patient_pseudo_id", "left").withColumn("outcome", outcome)
+        joined = salted_join(flagged, known, "patient_pseudo_id", ["score_id"], "left").withColumn("outcome", outcome)
         judged = materialize(joined.withColumns(changes).drop("known"))
         commit.upsert(SCORES_TABLE, judged.where(is_reconciled).drop("outcome", "alert_type"), ["score_id"])
         stale = judged.where(is_stale).select("score_id", "patient_pseudo_id", "ingested_at")

@@ -119,7 +119,9 @@ def train_head(registry: Registry, images: DataFrame, day: date, seed: int = DEF
         F.expr(sql.lookup(weights, "class_target")).alias("weight"),
     )
     fitted = LogisticRegression(family="multinomial", weightCol="weight", **HEAD_SETTINGS).fit(materialize(examples))
-    layer = np.vstack([fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()])
+    # If all images are of one class, Spark gives it an infinite intercept.
+    intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=1e3, neginf=-1e3)
+    layer = np.vstack([fitted.coefficientMatrix.toArray().T, intercepts])
     return publish(registry, ImageModel(LINEAR, layer.ravel().tolist()), images, HEAD_SETTINGS | {"seed": seed}, day)
 
 
