@@ -137,9 +137,11 @@ def test_folds_are_even_and_leave_the_test_rows_out(skewed):
         assert max(per_fold) - min(per_fold) <= 1
 
 
-@pytest.mark.parametrize(("span", "period"), [(100_000, 600), (3000, 600), (100_000, 7), (500, 600), (20, 3)])
-def test_throttle_matches_a_sequential_scan(spark, settings, span, period):
-    settings({"spark.sql.shuffle.partitions": "13"})
+@pytest.mark.parametrize(
+    ("span", "period", "slice_size"),
+    [(100_000, 600, 25), (3000, 600, 60), (100_000, 7, 110), (500, 600, 70), (20, 3, 1), (3000, 600, 5000)],
+)
+def test_throttle_matches_a_sequential_scan(spark, span, period, slice_size):
     draws = random.Random(span + period)
     keys = ["it's hot"] * 5 + [None] * 2 + ["a", "z"]
     events = [(n, draws.choice(keys), at(seconds=draws.randrange(span))) for n in range(1500)]
@@ -151,7 +153,7 @@ def test_throttle_matches_a_sequential_scan(spark, settings, span, period):
             last[key] = {"id": event_id, "key": key, "emitted_at": ts, "last_seen_at": ts, "suppressed": 0}
             expected.append(last[key])
     frame = spark.createDataFrame(events, "id bigint, key string, ts timestamp")
-    passed = throttle(frame, ["key"], "ts", "id", timedelta(seconds=period))
+    passed = throttle(frame, ["key"], "ts", "id", timedelta(seconds=period), slice_size)
     assert records(passed, "id") == sorted(expected, key=lambda row: row["id"])
 
 

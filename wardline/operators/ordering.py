@@ -33,14 +33,6 @@ def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the rows into evenly sized ranges of ``order``, identified by the rising column ``SLICE``.
-
-    The range bounds come from a sample, so the result is materialised: every later use sees the same slices.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> Numbered:
     """Number all rows without gaps by a total ``order``, from ``after + 1``. Costs one shuffle."""
     return number_ranges(rows.repartitionByRange(*order), order, name, after)
@@ -71,7 +63,9 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     An amount ``x`` gives the columns ``x``, its sum up to and including the row, and ``x_total``, its sum over
     the key. The amount 1 gives positions and group sizes.
     """
-    return _sum_across_slices(sorted_slices(rows, [*keys, *order]), keys, order, amounts)
+    # The range bounds come from a sample, so the slices are materialised for all later steps to agree on them.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    return _sum_across_slices(sliced, keys, order, amounts)
 
 
 def with_random_rank(rows: DataFrame, keys: Sequence[str], row_id: str, seed: int, purpose: str) -> DataFrame:

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions import clock, sql
-from wardline.operators.ordering import SLICE, sorted_slices
+from wardline.functions import clock
+from wardline.operators.ordering import SLICE, number_rows
 from wardline.session import materialize, ship_with_tasks
 
 _NEVER = -(2**62)
@@ -27,10 +27,13 @@ _NEVER = -(2**62)
 Chain = list[tuple[int, int]]
 
 
-def throttle(events: DataFrame, keys: Sequence[str], time: str, event_id: str, period: timedelta) -> DataFrame:
+def throttle(
+    events: DataFrame, keys: Sequence[str], time: str, event_id: str, period: timedelta, slice_size: int = 2_000_000
+) -> DataFrame:
     """One row per event that passes: its id and keys, ``emitted_at``, ``last_seen_at`` and ``suppressed``.
 
-    Events are ordered by ``time``, then ``event_id``. Suppressed events do not prolong the silence.
+    Events are ordered by ``time``, then ``event_id``. Suppressed events do not prolong the silence. A task works
+    on ``slice_size`` distinct instants at a time, however many events there are.
     """
     micros = clock.micros(period)
     if micros <= 0:
@@ -38,8 +41,9 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, event_id: str, p
     per_instant = events.groupBy(F.to_json(F.struct(*keys)).alias("key"), F.unix_micros(time).alias("at")).agg(
         F.min(event_id).alias(event_id), F.count("*").alias("events")
     )
-    instants = sorted_slices(per_instant, ["key", "at"])
-    carries = _carries(instants, micros)
+    numbered, total = number_rows(per_instant, ["key", "at"], SLICE, after=-1)
+    instants = numbered.withColumn(SLICE, F.expr(f"int({SLICE} div {slice_size})"))
+    carries = _carries(instants, micros) if total > slice_size else {}
 
     def cover(table: pa.Table) -> pa.Table:
         """Give each instant the emission that it is, or that silences it."""
@@ -70,13 +74,14 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, event_id: str, p
 def _carries(instants: DataFrame, period: int) -> dict[int, int]:
     """For each slice whose first key began in an earlier one, the key's last emission before the slice."""
     pieces = instants.groupBy("key", SLICE).agg(F.max("at").alias("end"))
-    spanning = pieces.withColumn("pieces", F.count("*").over(Window.partitionBy("key"))).where("pieces > 1")
+    counted = pieces.withColumn("pieces", F.count("*").over(Window.partitionBy("key")))
     # At most two rows per slice: its first key and its last.
+    spanning = materialize(counted.where("pieces > 1"))
     found = sorted(spanning.collect())
     if not found:
         return {}
     chains = {key: [(row[SLICE], row.end) for row in rows] for key, rows in groupby(found, lambda row: row.key)}
-    links = _links(instants.where(f"key IN ({sql.literals(chains)})").select("key", SLICE, "at"), chains, period)
+    links = _links(instants.select("key", SLICE, "at").join(spanning, ["key", SLICE], "left_semi"), chains, period)
 
     # After n doublings, ``reached`` holds the last emissions of up to 2**n slices of each chain.
     reached = links.where(F.col("at") == _NEVER).select("key", F.col("leads_to").alias("at"))

@@ -24,36 +24,44 @@ def stage_new_files(store: Store, files: DataFrame, every: timedelta | None = No
 
     Records and ledger change in the same commit, so a file that a stop cuts short is simply taken up again.
     """
+    hashed = files.where(F.col("file_key").endswith(".csv")).withColumn("content_hash", landing.content_hash())
+    return start(hashed, store, LEDGER_TABLE, _stage, every)
 
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        copies = F.count("*").alias("files_seen")
-        contents = materialize(first_per_key(batch, ["content_hash"], ["uploaded_at", "file_key"], copies))
-        new = store.unseen(LEDGER_TABLE, contents, ["content_hash"])
-        entries = landing.screen(new).selectExpr(
-            "content_hash", "file_key AS handled_key", "if(accepted, 'staged', 'rejected') AS status", "files_seen"
-        )
-        if store.has(LEDGER_TABLE):
-            counts = contents.selectExpr("content_hash", "files_seen AS more")
-            again = store.read(LEDGER_TABLE).join(counts, "content_hash")
-            entries = entries.union(again.selectExpr("content_hash", "handled_key", "status", "files_seen + more"))
-        staged = landing.parse(new.drop("files_seen").withColumn("run_id", uploads.run_id()), _STAGED_FIELDS)
-        ledger, _ = concurrently(
-            store.spark,
-            lambda: commit.upsert(LEDGER_TABLE, entries, ["content_hash"]),
-            lambda: commit.append(STAGING_TABLE, staged.withColumnsRenamed(landing.STAGED_NAMES)),
-        )
-        repeats = contents.join(ledger.select("content_hash", "handled_key"), "content_hash").select(
-            "*", uploads.run_id().alias("run_id"), F.expr("files_seen - int(file_key = handled_key) AS files")
-        )
-        present = events.event("pipeline.file.skipped", "Files already present", "files", "handled_key")
-        events.record(commit, events.emit(repeats.where("files > 0"), present, run="run_id", at="uploaded_at"))
 
-    hashed = files.where(F.col("file_key").endswith(".csv")).withColumn("content_hash", landing.content_hash())
-    return start(hashed, store, LEDGER_TABLE, apply, every)
+def _stage(commit: Commit, files: DataFrame) -> None:
+    store = commit.store
+    firsts = first_per_key(files, ["content_hash"], ["uploaded_at", "file_key"], F.count("*").alias("copies"))
+    contents = materialize(firsts.withColumn("run_id", uploads.run_id()))
+    new = store.unseen(LEDGER_TABLE, contents, ["content_hash"])
+
+    entries = landing.screen(new).selectExpr("content_hash", "file_key handled_key", "reason", "copies files_seen")
+    if store.has(LEDGER_TABLE):
+        again = store.read(LEDGER_TABLE).join(contents, "content_hash")
+        entries = entries.union(again.selectExpr("content_hash", "handled_key", "reason", "files_seen + copies"))
+    staged = landing.parse(new.drop("copies"), _STAGED_FIELDS).withColumnsRenamed(landing.STAGED_NAMES)
+    ledger, _ = concurrently(
+        store.spark,
+        lambda: commit.upsert(LEDGER_TABLE, entries, ["content_hash"]),
+        lambda: commit.append(STAGING_TABLE, staged),
+    )
+
+    skipped = F.expr("least(copies, files_seen - 1)")
+    present = events.event(
+        "pipeline.file.skipped", "Files already present", skipped.alias("files"), "handled_key", when=skipped > 0
+    )
+    outcomes = contents.join(ledger, "content_hash")
+    events.record(commit, events.emit(outcomes, uploads.refusal_event(), present, run="run_id", at="uploaded_at"))
 
 
 def staging_ledger(store: Store) -> DataFrame:
-    """The ledger with the ``files_skipped`` of each content, and its ``records_staged`` in the staging table."""
-    staged = store.read(STAGING_TABLE).groupBy("content_hash").agg(F.count("*").alias("records_staged"))
-    ledger = store.read(LEDGER_TABLE).withColumn("files_skipped", F.col("files_seen") - 1)
-    return ledger.join(staged, "content_hash", "left").fillna({"records_staged": 0})
+    """Each content's ``status``, its uploads seen and skipped, and its records as the staging table holds them."""
+    staged = store.read(STAGING_TABLE).groupBy("content_hash").count()
+    ledger = store.read(LEDGER_TABLE).join(staged, "content_hash", "left")
+    return ledger.selectExpr(
+        "content_hash",
+        "handled_key",
+        "if(reason IS NULL, 'staged', 'rejected') AS status",
+        "files_seen",
+        "files_seen - 1 AS files_skipped",
+        "ifnull(count, 0) AS records_staged",
+    )
