@@ -1,4 +1,4 @@
-"""Computing a costly value only once per row."""
+"""Keeping costly expressions from being computed twice, or compiled into slow code."""
 
 from collections.abc import Callable
 
@@ -23,3 +23,11 @@ def once(value: Column) -> Column:
 def unless_null(value: Column) -> Column:
     """Like ``once``, but drops the rows where the value is null."""
     return F.explode(F.array_compact(F.array(value)))
+
+
+def compiled_apart(value: Column) -> Column:
+    """Selecting this gives the cheap ``value``, and has Spark compile the whole projection on its own, in pieces.
+
+    Fused with its neighbours, a very wide projection becomes one method that is too long for the JVM to optimise.
+    """
+    return let(value, lambda same: same)

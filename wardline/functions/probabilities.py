@@ -37,10 +37,9 @@ def most_probable(probabilities: Mapping[str, str], tolerance: float = TIE_TOLER
     return F.expr(f"CASE {branches} END")
 
 
-def softmax(logits: Sequence[str]) -> list[Column]:
-    """One probability per SQL expression. Shifting by the largest keeps them finite for logits of any size."""
-    weights = [f"exp({logit} - greatest({', '.join(logits)}))" for logit in logits]
-    return [F.expr(f"{weight} / ({' + '.join(weights)})") for weight in weights]
+def odds(logits: Sequence[str]) -> list[Column]:
+    """The softmax of the SQL expressions before its division. Shifting by the largest keeps any logits finite."""
+    return [F.expr(f"exp({logit} - greatest({', '.join(logits)}))") for logit in logits]
 
 
 def differential(entries: Column, ratio: float = DIFFERENTIAL_RATIO) -> Column:

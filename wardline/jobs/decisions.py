@@ -11,7 +11,7 @@ from wardline.functions.probabilities import (
     all_finite,
     differential,
     most_probable,
-    softmax,
+    odds,
 )
 from wardline.operators.groups import latest_per_key
 from wardline.vocabulary import IMAGE_CLASSES, IMAGE_SUFFIXES, TRIAGE_CLASSES, TRIAGE_SUFFIXES
@@ -25,6 +25,7 @@ IMAGE_PROBABILITY_COLUMNS = tuple(f"p_{suffix}" for suffix in IMAGE_SUFFIXES)
 SCORE_ORDER = ("ingested_at", "score_id")
 
 _LOGITS = [f"get(logits, {index})" for index in range(len(IMAGE_CLASSES))]
+_ODDS = [f"_odds_{suffix}" for suffix in IMAGE_SUFFIXES]
 
 
 def with_triage_decision(scores: DataFrame) -> DataFrame:
@@ -69,10 +70,11 @@ def with_image_class(rows: DataFrame, covid_threshold: float = COVID_ALERT_PROBA
 
 def with_image_decision(scores: DataFrame, covid_threshold: float = COVID_ALERT_PROBABILITY) -> DataFrame:
     """Add the softmax of ``logits`` and the columns of ``with_image_class``. All are null for unusable logits."""
-    probabilities = softmax(_LOGITS)
-    usable = has_usable_logits()
-    columns = {name: F.when(usable, value) for name, value in zip(IMAGE_PROBABILITY_COLUMNS, probabilities)}
-    return with_image_class(scores.withColumns(columns), covid_threshold)
+    unscaled = F.when(has_usable_logits(), F.struct(*odds(_LOGITS)))
+    # As with ``once``, the generator keeps a filter on the class from copying the softmax a dozen times.
+    rows = scores.select("*", F.inline(F.array(unscaled)).alias(*_ODDS))
+    shares = {name: F.expr(f"{part} / ({' + '.join(_ODDS)})") for name, part in zip(IMAGE_PROBABILITY_COLUMNS, _ODDS)}
+    return with_image_class(rows.withColumns(shares).drop(*_ODDS), covid_threshold)
 
 
 def decided_image_scores(scores: DataFrame) -> DataFrame:

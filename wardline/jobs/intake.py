@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical, normalize, sql
+from wardline.functions.binding import compiled_apart
 from wardline.functions.cells import reason_list
 from wardline.jobs import records, uploads
 from wardline.jobs.decisions import COMPLETED
@@ -55,7 +56,7 @@ def load_forms(
     """Write a new patient, an admission and a score row for each valid form, and quarantine the others.
 
     Ids rise without gaps in order of arrival. ``check`` works row by row, after the one shuffle into that order:
-    it validates, types the fields, and adds ``source``, the cleaned ``conditions`` and a reject's ``raw_record``.
+    it validates, types the fields, and adds ``source``, the ``condition_items`` as sent and a reject's ``raw_record``.
     """
     arrivals = check(rows.repartitionByRange(*ARRIVAL_ORDER))
     checked, total = number_ranges(arrivals, ARRIVAL_ORDER, "place", only="is_valid")
@@ -75,7 +76,7 @@ def load_forms(
             (place + SCORE_IDS.reserve(commit, total)).alias("score_id"),
             F.col("pseudo_id").alias("patient_pseudo_id"),
             "admission_id",
-            normalize.model_form(F.col("conditions")).alias("ficha_snapshot"),
+            normalize.model_form(F.col("condition_items")).alias("ficha_snapshot"),
             F.col("run_id").alias("correlation_id"),
             *records.provenance(),
             *ROW_KEY,
@@ -150,7 +151,8 @@ def case_mix(rows: DataFrame, rules: EntityRules) -> DataFrame:
 def _check_csv_rows(rules: EntityRules, rows: DataFrame) -> DataFrame:
     additions = {
         "raw_record": F.when(~F.col("is_valid"), raw_record(rows)),
-        "conditions": normalize.conditions(normalize.condition_items(F.col(CONDITIONS_FIELD))),
+        "is_valid": compiled_apart(F.col("is_valid")),
+        "condition_items": normalize.condition_items(F.col(CONDITIONS_FIELD)),
     }
     return records.typed_csv_forms(validate(rows, rules).withColumns(additions))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical
+from wardline.functions.binding import compiled_apart
 from wardline.jobs.alerts import raise_operational
 from wardline.jobs.decisions import COMPLETED, FAILED, PENDING, SCORE_ORDER, with_differential, with_triage_decision
 from wardline.jobs.serials import SCORE_IDS
@@ -43,7 +44,8 @@ def rule_scorer(forms: DataFrame) -> DataFrame:
     classes = zip(TRIAGE_CLASSES, TRIAGE_SUFFIXES)
     certain = ", ".join(f"double(_urgency = '{label}') AS {suffix}" for label, suffix in classes)
     disease = F.struct(clinical.disease_by_rules("ficha_snapshot").alias("label"), F.lit(1.0).alias("probability"))
-    outputs = [F.expr(f"struct({certain})"), F.array(disease), F.lit("clinical-rules"), F.lit("clinical-rules")]
+    version = compiled_apart(F.lit("clinical-rules"))
+    outputs = [F.expr(f"struct({certain})"), F.array(disease), version, version]
     return (
         forms.withColumn("_urgency", clinical.triage_by_rules("ficha_snapshot"))
         .withColumns({name: F.when(has_form, output) for name, output in zip(SCORER_OUTPUTS, outputs)})

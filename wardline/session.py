@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One intake run compiles more classes than the default cache holds, so every micro-batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a method longer than this, which is far slower than giving up whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
