@@ -93,12 +93,12 @@ def decode_images(files: DataFrame) -> DataFrame:
 
     schema = files.drop("content").schema.add("width", "integer").add("height", "integer").add("thumbnail", "binary")
     status = "CASE WHEN width IS NULL THEN 'invalid' WHEN thumbnail IS NULL THEN 'too_small' ELSE 'completed' END"
-    return use_all_cores(files).mapInArrow(decode, schema).withColumn("status", F.expr(status))
+    return files.mapInArrow(decode, schema).withColumn("status", F.expr(status))
 
 
 def training_images(radiographs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The thumbnail, ``class_target`` and ``split`` of every usable labelled image. Each is decoded once."""
-    labelled = labelled_images(radiographs).select("radiograph_id", "class_target", "content")
+    labelled = use_all_cores(labelled_images(radiographs).select("radiograph_id", "class_target", "content"))
     usable = decode_images(labelled).where("status = 'completed'").select("radiograph_id", "class_target", "thumbnail")
     return materialize(stratified_split(materialize(usable), "class_target", "radiograph_id", seed))
 

@@ -89,7 +89,10 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan too small to occupy the cluster before costly per-row work. Large scans are not shuffled."""
+    """Spread a scan too small to occupy the cluster before costly per-row work. Large scans are not shuffled.
+
+    Pass only a plain scan: asking a plan with shuffles for its partitions would run them.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 

@@ -10,7 +10,7 @@ from wardline.jobs.decisions import COMPLETED, IMAGE_PROBABILITY_COLUMNS
 from wardline.jobs.serials import IMAGE_SCORE_IDS
 from wardline.ml.images import FAMILY, ImageModel, decode_images
 from wardline.ml.registry import Registry
-from wardline.session import concurrently, materialize
+from wardline.session import concurrently, materialize, use_all_cores
 from wardline.sources.store import Commit, Store
 from wardline.sources.tables import IMAGE_SCORES_TABLE, conform
 from wardline.streaming.runner import start
@@ -29,7 +29,7 @@ def classify_radiographs(
     def apply(commit: Commit, batch: DataFrame) -> None:
         model = ImageModel.load(registry)
         fresh = batch.selectExpr("radiograph_id", "patient_pseudo_id", "uploaded_at AS ingested_at", "content")
-        fresh = fresh.withColumn("model_version", F.lit(model.version))
+        fresh = use_all_cores(fresh).withColumn("model_version", F.lit(model.version))
         for table in (IMAGE_SCORES_TABLE, REFUSED_IMAGES_TABLE):
             fresh = store.unseen(table, fresh, key)
         provenance = {"source": F.lit("image_stream"), "processed_by": F.lit(f"inference:{model.version}")}
