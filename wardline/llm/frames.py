@@ -54,10 +54,11 @@ def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
 
 
 def put_back(worked: DataFrame, original: DataFrame, results: Sequence[str]) -> DataFrame:
-    """Undo ``set_aside`` and append the ``results``, which replace original columns of the same names."""
-    replaced = {result.rpartition(".")[2].lower() for result in results}
+    """Undo ``set_aside`` and add the ``results``, each in the place of an original column of its name or at the end."""
+    named = {result.rpartition(".")[2].lower(): result for result in results}
     pairs = zip(_neutral_names(original), original.columns)
-    return worked.select(*(F.col(own).alias(name) for own, name in pairs if name.lower() not in replaced), *results)
+    restored = [named.pop(name.lower(), F.col(neutral).alias(name)) for neutral, name in pairs]
+    return worked.select(*restored, *named.values())
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
