@@ -1,16 +1,28 @@
 """Ready-made ``(spark, data_dir)`` functions that run one corpus operator over a whole table of a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions import sql
+from wardline.llm import warc
 from wardline.llm.bpe import ByteBpe
 from wardline.llm.frames import settle
+from wardline.llm.licenses import scan_licenses
+from wardline.llm.mixing import Mix, mix_sources
+from wardline.llm.near_duplicates import find_near_duplicates
 from wardline.llm.packing import DEFAULT_CAPACITY, pack_pieces
+from wardline.llm.passages import remove_repeated_passages
+from wardline.llm.pii.redaction import CERTAIN_KINDS, find_personal_data
+from wardline.llm.pivots import find_similar_vectors
 from wardline.llm.quality import BASE_RULES, assess_quality
 from wardline.llm.tokens import count_tokens, cut_into_pieces
+from wardline.session import new_work_folder
 from wardline.sources.files import literal_path
 
 END_OF_DOCUMENT_ID = 0
+TRAINING_MIX = Mix(weights=(5, 2, 1), share=1.5, max_epochs=2)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -42,3 +54,76 @@ def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     docs = read_corpus_table(spark, data_dir)
     pieces = cut_into_pieces(docs, ByteBpe(vocabulary), DEFAULT_CAPACITY, END_OF_DOCUMENT_ID)
     return pack_pieces(settle(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that the group keeps."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates with its label, its group, and whether the group keeps it."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one has, and the word ranges that were cut."""
+    ranges = "transform(removed, run -> concat(run.first_word, ':', run.first_word + run.n_words))"
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_repeated_words > 0 AS has_repeat",
+        "n_repeated_words",
+        "n_removed_words",
+        f"array_join({ranges}, ',') AS removed",
+        "text",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str, mix: Mix = TRAINING_MIX) -> DataFrame:
+    """How many words the training mix takes of each document, beside the size and the target of its source."""
+    mixed = mix_sources(read_corpus_table(spark, data_dir), mix)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of certain spans by kind, a digest of these, and all its spans as ``kind:start:stop``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
+
+    certain = f"filter(spans, span -> span.kind IN ({sql.literals(CERTAIN_KINDS)}))"
+    return find_personal_data(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in CERTAIN_KINDS),
+        f"sha2({listed(certain)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence and which, all labels with those of its notices, and its best score."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir))
+    return scanned.withColumn("names", F.expr("filter(licenses, found -> found.is_name)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(names)) AS n_base",
+        "array_min(names.first_word) AS first_word",
+        "array_max(names.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(names.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(licenses.label)), ',') AS labels",
+        "coalesce(array_max(licenses.score), 0) AS score",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files in ``folder``, or a new shared one, and describe the records read back."""
+    folder = folder or new_work_folder(spark, "warc")
+    warc.write_archives(warc.pages_as_chunks(read_corpus_table(spark, data_dir, "pages"), datetime.now(UTC)), folder)
+    return warc.describe_records(warc.read_archives(warc.list_archives(spark, folder))).selectExpr(
+        f"bigint(headers['{warc.PAGE_ID_HEADER}']) AS page_id",
+        "payload_bytes",
+        "payload_sha256 AS payload_digest",
+        "headers['WARC-Type'] AS record_type",
+        f"bigint(original_headers['{warc.PAGE_ID_HEADER}']) AS refers_to",
+    )
