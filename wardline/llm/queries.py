@@ -1,6 +1,7 @@
 """Ready-made ``(spark, data_dir)`` functions that run one corpus operator over a whole table of a data folder."""
 
 from datetime import UTC, datetime
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(f"{literal_path(data_dir)}/{table}.parquet")
 
 
+def plain_sql(query: str) -> str:
+    """The DuckDB statement that gives a query's result by brute force, for those queries that have one."""
+    return (files(__package__) / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None, limit: int = 1024) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     return count_tokens(read_corpus_table(spark, data_dir), ByteBpe(vocabulary)).select(
