@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import values
-from wardline.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from wardline.session import SHARED_FOLDER_SETTING, concurrently, materialize, shared_folder
 from wardline.sources import store as store_module
 from wardline.sources.files import Folder
 from wardline.sources.store import ConcurrentCommitError, Store
@@ -32,14 +32,41 @@ def test_another_handle_sees_every_commit(spark, store):
     assert Store(spark, store.folder.uri).value("number") == 10
 
 
-def test_the_later_of_two_writers_is_refused(spark, store):
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda commit, rows: commit.append_new("t", rows, ["key"]),
+        lambda commit, rows: commit.upsert("t", rows, ["key"]),
+        lambda commit, rows: commit.replace("t", rows),
+    ],
+)
+def test_a_change_that_relied_on_what_another_writer_changed_is_refused(spark, store, change):
     with pytest.raises(ConcurrentCommitError), store.commit() as slow:
-        slow.append("t", pairs(spark, (1, "slow")))
+        change(slow, pairs(spark, (1, "slow")))
         with Store(spark, store.folder.uri).commit() as fast:
             fast.append("t", pairs(spark, (1, "fast")))
     assert values(store.read("t"), "value") == ["fast"]
 
 
+def test_two_writers_append_to_one_table(spark, store):
+    for number in (1, 2):
+        with store.commit() as slow:
+            slow.append("t", pairs(spark, (number, "slow")).withColumn("extra", F.lit(7)))
+            with Store(spark, store.folder.uri).commit() as fast:
+                fast.append("t", pairs(spark, (number, "fast")))
+    assert values(store.read("t"), "value", "extra") == [*[("fast", None)] * 2, *[("slow", 7)] * 2]
+
+
+def test_racing_writers_lose_no_step_of_a_counter(spark, store):
+    def count_up():
+        own = Store(spark, store.folder.uri)
+        for _ in range(5):
+            own.transact(lambda commit: commit.set("counter", commit.value("counter", 0) + 1))
+
+    concurrently(spark, *[count_up] * 4)
+    assert store.value("counter") == 20
+
+
 def test_writers_of_different_tables_both_succeed(spark, store):
     with store.commit() as commit:
         commit.append("b", pairs(spark, (0, "old")))
@@ -51,11 +78,14 @@ def test_writers_of_different_tables_both_succeed(spark, store):
 
 
 @pytest.mark.parametrize("layout", [{}, {"format": "json", "partition_by": ["key"]}])
-def test_upserts_replace_by_key_and_are_compacted(spark, store, monkeypatch, layout):
+def test_upserts_replace_by_key_in_few_folders_and_never_rewrite_the_table(spark, store, monkeypatch, layout):
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    bases = set()
     for rows in [[(1, "a"), (2, "b")], [(2, "c")], [(2, "d"), (3, "e")], [(3, None)], [(4, "f")]]:
         with store.commit() as commit:
             commit.upsert("t", pairs(spark, *rows), ["key"], **layout)
+        bases.add(store.folders("t")[0])
+    assert len(bases) == 1
     assert values(store.read("t"), "key", "value") == [(1, "a"), (2, "d"), (3, None), (4, "f")]
     assert store.read("t").columns == ["key", "value"]
     assert len(store.folders("t")) == 3

@@ -31,6 +31,7 @@ from wardline.streaming import alerts as alert_streams
 from wardline.streaming import monitoring as monitoring_streams
 from wardline.streaming.landing import stage_new_files
 from wardline.streaming.radiographs import classify_radiographs
+from wardline.streaming.runner import keep_running
 from wardline.streaming.web_forms import archive_forms, process_forms
 from wardline.vocabulary import CONDITIONS_FIELD, IMAGE_CLASSES, TRIAGE_CLASSES
 
@@ -151,7 +152,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         "registry": partial(Registry, spark, args.models),
     }
     options = {name: makers[name]() for name in needs} | {"every": args.every and timedelta(seconds=args.every)}
-    job(Store(spark, args.store), stream_table(spark, args.data, table), **options).awaitTermination()
+    start = partial(job, Store(spark, args.store), stream_table(spark, args.data, table), **options)
+    if args.every:
+        keep_running(start, pause=options["every"])
+    else:
+        start().awaitTermination()
 
 
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -60,7 +61,9 @@ def record(commit: Commit, events: DataFrame) -> None:
 
 def record_once(commit: Commit, events: DataFrame) -> None:
     """Like ``record``, for jobs that look at the same input again: events that are stored already are skipped."""
-    best_effort("write domain events", lambda: commit.append_new(EVENTS_TABLE, events, ["event_id", "correlation_id"]))
+    # An event that two jobs record at once is stored twice, which is better than refusing one of the jobs.
+    unseen = partial(commit.store.unseen, EVENTS_TABLE, events, ["event_id", "correlation_id"])
+    best_effort("write domain events", lambda: commit.append(EVENTS_TABLE, unseen()))
 
 
 def best_effort(task: str, write: Callable[[], object]) -> bool:

@@ -100,7 +100,7 @@ def append_admissions(store: Store, rows: DataFrame, rules: EntityRules) -> Data
     episodes = forms.select(*ARRIVAL_ORDER, "run_id", "source", "pseudo_id", NOTE_FIELD, *SYMPTOM_FIELDS).distinct()
     with store.commit() as commit:
         known = store.read(PATIENTS_TABLE).select("pseudo_id")
-        fresh = store.unseen(ADMISSIONS_TABLE, episodes, ROW_KEY)
+        fresh = commit.unseen(ADMISSIONS_TABLE, episodes, ROW_KEY)
         returning = salted_join(fresh, known, "pseudo_id", ROW_KEY, hot=hot_keys(rows, "pseudo_id"))
         numbered = ADMISSION_IDS.assign(commit, returning, ARRIVAL_ORDER, "admission_id")
         return commit.append(ADMISSIONS_TABLE, admission_rows(numbered))

@@ -77,7 +77,7 @@ def strip_identifying_columns(store: Store, files: DataFrame) -> DataFrame:
     per_name = split.select("file_key", "uploaded_at", F.inline(F.expr(counts)).alias("column_name", "values_dropped"))
 
     with store.commit() as commit:
-        new_files = store.unseen(STRIPPED_TABLE, files, ["file_key"])
+        new_files = commit.unseen(STRIPPED_TABLE, files, ["file_key"])
         audit, _ = concurrently(
             store.spark,
             lambda: materialize(per_name),

@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 from wardline.functions import sql
 from wardline.session import shuffle_width
 
+# The most rows, of a few short columns each, that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 # The least share of the rows that Spark's frequent-items sketch can look for.
 _MIN_SUPPORT = 1e-4
 # Pieces reach tasks by hash, so they must be much smaller than a task to even out.
 _PIECES_PER_TASK = 16
 
 
+def broadcast_if_few(settled: DataFrame) -> DataFrame:
+    """Mark narrow, materialised rows for broadcast if they are few, so that wide rows joined to them stay in place.
+
+    Above ``MAX_BROADCAST_ROWS`` they are joined by a shuffle, with the same result.
+    """
+    return F.broadcast(settled) if settled.count() <= MAX_BROADCAST_ROWS else settled.hint("merge")
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
     """The keys with more than half a task's share of the rows, and into how many pieces to split each.
 

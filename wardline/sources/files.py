@@ -1,11 +1,11 @@
 """Files on any file system that Spark can reach: folder trees as DataFrames, and small control files."""
 
 import json
+import os
 import re
 import uuid
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +34,13 @@ def read_tree(spark: SparkSession, root: str, pattern: str = "*", streaming: boo
 
 def _with_empty_files(found: DataFrame) -> DataFrame:
     """Spark lists empty files but reads no row from them, and an empty upload must not go unnoticed."""
-    if len(found._jdf.inputFiles()) == found.count():
+    spark, listing = found.sparkSession, found._jdf.inputFiles()
+    if len(listing) == found.count():
         return found
-    # Only names are fetched, from the listing that Spark holds in memory anyway.
+    # The listing, which Spark holds anyway, becomes a table without leaving the JVM.
+    names, as_text = spark._jvm.java.util.Arrays.asList(listing), spark._jvm.org.apache.spark.sql.Encoders.STRING()
     path = "regexp_replace(url_decode(replace(uri, '+', '%2B')), '^file:///', 'file:/') AS path"
-    listed = found.sparkSession.createDataFrame(pa.table({"uri": found.inputFiles()})).selectExpr(path)
+    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri").selectExpr(path)
     empty = listed.join(found, "path", "left_anti").selectExpr("path", "current_timestamp()", "0L", "X''")
     return found.union(materialize(empty))
 
@@ -93,7 +95,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.exists(target) and self._system.rename(draft, target):
+        if self._claim(draft, target):
             return
         if not replace:
             raise (FileExistsError if self._system.exists(target) else OSError)(f"cannot create {target}")
@@ -105,5 +107,16 @@ class Folder:
         """Write a JSON file as ``write_text`` does."""
         self.write_text(name, json.dumps(content, indent=2, ensure_ascii=False) + "\n", replace)
 
+    def _claim(self, draft: Any, target: Any) -> bool:
+        """Give the draft the target's name unless that is taken. A local rename would replace a rival's file."""
+        if not self.uri.startswith("file:"):
+            return not self._system.exists(target) and self._system.rename(draft, target)
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        except FileExistsError:
+            return False
+        self._system.delete(draft, False)
+        return True
+
     def _path(self, name: str) -> Any:
         return self._new_path(f"{self.uri}/{name}")

@@ -31,7 +31,7 @@ def classify_radiographs(
         fresh = batch.selectExpr("radiograph_id", "patient_pseudo_id", "uploaded_at AS ingested_at", "content")
         fresh = use_all_cores(fresh).withColumn("model_version", F.lit(model.version))
         for table in (IMAGE_SCORES_TABLE, REFUSED_IMAGES_TABLE):
-            fresh = store.unseen(table, fresh, key)
+            fresh = commit.unseen(table, fresh, key)
         provenance = {"source": F.lit("image_stream"), "processed_by": F.lit(f"inference:{model.version}")}
         results = materialize(model.score(decode_images(fresh)).withColumns(provenance))
         scores = IMAGE_SCORE_IDS.assign(commit, results.where(F.col("status") == COMPLETED), key, "score_id")

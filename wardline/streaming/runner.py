@@ -1,8 +1,11 @@
 """Running a stream into a store exactly once."""
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,17 +24,16 @@ STATE_SETTINGS = {
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Bytes of compressed input per state partition: worth a task, small enough for a heap, and the most to aim for.
-_WORTH_A_TASK, _FITS_A_HEAP, _FULL_PARTITION = 2**18, 2**22, 2**29
+# Bytes of compressed input per state partition: worth a task, and the most to aim for.
+_WORTH_A_TASK, _FULL_PARTITION = 2**18, 2**29
+
+log = logging.getLogger(__name__)
 
 
 def settings_for_backlog(spark: SparkSession, size: int) -> dict[str, str]:
-    """State settings for a stream that will only ever read ``size`` bytes, since Spark cannot adapt them itself."""
+    """The state partitions of a stream that will only ever read ``size`` bytes, which Spark cannot adapt itself."""
     partitions = max(min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK + 1), size // _FULL_PARTITION)
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
-    if size <= partitions * _FITS_A_HEAP:
-        settings[f"{_STATE}.providerClass"] = f"{_PROVIDERS}.HDFSBackedStateStoreProvider"
-    return settings
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def start(
@@ -52,10 +54,13 @@ def start(
             # The stream's own state still has to take in the batch.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit() as commit:
+
+        def apply_and_record(commit: Commit) -> None:
             apply(commit, batch)
             commit.set(progress, number)
 
+        store.transact(apply_and_record)
+
     trigger = {"processingTime": clock.interval(every)} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_once)
     spark = rows.sparkSession
@@ -63,6 +68,17 @@ def start(
         return writer.start(checkpointLocation=f"{store.folder.uri}/_streams/{name}")
 
 
+def keep_running(start_stream: Callable[[], StreamingQuery], pause: timedelta) -> None:
+    """Run a stream until it is stopped. After a failed batch it is started again, and takes that batch up anew."""
+    while True:
+        try:
+            start_stream().awaitTermination()
+            return
+        except StreamingQueryException:
+            log.exception("a batch failed; trying again in %s", pause)
+            time.sleep(pause.total_seconds())
+
+
 def settle(batch: DataFrame, store: Store) -> DataFrame:
     """A stateful stream's batch, computed once and moved to the store's session for further work.
 
