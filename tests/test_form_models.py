@@ -16,6 +16,25 @@ from wardline.plans.sql_files import read_sql
 from wardline.sources.model_files import read_model_folders
 from wardline.sources.synthetic import synthetic_forms
 from wardline.sources.tables import read_table, read_tables
+from wardline.vocabulary import DISEASE_CLASSES
+
+# The labels that noise may turn each label into.
+NEIGHBOURS = {
+    "Alta": {"Media"},
+    "Media": {"Alta", "Baja"},
+    "Baja": {"Media"},
+    "gripe_resfriado": {"neumonia_sospecha", "covid_sospecha"},
+    "neumonia_sospecha": {"gripe_resfriado", "covid_sospecha"},
+    "covid_sospecha": {"gripe_resfriado", "neumonia_sospecha"},
+    "asma_epoc_exacerbacion": {"neumonia_sospecha"},
+    "cardiopatia_aguda_sospecha": {"inespecifico"},
+    "gastroenteritis": {"apendicitis_sospecha", "inespecifico"},
+    "apendicitis_sospecha": {"gastroenteritis"},
+    "traumatismo": {"inespecifico"},
+    "cefalea_migrana": {"ictus_sospecha", "inespecifico"},
+    "ictus_sospecha": {"cefalea_migrana"},
+    "inespecifico": set(DISEASE_CLASSES) - {"inespecifico"},
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +73,14 @@ def test_odd_training_forms_give_unseen_classes_no_probability(spark, registry):
     assert values(scored, "predicted_class", "probabilities") == [("Baja", [0, 0, 1])]
 
 
-def test_many_unlisted_codes_do_not_widen_the_model(spark):
-    typos = [{"tos": f"typo {n}", "target": "Alta"} for n in range(1500)]
-    rows = table(spark, "labelled_forms", *typos, *[{}] * 500)
-    model = forms.FormModel.fit(TRIAGE, rows)
+@pytest.mark.parametrize("task", forms.TASKS, ids=lambda task: task.family)
+def test_any_number_of_unlisted_codes_is_learned_and_saved_without_widening_the_model(spark, registry, task):
+    typos = [{"tos": f"typo {n}", "target": "Alta", "disease_target": "traumatismo"} for n in range(5000)]
+    rows = table(spark, "labelled_forms", *typos, *[{}] * 2000).withColumn("split", F.lit("train"))
+    model = forms.FormModel.load(task, forms.train(registry, task, rows, START.date())[1])
     assert model.forest.numFeatures == 20
-    assert model.score(rows).where("predicted_class != target").isEmpty()
+    scored = model.score(rows)
+    assert scored.count() == 7000 and scored.where(f"predicted_class != {task.label}").isEmpty()
 
 
 def test_input_without_a_column_is_refused(registry, store, labelled):
@@ -123,13 +144,12 @@ def test_visits_stay_pending_without_a_model(spark, registry, store):
     assert values(scores, "ficha_snapshot.hora_envio", "ficha_snapshot.tos") == [(0, "seca")]
 
 
-@pytest.mark.parametrize("inline_limit", [features.MAX_INLINE_CODES, 1])
-def test_saved_medians_and_codes_apply_to_new_forms(spark, store, monkeypatch, inline_limit):
-    monkeypatch.setattr(features, "MAX_INLINE_CODES", inline_limit)
-    known = table(spark, "labelled_forms", {"sexo": "M", "peso_kg": 71}, {}, {"peso_kg": None})
+def test_saved_medians_and_codes_apply_to_new_forms(spark, store):
+    known = table(spark, "labelled_forms", {"sexo": "M", "peso_kg": 71}, {"tos": "?"}, {"peso_kg": None, "sexo": "H"})
     features.save_preparation(store, known)
-    new = features.prepare(store, table(spark, "labelled_forms", {"sexo": "M", "tos": "seca", "peso_kg": None}))
-    assert values(new, "sexo", "tos", "peso_kg") == [(1, -1, 65.5)]
+    rows = [{"sexo": "M", "tos": "seca", "peso_kg": None}, {"sexo": "H", "tos": "?"}, {"sexo": "?", "tos": None}]
+    new = features.prepare(store, table(spark, "labelled_forms", *rows))
+    assert values(new, "form_id", "sexo", "tos", "peso_kg") == [(1, 2, -1, 65.5), (2, 1, 0, 60), (3, -1, -1, 60)]
 
 
 def test_the_fingerprint_sees_every_cell_but_no_order(spark):
@@ -159,7 +179,7 @@ def test_noise_changes_exactly_what_it_says(labelled):
         if new["noise"] == "symptom":
             expected |= {"intensidad_dolor": 0 if old["intensidad_dolor"] > 5 else 10, "fiebre_subjetiva": "no"}
         if new["noise"] == "label":
-            assert all(new[label] in datasets.NEIGHBOURS[label][old[label]] for label in datasets.LABELS)
+            assert all(new[label] in NEIGHBOURS[old[label]] for label in datasets.LABELS)
             expected |= {label: new[label] for label in datasets.LABELS}
         assert new == expected | {"noise": new["noise"]}
 

@@ -32,7 +32,10 @@ _CLASSES = len(IMAGE_CLASSES)
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. Warm-up fits only the head; fine-tuning fits all layers on augmented pictures."""
+    """How to train. Warm-up fits only the head; fine-tuning fits all layers on augmented pictures.
+
+    No layer is pretrained, so the warm-up only gives the head a sane start on random filters.
+    """
 
     warmup_epochs: int = 2
     max_epochs: int = 12
@@ -41,6 +44,7 @@ class Schedule:
     lr_finetune: float = 3e-3
     weight_decay: float = 1e-4
     batch_size: int = 16
+    shard_images: int = 768
     seed: int = DEFAULT_SEED
 
 
@@ -75,8 +79,7 @@ def train_network(registry: Registry, images: DataFrame, day: date, schedule: Sc
     train = images.where("split = 'train'")
     counts = class_counts(train, "class_target", IMAGE_CLASSES)
     emphasis = np.array([class_weights(counts).get(label, 0.0) for label in IMAGE_CLASSES])
-    # Shards grow in size as well as in number, which keeps both the tasks and the averaging small.
-    shards = math.ceil(math.sqrt(sum(counts.values())) / 16)
+    shards = math.ceil(sum(counts.values()) / schedule.shard_images)
     train, val = (_deal(rows, shards, schedule.seed) for rows in (train, images.where("split = 'val'")))
 
     weights = best_weights = convnet.initial_weights(schedule.seed)
