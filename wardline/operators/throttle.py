@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clock
 from wardline.operators.ordering import SLICE, number_rows
-from wardline.session import materialize, ship_with_tasks
+from wardline.session import materialize, ship_with_tasks, shuffle_width
 
 _NEVER = -(2**62)
 
@@ -32,8 +32,8 @@ def throttle(
 ) -> DataFrame:
     """One row per event that passes: its id and keys, ``emitted_at``, ``last_seen_at`` and ``suppressed``.
 
-    Events are ordered by ``time``, then ``event_id``. Suppressed events do not prolong the silence. A task works
-    on ``slice_size`` distinct instants at a time, however many events there are.
+    Events are ordered by ``time``, then ``event_id``. Suppressed events do not prolong the silence. Every task gets
+    a slice, and no slice has more than ``slice_size`` distinct instants, however many events there are.
     """
     micros = clock.micros(period)
     if micros <= 0:
@@ -42,8 +42,9 @@ def throttle(
         F.min(event_id).alias(event_id), F.count("*").alias("events")
     )
     numbered, total = number_rows(per_instant, ["key", "at"], SLICE, after=-1)
-    instants = numbered.withColumn(SLICE, F.expr(f"int({SLICE} div {slice_size})"))
-    carries = _carries(instants, micros) if total > slice_size else {}
+    tasks = shuffle_width(events.sparkSession)
+    instants = numbered.withColumn(SLICE, F.expr(f"int({SLICE} div {min(slice_size, total // tasks + 1)})"))
+    carries = _carries(instants, micros)
 
     def cover(table: pa.Table) -> pa.Table:
         """Give each instant the emission that it is, or that silences it."""
@@ -56,7 +57,8 @@ def throttle(
         emissions = np.concatenate([[carry], times[passes]])
         return table.append_column("emitted", pa.array(emissions[np.cumsum(passes)]))
 
-    covered = instants.groupBy(SLICE).applyInArrow(cover, instants.withColumn("emitted", F.col("at")).schema)
+    slices = instants.repartition(tasks, SLICE).groupBy(SLICE)
+    covered = slices.applyInArrow(cover, instants.withColumn("emitted", F.col("at")).schema)
     return (
         covered.groupBy("key", "emitted")
         .agg(F.min_by(event_id, "at").alias(event_id), F.max("at").alias("last"), F.sum("events").alias("events"))
