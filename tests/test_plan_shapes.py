@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import deliver, largest_task_share
-from wardline.jobs import records
+from wardline.jobs import intake, records
 from wardline.jobs.serials import Serial
 from wardline.operators.validation import validate
 from wardline.plans.catalog import plan_named
 from wardline.plans.common import working_store
+from wardline.sources.store import Commit
 from wardline.sources.tables import read_table
 
 
@@ -54,6 +55,34 @@ def test_image_bytes_are_not_read_for_lists(spark, data_dir, name):
     assert "content" not in physical_plan(plan_named(name)(spark, data_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("radiograph_ingest", "radiographs"), ("landing_skip_seen_stream", "landing_ledger")]
+)
+def test_file_bytes_reach_the_store_without_a_shuffle(spark, data_dir, monkeypatch, settings, name, table):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, append = {}, Commit.append
+
+    def inspect(commit, written, rows, **layout):
+        plans[written] = physical_plan(rows)
+        return append(commit, written, rows, **layout)
+
+    monkeypatch.setattr(Commit, "append", inspect)
+    plan_named(name)(spark, data_dir)
+    assert "content" in plans[table] and not re.search(r"\bExchange", plans[table])
+
+
+def test_the_batch_intake_shuffles_its_rows_once(spark, data_dir, monkeypatch):
+    plans, number = [], intake.number_ranges
+
+    def inspect(rows, *arguments, **options):
+        plans.append(physical_plan(rows))
+        return number(rows, *arguments, **options)
+
+    monkeypatch.setattr(intake, "number_ranges", inspect)
+    plan_named("batch_intake_run")(spark, data_dir)
+    assert re.findall(r"Exchange \w+", *plans) == ["Exchange rangepartitioning"]
+
+
 @pytest.fixture
 def hot_patient_dir(spark, settings, like_a_cluster, tmp_path):
     """Tables in which one patient has half of the rows, in a session where Spark does not split skewed joins."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardline.functions import clock
 from wardline.functions.binding import unless_null
 from wardline.functions.json_text import json_object, string_value
+from wardline.operators.joins import broadcast_if_few
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import paginate, take_page
 from wardline.operators.throttle import throttle
@@ -66,7 +67,11 @@ def merge_events(commit: Commit, events: DataFrame) -> Scan:
         "dedup_key", F.struct(*_FIRST).alias("first"), F.struct(*_LAST).alias("last"), "events"
     )
     if commit.store.has(ALERTS_TABLE):
-        stored = commit.store.read(ALERTS_TABLE).select(
+        # Only the alerts that this batch hits leave the scan.
+        hits = materialize(hits)
+        causes = broadcast_if_few(hits.select("dedup_key"))
+        touched = commit.store.read(ALERTS_TABLE).join(causes, "dedup_key", "left_semi")
+        stored = touched.select(
             "dedup_key", "status", F.struct(*_FIRST).alias("old_first"), F.struct(*_LAST).alias("old_last")
         )
         hits = hits.join(stored, "dedup_key", "left").withColumns(
@@ -185,7 +190,10 @@ def raise_operational(
     at: Column | str,
     active: Column | bool = True,
 ) -> None:
-    """Keep one alert per ``subject``, with its finding as details. One that is no longer ``active`` is resolved."""
+    """Keep one alert per ``subject``, dated by its first finding and with its last as details.
+
+    A finding that is not ``active`` resolves the subject's alert if there is one, and raises none.
+    """
     alerts = findings.select(
         F.concat_ws(":", F.lit(alert_type), subject).alias("dedup_key"),
         F.lit(alert_type).alias("alert_type"),
@@ -194,4 +202,11 @@ def raise_operational(
         (F.col(at) if isinstance(at, str) else at).alias("emitted_at"),
         F.to_json(F.struct("*")).alias("details"),
     )
-    commit.upsert(OPERATIONAL_ALERTS_TABLE, alerts, ["dedup_key"])
+    if commit.store.has(OPERATIONAL_ALERTS_TABLE):
+        stored = commit.store.read(OPERATIONAL_ALERTS_TABLE).selectExpr("dedup_key", "emitted_at AS first_emitted_at")
+        alerts = alerts.join(stored, "dedup_key", "left")
+    else:
+        alerts = alerts.withColumn("first_emitted_at", F.lit(None).cast("timestamp"))
+    raised = alerts.where("status = 'open' OR first_emitted_at IS NOT NULL")
+    dated = raised.withColumn("emitted_at", F.coalesce("first_emitted_at", "emitted_at")).drop("first_emitted_at")
+    commit.upsert(OPERATIONAL_ALERTS_TABLE, dated, ["dedup_key"])

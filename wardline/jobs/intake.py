@@ -1,13 +1,13 @@
 """The intake: validate forms, pseudonymise and load the accepted ones, score them and account for every run.
 
 Staged rows, landed files and web forms all end in ``load_forms``, inside one commit. So a form's patient, admission
-and predictions, the id counters, and the record that it was handled, all exist or none does.
+and predictions, the id counters, and the record that it was handled, all exist or none does. If another intake takes
+the same ids first, the load starts over with the next ones.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +17,12 @@ from wardline.functions.binding import compiled_apart
 from wardline.functions.cells import reason_list
 from wardline.jobs import records, uploads
 from wardline.jobs.decisions import COMPLETED
-from wardline.jobs.quality import (
-    REJECTS_TABLE,
-    RUN_OF_ROW,
-    drop_identifying,
-    identifying_columns,
-    raw_record,
-    reject_records,
-)
+from wardline.jobs.quality import REJECTS_TABLE, drop_identifying, identifying_columns, raw_record, reject_records
 from wardline.jobs.runs import RUNS_TABLE, close_runs
 from wardline.jobs.scoring import Scorer, rule_scorer, score_forms
 from wardline.jobs.serials import ADMISSION_IDS, PATIENT_NUMBERS, SCORE_IDS, pseudo_id
+from wardline.operators.groups import union_all
+from wardline.operators.joins import broadcast_if_few
 from wardline.operators.metrics import with_share
 from wardline.operators.ordering import number_ranges
 from wardline.operators.validation import split_valid, validate
@@ -81,7 +76,7 @@ def load_forms(
             *records.provenance(),
             *ROW_KEY,
         )
-        return score_forms(requests, scorer, lambda scores: commit.append(SCORES_TABLE, scores))
+        return commit.append(SCORES_TABLE, score_forms(requests, scorer))
 
     written = concurrently(
         commit.store.spark,
@@ -96,15 +91,31 @@ def load_forms(
 def ingest_rows(store: Store, rows: DataFrame, rules: EntityRules, scorer: Scorer | None = rule_scorer) -> Loaded:
     """Load the staged rows that are neither loaded nor quarantined yet. Each accepted one is a new patient."""
     leaks = reason_list(*({f"string({sql.name(name)}) != ''": name} for name in identifying_columns(rows)))
-    with store.commit() as commit:
-        fresh = drop_identifying(rows.withColumn("leaks", leaks)).distinct()
-        for table in (ADMISSIONS_TABLE, REJECTS_TABLE):
-            fresh = store.unseen(table, fresh, ROW_KEY)
-        loaded = load_forms(commit, fresh, partial(_check_csv_rows, rules), rules.name, scorer)
+
+    def check(in_order: DataFrame) -> DataFrame:
+        # Copies of a row lie in the same range, so dropping them takes no shuffle of its own.
+        return _check_csv_rows(rules, in_order.distinct())
+
+    def load(commit: Commit) -> Loaded:
+        fresh = _not_handled(store, drop_identifying(rows.withColumn("leaks", leaks)))
+        loaded = load_forms(commit, fresh, check, rules.name, scorer)
         leaked = loaded.checked.select("run_id", "received_at", F.explode("leaks").alias("column_name"))
         columns = leaked.groupBy("run_id", "column_name").agg(F.min("received_at").alias("started_at"))
         close_runs(commit, _tallies(loaded), columns, scoring=scorer is not None)
-    return loaded
+        return loaded
+
+    return store.transact(load)
+
+
+def _not_handled(store: Store, rows: DataFrame) -> DataFrame:
+    """Only the history of the rows' own files is looked at. That is usually none, and then the rows stay in place."""
+    history = [store.read(table) for table in (ADMISSIONS_TABLE, REJECTS_TABLE) if store.has(table)]
+    keys = [table.select(*ROW_KEY) for table in history if set(ROW_KEY) <= set(table.columns)]
+    if not keys:
+        return rows
+    files = broadcast_if_few(materialize(rows.select("source_file").distinct()))
+    handled = materialize(union_all(keys).join(files, "source_file", "left_semi"))
+    return rows.join(broadcast_if_few(handled), list(ROW_KEY), "left_anti")
 
 
 def ingest_files(
@@ -123,19 +134,28 @@ def ingest_files(
     """
     file_key = F.col("file_key")
     chosen = file_key == key if key else file_key.startswith(prefix) & file_key.endswith(".csv")
-    with store.commit() as commit:
-        fresh = store.unseen(RUNS_TABLE, files.where(chosen), ["file_key"]).withColumn("run_id", uploads.run_id())
+    origin, facts = ("run_id", "file_key", "uploaded_at"), ("reason", "size_bytes", "content_hash", "leaks")
+    measures = {"size_bytes": F.octet_length("content").cast("bigint"), "content_hash": landing.content_hash()}
+
+    def check(in_order: DataFrame) -> DataFrame:
+        return _check_csv_rows(rules, landing.split_cells(in_order))
+
+    def load(commit: Commit) -> None:
+        fresh = commit.unseen(RUNS_TABLE, files.where(chosen), ["file_key"]).withColumn("run_id", uploads.run_id())
         if now:
             fresh = fresh.withColumn("uploaded_at", F.lit(now))
-        rows = landing.parse(fresh).withColumnsRenamed(landing.STAGED_NAMES)
-        screened = landing.screen(fresh).withColumn("leaks", uploads.identifying_names())
-        loaded, verdicts = concurrently(
-            store.spark,
-            lambda: load_forms(commit, rows, partial(_check_csv_rows, rules), rules.name, scorer),
-            lambda: materialize(screened.selectExpr("run_id", "file_key", "uploaded_at started_at", "reason", "leaks")),
-        )
+        screened = landing.screen(fresh).withColumns(measures | {"leaks": uploads.identifying_names()})
+        lines = landing.one_row_per_record(screened.withColumn("file", F.struct(*facts)), [*origin, "file"])
+        # Each file is read and screened once. Its first row carries what is known of it as a whole.
+        lines = materialize(lines.withColumn("file", F.expr("if(row_index > 0, NULL, file)")))
+        rows = lines.where("record IS NOT NULL").drop("file").withColumnsRenamed(landing.STAGED_NAMES)
+        loaded = load_forms(commit, rows, check, rules.name, scorer)
+        described = lines.where("file IS NOT NULL").select(*origin, "file.*")
+        verdicts = described.withColumnRenamed("uploaded_at", "started_at")
         columns = verdicts.select("run_id", "started_at", F.explode("leaks").alias("column_name"))
         close_runs(commit, [verdicts.drop("leaks"), *_tallies(loaded)], columns, scoring=scorer is not None)
+
+    store.transact(load)
     return store.read(RUNS_TABLE)
 
 
@@ -158,16 +178,13 @@ def _check_csv_rows(rules: EntityRules, rows: DataFrame) -> DataFrame:
 
 
 def _tallies(loaded: Loaded) -> list[DataFrame]:
-    """What each row read and each row written adds to the counters of its run."""
-    run = f"{RUN_OF_ROW} AS run_id"
-    read = ["1 AS records_in", "int(is_valid) AS valid", "int(NOT is_valid) AS rejected"]
-    tallies = [
-        loaded.checked.selectExpr("run_id", "source_file AS file_key", "received_at AS started_at", *read),
-        loaded.patients.selectExpr(run, "1 AS pacientes_insertados"),
-        loaded.admissions.selectExpr(run, "1 AS ingresos_insertados"),
-        loaded.rejects.selectExpr(run, "1 AS rejects_persisted"),
-    ]
+    """What each row adds to the counters of its run. The commit holds every checked row or none."""
+    accepted, refused = ("valid", "pacientes_insertados", "ingresos_insertados"), ("rejected", "rejects_persisted")
+    counts = [*(f"int(is_valid) AS {name}" for name in accepted), *(f"int(NOT is_valid) AS {name}" for name in refused)]
+    origin = ["run_id", "source_file AS file_key", "received_at AS started_at"]
+    tallies = [loaded.checked.selectExpr(*origin, "1 AS records_in", *counts)]
     if loaded.scores is not None:
         done = f"int(status = '{COMPLETED}')"
-        tallies.append(loaded.scores.selectExpr(run, f"{done} AS triage_completed", f"1 - {done} AS triage_pending"))
+        outcomes = [f"{done} AS triage_completed", f"1 - {done} AS triage_pending"]
+        tallies.append(loaded.scores.selectExpr("correlation_id AS run_id", *outcomes))
     return tallies

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import clock
-from wardline.jobs.decisions import SCORE_ORDER, decided_image_scores
+from wardline.jobs.decisions import COMPLETED, IMAGE_PROBABILITY_COLUMNS, SCORE_ORDER, decided_image_scores
 from wardline.operators.groups import latest_per_key, with_group_aggregates
+from wardline.operators.joins import broadcast_if_few
 from wardline.operators.paging import paginate
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
@@ -20,7 +21,8 @@ from wardline.sources.tables import IMAGES_TABLE
 REJECTED_IMAGES_TABLE = "radiograph_rejects"
 
 # The bytes with which a whole PNG file, and a whole JPEG file, starts and ends.
-_FILE_ENDS = (("89504E470D0A1A0A", "0000000049454E44AE426082"), ("FFD8", "FFD9"))
+_FILE_ENDS = {"image/png": ("89504E470D0A1A0A", "0000000049454E44AE426082"), "image/jpeg": ("FFD8", "FFD9")}
+_MEASURES = ("bigint(octet_length(content)) AS size_bytes", "sha2(content, 256) AS hash_sha256")
 
 
 @dataclass(frozen=True)
@@ -48,30 +50,19 @@ def ingest_images(store: Store, files: DataFrame, rules: EntityRules, run_id: st
     """Store each distinct valid image once, and quarantine the other files with their ``reasons``.
 
     Of equal files the first uploaded wins, unless the store holds their hash already. The verdicts are worked out
-    on hashes alone; only the winners' bytes are then written.
+    on hashes alone. The bytes go from the scan straight to the store, past a list of the few that must not.
     """
-    whole = " OR ".join(f"startswith(content, X'{head}') AND endswith(content, X'{tail}')" for head, tail in _FILE_ENDS)
-    described = files.selectExpr(
-        "radiograph_id",
-        "filepath",
-        "uploaded_at",
-        "substring_index(filepath, '/', -1) AS filename",
-        "bigint(octet_length(content)) AS size_bytes",
-        "sha2(content, 256) AS hash_sha256",
-        f"{whole} AS is_whole",
-    )
-    checked = validate(described, rules, blanks=()).withColumn(
-        "reasons", F.expr("if(is_valid AND NOT is_whole, array('corrupt'), reasons)")
-    )
     provenance = {
         "source": F.concat(F.lit("image_store:"), "filepath"),
         "ingested_at": F.col("uploaded_at"),
         "processed_by": F.lit(f"pipeline:{run_id}"),
     }
     with store.commit() as commit:
-        verdicts = materialize(_mark_duplicates(store, materialize(checked)))
-        winners = store.unseen(IMAGES_TABLE, verdicts.where("stored"), ["hash_sha256"])
-        images = files.join(winners.select("radiograph_id", "size_bytes", "hash_sha256"), "radiograph_id")
+        stored = store.read(IMAGES_TABLE) if store.has(IMAGES_TABLE) else None
+        verdicts = materialize(judge_images(files, rules, stored))
+        winners = commit.unseen(IMAGES_TABLE, verdicts.where("stored"), ["hash_sha256"])
+        others = materialize(verdicts.join(winners, "radiograph_id", "left_anti").select("radiograph_id"))
+        images = files.join(broadcast_if_few(others), "radiograph_id", "left_anti").selectExpr("*", *_MEASURES)
         rejects = verdicts.where("NOT stored").drop("stored").withColumns(provenance)
         concurrently(
             store.spark,
@@ -81,11 +72,29 @@ def ingest_images(store: Store, files: DataFrame, rules: EntityRules, run_id: st
     return verdicts
 
 
-def _mark_duplicates(store: Store, checked: DataFrame) -> DataFrame:
+def judge_images(files: DataFrame, rules: EntityRules, stored: DataFrame | None = None) -> DataFrame:
+    """Each file's size, hash and ``reasons`` for rejection, among them being a ``duplicate_of`` an earlier one."""
+    ends = _FILE_ENDS.values()
+    whole = " OR ".join(f"startswith(content, X'{head}') AND endswith(content, X'{tail}')" for head, tail in ends)
+    name = "substring_index(filepath, '/', -1) AS filename"
+    described = files.selectExpr("radiograph_id", "filepath", "uploaded_at", name, *_MEASURES, f"{whole} AS is_whole")
+    checked = validate(described, rules, blanks=()).withColumn(
+        "reasons", F.expr("if(is_valid AND NOT is_whole, array('corrupt'), reasons)")
+    )
+    return _mark_duplicates(materialize(checked), stored)
+
+
+def content_type() -> Column:
+    """The media type that a file's first bytes announce, whatever its name; null for anything but PNG and JPEG."""
+    cases = (f"WHEN startswith(content, X'{head}') THEN '{kind}'" for kind, (head, _) in _FILE_ENDS.items())
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _mark_duplicates(checked: DataFrame, stored: DataFrame | None) -> DataFrame:
     rivals = checked.withColumn("is_new", F.lit(True))
-    if store.has(IMAGES_TABLE):
-        stored = store.read(IMAGES_TABLE).selectExpr("radiograph_id", "uploaded_at", "hash_sha256", "false AS is_new")
-        rivals = rivals.unionByName(stored, allowMissingColumns=True)
+    if stored is not None:
+        earlier = stored.selectExpr("radiograph_id", "uploaded_at", "hash_sha256", "false AS is_new")
+        rivals = rivals.unionByName(earlier, allowMissingColumns=True)
     first = F.expr("min(struct(is_new, uploaded_at, radiograph_id)) FILTER (WHERE NOT is_new OR size(reasons) = 0)")
     loses = "size(reasons) = 0 AND first.radiograph_id != radiograph_id"
     return (
@@ -130,3 +139,26 @@ def search(radiographs: DataFrame, scores: DataFrame, wanted: ImageFilter, page:
     if wanted.predicted_class is not None:
         matches = matches.where(F.col("predicted_class") == wanted.predicted_class)
     return paginate(matches, [F.desc("uploaded_at"), F.asc("radiograph_id")], page)
+
+
+def details(radiographs: DataFrame, scores: DataFrame, radiograph_id: int | None = None) -> DataFrame:
+    """Each file's metadata, with its latest prediction that has a class and where that came from.
+
+    Asked for one radiograph, it also gives the original ``content``.
+    """
+    if radiograph_id is not None:
+        radiographs, scores = (rows.where(F.col("radiograph_id") == radiograph_id) for rows in (radiographs, scores))
+    decision = ["score_id", "model_version", "predicted_class", *IMAGE_PROBABILITY_COLUMNS, "low_confidence"]
+    prediction = [*decision, "inference_time_ms", "source", "ingested_at", "processed_by"]
+    decided = decided_image_scores(scores).select("radiograph_id", *prediction)
+    own = ["radiograph_id", "filepath", "patient_pseudo_id", "uploaded_at"]
+    files = radiographs.selectExpr(*own, "content", *_MEASURES).withColumn("content_type", content_type())
+    return files.join(latest_per_key(decided, ["radiograph_id"], SCORE_ORDER), "radiograph_id", "left").selectExpr(
+        *own,
+        "size_bytes",
+        "hash_sha256 AS content_hash",
+        "content_type",
+        f"if(score_id IS NULL, 'pending', '{COMPLETED}') AS status",
+        *prediction,
+        *([] if radiograph_id is None else ["content"]),
+    )

@@ -17,7 +17,13 @@ RUNS_TABLE = "intake_runs"
 SUMMARY_COUNTERS = (*RUN_COUNTERS, "rejects_persisted")
 
 # What else a summary says of its run, with the type of each.
-_FACTS = {"file_key": "string", "started_at": "timestamp", "reason": "string"}
+_FACTS = {
+    "file_key": "string",
+    "started_at": "timestamp",
+    "reason": "string",
+    "size_bytes": "bigint",
+    "content_hash": "string",
+}
 
 
 def close_runs(commit: Commit, tallies: list[DataFrame], dropped_columns: DataFrame, scoring: bool) -> None:
@@ -56,7 +62,7 @@ def _phases(scoring: bool) -> list[Column]:
     return [
         event("pipeline.run.start", "Batch run started", file, F.lit(scoring).alias("apply_triage")),
         uploads.refusal_event(),
-        event("pipeline.file.read", "File read", file, "records_in", when=ran),
+        event("pipeline.file.read", "File read", file, "records_in", "size_bytes", "content_hash", when=ran),
         event("pipeline.validation.done", "Forms checked", "valid", "rejected", level=warning_if(rejected), when=ran),
         event("pipeline.transformation.done", "Forms pseudonymised", F.col("valid").alias("records"), when=ran),
         event("pipeline.loading.done", "Forms loaded", "pacientes_insertados", "ingresos_insertados", when=ran),

@@ -1,6 +1,8 @@
 """Scoring forms with a replaceable scorer, and looking after the score rows that an outage left behind."""
 
 import logging
+import math
+import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -34,6 +36,7 @@ AWAITING_PATIENT = "awaiting_patient_sync"
 
 # Score rows that are equal in these columns are attempts at one form.
 _FORM_KEY = ("patient_pseudo_id", "admission_id", "correlation_id")
+_OUTAGE_PARTS = 8
 
 log = logging.getLogger(__name__)
 
@@ -58,22 +61,63 @@ def unavailable_scorer(forms: DataFrame) -> DataFrame:
     return forms.withColumns({name: F.lit(None).cast(kind) for name, kind in SCORER_OUTPUTS.items()})
 
 
-def score_forms(forms: DataFrame, scorer: Scorer, persist: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Score the forms, add ``status`` and both decisions, and ``persist`` the result.
+def score_forms(forms: DataFrame, scorer: Scorer, row_id: str = "score_id") -> DataFrame:
+    """Score the forms, and add ``status``, both decisions and ``inference_time_ms``, each form's share of the time.
 
-    A form without a result is pending. If the scorer fails altogether, all forms are: an outage never loses one.
+    A form without a result is pending, so an outage never loses one. A form that makes the scorer raise holds up no
+    other: see ``_score_apart``. The scores are computed here, so that a later write error is not taken for an outage.
     """
+    answered, unanswered = _score_apart(forms, scorer, row_id)
+    return _decided(union_all([*answered, *map(_without_result, unanswered)]))
 
-    def attempt(chosen: Scorer) -> DataFrame:
-        scored = "triage_probabilities IS NOT NULL AND disease_probabilities IS NOT NULL"
-        rows = chosen(forms).withColumn("status", F.expr(f"if({scored}, '{COMPLETED}', '{PENDING}')"))
-        return persist(with_differential(with_triage_decision(conform(rows, SCORES_TABLE))))
 
+def _score_apart(forms: DataFrame, scorer: Scorer, row_id: str) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The forms with the scorer's answer to each, a failure included, and those that an outage left without one.
+
+    A batch on which the scorer raises is halved by its integer ``row_id`` until single forms are to blame. It counts
+    as an outage if the scorer raises without any form, or on ``_OUTAGE_PARTS`` parts while it answers none.
+    """
+    answered, parts = [], [forms]
+    while True:
+        outcomes = [(part, _try_scoring(part, scorer)) for part in parts]
+        answered += [scored for _, scored in outcomes if scored is not None]
+        failed = [part for part, scored in outcomes if scored is None]
+        if not failed or len(failed) == len(parts) >= _OUTAGE_PARTS:
+            return answered, failed
+        if parts[0] is forms and _try_scoring(forms.limit(0), scorer) is None:
+            return answered, failed
+        parts = []
+        for low, high in (part.agg(F.min(row_id), F.max(row_id)).first() for part in failed):
+            if low == high:
+                answered.append(_without_result(forms.where(F.col(row_id) == low)))
+            else:
+                halves = (low, (low + high) // 2), ((low + high) // 2 + 1, high)
+                parts += [forms.where(F.col(row_id).between(*half)) for half in halves]
+
+
+def _try_scoring(forms: DataFrame, scorer: Scorer) -> DataFrame | None:
     try:
-        return attempt(scorer)
-    except Exception:
-        log.warning("the scorer failed; its forms are stored as pending", exc_info=True)
-        return attempt(unavailable_scorer)
+        planned = scorer(forms).select(*forms.columns, *SCORER_OUTPUTS)
+        started = time.perf_counter()
+        scored = materialize(planned)
+    except Exception as error:
+        log.warning("the scorer failed: %.300s", error)
+        return None
+    elapsed_ms = 1000 * (time.perf_counter() - started)
+    return scored.withColumn("inference_time_ms", F.lit(math.ceil(elapsed_ms / max(scored.count(), 1))))
+
+
+def _without_result(forms: DataFrame) -> DataFrame:
+    return unavailable_scorer(forms).withColumn("inference_time_ms", F.lit(None).cast("int"))
+
+
+def _decided(scored: DataFrame) -> DataFrame:
+    has_result = F.expr("triage_probabilities IS NOT NULL AND disease_probabilities IS NOT NULL")
+    outcome = {
+        "status": F.when(has_result, COMPLETED).otherwise(PENDING),
+        "inference_time_ms": F.when(has_result, F.col("inference_time_ms")),
+    }
+    return with_differential(with_triage_decision(conform(scored.withColumns(outcome), SCORES_TABLE)))
 
 
 def rescore_pending(
@@ -81,16 +125,17 @@ def rescore_pending(
 ) -> DataFrame:
     """Retry every form whose latest score row is pending until it is scored or has had ``max_attempts``.
 
-    The outcomes are appended as new score rows, and each exhausted form raises an operational alert. Returns the
-    new rows, which name the pending row in ``retry_of`` and have ``attempts_before`` and ``attempts``.
+    The outcomes are appended as new score rows, and each exhausted form raises an operational alert. An outage of
+    the scorer costs no attempt: its forms just stay pending. Returns the new rows, which name the pending row in
+    ``retry_of`` and have ``attempts_before`` and ``attempts``.
     """
     with store.commit() as commit:
         waiting = materialize(_pending_forms(store.read(SCORES_TABLE)))
         inputs, has_attempts_left = waiting.columns, F.col("attempts") < max_attempts
-        finished = [score_forms(waiting.where(~has_attempts_left), unavailable_scorer, persist=lambda rows: rows)]
+        finished = [_decided(_without_result(waiting.where(~has_attempts_left)))]
         waiting = waiting.where(has_attempts_left)
-        while not waiting.isEmpty():
-            tried = score_forms(waiting.withColumn("attempts", F.col("attempts") + 1), scorer, materialize)
+        while not waiting.isEmpty() and (answered := _score_apart(waiting, scorer, "retry_of")[0]):
+            tried = _decided(union_all(answered)).withColumn("attempts", F.col("attempts") + 1)
             goes_on = (F.col("status") == PENDING) & has_attempts_left
             finished.append(tried.where(~goes_on))
             waiting = tried.where(goes_on).select(*inputs)
@@ -126,7 +171,7 @@ def reconcile_orphans(
 ) -> DataFrame:
     """Clear the flag of score rows whose patient has arrived, and raise an alert for those orphaned too long.
 
-    Returns every flagged row with its ``outcome``: reconciled, stale or waiting.
+    Reconciling a row resolves its alert. Returns every flagged row with its ``outcome``: reconciled, stale or waiting.
     """
     known = patients.select(F.col("pseudo_id").alias("patient_pseudo_id"), F.lit(True).alias("known"))
     outcome = (
@@ -145,6 +190,6 @@ def reconcile_orphans(
         joined = salted_join(flagged, known, "patient_pseudo_id", ["score_id"], "left").withColumn("outcome", outcome)
         judged = materialize(joined.withColumns(changes).drop("known"))
         commit.upsert(SCORES_TABLE, judged.where(is_reconciled).drop("outcome", "alert_type"), ["score_id"])
-        stale = judged.where(is_stale).select("score_id", "patient_pseudo_id", "ingested_at")
-        raise_operational(commit, stale, "orphan_record_stale", subject="score_id", at=F.lit(now))
+        found = judged.where(is_stale | is_reconciled).select("score_id", "patient_pseudo_id", "ingested_at", "outcome")
+        raise_operational(commit, found, "orphan_record_stale", subject="score_id", at=F.lit(now), active=is_stale)
     return judged

@@ -64,4 +64,4 @@ def score_visits(store: Store, visits: DataFrame, scorer: Scorer, now: datetime)
             F.lit(now).alias("ingested_at"),
             F.lit(f"scoring:{run_id}").alias("processed_by"),
         )
-        return score_forms(requests, scorer, lambda scores: commit.append(SCORES_TABLE, scores))
+        return commit.append(SCORES_TABLE, score_forms(requests, scorer))

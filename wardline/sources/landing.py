@@ -78,30 +78,33 @@ def screen(files: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_record(screened: DataFrame, carried: Sequence[str], fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """The ``carried`` columns of screened files with each ``record``, its ``row_index`` and the ``fields``' ``places``.
+
+    A file without records, refused or not, keeps one row with a null record.
+    """
+    places = F.expr(f"transform(array({sql.literals(fields)}), field -> int(array_position(header, field)) - 1)")
+    located = screened.select(*carried, "records", places.alias("places"))
+    # The outer variant also keeps Spark from adding a size filter, which would screen each file a second time.
+    exploded = located.select(*carried, "places", F.posexplode_outer("records").alias("row_index", "record"))
+    return exploded.withColumn("row_index", F.col("row_index").cast("bigint"))
+
+
+def split_cells(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Replace the ``record`` and ``places`` of ``one_row_per_record`` by the fields, null if absent or blank."""
+    others = [sql.name(column) for column in records.columns if column not in ("record", "places")]
+    picked = (f"get(cells, places[{index}]) AS {sql.name(field)}" for index, field in enumerate(fields))
+    cells = records.withColumn("cells", csv_text.cells(F.col("record"))).selectExpr(*others, *picked)
+    return cells.withColumns({field: present(field) for field in fields})
+
+
 def parse(files: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """One row per record of each accepted file: the file's other columns, ``row_index`` and the ``fields``.
 
     Each field is found by name in the file's own header. It is null if it is absent or blank.
     """
     carried = [column for column in files.columns if column != "content"]
-    places = F.expr(f"transform(array({sql.literals(fields)}), field -> int(array_position(header, field)) - 1)")
-
-    def records(some_files: DataFrame) -> DataFrame:
-        located = screen(some_files).select(*carried, "records", places.alias("places"))
-        # The outer variant keeps Spark from adding a size filter, which would screen each file a second time.
-        exploded = located.select(*carried, "places", F.posexplode_outer("records").alias("row_index", "record"))
-        return exploded.where(F.col("record").isNotNull())
-
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    spread = records(files.where(is_large)).repartition("file_key", "row_index")
-    return (
-        records(files.where(~is_large))
-        .unionByName(spread)
-        .withColumn("cells", csv_text.cells(F.col("record")))
-        .selectExpr(
-            *carried,
-            "bigint(row_index) AS row_index",
-            *(f"get(cells, places[{index}]) AS {sql.name(field)}" for index, field in enumerate(fields)),
-        )
-        .withColumns({field: present(field) for field in fields})
-    )
+    small, large = (one_row_per_record(screen(files.where(some)), carried, fields) for some in (~is_large, is_large))
+    records = small.unionByName(large.repartition("file_key", "row_index"))
+    return split_cells(records.where(F.col("record").isNotNull()), fields)

@@ -105,11 +105,7 @@ def alert_on_reject_rate(
 
     def apply(commit: Commit, changed: DataFrame) -> None:
         written = commit.upsert(REJECT_RATES_TABLE, changed, ["window_start"])
-        concerned = written.where("alert")
-        if store.has(REJECT_RATES_TABLE):
-            alerted = store.read(REJECT_RATES_TABLE).where("alert")
-            concerned = concerned.unionByName(written.where("NOT alert").join(alerted, "window_start", "left_semi"))
         subject = clock.utc_text("window_start")
-        raise_operational(commit, concerned, "high_reject_rate", subject, at="window_start", active=F.col("alert"))
+        raise_operational(commit, written, "high_reject_rate", subject, at="window_start", active=F.col("alert"))
 
     return start(rates, store, REJECT_RATES_TABLE, apply, every)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.jobs import events, uploads
 from wardline.operators.groups import first_per_key
+from wardline.operators.joins import broadcast_if_few
 from wardline.session import concurrently, materialize
 from wardline.sources import landing
 from wardline.sources.store import Commit, Store
@@ -30,9 +31,12 @@ def stage_new_files(store: Store, files: DataFrame, every: timedelta | None = No
 
 def _stage(commit: Commit, files: DataFrame) -> None:
     store = commit.store
-    firsts = first_per_key(files, ["content_hash"], ["uploaded_at", "file_key"], F.count("*").alias("copies"))
+    # The winners are chosen without their bytes, which are then picked from the scan.
+    upload = ["uploaded_at", "file_key"]
+    firsts = first_per_key(files.drop("content"), ["content_hash"], upload, F.count("*").alias("copies"))
     contents = materialize(firsts.withColumn("run_id", uploads.run_id()))
-    new = store.unseen(LEDGER_TABLE, contents, ["content_hash"])
+    winners = materialize(commit.unseen(LEDGER_TABLE, contents, ["content_hash"]))
+    new = files.drop("content_hash").join(broadcast_if_few(winners), upload)
 
     entries = landing.screen(new).selectExpr("content_hash", "file_key handled_key", "reason", "copies files_seen")
     if store.has(LEDGER_TABLE):
