@@ -17,7 +17,12 @@ def png_file(pixels, filters=(0,)):
         for value, left, above, corner in zip(padded[y + 1][step:], padded[y + 1], padded[y][step:], padded[y]):
             nearest = min((left, above, corner), key=lambda near: abs(left + above - corner - near))
             raw.append((value - (0, left, above, (left + above) // 2, nearest)[kind]) % 256)
+    return png_of_lines(width, height, step, raw)
+
+
+def png_of_lines(width, height, step, raw):
+    """An 8-bit PNG file with ``step`` bytes per pixel, from its filtered lines."""
     header = struct.pack(">IIBBBBB", width, height, 8, step - 1, 0, 0, 0)
-    chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(raw), b"IEND")
+    chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(raw, 1), b"IEND")
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)

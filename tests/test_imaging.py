@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from tests.images import png_file
-from wardline.imaging import convnet, pictures
+from tests.images import png_file, png_of_lines
+from wardline.imaging import convnet, jpeg, pictures, png
 
 # Java's numbers for its colour, transparent, grey, 16-bit grey, one-bit and palette image types.
 COLOUR, ALPHA, GREY, GREY_16, BINARY, PALETTE = 5, 6, 10, 11, 12, 13
@@ -18,6 +18,21 @@ SCENE[20:30, 40:] = 220
 LUMA = np.array([0.299, 0.587, 0.114])
 
 
+@pytest.fixture
+def whole_picture(monkeypatch):
+    """Decode a file in many strips, and put them together."""
+    monkeypatch.setattr(png, "_STRIP_BYTES", 700)
+
+    def decode(content):
+        height, width, strips = (png if content.startswith(png.SIGNATURE) else jpeg).decode(content)
+        picture = np.full((height, width), np.nan)
+        for rows, columns, grey in strips:
+            picture[np.ix_(rows, columns)] = grey
+        return picture
+
+    return decode
+
+
 @pytest.fixture(scope="module")
 def java_file(spark):
     """Encode ``SCENE`` with Java. Gives the file, and the grey levels that Java reads back from it."""
@@ -48,23 +63,23 @@ def java_file(spark):
 
 
 @pytest.mark.parametrize("pixels", [SCENE, SCENE[..., 0]], ids=["colour", "grey"])
-def test_every_png_filter_is_undone(pixels):
-    decoded = pictures.decode(png_file(pixels, filters=(4, 3, 2, 1, 0)))
+def test_every_png_filter_is_undone(whole_picture, pixels):
+    decoded = whole_picture(png_file(pixels, filters=(4, 3, 2, 1, 0)))
     assert decoded == pytest.approx(pixels @ LUMA if pixels.ndim == 3 else pixels, abs=0.01)
 
 
 @pytest.mark.parametrize("interlaced", [False, True])
 @pytest.mark.parametrize("image_type", [COLOUR, ALPHA, GREY, GREY_16, BINARY, PALETTE])
-def test_png_files_decode_as_in_java(java_file, image_type, interlaced):
+def test_png_files_decode_as_in_java(whole_picture, java_file, image_type, interlaced):
     content, expected = java_file("png", image_type, interlaced)
-    assert pictures.decode(content) == pytest.approx(expected, abs=0.01)
+    assert whole_picture(content) == pytest.approx(expected, abs=0.01)
 
 
 @pytest.mark.parametrize("progressive", [False, True])
 @pytest.mark.parametrize("image_type", [COLOUR, GREY])
-def test_jpeg_files_decode_as_in_java(java_file, image_type, progressive):
+def test_jpeg_files_decode_as_in_java(whole_picture, java_file, image_type, progressive):
     content, expected = java_file("jpeg", image_type, progressive)
-    assert np.abs(pictures.decode(content) - expected).mean() < 0.5
+    assert np.abs(whole_picture(content) - expected).mean() < 0.5
 
 
 @pytest.mark.parametrize("kind", ["png", "jpeg"])
@@ -77,10 +92,16 @@ def test_cut_off_files_are_refused_and_damaged_ones_never_raise(java_file, kind)
         pictures.decode(bytes(damaged))
 
 
+def test_a_huge_image_is_decoded_like_any_other():
+    side = 11_600
+    content = png_of_lines(side, side, 1, (b"\0" + b"\x10" * (side // 2) + b"\xf0" * (side // 2)) * side)
+    assert pictures.decode(content) == (side, side, (b"\x10" * 16 + b"\xf0" * 16) * 32)
+
+
 def test_thumbnails_ignore_size_and_exposure():
     small = np.random.default_rng(1).integers(0, 100, (32, 32))
     large_and_bright = np.kron(small * 2 + 9, np.ones((3, 5)))
-    stack = pictures.standardized([pictures.thumbnail(small), pictures.thumbnail(large_and_bright)])
+    stack = pictures.standardized([pictures.decode(png_file(pixels))[2] for pixels in (small, large_and_bright)])
     assert stack[0] == pytest.approx(stack[1], abs=0.001)
     assert pictures.fixed_features(stack) == pytest.approx(pictures.fixed_features(stack[:, :, ::-1]), abs=1e-5)
 

@@ -22,14 +22,14 @@ _PATTERNS = np.array([np.outer(_WAVES[down], _WAVES[across]) for down, across in
 Codes = list[tuple[int, int]]
 
 
-def decode(content: bytes, max_pixels: int) -> np.ndarray:
-    """Grey levels from 0 to 255. Raises if the file is cut off or damaged."""
+def decode(content: bytes) -> tuple[int, int, Iterator[tuple[range, range, np.ndarray]]]:
+    """The height, the width, and strips of grey levels from 0 to 255. Raises if the file is cut off or damaged."""
     codes, steps, restart, frame, position = {}, {}, 0, None, len(SIGNATURE)
     while (marker := _next_marker(content, position))[1][0] != _END:
         position = marker.end() + struct.unpack_from(">H", content, marker.end())[0]
         kind, data = marker[1][0], content[marker.end() + 2 : position]
         if kind in _FRAMES:
-            frame = _Frame(data, max_pixels)
+            frame = _Frame(data, len(content))
         elif kind == _RESTART:
             restart = int.from_bytes(data)
         elif kind == _SCAN and frame:
@@ -38,11 +38,9 @@ def decode(content: bytes, max_pixels: int) -> np.ndarray:
             codes.update(_huffman_tables(data))
         elif kind == _QUANTISATION:
             steps.update(_step_tables(data))
-    if not frame or not frame.has_pixels:
+    if not (content.startswith(SIGNATURE) and frame and frame.has_pixels):
         raise ValueError("no picture")
-    blocks = np.tensordot(frame.luminance * steps[frame.step_table], _PATTERNS, 1)
-    picture = blocks.transpose(0, 2, 1, 3).reshape(8 * len(blocks), -1)
-    return np.clip(picture[: frame.height, : frame.width] + 128, 0, 255)
+    return frame.height, frame.width, frame.strips(steps[frame.step_table])
 
 
 def _next_marker(content: bytes, position: int) -> re.Match[bytes]:
@@ -71,18 +69,26 @@ def _step_tables(data: bytes) -> Iterator[tuple[int, np.ndarray]]:
 class _Frame:
     """A picture's layout and the coefficients of its luminance blocks."""
 
-    def __init__(self, header: bytes, max_pixels: int):
-        depth, self.height, self.width = struct.unpack_from(">BHH", header)
+    def __init__(self, header: bytes, file_bytes: int):
+        self.depth, self.height, self.width = struct.unpack_from(">BHH", header)
         components = list(struct.iter_unpack("BBB", header[6:]))
         self.blocks_per_unit = {name: (sampling & 15, sampling >> 4) for name, sampling, _ in components}
         self.luma, _, self.step_table = components[0]
         down, across = self.blocks_per_unit[self.luma]
-        if depth != 8 or not 0 < self.height * self.width <= max_pixels or not down * across:
-            raise ValueError("unusable size or depth")
+        # Every block of 64 pixels takes at least one bit of the file.
+        if self.depth not in (8, 12) or not 0 < self.height * self.width <= 512 * file_bytes or not down * across:
+            raise ValueError("impossible size or depth")
         self.units = (-(-self.height // (8 * down)), -(-self.width // (8 * across)))
         self.luminance = np.zeros((self.units[0] * down, self.units[1] * across, 64), np.float32)
         self.has_pixels = False
 
+    def strips(self, steps: np.ndarray) -> Iterator[tuple[range, range, np.ndarray]]:
+        for top in range(0, self.height, 256):
+            rows = range(top, min(top + 256, self.height))
+            blocks = np.tensordot(self.luminance[top // 8 : top // 8 + 32] * steps, _PATTERNS, 1)
+            levels = blocks.transpose(0, 2, 1, 3).reshape(8 * len(blocks), -1)[: len(rows), : self.width]
+            yield rows, range(self.width), np.clip(levels / 2 ** (self.depth - 8) + 128, 0, 255)
+
     def read_scan(self, header: bytes, coded: bytes, codes: dict[int, Codes], restart: int) -> None:
         tables, (first, last, precision) = dict(struct.iter_unpack("BB", header[1:-3])), header[-3:]
         if self.luma not in tables:

@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -9,27 +10,28 @@ from wardline.imaging import jpeg, png
 
 # Every image is brought to this many pixels a side, for training and for scoring alike.
 SIDE = 32
-# A header that claims more pixels is taken for a damaged file, not for a reason to allocate them.
-MAX_PIXELS = 2**27
 
 _GRID = 8
 
 
-def decode(content: bytes) -> np.ndarray | None:
-    """The grey levels of a complete PNG or JPEG file, whatever its name; ``None`` for anything else."""
-    codec = next((codec for codec in (png, jpeg) if content.startswith(codec.SIGNATURE)), None)
+def decode(content: bytes) -> tuple[int, int, bytes] | None:
+    """The width, height and ``thumbnail`` of a complete PNG or JPEG file of any size; ``None`` for anything else."""
     try:
-        return codec.decode(content, MAX_PIXELS) if codec else None
+        height, width, strips = (png if content.startswith(png.SIGNATURE) else jpeg).decode(content)
+        return width, height, thumbnail(height, width, strips)
     except (ValueError, LookupError, struct.error, zlib.error):
         return None
 
 
-def thumbnail(picture: np.ndarray) -> bytes:
-    """A picture of at least ``SIDE`` pixels a side, averaged down to that size, one byte per pixel."""
-    for axis, size in enumerate(picture.shape):
-        edges = np.arange(SIDE + 1) * size // SIDE
-        picture = np.add.reduceat(picture, edges[:-1], axis) / np.expand_dims(np.diff(edges), 1 - axis)
-    return picture.round().astype(np.uint8).tobytes()
+def thumbnail(height: int, width: int, strips: Iterable[tuple[range, range, np.ndarray]]) -> bytes:
+    """A picture averaged down to ``SIDE`` by ``SIDE`` bytes, from the rows, columns and grey levels of its strips."""
+    sums, counts = np.zeros((2, SIDE, SIDE))
+    for rows, columns, grey in strips:
+        down, tops, heights = np.unique(np.array(rows) * SIDE // height, return_index=True, return_counts=True)
+        across, lefts, widths = np.unique(np.array(columns) * SIDE // width, return_index=True, return_counts=True)
+        sums[np.ix_(down, across)] += np.add.reduceat(np.add.reduceat(grey, lefts, 1, float), tops, 0)
+        counts[np.ix_(down, across)] += np.outer(heights, widths)
+    return (sums / np.maximum(counts, 1)).round().astype(np.uint8).tobytes()
 
 
 def standardized(thumbnails: list[bytes]) -> np.ndarray:

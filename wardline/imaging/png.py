@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -13,29 +14,40 @@ _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _LUMA = np.array([0.299, 0.587, 0.114], np.float32)
 _INTERLACED = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 _PALETTE = 3
+_STRIP_BYTES = 2**23
+# Deflate cannot shrink data by more than this, so a header that claims more belongs to a damaged file.
+_MAX_DEFLATION = 1032
 
 
-def decode(content: bytes, max_pixels: int) -> np.ndarray:
-    """Grey levels from 0 to 255. Raises if the file is cut off or damaged."""
+def decode(content: bytes) -> tuple[int, int, Iterator[tuple[range, range, np.ndarray]]]:
+    """The height, the width, and strips of grey levels from 0 to 255. Raises if the file is cut off or damaged."""
     chunks = _chunks(content)
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= max_pixels or depth not in (1, 2, 4, 8, 16):
-        raise ValueError("unusable size or depth")
     channels = _CHANNELS[colour]
-    samples = np.zeros((height, width, channels), np.uint16)
-    inflater, compressed = zlib.decompressobj(), chunks[b"IDAT"]
-    for left, top, across, down in _INTERLACED if interlaced else [(0, 0, 1, 1)]:
-        part = samples[top::down, left::across]
-        if part.size:
-            line_bytes = 1 + (part[0].size * depth + 7) // 8
-            raw, compressed = inflater.decompress(compressed, len(part) * line_bytes), inflater.unconsumed_tail
-            lines = np.frombuffer(raw, np.uint8).reshape(len(part), line_bytes)
-            values = _unpack(_unfilter(lines, max(1, channels * depth // 8)), depth)
-            part[:] = values[:, : part[0].size].reshape(part.shape)
-    if colour == _PALETTE:
-        return (np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) @ _LUMA)[samples[..., 0]]
-    grey = samples[..., :3] @ _LUMA if channels >= 3 else samples[..., 0]
-    return grey * np.float32(255 / (2**depth - 1))
+    if not 0 < width * height * channels * depth <= 8 * _MAX_DEFLATION * len(content) or depth not in (1, 2, 4, 8, 16):
+        raise ValueError("impossible size or depth")
+
+    def grey(samples: np.ndarray) -> np.ndarray:
+        if colour == _PALETTE:
+            return (np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) @ _LUMA)[samples[..., 0]]
+        return (samples[..., :3] @ _LUMA if channels >= 3 else samples[..., 0]) * np.float32(255 / (2**depth - 1))
+
+    def strips() -> Iterator[tuple[range, range, np.ndarray]]:
+        inflater, compressed = zlib.decompressobj(), chunks[b"IDAT"]
+        for left, top, across, down in _INTERLACED if interlaced else [(0, 0, 1, 1)]:
+            rows, columns = range(top, height, down), range(left, width, across)
+            lines = np.zeros((1, (len(columns) * channels * depth + 7) // 8), np.uint8)
+            while rows and columns:
+                count = min(len(rows), _STRIP_BYTES // (len(columns) * channels) + 1)
+                raw = inflater.decompress(compressed, count * (1 + lines.shape[1]))
+                compressed = inflater.unconsumed_tail
+                filtered = np.frombuffer(raw, np.uint8).reshape(count, 1 + lines.shape[1])
+                lines = _unfilter(filtered, lines[-1], max(1, channels * depth // 8))
+                samples = _unpack(lines, depth)[:, : len(columns) * channels].reshape(count, -1, channels)
+                yield rows[:count], columns, grey(samples)
+                rows = rows[count:]
+
+    return height, width, strips()
 
 
 def _chunks(content: bytes) -> dict[bytes, bytes]:
@@ -52,13 +64,14 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(data) for kind, data in parts.items()}
 
 
-def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+def _unfilter(lines: np.ndarray, previous: np.ndarray, pixel_bytes: int) -> np.ndarray:
     """Undo each line's filter. A pixel needs only those left of and above it, so a diagonal is done at once."""
     filters, residues = lines[:, :1], lines[:, 1:].reshape(len(lines), -1, pixel_bytes)
     if not filters.any():
         return lines[:, 1:]
     height, width = residues.shape[:2]
     done = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
+    done[0, 1:] = previous.reshape(width, -1)
     for diagonal in range(height + width - 1):
         y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
         x = diagonal - y

@@ -17,6 +17,7 @@ from wardline.functions import sql
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.imaging import convnet, jpeg, pictures, png
 from wardline.jobs.decisions import IMAGE_PROBABILITY_COLUMNS, SCORE_ORDER, decided_image_scores, with_image_class
+from wardline.jobs.radiographs import content_type
 from wardline.ml.datasets import labelled_images
 from wardline.ml.labels import class_counts, class_index, class_weights
 from wardline.ml.registry import Registry, SavedModel, fingerprint, metrics_document, version_name
@@ -74,26 +75,18 @@ def decode_images(files: DataFrame) -> DataFrame:
 
     The status is ``invalid`` for anything but a complete PNG or JPEG image, and ``too_small`` below ``MIN_SIDE``.
     """
-    min_side = MIN_SIDE
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, thumbnails = [], []
-            for content in batch["content"]:
-                picture = pictures.decode(content.as_py() or b"")
-                sizes.append((None, None) if picture is None else picture.shape)
-                usable = picture is not None and min(picture.shape) >= min_side
-                thumbnails.append(pictures.thumbnail(picture) if usable else None)
-            yield (
-                batch.drop_columns("content")
-                .append_column("width", pa.array([width for _, width in sizes], pa.int32()))
-                .append_column("height", pa.array([height for height, _ in sizes], pa.int32()))
-                .append_column("thumbnail", pa.array(thumbnails, pa.binary()))
-            )
-
-    schema = files.drop("content").schema.add("width", "integer").add("height", "integer").add("thumbnail", "binary")
-    status = "CASE WHEN width IS NULL THEN 'invalid' WHEN thumbnail IS NULL THEN 'too_small' ELSE 'completed' END"
-    return files.mapInArrow(decode, schema).withColumn("status", F.expr(status))
+
+    @F.arrow_udf("struct<width: int, height: int, thumbnail: binary>")
+    def decode(contents: pa.Array) -> pa.Array:
+        found = [pictures.decode(content.as_py()) if content.is_valid else None for content in contents]
+        return pa.array(found, pa.struct({"width": pa.int32(), "height": pa.int32(), "thumbnail": pa.binary()}))
+
+    # What does not even start like an image never leaves the JVM.
+    decoded = files.withColumn("content", decode(F.when(content_type().isNotNull(), F.col("content"))))
+    is_small = F.least("width", "height") < MIN_SIDE
+    status = F.when(F.col("width").isNull(), "invalid").when(is_small, "too_small").otherwise("completed")
+    sized = decoded.select("*", "content.*").drop("content")
+    return sized.withColumns({"status": status, "thumbnail": F.when(~is_small, F.col("thumbnail"))})
 
 
 def training_images(radiographs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
