@@ -28,6 +28,16 @@ def json_object(text: Column | str, fields: str) -> Column:
     return F.when(_starts_as_object(text), let(_parse_as_pair(text, f"{fields}, "), if_complete))
 
 
+def literal_texts(text: Column | str) -> Column:
+    """For a valid JSON object, the source text of those values that ``json_object`` might reword, such as ``1e2``.
+
+    It is a map by key, and null for the usual object whose numbers are all plain integers.
+    """
+    might_differ = F.regexp_like(text, F.lit(r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"))
+    literals = F.filter(object_entries(text), lambda entry: entry["value"].rlike(r"\A[-0-9\[{]"))
+    return F.when(might_differ, F.map_from_entries(literals))
+
+
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is one complete JSON object."""
     ends_cleanly = let(_parse_as_pair(text, ""), lambda parsed: _ends_cleanly(parsed, text))

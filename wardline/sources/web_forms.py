@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clock
 from wardline.functions.binding import unless_null
-from wardline.functions.json_text import json_entry, json_object, number_value, object_entries, object_text
+from wardline.functions.json_text import (
+    json_entry,
+    json_object,
+    literal_texts,
+    number_value,
+    object_entries,
+    object_text,
+)
 from wardline.functions.normalize import screen_label_code
 from wardline.sources.files import literal_path
 from wardline.sources.tables import SCHEMAS
-from wardline.vocabulary import BOUNDS, CODES, CONDITIONS_FIELD, FORM_FIELDS, NOTE_FIELD
+from wardline.vocabulary import CODES, CONDITIONS_FIELD, FORM_FIELDS, NOTE_FIELD
 
 HOUR_FIELD = "hora_envio"
 
@@ -25,18 +32,21 @@ def with_form_cells(deliveries: DataFrame) -> DataFrame:
 
     The conditions stay a list, and a lacking hour is the UTC hour of receipt.
     """
-    # As a variant, a decimal keeps its digits; as a string it would pass through a double.
-    types = dict.fromkeys((*FORM_FIELDS, NOTE_FIELD), "string") | dict.fromkeys(BOUNDS, "variant")
-    types[CONDITIONS_FIELD] = "array<string>"
-    cells = (f"string(form.{field}) AS {field}" if field in BOUNDS else f"form.{field}" for field in types)
+    texts = [field for field in (*FORM_FIELDS, NOTE_FIELD) if field != CONDITIONS_FIELD]
+    fields = ", ".join([*(f"{field} string" for field in texts), f"{CONDITIONS_FIELD} array<string>"])
     return (
-        deliveries.withColumn("form", json_object("body", ", ".join(map(" ".join, types.items()))))
-        .selectExpr("*", "form IS NOT NULL AS is_object", *cells)
+        deliveries.withColumn("form", json_object("body", fields))
+        .withColumn("literals", F.when(F.col("form").isNotNull(), literal_texts("body")))
+        .selectExpr("*", "form IS NOT NULL AS is_object", f"form.{CONDITIONS_FIELD}", *map(_as_sent, texts))
         .withColumn(HOUR_FIELD, F.when(F.col("is_object"), F.coalesce(HOUR_FIELD, _hour_received().cast("string"))))
-        .drop("form", "body")
+        .drop("form", "literals", "body")
     )
 
 
+def _as_sent(field: str) -> str:
+    return f"coalesce(try_element_at(literals, '{field}'), form.{field}) AS {field}"
+
+
 def raw_key() -> Column:
     """Where a delivery lies in the raw layer: ``online/YYYY/MM/DD/<correlation_id>.json``."""
     day = F.translate(clock.utc_date("received_at").cast("string"), "-", "/")
@@ -64,7 +74,9 @@ def raw_documents(deliveries: DataFrame) -> DataFrame:
 def decode_screen_labels(deliveries: DataFrame) -> DataFrame:
     """Repair forms sent with what the screen shows: labels become codes, and a weight or height of 0 is unknown."""
     fields = ", ".join([*(f"{field} string" for field in CODES), "peso_kg variant", "altura_cm variant"])
-    sent = deliveries.select("correlation_id", unless_null(json_object("body", fields)).alias("form"))
+    parsed = deliveries.select("correlation_id", "body", unless_null(json_object("body", fields)).alias("form"))
+    exact = F.struct(*map(F.expr, map(_as_sent, CODES)), "form.peso_kg", "form.altura_cm")
+    sent = parsed.withColumn("literals", literal_texts("body")).select("correlation_id", exact.alias("form"))
     decoded = sent.select("*", "form.*").withColumns({field: screen_label_code(field) for field in CODES})
     return decoded.select(
         "correlation_id",

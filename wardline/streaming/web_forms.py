@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions.cells import without_empty_items
+from wardline.functions.json_text import is_json_object
 from wardline.jobs import events, records
 from wardline.jobs.decisions import COMPLETED
+from wardline.jobs.gates import MALFORMED, WEB_BLANKS, WEB_SOURCE, validate_web_forms
 from wardline.jobs.intake import Loaded, load_forms
 from wardline.jobs.quality import RUN_OF_ROW, raw_record
 from wardline.jobs.scoring import Scorer, rule_scorer
 from wardline.operators.ordering import spread_in_order
-from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently
 from wardline.sources import web_forms
@@ -22,13 +23,9 @@ from wardline.streaming.runner import first_deliveries, settle, start
 from wardline.vocabulary import CONDITIONS_FIELD
 
 RAW_FORMS_TABLE = "online"
+MALFORMED_FORMS_TABLE = "online_malformed"
 RESPONSES_TABLE = "form_responses"
 
-WEB_SOURCE = "formulario_web"
-MALFORMED = "malformed_json"
-
-# JSON has a null of its own, so no text but the empty one is a blank.
-_WEB_BLANKS = ("",)
 _DATE_FOLDERS = ("year", "month", "day")
 
 
@@ -68,12 +65,18 @@ def process_forms(
     every: timedelta | None = None,
     horizon: timedelta | None = None,
 ) -> StreamingQuery:
-    """Archive, validate, load and score web forms as the batch intake does, and store the answer to each request."""
+    """Archive, validate, load and score web forms as the batch intake does, and store the answer to each request.
+
+    A body that is no JSON object may hold identifying data like any other. It is kept as sent in a table of the raw
+    layer, and its quarantine record only points there.
+    """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         requests = settle(batch, store)
-        archived, responses = concurrently(
+        malformed = requests.where(~is_json_object("body")).withColumn("raw_key", web_forms.raw_key())
+        _, archived, responses = concurrently(
             store.spark,
+            lambda: events.best_effort("keep malformed forms", lambda: commit.append(MALFORMED_FORMS_TABLE, malformed)),
             lambda: events.best_effort("archive raw forms", lambda: _archive(commit, requests)),
             lambda: commit.append(RESPONSES_TABLE, _responses(_load_requests(commit, requests, rules, scorer))),
         )
@@ -84,15 +87,13 @@ def process_forms(
 
 def _load_requests(commit: Commit, requests: DataFrame, rules: EntityRules, scorer: Scorer | None) -> Loaded:
     def check(rows: DataFrame) -> DataFrame:
-        cells = web_forms.with_form_cells(rows)
-        reasons = F.when(F.col("is_object"), F.col("reasons")).otherwise(F.lit([MALFORMED]))
-        return validate(cells, rules, _WEB_BLANKS).withColumns(
+        checked = validate_web_forms(rows, rules)
+        pointer = F.expr(f"to_json(struct('{MALFORMED_FORMS_TABLE}' AS kept_in, source_file AS raw_key))")
+        return checked.withColumns(
             {
-                **records.typed_fields(_WEB_BLANKS),
+                **records.typed_fields(WEB_BLANKS),
                 CONDITIONS_FIELD: without_empty_items(CONDITIONS_FIELD),
-                "reasons": reasons,
-                "is_valid": F.size(reasons) == 0,
-                "raw_record": F.when(F.size(reasons) > 0, raw_record(cells)),
+                "raw_record": F.when(~F.col("is_object"), pointer).when(~F.col("is_valid"), raw_record(checked)),
                 "condition_items": F.col(CONDITIONS_FIELD),
                 "source": F.lit(WEB_SOURCE),
             }
