@@ -1,14 +1,18 @@
 """The plans whose results involve chance, a model or files: what must hold however those turn out."""
 
+import json
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import records, run_sql
+from tests.support import START, at, records, run_sql, values
+from wardline.jobs.daily import REPORT_COUNTS
 from wardline.plans.catalog import plan_named
 from wardline.plans.sql_files import read_sql
+from wardline.sources.store import Store
 from wardline.vocabulary import DISEASE_CLASSES, TRIAGE_CLASSES
 
 
@@ -21,13 +25,27 @@ def small_dir(data_root):
 def result(spark, small_dir):
     """A plan's rows in the order of its first column."""
 
-    def run(name):
-        frame = plan_named(name)(spark, small_dir)
+    def run(name, **options):
+        frame = plan_named(name)(spark, small_dir, **options)
         return records(frame, frame.columns[0])
 
     return run
 
 
+@pytest.fixture(scope="module")
+def models_dir(spark, small_dir, tmp_path_factory):
+    """A registry with both form models."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    for name in ("triage_model_train", "disease_model_train"):
+        plan_named(name)(spark, small_dir, models_dir=folder)
+    return folder
+
+
+@pytest.fixture
+def no_training(monkeypatch, models_dir):
+    monkeypatch.setattr("wardline.ml.forms.FormModel.fit", None)
+
+
 def columns(rows, *names):
     return [tuple(row[name] for name in names) for row in rows]
 
@@ -80,3 +98,111 @@ def test_every_patient_gets_a_sheet_with_all_admissions(result, small_dir):
     details = run_sql(small_dir, f"{read_sql('patient_detail')} ORDER BY pseudo_id")
     sheets = result("patient_sheet_export")
     assert columns(sheets, "pseudo_id", "admissions") == columns(details, "pseudo_id", "admissions_total")
+
+
+def test_saved_models_are_evaluated_and_listed_without_training(result, models_dir, no_training):
+    result("triage_model_evaluate", models_dir=models_dir)
+    listed = [row for row in result("model_registry_inventory", models_dir=models_dir) if row["saved"]]
+    versions = [(family, Path(models_dir, family, "current.txt").read_text(), True) for family in ("disease", "triage")]
+    assert columns(listed, "family", "model_version", "active") == versions and listed[1]["evaluated"]
+
+
+def test_saved_models_score_every_visit_into_a_named_store(spark, result, small_dir, models_dir, no_training, tmp_path):
+    scored = result("form_batch_scoring", models_dir=models_dir, store_dir=str(tmp_path))
+    visits = run_sql(small_dir, f"{read_sql('_labelled_visits')} ORDER BY admission_id")
+    assert columns(scored, "admission_id", "pseudo_id") == columns(visits, "admission_id", "pseudo_id")
+    for row in scored:
+        shares = [row[f"p_{name.lower()}"] for name in TRIAGE_CLASSES]
+        assert row["status"] == "completed" and sum(shares) == pytest.approx(1) and 1 <= len(row["differential"]) <= 3
+        assert shares[TRIAGE_CLASSES.index(row["triage_class"])] == pytest.approx(max(shares))
+        assert row["triage_low_confidence"] == (max(shares) < 0.5)
+    assert Store(spark, str(tmp_path)).read("form_scores").count() == len(visits)
+
+
+def test_both_models_rank_all_their_features(result, models_dir, no_training):
+    rows = result("permutation_importance", models_dir=models_dir)
+    for model, repeats in (("triage", 10), ("disease", 5)):
+        ranked = sorted((row for row in rows if row["model"] == model), key=lambda row: row["ranking"])
+        importances = {row["feature"]: row["importance"] for row in ranked}
+        assert columns(ranked, "ranking", "repeats") == [(place, repeats) for place in range(1, 20)]
+        assert list(importances.values()) == sorted(importances.values(), reverse=True)
+        assert max(importances.values()) > 0.1 > abs(importances["hora_envio"])
+
+
+def test_cross_validation_scores_the_stratified_folds(result):
+    sizes = Counter(row["fold"] for row in result("stratified_folds") if row["fold"])
+    folds = result("triage_cross_validation")
+    assert columns(folds, "fold", "fold_rows", "rows_total") == [(n, sizes[n], sizes.total()) for n in range(1, 6)]
+    assert folds[0]["f1_macro_std"] == pytest.approx(np.std([row["f1_macro"] for row in folds], ddof=1))
+
+
+def test_noise_touches_a_twentieth_of_the_forms_twice_over(result):
+    rows = result("label_noise_injection")
+    noisy = len(rows) // 20
+    assert Counter(row["noise"] for row in rows) == {"label": noisy, "symptom": noisy, "none": len(rows) - 2 * noisy}
+    assert all((row["disease_target"] != row["original_disease"]) == (row["noise"] == "label") for row in rows)
+
+
+def test_the_image_lists_and_the_network_cover_the_labelled_images(result, small_dir):
+    listed = result("radiograph_dataset_prepare")
+    eligible = run_sql(small_dir, f"FROM ({read_sql('_labelled_images')}) ORDER BY radiograph_id")
+    assert columns(listed, "radiograph_id", "class_target") == columns(eligible, "radiograph_id", "class_target")
+    splits = Counter(columns(listed, "class_target", "split"))
+    for label, size in Counter(row["class_target"] for row in listed).items():
+        assert splits[label, "test"] == splits[label, "val"] == (15 * size + 50) // 100
+    scored, shown = result("radiograph_network_train"), ("radiograph_id", "class_target", "split")
+    assert columns(scored, *shown) == columns(result("radiograph_head_train"), *shown)
+    assert all(row["p_sana"] + row["p_neumonia"] + row["p_covid"] == pytest.approx(1) for row in scored)
+
+
+def test_archived_documents_equal_the_forms_as_sent(result, small_dir):
+    objects = "SELECT DISTINCT * FROM web_forms WHERE json_type(try_cast(body AS JSON)) = 'OBJECT' ORDER BY 1"
+    for row, sent in zip(result("web_form_raw_archive"), run_sql(small_dir, objects), strict=True):
+        form, moment = json.loads(sent["body"]), sent["received_at"].astimezone(START.tzinfo)
+        assert row["hour_filled"] == (form.get("hora_envio") is None)
+        form |= {"hora_envio": moment.hour} if row["hour_filled"] else {}
+        assert json.loads(row["document"]) == form and row["field_names"] == sorted(form)
+        assert row["raw_key"] == f"online/{moment:%Y/%m/%d}/{sent['correlation_id']}.json"
+
+
+def test_every_event_becomes_a_log_line(result, small_dir):
+    events = run_sql(small_dir, "FROM system_events ORDER BY event_id")
+    for row, event in zip(result("event_log_lines"), events, strict=True):
+        line = json.loads(row["line"])
+        assert (line.get("event"), line["level"]) == (event["event"], (event["level"] or "info").upper())
+
+
+def test_the_report_archive_holds_the_daily_reports(result):
+    reports = {row.pop("report_date"): row for row in result("daily_report")}
+    archived = result("report_archive_list")
+    assert [row["position"] for row in archived] == list(range(120, 0, -1))
+    assert [str(row["report_date"]) for row in archived if row["version"] != 1] == ["2026-03-31"]
+    assert Counter(row["generated_at"].month for row in archived) == {4: 89, 5: 31}
+    assert len({row[path] for row in archived for path in ("pdf_path", "json_path")} - {None}) == 240
+    for row in archived:
+        assert {n: row[n] for n in REPORT_COUNTS} == reports.get(row["report_date"], dict.fromkeys(REPORT_COUNTS, 0))
+
+
+def test_both_intakes_share_a_store_and_its_ids(spark, result, small_dir, tmp_path):
+    loaded = plan_named("concurrent_intake_load")(spark, small_dir, str(tmp_path))
+    answers = run_sql(small_dir, f"FROM ({read_sql('_web_form_answers')}) WHERE status = 'completed'")
+    online = values(loaded.where("channel = 'online' AND row_index = 0"), "origin", "triage_class", "disease")
+    assert online == sorted(columns(answers, "correlation_id", "triage_class", "disease"))
+    accepted = dict(columns(run_sql(small_dir, read_sql("_file_outcomes")), "file_key", "valid"))
+    assert Counter(values(loaded.where("channel = 'batch'"), "origin")) == Counter(accepted)
+    highest = max(int(row["pseudo_id"][4:]) for row in run_sql(small_dir, "FROM patients"))
+    assert values(loaded, "pseudo_id") == sorted(f"PAT-{highest + n + 1:06d}" for n in range(loaded.count()))
+    assert len(set(values(loaded, "admission_id"))) == loaded.count()
+    assert len(result("concurrent_intake_load", store_dir=str(tmp_path))) == loaded.count()
+
+
+def test_plans_narrow_down_to_one_run_image_service_or_range(result, small_dir):
+    run = result("run_load_reconciliation")[0]
+    assert result("run_load_reconciliation", run_id=run["run_id"]) == [run]
+    image, (file,) = result("radiograph_detail")[0], run_sql(small_dir, "FROM radiographs ORDER BY 1 LIMIT 1")
+    assert result("radiograph_detail", radiograph_id=image["radiograph_id"]) == [image | {"content": file["content"]}]
+    since, until = at(hours=-12), at(days=20, hours=-12)
+    days = [row for row in result("service_quality_summary") if since.date() <= row["window_date"] < until.date()]
+    items = sum(row["items"] for row in days if (row["service"], row["member"]) == ("api", "all"))
+    ranged = result("service_quality_summary", since=since, until=until, service="api")
+    assert set(columns(ranged, "window_date", "service", "items")) == {(since.date(), "api", items)}

@@ -46,13 +46,14 @@ def test_rerunning_a_day_replaces_only_its_report(spark, store, rules):
         uploads = [{"uploaded_at": at(days=28, hours=hour)} for hour in hours]
         rows = {"radiographs": uploads}
         reports = daily.daily_report(lambda name: table(spark, name, *rows.get(name, [])), rules, *days)
-        daily.publish_reports(store, reports)
+        daily.publish_reports(store, reports, *days)
         return values(store.read("daily_reports"), "report_date", "radiographs_ingested")
 
     # Summer time starts on 29 March, so that day ends at 22:00 UTC.
     short_day, next_day = date(2026, 3, 29), date(2026, 3, 30)
     assert publish([-13, 9.9, 10]) == [(short_day, 2), (next_day, 1)]
     assert publish([-13.1, -13, 0, 9.9, 10, 11], short_day, short_day) == [(short_day, 3), (next_day, 1)]
+    assert publish([10], short_day, short_day) == [(next_day, 1)]
 
 
 def test_a_second_retention_run_removes_and_writes_nothing(spark, store):

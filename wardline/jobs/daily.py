@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clock, sql
@@ -93,11 +93,24 @@ def daily_report(
     return counts.groupBy("report_date").agg(*figures).where(F.greatest(*REPORT_COUNTS) > 0)
 
 
-def publish_reports(store: Store, reports: DataFrame) -> DataFrame:
-    """Write one JSON report per day. It replaces that day's earlier report and leaves the other days alone."""
+def publish_reports(
+    store: Store, reports: DataFrame, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Write one JSON report per day, in place of all stored reports of the range that they were computed for.
+
+    So a day on which nothing is left to report loses its report, and the days outside the range are left alone.
+    """
     days = reports.repartition(shuffle_width(store.spark), "report_date")
     with store.commit() as commit:
-        return commit.upsert(REPORTS_TABLE, days, ["report_date"], format="json", partition_by=["report_date"])
+        if store.has(REPORTS_TABLE):
+            commit.delete(REPORTS_TABLE, is_report_of(first_day, last_day))
+        return commit.append(REPORTS_TABLE, days, format="json", partition_by=["report_date"])
+
+
+def is_report_of(first_day: date | None, last_day: date | None) -> Column:
+    """Whether a ``report_date`` lies in a range of days, whose ends are included and optional."""
+    day = F.col("report_date")
+    return day.between(F.lit(first_day or day), F.lit(last_day or day))
 
 
 def age_sex_distribution(admissions: DataFrame, patients: DataFrame) -> DataFrame:

@@ -122,34 +122,44 @@ def details(
     form_scores: DataFrame,
     pseudo_id: str | None = None,
     volume_size: int = VOLUME_SIZE,
+    radiographs: DataFrame | None = None,
 ) -> DataFrame:
-    """The record of every patient, or of one: own fields, all ``admissions`` newest first, and latest predictions.
+    """The record of every patient, or of one: own fields, latest predictions, and all ``admissions`` newest first.
 
-    A record is one row. Only a history longer than ``volume_size`` continues in further rows, numbered by
-    ``volume``, so that no row grows without bound.
+    Given the ``radiographs``, it lists those too. A record is one row. Only a history longer than ``volume_size``
+    continues in further rows, numbered by ``volume``, so that no row grows without bound.
     """
-    episodes = admissions.selectExpr("paciente_pseudo_id AS pseudo_id", *_ADMISSION_ORDER, *SYMPTOM_FIELDS)
-    predictions = latest_predictions(form_scores)
-    if pseudo_id is not None:
-        patients, episodes, predictions = (
-            rows.where(F.col("pseudo_id") == pseudo_id) for rows in (patients, episodes, predictions)
-        )
-    histories = (
-        with_running_sums(episodes, ["pseudo_id"], _ADMISSION_ORDER, visit=F.lit(1))
-        .groupBy("pseudo_id", F.expr(f"int((visit_total - visit) div {volume_size} + 1) AS volume"))
-        .agg(F.sort_array(F.collect_list(F.struct(*_ADMISSION_ORDER, *SYMPTOM_FIELDS)), asc=False).alias("admissions"))
-    )
+    episode = (*_ADMISSION_ORDER, *SYMPTOM_FIELDS, "source")
+    histories = {"admissions": admissions.selectExpr("paciente_pseudo_id AS pseudo_id", *episode)}
+    if radiographs is not None:
+        image = ("uploaded_at", "radiograph_id", "filepath")
+        histories["radiographs"] = radiographs.selectExpr("patient_pseudo_id AS pseudo_id", *image)
+    chosen = F.col("pseudo_id").isNotNull() if pseudo_id is None else F.col("pseudo_id") == pseudo_id
+
     # The volumes are laid out first and then filled by patient and volume, so a long history never meets in one task.
-    volumes = (
-        patients.join(predictions, "pseudo_id", "left")
-        .join(episodes.groupBy("pseudo_id").agg(F.count("*").alias("admissions_total")), "pseudo_id", "left")
-        .fillna({"admissions_total": 0})
-        .withColumn("volumes", F.expr(f"greatest(1, int(ceil(admissions_total / {volume_size})))"))
+    records = patients.where(chosen).join(latest_predictions(form_scores).where(chosen), "pseudo_id", "left")
+    for name, entries in histories.items():
+        totals = entries.where(chosen).groupBy("pseudo_id").agg(F.count("*").alias(f"{name}_total"))
+        records = records.join(totals, "pseudo_id", "left").fillna({f"{name}_total": 0})
+    longest = F.greatest(F.lit(1), *(f"{name}_total" for name in histories))
+    records = (
+        records.withColumn("volumes", F.ceil(longest / volume_size).cast("int"))
         .withColumn("volume", F.explode(F.sequence(F.lit(1), "volumes")))
         .repartition(shuffle_width(patients.sparkSession), "pseudo_id", "volume")
     )
-    filled = volumes.join(histories, ["pseudo_id", "volume"], "left")
-    return filled.withColumns({name: F.coalesce(name, F.array()) for name in ("admissions", "differential")})
+    for name, entries in histories.items():
+        records = records.join(_in_volumes(entries.where(chosen), name, volume_size), ["pseudo_id", "volume"], "left")
+    return records.withColumns({name: F.coalesce(name, F.array()) for name in (*histories, "differential")})
+
+
+def _in_volumes(entries: DataFrame, name: str, volume_size: int) -> DataFrame:
+    """A patient's entries as a list per volume, newest first. An entry begins with its time and its id."""
+    fields = entries.drop("pseudo_id").columns
+    return (
+        with_running_sums(entries, ["pseudo_id"], fields[:2], place=F.lit(1))
+        .groupBy("pseudo_id", F.expr(f"int((place_total - place) div {volume_size} + 1) AS volume"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias(name))
+    )
 
 
 def _newest_patients(patients: DataFrame, limit: int, offset: int) -> DataFrame:

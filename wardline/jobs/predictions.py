@@ -5,15 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import clock, sql
+from wardline.functions import clinical, clock, sql
 from wardline.jobs.decisions import SCORE_ORDER, decided_image_scores, with_image_decision, with_triage_decision
 from wardline.operators.groups import latest_per_key
 from wardline.operators.metrics import class_scores, confusion_matrix, with_share
-from wardline.vocabulary import IMAGE_CLASSES, TRIAGE_CLASSES
+from wardline.vocabulary import CONDITIONS, CONDITIONS_FIELD, IMAGE_CLASSES, TRIAGE_CLASSES
 
 # The time within which 95% of a model's calls should finish.
 LATENCY_TARGETS_MS = {"triage": 200, "radiography": 3000}
 
+# The patients for whom too low an urgency is most dangerous, as conditions on a form.
+VULNERABLE_GROUPS = {
+    "elderly": "edad >= 65",
+    "pregnant": "embarazo = 'si'",
+    "chronic": f"arrays_overlap({CONDITIONS_FIELD}, array({sql.literals(CONDITIONS)}))",
+}
+
 
 def class_distribution(
     form_scores: DataFrame, image_scores: DataFrame, first_day: date | None = None, last_day: date | None = None
@@ -73,3 +80,38 @@ def latency_percentiles(form_scores: DataFrame, image_scores: DataFrame) -> Data
         "percentiles[2] AS p99_ms",
         "percentiles[1] < target_ms AS meets_target",
     )
+
+
+def undertriage(form_scores: DataFrame) -> DataFrame:
+    """Per triage version and patient group, how often a prediction was less grave, or graver, than the clinical rules.
+
+    A prediction counts for ``all``, and for each of its ``VULNERABLE_GROUPS`` or else for ``other``. The predictions
+    are reduced to a few counts per version before they fan out to their groups.
+    """
+    decided = with_triage_decision(form_scores).where("triage_class IS NOT NULL AND ficha_snapshot IS NOT NULL")
+    judged = decided.select("*", "ficha_snapshot.*", clinical.triage_by_rules("ficha_snapshot").alias("rule_class"))
+    mildness = {label: place for place, label in enumerate(TRIAGE_CLASSES)}
+    cases = judged.groupBy(
+        F.expr("ifnull(triage_version, 'unknown') AS triage_version"),
+        F.expr(f"{sql.lookup(mildness, 'triage_class')} AS given"),
+        F.expr(f"{sql.lookup(mildness, 'rule_class')} AS due"),
+        "triage_low_confidence",
+        *(F.expr(f"({condition}) <=> true AS {name}") for name, condition in VULNERABLE_GROUPS.items()),
+    ).count()
+    groups = ", ".join(f"if({name}, '{name}', NULL)" for name in VULNERABLE_GROUPS)
+    other = f"if({' OR '.join(VULNERABLE_GROUPS)}, NULL, 'other')"
+    counts = {
+        "predictions": "true",
+        "under_triaged": "given > due",
+        "over_triaged": "given < due",
+        "rule_alta": "due = 0",
+        "missed_alta": "due = 0 AND given > 0",
+        "missed_unflagged": "due = 0 AND given > 0 AND NOT triage_low_confidence",
+    }
+    return (
+        cases.withColumn("patient_group", F.expr(f"explode(array_compact(array('all', {groups}, {other})))"))
+        .groupBy("triage_version", "patient_group")
+        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counts.items()))
+        .withColumn("under_rate", F.expr("under_triaged / predictions"))
+        .withColumn("recall_alta", F.expr("try_divide(rule_alta - missed_alta, rule_alta)"))
+    )

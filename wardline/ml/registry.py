@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import sql
 from wardline.sources.files import Folder
+from wardline.sources.model_files import POINTER_FILE
 
 
 def fingerprint(rows: DataFrame) -> DataFrame:
@@ -79,13 +80,22 @@ class Registry:
         saved = SavedModel(folder, {**metadata, "weights": f"weights-{uuid.uuid4().hex}"})
         save(saved)
         folder.write_json("metadata.json", saved.metadata, replace=True)
-        self.folder.write_text(f"{family}/current.txt", version, replace=True)
+        self.folder.write_text(f"{family}/{POINTER_FILE}", version, replace=True)
         return saved
 
+    def has(self, family: str) -> bool:
+        """Whether a model of the family has been published."""
+        return self.folder.exists(f"{family}/{POINTER_FILE}")
+
     def current(self, family: str) -> SavedModel:
         """The version that the family's pointer names."""
-        if not self.folder.exists(f"{family}/current.txt"):
+        if not self.has(family):
             raise FileNotFoundError(f"no {family} model has been published in {self.folder.uri}")
-        version = self.folder.read_text(f"{family}/current.txt").strip()
+        return self.named(family, self.folder.read_text(f"{family}/{POINTER_FILE}").strip())
+
+    def named(self, family: str, version: str) -> SavedModel:
+        """A published version, current or not."""
         folder = Folder(self.spark, f"{self.folder.uri}/{family}/{version}")
+        if not folder.exists("metadata.json"):
+            raise FileNotFoundError(f"{self.folder.uri} has no {family} model {version}")
         return SavedModel(folder, folder.read_json("metadata.json"))

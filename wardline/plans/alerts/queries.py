@@ -13,9 +13,9 @@ from wardline.sources.tables import read_table
 from wardline.streaming import alerts as streams
 
 
-def alert_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_upsert_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the warnings and errors into one open alert per cause."""
-    store = drain(streams.upsert_alerts, working_store(spark, data_dir), data_dir, "system_events")
+    store = drain(streams.upsert_alerts, working_store(spark, data_dir, at=store_dir), data_dir, "system_events")
     return store.read(alerts.ALERTS_TABLE).select(
         "dedup_key",
         "status",
@@ -34,10 +34,14 @@ def alert_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_scan_merge(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, look_back: timedelta = LOOK_BACK
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    look_back: timedelta = LOOK_BACK,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Merge the recent warnings and errors into the alerts of all earlier ones, and return the alerts hit."""
-    store, events = working_store(spark, data_dir), read_table(spark, data_dir, "system_events")
+    store, events = working_store(spark, data_dir, at=store_dir), read_table(spark, data_dir, "system_events")
     with store.commit() as commit:
         alerts.merge_events(commit, events.where(F.col("ts") < F.lit(now - look_back)))
     return alerts.scan_recent(store, events, now, look_back).alerts.select(
@@ -52,9 +56,9 @@ def alert_scan_merge(
     )
 
 
-def alert_lookback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_lookback_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the events into counts of warnings and errors over ten minutes, advancing every 30 seconds."""
-    store = drain(streams.count_faults, working_store(spark, data_dir), data_dir, "system_events")
+    store = drain(streams.count_faults, working_store(spark, data_dir, at=store_dir), data_dir, "system_events")
     return streams.look_back_counts(store)
 
 
@@ -76,14 +80,15 @@ def alert_search(
     return found.select("dedup_key", "source_event", "first_seen_at", "last_seen_at", "position", "page", "total")
 
 
-def service_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_outage_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Alert on each period in which a service or store failed its health checks for more than five minutes."""
-    return alerts.alert_on_outages(working_store(spark, data_dir), read_table(spark, data_dir, "system_events"))
+    store = working_store(spark, data_dir, at=store_dir)
+    return alerts.alert_on_outages(store, read_table(spark, data_dir, "system_events"))
 
 
-def covid_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def covid_alert_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the image scores into one clinical alert per patient and day with a confident COVID-19 prediction."""
-    store = drain(streams.alert_on_covid, working_store(spark, data_dir), data_dir, "radiograph_scores")
+    store = drain(streams.alert_on_covid, working_store(spark, data_dir, at=store_dir), data_dir, "radiograph_scores")
     return store.read(streams.CLINICAL_ALERTS_TABLE).select(
         "dedup_key",
         "patient_pseudo_id",
@@ -97,8 +102,8 @@ def covid_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reject_rate_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_rate_alert_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Validate the staged forms as a stream, and alert on each hour with an abnormal share of rejections."""
-    store = working_store(spark, data_dir)
+    store = working_store(spark, data_dir, at=store_dir)
     drain(streams.alert_on_reject_rate, store, data_dir, "intake_rows", rules=load_rules())
     return store.read(streams.REJECT_RATES_TABLE)

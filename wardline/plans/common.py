@@ -23,21 +23,21 @@ SEARCH_SINCE = datetime(2026, 2, 1, tzinfo=UTC)
 log = logging.getLogger(__name__)
 
 
-def working_store(spark: SparkSession, data_dir: str, *copied_tables: str) -> Store:
-    """A new store that starts with copies of some of the data folder's tables."""
-    store = Store(spark, new_work_folder(spark, "store"))
+def working_store(spark: SparkSession, data_dir: str, *copied_tables: str, at: str | None = None) -> Store:
+    """The store in the folder ``at``, or a new one. Those of the ``copied_tables`` that it lacks start as copies."""
+    store = Store(spark, at or new_work_folder(spark, "store"))
     log.info("writing to %s", store.folder.uri)
-    if copied_tables:
+    if absent := [table for table in copied_tables if not store.has(table)]:
         home = Folder(spark, data_dir).uri
         with store.commit() as commit:
-            for table in copied_tables:
+            for table in absent:
                 commit.clone(table, f"{home}/{table}.parquet", read_table(spark, data_dir, table).schema)
     return store
 
 
-def working_registry(spark: SparkSession) -> Registry:
-    """A new, empty model registry."""
-    return Registry(spark, new_work_folder(spark, "models"))
+def working_registry(spark: SparkSession, at: str | None = None) -> Registry:
+    """The model registry in the folder ``at``, or a new and empty one."""
+    return Registry(spark, at or new_work_folder(spark, "models"))
 
 
 def drain(job: Callable[..., StreamingQuery], store: Store, data_dir: str, table: str, **options: Any) -> Store:

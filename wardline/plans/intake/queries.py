@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clock
 from wardline.jobs import intake, records, runs
+from wardline.jobs.gates import WEB_SOURCE
 from wardline.operators.dedup import mark_copies
 from wardline.plans.common import drain, working_store
 from wardline.rules.rulebook import load_rules
-from wardline.sources.tables import PATIENTS_TABLE, read_table
+from wardline.session import concurrently
+from wardline.sources.store import Store
+from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE, SCORES_TABLE, read_table
 from wardline.streaming import web_forms
 from wardline.vocabulary import ROW_KEY
 
@@ -18,10 +21,10 @@ def intake_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.case_mix(read_table(spark, data_dir, "intake_rows"), load_rules())
 
 
-def batch_intake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_intake_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Validate, pseudonymise, load and score the staged forms, and return each accepted one."""
     rows = read_table(spark, data_dir, "intake_rows")
-    loaded = intake.ingest_rows(working_store(spark, data_dir, "patients"), rows, load_rules())
+    loaded = intake.ingest_rows(working_store(spark, data_dir, "patients", at=store_dir), rows, load_rules())
     return loaded.scores.selectExpr(
         *ROW_KEY,
         "patient_pseudo_id AS pseudo_id",
@@ -34,40 +37,40 @@ def batch_intake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def intake_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_run_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the staged forms without scoring them, and return what each run read, rejected and wrote."""
-    store = working_store(spark, data_dir, "patients")
+    store = working_store(spark, data_dir, "patients", at=store_dir)
     intake.ingest_rows(store, read_table(spark, data_dir, "intake_rows"), load_rules(), scorer=None)
     return store.read(runs.RUNS_TABLE).select("run_id", "file_key", "started_at", *runs.SUMMARY_COUNTERS)
 
 
-def online_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def online_intake_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the web forms through the intake, and return the answer to each request."""
-    store = working_store(spark, data_dir, "patients")
+    store = working_store(spark, data_dir, "patients", at=store_dir)
     drain(web_forms.process_forms, store, data_dir, "web_forms", rules=load_rules())
     return store.read(web_forms.RESPONSES_TABLE).select(
         "correlation_id", "status", "reasons", "pseudo_id", "hora_envio", "triage_class", "disease"
     )
 
 
-def web_form_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_form_raw_archive(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the web forms into the dated folders of the raw layer, and return the archived documents."""
-    store = drain(web_forms.archive_forms, working_store(spark, data_dir), data_dir, "web_forms")
+    store = drain(web_forms.archive_forms, working_store(spark, data_dir, at=store_dir), data_dir, "web_forms")
     archive = store.read(web_forms.RAW_FORMS_TABLE)
     return archive.select("correlation_id", "raw_key", "document", "field_names", "hour_filled")
 
 
-def patient_upsert_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_upsert_first_wins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the forms that bring their own patient id into the patients, and return the merged table."""
-    store = working_store(spark, data_dir, PATIENTS_TABLE)
+    store = working_store(spark, data_dir, PATIENTS_TABLE, at=store_dir)
     before = store.read(PATIENTS_TABLE).withColumn("inserted", F.lit(False))
     merge = records.merge_patients(store, read_table(spark, data_dir, "intake_rows"), load_rules())
     return before.unionByName(merge.added.withColumn("inserted", F.lit(True))).drop("created_at")
 
 
-def admission_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def admission_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the visits of returning patients under the next serial ids, and return the new admissions."""
-    store = working_store(spark, data_dir, "patients", "admissions")
+    store = working_store(spark, data_dir, "patients", "admissions", at=store_dir)
     added = records.append_admissions(store, read_table(spark, data_dir, "intake_rows"), load_rules())
     return added.drop("ingested_at")
 
@@ -79,3 +82,26 @@ def admission_dedup_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     marked = mark_copies(admissions, ["paciente_pseudo_id", "admission_date"], ["ingested_at", "admission_id"])
     return marked.drop("ingested_at")
+
+
+def concurrent_intake_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the CSV uploads and the web forms into one store at the same time, and return every accepted form."""
+    store, rules = working_store(spark, data_dir, PATIENTS_TABLE, ADMISSIONS_TABLE, at=store_dir), load_rules()
+    concurrently(
+        spark,
+        lambda: intake.ingest_files(store, read_table(spark, data_dir, "landing_files"), rules),
+        lambda: drain(web_forms.process_forms, Store(spark, store.folder.uri), data_dir, "web_forms", rules=rules),
+    )
+    scores = store.read(SCORES_TABLE).select("admission_id", "correlation_id", "triage_class", "disease")
+    patients = store.read(PATIENTS_TABLE).select("pseudo_id", "edad")
+    visits = store.read(ADMISSIONS_TABLE).withColumnRenamed("paciente_pseudo_id", "pseudo_id")
+    return visits.join(scores, "admission_id").join(patients, "pseudo_id").selectExpr(
+        f"if(source = '{WEB_SOURCE}', 'online', 'batch') AS channel",
+        f"if(source = '{WEB_SOURCE}', correlation_id, source_file) AS origin",
+        "row_index",
+        "pseudo_id",
+        "admission_id",
+        "edad",
+        "triage_class",
+        "disease",
+    )

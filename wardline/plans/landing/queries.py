@@ -10,9 +10,10 @@ from wardline.sources.tables import read_table
 from wardline.streaming.landing import stage_new_files, staging_ledger
 
 
-def landing_file_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_screen(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whether each upload is a readable CSV file, why not, and how many records it has."""
-    return uploads.screen_files(working_store(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    store = working_store(spark, data_dir, at=store_dir)
+    return uploads.screen_files(store, read_table(spark, data_dir, "landing_files"))
 
 
 def landing_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,26 +22,30 @@ def landing_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.parse(files).select("file_key", "row_index", "content_hash", *landing.RECORD_FIELDS)
 
 
-def landing_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_catalog(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every upload with its size and content hash, and whether the same bytes came earlier."""
-    return uploads.catalog_files(working_store(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    store = working_store(spark, data_dir, at=store_dir)
+    return uploads.catalog_files(store, read_table(spark, data_dir, "landing_files"))
 
 
-def identifying_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def identifying_column_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Strip identifying columns from the uploads, and tell which file brought which."""
     files = read_table(spark, data_dir, "landing_files")
-    return uploads.strip_identifying_columns(working_store(spark, data_dir), files)
+    return uploads.strip_identifying_columns(working_store(spark, data_dir, at=store_dir), files)
 
 
-def landing_skip_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_skip_seen_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the uploads into staging, each distinct content once, and return the ledger."""
-    return staging_ledger(drain(stage_new_files, working_store(spark, data_dir), data_dir, "landing_files"))
+    store = working_store(spark, data_dir, at=store_dir)
+    return staging_ledger(drain(stage_new_files, store, data_dir, "landing_files"))
 
 
-def batch_folder_ingest(spark: SparkSession, data_dir: str, prefix: str = "patients/") -> DataFrame:
+def batch_folder_ingest(
+    spark: SparkSession, data_dir: str, prefix: str = "patients/", store_dir: str | None = None
+) -> DataFrame:
     """Take every CSV file under a prefix from bytes to loaded and scored patients, and account for each file."""
     files = read_table(spark, data_dir, "landing_files")
-    return intake.ingest_files(working_store(spark, data_dir), files, load_rules(), prefix=prefix).select(
+    return intake.ingest_files(working_store(spark, data_dir, at=store_dir), files, load_rules(), prefix=prefix).select(
         "file_key",
         "run_id",
         "status",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs import monitoring
 from wardline.jobs.events import as_log_lines
+from wardline.jobs.reconciliation import reconcile_runs
 from wardline.operators.groups import union_all
 from wardline.plans.common import AS_OF, drain, working_store
 from wardline.sources.logs import PROJECT, log_entries
@@ -30,9 +31,9 @@ def run_event_timeline(spark: SparkSession, data_dir: str, run_id: str | None =
     )
 
 
-def run_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_status_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the events into each run's state: running, completed or failed."""
-    store = drain(streams.follow_runs, working_store(spark, data_dir), data_dir, "system_events")
+    store = drain(streams.follow_runs, working_store(spark, data_dir, at=store_dir), data_dir, "system_events")
     return store.read(streams.RUN_STATES_TABLE)
 
 
@@ -57,9 +58,9 @@ def event_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_log_lines(read_table(spark, data_dir, "system_events"))
 
 
-def log_shipping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_shipping_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the container logs into a labelled store by day, without the lines that came too late."""
-    store = drain(streams.ship_logs, working_store(spark, data_dir), data_dir, "container_logs")
+    store = drain(streams.ship_logs, working_store(spark, data_dir, at=store_dir), data_dir, "container_logs")
     return store.read(monitoring.LOGS_TABLE).drop("day")
 
 
@@ -77,6 +78,15 @@ def correlation_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.traces(events, log_entries(logs))
 
 
-def event_log_retention(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def event_log_retention(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Expire events after 90 days and log lines after 168 hours in copies of both tables, and account for it."""
-    return monitoring.enforce_retention(working_store(spark, data_dir, "system_events", "container_logs"), now)
+    store = working_store(spark, data_dir, "system_events", "container_logs", at=store_dir)
+    return monitoring.enforce_retention(store, now)
+
+
+def run_load_reconciliation(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Whether the patients, admissions and predictions stored for each run match what its summary reported."""
+    tables = read_tables(spark, data_dir, "system_events", "patients", "admissions", "form_scores")
+    return reconcile_runs(*tables, run_id)

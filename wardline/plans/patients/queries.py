@@ -1,13 +1,11 @@
 """Patient lists, searches, records and sheets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.functions.clinical import body_mass_index
 from wardline.jobs import patient_lists, sheets
 from wardline.jobs.patient_lists import PatientFilter
 from wardline.plans.common import AS_OF, SEARCH_SINCE, working_store
-from wardline.sources.store import Store
 from wardline.sources.tables import read_table, read_tables
 from wardline.vocabulary import PATIENT_FIELDS
 
@@ -53,37 +51,45 @@ def patient_search(
     return patient_lists.search(*read_tables(spark, data_dir, *_RECORD_TABLES), wanted, page)
 
 
-def patient_latest_admission_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_latest_admission_view(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Materialise every patient with their most recent admission."""
+    store = working_store(spark, data_dir, at=store_dir)
     patients, admissions = read_tables(spark, data_dir, "patients", "admissions")
-    return patient_lists.refresh_latest_admission_view(working_store(spark, data_dir), patients, admissions)
+    return patient_lists.refresh_latest_admission_view(store, patients, admissions)
 
 
 def patient_detail(spark: SparkSession, data_dir: str, pseudo_id: str | None = None) -> DataFrame:
-    """Each patient's record: own fields, all admissions newest first, and the latest predictions."""
-    return patient_lists.details(*read_tables(spark, data_dir, *_RECORD_TABLES), pseudo_id).select(
+    """Each patient's record: own fields and provenance, all admissions and radiographs, and the latest predictions."""
+    *tables, images = read_tables(spark, data_dir, *_RECORD_TABLES, "radiographs")
+    return patient_lists.details(*tables, pseudo_id, radiographs=images).select(
         "pseudo_id",
         "volume",
         *PATIENT_FIELDS,
+        "source",
+        "ingested_at",
+        "created_at",
         "admissions_total",
         "admissions",
+        "radiographs_total",
+        "radiographs",
         "status",
         "triage_class",
+        "triage_probabilities",
+        "triage_version",
+        "triage_low_confidence",
         "differential",
+        "disease_version",
+        "disease_low_confidence",
     )
 
 
 def patient_sheet_export(
-    spark: SparkSession, data_dir: str, pseudo_id: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, pseudo_id: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Write each patient's PDF sheet, and return one row per patient with its first file and what it holds."""
-    store = Store(spark, output_dir) if output_dir else working_store(spark, data_dir)
+    """Write each patient's PDF sheet, in volumes if the history is very long, and return one row per file."""
+    store = working_store(spark, data_dir, at=store_dir)
     files = sheets.export_sheets(store, *read_tables(spark, data_dir, *_RECORD_TABLES), pseudo_id)
-    return files.groupBy("pseudo_id", "triage_class", "disease").agg(
-        *(F.min_by(name, "volume").alias(name) for name in ("file", "sha256")),
-        F.count("*").alias("volumes"),
-        *(F.sum(name).alias(name) for name in ("admissions", "pages", "size_bytes")),
-    )
+    return files.drop("path")
 
 
 def patient_bmi(spark: SparkSession, data_dir: str) -> DataFrame:

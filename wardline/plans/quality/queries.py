@@ -1,12 +1,13 @@
 """Validation, normalisation and audits."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import clock, normalize
-from wardline.jobs import audits, quality
+from wardline.jobs import audits, gates, quality
 from wardline.operators.validation import validate
 from wardline.plans.common import AS_OF, working_store
 from wardline.rules.rulebook import RETURNING_PATIENT_RULES, load_rules
@@ -15,10 +16,10 @@ from wardline.sources.web_forms import decode_screen_labels
 from wardline.vocabulary import CONDITIONS_FIELD, PATIENT_FIELDS, ROW_KEY, SYMPTOM_FIELDS
 
 
-def form_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_validation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check every staged form against the default rules, and list all its reasons for rejection."""
     rows = read_table(spark, data_dir, "intake_rows")
-    accepted, rejected = quality.deliver_checked(working_store(spark, data_dir), rows, load_rules())
+    accepted, rejected = quality.deliver_checked(working_store(spark, data_dir, at=store_dir), rows, load_rules())
     return accepted.union(rejected).select(*ROW_KEY, "is_valid", "reasons")
 
 
@@ -36,10 +37,10 @@ def cross_field_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.form_warnings(read_table(spark, data_dir, "intake_rows"), load_rules())
 
 
-def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine each rejected form with its raw values, reasons and origin."""
     rows = read_table(spark, data_dir, "intake_rows")
-    return quality.quarantine_rejects(working_store(spark, data_dir), rows, load_rules())
+    return quality.quarantine_rejects(working_store(spark, data_dir, at=store_dir), rows, load_rules())
 
 
 def reject_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +48,10 @@ def reject_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.summarize_quality(read_table(spark, data_dir, "intake_rows"), load_rules())
 
 
-def intake_dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_dedup_first_wins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep the first form of each patient id, and quarantine the later ones."""
     rows = read_table(spark, data_dir, "intake_rows")
-    decided = quality.quarantine_duplicates(working_store(spark, data_dir), rows, load_rules())
+    decided = quality.quarantine_duplicates(working_store(spark, data_dir, at=store_dir), rows, load_rules())
     return decided.select(*ROW_KEY, "pseudo_id", "kept", "reject_reason")
 
 
@@ -90,7 +91,21 @@ def provenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.provenance_gaps({table: read_table(spark, data_dir, table) for table in tables})
 
 
-def timestamp_sanity_audit(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def timestamp_sanity_audit(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Quarantine the admissions, events and images whose time is in the future or implausibly far back."""
     tables = {table: read_table(spark, data_dir, table) for table in audits.AUDITED_TIMES}
-    return audits.quarantine_implausible_times(working_store(spark, data_dir), tables, now)
+    return audits.quarantine_implausible_times(working_store(spark, data_dir, at=store_dir), tables, now)
+
+
+def service_quality_summary(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    service: str | None = None,
+) -> DataFrame:
+    """Rejections at every entry gate, per day or in one time range, by service, source and broken rule."""
+    rules = load_rules(), load_rules(entity="radiografia")
+    return gates.summarize_gates(partial(read_table, spark, data_dir), *rules, since, until, service)

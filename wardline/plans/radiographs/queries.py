@@ -23,55 +23,63 @@ _FLAGS = ("low_confidence", "triggers_covid_alert")
 _TRAINING_COLUMNS = ("radiograph_id", "class_target", "split", "predicted_class", *IMAGE_PROBABILITY_COLUMNS)
 
 
-def radiograph_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def radiograph_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Validate the image files, quarantine the bad ones and store each distinct image once."""
+    store = working_store(spark, data_dir, at=store_dir)
     files = read_table(spark, data_dir, "radiographs")
-    verdicts = radiographs.ingest_images(working_store(spark, data_dir), files, load_rules(entity="radiografia"))
+    verdicts = radiographs.ingest_images(store, files, load_rules(entity="radiografia"))
     return verdicts.select("radiograph_id", "size_bytes", "hash_sha256", "reasons", "duplicate_of", "stored")
 
 
 def radiograph_dataset_prepare(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, limit: int = datasets.IMAGES_PER_CLASS
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    limit: int = datasets.IMAGES_PER_CLASS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """List the labelled images without masks, and split up to ``limit`` of each class for training."""
     files = read_table(spark, data_dir, "radiographs")
-    return datasets.prepare_image_dataset(working_store(spark, data_dir), files, seed, limit)
+    return datasets.prepare_image_dataset(working_store(spark, data_dir, at=store_dir), files, seed, limit)
 
 
-def radiograph_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def radiograph_split_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How the written image lists spread over classes and splits."""
-    store, files = working_store(spark, data_dir), read_table(spark, data_dir, "radiographs")
+    store, files = working_store(spark, data_dir, at=store_dir), read_table(spark, data_dir, "radiographs")
     with suppress(datasets.NoImagesError):
         datasets.prepare_image_dataset(store, files)
     return datasets.image_split_counts(store, files)
 
 
-def radiograph_head_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def radiograph_head_train(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Train and publish the linear image model, and return its prediction for every labelled image."""
     examples = images.training_images(read_table(spark, data_dir, "radiographs"))
-    return images.train_head(working_registry(spark), examples, AS_OF.date()).select(*_TRAINING_COLUMNS)
+    return images.train_head(working_registry(spark, models_dir), examples, AS_OF.date()).select(*_TRAINING_COLUMNS)
 
 
-def radiograph_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def radiograph_network_train(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Train and publish the convolutional image model, and return its prediction for every labelled image."""
     examples = images.training_images(read_table(spark, data_dir, "radiographs"))
-    scored = network.train_network(working_registry(spark), examples, AS_OF.date())
+    scored = network.train_network(working_registry(spark, models_dir), examples, AS_OF.date())
     return scored.select(*_TRAINING_COLUMNS, "model_version")
 
 
-def radiograph_inference_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the linear image model, then stream all files through it, refusing those that are no usable image."""
-    registry, store = working_registry(spark), working_store(spark, data_dir)
-    images.train_head(registry, images.training_images(read_table(spark, data_dir, "radiographs")), AS_OF.date())
+def radiograph_inference_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Stream all files through the current image model, or a new linear one, refusing those that are unusable."""
+    registry, store = working_registry(spark, models_dir), working_store(spark, data_dir, at=store_dir)
+    if not registry.has(images.FAMILY):
+        images.train_head(registry, images.training_images(read_table(spark, data_dir, "radiographs")), AS_OF.date())
     drain(classify_radiographs, store, data_dir, "radiographs", registry=registry)
     shown = ("radiograph_id", "status", "width", "height", "predicted_class", *IMAGE_PROBABILITY_COLUMNS, *_FLAGS)
     return store.read(IMAGE_SCORES_TABLE).select(*shown).union(store.read(REFUSED_IMAGES_TABLE).select(*shown))
 
 
-def radiograph_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def radiograph_model_evaluate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each image model version's confusion matrix and scores against the folder labels."""
     files, scores = read_tables(spark, data_dir, "radiographs", "radiograph_scores")
-    return images.evaluate_versions(working_store(spark, data_dir), files, scores).select(
+    return images.evaluate_versions(working_store(spark, data_dir, at=store_dir), files, scores).select(
         "model_version",
         "label",
         "support",
@@ -107,3 +115,8 @@ def radiograph_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radiographs per day, with an alert for the days below half of the usual volume."""
     days = daily.volume_drops(read_table(spark, data_dir, "radiographs"), "uploaded_at")
     return days.withColumnsRenamed({"day": "upload_date", "count": "images"})
+
+
+def radiograph_detail(spark: SparkSession, data_dir: str, radiograph_id: int | None = None) -> DataFrame:
+    """Each radiograph's file metadata and latest prediction with its provenance; for a single one, its bytes too."""
+    return radiographs.details(*read_tables(spark, data_dir, "radiographs", "radiograph_scores"), radiograph_id)

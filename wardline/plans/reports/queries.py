@@ -1,36 +1,45 @@
 """Daily aggregates, reports and distributions."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.jobs import daily
-from wardline.plans.common import drain, working_store
+from wardline.jobs import daily, report_archive
+from wardline.plans.common import AS_OF, drain, working_store
 from wardline.rules.rulebook import load_rules
 from wardline.sources.tables import read_table, read_tables
 from wardline.streaming.monitoring import DAILY_TOTALS_TABLE, total_days
 
+SERVICE_START = date(2026, 1, 1)
+_APRIL_RUN = datetime(2026, 4, 1, tzinfo=UTC)
 
-def daily_aggregate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def daily_aggregate_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One metrics record per day, which holds the counters of that day's last finished batch run."""
-    store = working_store(spark, data_dir)
+    store = working_store(spark, data_dir, at=store_dir)
     with store.commit() as commit:
         daily.upsert_last_runs(commit, read_table(spark, data_dir, "system_events"))
     return store.read(daily.AGGREGATES_TABLE).drop("event_id")
 
 
-def daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_totals_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the end events of batch runs into running totals per day."""
-    return drain(total_days, working_store(spark, data_dir), data_dir, "system_events").read(DAILY_TOTALS_TABLE)
+    store = working_store(spark, data_dir, at=store_dir)
+    return drain(total_days, store, data_dir, "system_events").read(DAILY_TOTALS_TABLE)
 
 
 def daily_report(
-    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Write the JSON report of each local day: images, admissions, rejections, prediction classes and alerts."""
     reports = daily.daily_report(partial(read_table, spark, data_dir), load_rules(), first_day, last_day)
-    return daily.publish_reports(working_store(spark, data_dir), reports)
+    return daily.publish_reports(working_store(spark, data_dir, at=store_dir), reports, first_day, last_day)
 
 
 def daily_age_sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +50,21 @@ def daily_age_sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_patients_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different patients came for each reason, per day, per month and overall."""
     return daily.distinct_patients(read_table(spark, data_dir, "admissions"))
+
+
+def report_archive_list(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = SERVICE_START,
+    now: datetime = AS_OF,
+    regenerate: Sequence[date] = (date(2026, 3, 31),),
+    earlier_runs: Sequence[datetime] = (_APRIL_RUN,),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Catch up on the archive of daily PDF and JSON reports as of each run, regenerate some days, and list it."""
+    archive, table = working_store(spark, data_dir, at=store_dir), partial(read_table, spark, data_dir)
+    update = partial(report_archive.update_archive, archive, table, load_rules(), first_day)
+    for moment in earlier_runs:
+        update(moment)
+    update(now, regenerate)
+    return report_archive.list_reports(archive)

@@ -1,21 +1,23 @@
-"""Comparisons and critiques of saved models, from their files alone."""
+"""Comparisons, critiques and an inventory of saved models, none of which loads a model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.ml import review
+from wardline.ml import inventory, review
 from wardline.plans.common import working_store
-from wardline.sources.model_files import training_histories
-from wardline.sources.tables import read_table
+from wardline.sources.model_files import read_model_folders, training_histories
+from wardline.sources.tables import read_table, read_tables
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All saved image models, ranked by clinical priority."""
-    return review.compare_image_models(working_store(spark, data_dir), read_table(spark, data_dir, "model_files"))
+    store = working_store(spark, data_dir, at=store_dir)
+    return review.compare_image_models(store, read_table(spark, data_dir, "model_files"))
 
 
-def model_critical_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_critical_analysis(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each form model's commonest mistake, and whether it relies on the meaningless sending hour."""
-    return review.critical_analysis(working_store(spark, data_dir), read_table(spark, data_dir, "model_files"))
+    store = working_store(spark, data_dir, at=store_dir)
+    return review.critical_analysis(store, read_table(spark, data_dir, "model_files"))
 
 
 def model_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,9 @@ def model_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_early_stopping(spark: SparkSession, data_dir: str, patience: int = 5) -> DataFrame:
     """Where each saved training should have stopped, and which checkpoint it should have kept."""
     return review.replay_early_stopping(training_histories(read_table(spark, data_dir, "model_files")), patience)
+
+
+def model_registry_inventory(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Every saved or used model version, whether it is active, and its predictions; also for a folder of models."""
+    files = read_model_folders(spark, models_dir) if models_dir else read_table(spark, data_dir, "model_files")
+    return inventory.inventory(files, *read_tables(spark, data_dir, "form_scores", "radiograph_scores"))

@@ -54,24 +54,28 @@ def suspicion_display_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_score_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the scores into a table of each patient's latest prediction."""
-    store = drain(track_latest_scores, working_store(spark, data_dir), data_dir, "form_scores")
+    store = drain(track_latest_scores, working_store(spark, data_dir, at=store_dir), data_dir, "form_scores")
     return store.read(LATEST_SCORES_TABLE).select(
         "patient_pseudo_id", "score_id", "ingested_at", "status", "triage_version", "triage_class", "scores_seen"
     )
 
 
-def pending_rescore(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def pending_rescore(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Retry the forms that an outage left pending, and return how each ended."""
-    return scoring.rescore_pending(working_store(spark, data_dir, "form_scores"), now).selectExpr(
+    return scoring.rescore_pending(working_store(spark, data_dir, "form_scores", at=store_dir), now).selectExpr(
         "retry_of AS score_id", "patient_pseudo_id", "attempts_before", "attempts", "status", "triage_class", "disease"
     )
 
 
-def orphan_reconciliation(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def orphan_reconciliation(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Relink the scores that were written before their patient, and alert on those orphaned for over a day."""
-    store = working_store(spark, data_dir, "form_scores")
+    store = working_store(spark, data_dir, "form_scores", at=store_dir)
     return scoring.reconcile_orphans(store, read_table(spark, data_dir, "patients"), now).select(
         "score_id", "patient_pseudo_id", "outcome", "reconciliation_status", "reconciled_at", "alert_type"
     )
@@ -92,3 +96,8 @@ def prediction_class_distribution(
 def inference_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring latency of each model version against its service target."""
     return predictions.latency_percentiles(*read_tables(spark, data_dir, *_SCORE_TABLES))
+
+
+def undertriage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each triage version gave vulnerable patients a lower urgency than the clinical rules would."""
+    return predictions.undertriage(read_table(spark, data_dir, "form_scores"))

@@ -1,6 +1,6 @@
 """Data sets, training and evaluation of the triage and disease models.
 
-Each plan that needs a model trains it into a new registry first. Training is deterministic, so all get the same one.
+A plan that needs a model takes the current one of the registry ``models_dir``, and trains one only if there is none.
 """
 
 from datetime import date
@@ -20,7 +20,6 @@ from wardline.operators.groups import union_all
 from wardline.operators.metrics import chi_squared, predicted_count_columns
 from wardline.plans.common import AS_OF, working_registry, working_store
 from wardline.session import concurrently
-from wardline.sources.store import Store
 from wardline.sources.tables import read_table, read_tables
 from wardline.vocabulary import FORM_FIELDS, TRIAGE_SUFFIXES
 
@@ -59,11 +58,11 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_dataset_build(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, store_dir: str | None = None
 ) -> DataFrame:
     """Label the stored visits by the rules, add noise, split them, check their balance and export them."""
     visits = records.visits(*read_tables(spark, data_dir, "admissions", "patients"))
-    store = Store(spark, output_dir) if output_dir else working_store(spark, data_dir)
+    store = working_store(spark, data_dir, at=store_dir)
     return datasets.build_form_dataset(store, visits, "admission_id", seed).selectExpr(
         "admission_id",
         "enfermedades_cronicas",
@@ -77,9 +76,9 @@ def training_dataset_build(
     )
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 19 model features of every labelled form, with medians and codes learned from all of them."""
-    store, labelled = working_store(spark, data_dir), read_table(spark, data_dir, "labelled_forms")
+    store, labelled = working_store(spark, data_dir, at=store_dir), read_table(spark, data_dir, "labelled_forms")
     features.save_preparation(store, labelled)
     return features.prepare(store, labelled.select("form_id", *FORM_FIELDS))
 
@@ -103,37 +102,39 @@ def rule_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_baseline(read_table(spark, data_dir, "labelled_forms"))
 
 
-def triage_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def triage_model_train(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Train and publish the triage model, and return its prediction for every labelled form."""
     shares = (F.col("probabilities")[index].alias(name) for index, name in enumerate(TRIAGE_PROBABILITY_COLUMNS))
-    scored = _train_and_score(spark, data_dir, TRIAGE)
+    scored = _train_and_score(spark, data_dir, models_dir, TRIAGE)
     return scored.select("form_id", "split", "target", "predicted_class", *shares, "model_version")
 
 
-def disease_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def disease_model_train(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Train and publish the disease model, and return its prediction for every labelled form."""
-    scored = _train_and_score(spark, data_dir, DISEASE)
+    scored = _train_and_score(spark, data_dir, models_dir, DISEASE)
     return scored.select("form_id", "split", "disease_target", "predicted_class", "probabilities", "model_version")
 
 
-def triage_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def triage_model_evaluate(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The saved triage model's confusion matrix and scores on the test forms."""
-    registry, labelled = _publish(spark, data_dir, TRIAGE)
+    registry, labelled = _published(spark, data_dir, models_dir, TRIAGE)
     scores = evaluation.evaluate(registry, TRIAGE, labelled)
     return scores.select("label", "support", *predicted_count_columns(TRIAGE_SUFFIXES), *_SCORES)
 
 
-def disease_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def disease_model_evaluate(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The saved disease model's confusion matrix and scores on the test forms."""
-    registry, labelled = _publish(spark, data_dir, DISEASE)
+    registry, labelled = _published(spark, data_dir, models_dir, DISEASE)
     scores = evaluation.evaluate(registry, DISEASE, labelled)
     return scores.selectExpr("label", "rows AS test_rows", "support", "predicted_counts", *_SCORES, "f1_weighted")
 
 
-def triage_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def triage_cross_validation(
+    spark: SparkSession, data_dir: str, folds: int = 5, seed: int = DEFAULT_SEED, models_dir: str | None = None
+) -> DataFrame:
     """How stable the triage model is across stratified folds of the train and val forms."""
     labelled = read_table(spark, data_dir, "labelled_forms")
-    return evaluation.cross_validate(working_registry(spark), labelled, TRIAGE, folds, seed).select(
+    return evaluation.cross_validate(working_registry(spark, models_dir), labelled, TRIAGE, folds, seed).select(
         "fold",
         "rows_total",
         "fold_rows",
@@ -146,18 +147,21 @@ def triage_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5,
     )
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How much each feature matters to each saved model, measured by shuffling it among the test forms."""
-    registry, labelled = _publish(spark, data_dir, TRIAGE, DISEASE)
+    registry, labelled = _published(spark, data_dir, models_dir, TRIAGE, DISEASE)
     measures = (partial(evaluation.permutation_importance, registry, task, labelled) for task in (TRIAGE, DISEASE))
     return union_all(concurrently(spark, *measures))
 
 
-def form_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_batch_scoring(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Score every stored visit with both saved models: urgency, differential diagnosis and confidence flags."""
-    registry, _ = _publish(spark, data_dir, TRIAGE, DISEASE)
+    store = working_store(spark, data_dir, at=store_dir)
+    registry, _ = _published(spark, data_dir, models_dir, TRIAGE, DISEASE)
     visits = records.visits(*read_tables(spark, data_dir, "admissions", "patients"))
-    scores = serving.score_visits(working_store(spark, data_dir), visits, serving.ModelScorer(registry), AS_OF)
+    scores = serving.score_visits(store, visits, serving.ModelScorer(registry), AS_OF)
     return scores.selectExpr(
         "admission_id",
         "patient_pseudo_id AS pseudo_id",
@@ -170,13 +174,15 @@ def form_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, data_dir: str, *tasks: Task) -> tuple[Registry, DataFrame]:
-    registry, labelled = working_registry(spark), forms.split_forms(read_table(spark, data_dir, "labelled_forms"))
-    concurrently(spark, *(partial(forms.train, registry, task, labelled, AS_OF.date()) for task in tasks))
+def _published(spark: SparkSession, data_dir: str, models_dir: str | None, *tasks: Task) -> tuple[Registry, DataFrame]:
+    registry = working_registry(spark, models_dir)
+    labelled = forms.split_forms(read_table(spark, data_dir, "labelled_forms"))
+    if absent := [task for task in tasks if not registry.has(task.family)]:
+        concurrently(spark, *(partial(forms.train, registry, task, labelled, AS_OF.date()) for task in absent))
     return registry, labelled
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
+def _train_and_score(spark: SparkSession, data_dir: str, models_dir: str | None, task: Task) -> DataFrame:
     labelled = forms.split_forms(read_table(spark, data_dir, "labelled_forms"))
-    model, saved = forms.train(working_registry(spark), task, labelled, AS_OF.date())
+    model, saved = forms.train(working_registry(spark, models_dir), task, labelled, AS_OF.date())
     return model.score(labelled).withColumn("model_version", F.lit(saved.version))

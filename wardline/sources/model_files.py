@@ -13,13 +13,15 @@ from wardline.sources.files import read_tree
 
 # A folder of this name repeats the active version, and is left out of every comparison.
 ALIAS_FOLDER = "current"
+# In a registry, this file in a family's folder names the active version instead.
+POINTER_FILE = "current.txt"
 
 _FLOAT = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def read_model_folders(spark: SparkSession, root: str) -> DataFrame:
     """A tree of model folders, such as a registry, in the shape of the ``model_files`` table."""
-    found = read_tree(spark, root, "{metrics.json,metadata.json,history.csv}")
+    found = read_tree(spark, root, f"{{metrics.json,metadata.json,history.csv,{POINTER_FILE}}}")
     return found.selectExpr("path AS filepath", "string(content) AS content")
 
 
