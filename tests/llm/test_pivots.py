@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, data_folder
 from tests.support import records, run_sql, values
-from wardline.llm.pivots import PivotIndex, find_similar_vectors
+from wardline.llm.pivots import PivotIndex, find_similar_vectors, link_recall
 from wardline.llm.queries import near_duplicate_embeddings, plain_sql
 
 SCHEMA = pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"})
@@ -46,14 +46,16 @@ def test_planted_pairs_equal_an_exact_join(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("dimensions", "lean"), [(8, 0), (64, 0), (256, 1.2)])
-def test_recall_of_links_at_the_threshold(spark, dimensions, lean):
+def test_recall_of_links_at_the_threshold(spark, tmp_path, dimensions, lean):
     random = np.random.default_rng(2)
     base = unit(random.normal(size=(1500, dimensions)) + lean)
     vectors = np.vstack([base, turned(base, 0.931, random)])
-    found = find_similar_vectors(spark.createDataFrame(embedding_table(vectors, [0] * 3000)))
+    frame = spark.read.parquet(data_folder(tmp_path, embeddings=embedding_table(vectors, [0] * 3000)))
+    found = find_similar_vectors(frame)
     counts, exact = np.array(values(found, "vec_id", "n_links"))[:, 1], brute_force(vectors).sum(axis=1)
     assert (counts <= exact).all()
     assert counts.sum() >= 0.95 * exact.sum()
+    assert link_recall(frame, found, PivotIndex(block_rows=900), every=2) == counts[::2].sum() / exact[::2].sum()
 
 
 def test_a_crowd_in_blocks_loses_no_link_and_counts_none_twice(spark, like_a_cluster):

@@ -11,18 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import DEFAULT_SEED, random_bits
-from wardline.llm.arrays import Ragged, ranges
+from wardline.llm.arrays import Ragged, bounds_of, ranges
 from wardline.llm.components import as_stars, connected_components
 from wardline.llm.frames import join_groups, settle
 
 # Pivots are kept this many link angles apart. Closer ones would send the two ends of a link to different lists.
 _PIVOT_SPACING = 2.5
-# The most similarities that a task computes in one step.
-_PRODUCTS_AT_ONCE = 2**22
+# The most pairs that a task looks at in one step.
+_PRODUCTS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class PivotIndex:
     min_shared: int = 2
     pivots_per_root: int = 4
     max_pivot_values: int = 2**23
-    block_rows: int = 512
+    block_rows: int = 8192
     seed: int = DEFAULT_SEED
 
 
@@ -79,6 +79,35 @@ def find_similar_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex()) -
     )
 
 
+def link_recall(vectors: DataFrame, found: DataFrame, index: PivotIndex = PivotIndex(), every: int = 100) -> float:
+    """The share of their true links that ``find_similar_vectors`` has ``found`` for the ids divisible by ``every``.
+
+    Those vectors are compared with all others by brute force, block against block. Without any link it is 1.
+    """
+    rows = _with_identity(vectors).where("identity IS NOT NULL").withColumn("length", F.size("vector"))
+    is_query = F.col("vec_id") % every == 0
+    queries, count = rows.agg(F.count_if(is_query), F.count("*")).first()
+
+    def blocks(some: DataFrame, own: str, size: int, other: str, other_size: int) -> GroupedData:
+        dealt = some.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(size // index.block_rows + 1)))
+        copied = dealt.withColumn(other, F.expr(f"explode(sequence(0L, {other_size // index.block_rows}))"))
+        return copied.groupBy("label", "length", "query_block", "row_block")
+
+    def count_links(some: pa.Table, others: pa.Table) -> pa.Table:
+        if not some.num_rows or not others.num_rows:
+            return pa.table({"links": [0]})
+        left, right = _units(_matrix(some["vector"])), _units(_matrix(others["vector"]))
+        steps = _steps(len(left), len(right))
+        return pa.table({"links": [(left[part] @ right.T >= index.min_cosine).sum() for part in steps]})
+
+    asked = blocks(settle(rows.where(is_query)), "query_block", queries, "row_block", count)
+    tiles = asked.cogroup(blocks(rows, "row_block", count, "query_block", queries))
+    links = tiles.applyInArrow(count_links, "links long")
+    # Each query also matches itself.
+    exact = (links.agg(F.sum("links")).first()[0] or 0) - queries
+    return found.where(is_query).agg(F.sum("n_links")).first()[0] / exact if exact else 1.0
+
+
 def _with_identity(vectors: DataFrame) -> DataFrame:
     """Rows that can be linked get a 128-bit ``identity``, which equal vectors with equal labels share."""
     finite = "forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
@@ -107,7 +136,7 @@ def _with_nearest_pivots(distinct: DataFrame, index: PivotIndex) -> DataFrame:
                 for part in _steps(len(units), len(points)):
                     order = _nearest_first(units[part].astype(np.float32) @ points.T, index.nearest)
                     nearest[positions[part], : order.shape[1]] = order
-        return Ragged(nearest.ravel(), np.arange(len(vectors) + 1) * index.nearest).where(nearest.ravel() >= 0).to_lists()
+        return Ragged(nearest[nearest >= 0], bounds_of((nearest >= 0).sum(axis=1))).to_lists()
 
     return settle(distinct.drop("identity").withColumn("pivots", nearest_pivots("vector")))
 
@@ -131,36 +160,46 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
 def _links_in_tile(tile: pa.Table, pivot: int, low: int, high: int, index: PivotIndex) -> pa.Table:
     """For each linked vector of a tile: its number of ``partners`` there, and the ``root`` that they lead to."""
     block, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-    pivots = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1)
+    pivots, units = _matrix(tile["pivots"]), _units(_matrix(tile["vector"]))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    candidates = _candidates(pivots[left], pivots[right], pivot, min(index.min_shared, pivots.shape[1]))
-    candidates = np.triu(candidates, 1) if low == high else candidates
-    has_left, has_right = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, candidates = left[has_left], right[has_right], candidates[np.ix_(has_left, has_right)]
-
-    units = _units(tile["vector"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1))
-    at_left, at_right = np.nonzero(candidates & (units[left] @ units[right].T >= index.min_cosine))
-    one, other = left[at_left], right[at_right]
-    partners = np.bincount(np.r_[one, other], np.r_[copies[other], copies[one]], tile.num_rows).astype(np.int64)
-    roots = np.arange(tile.num_rows)
-    spokes, hubs = as_stars(one, other)
-    roots[spokes] = hubs
-    columns = {"entry": tile["entry"], "partners": partners, "node": nodes, "root": nodes[roots]}
+    partners, stars = np.zeros(tile.num_rows, np.int64), []
+    for part, candidates in _candidates(pivots[left], pivots[right], pivot, min(index.min_shared, pivots.shape[1])):
+        if low == high:
+            candidates = np.triu(candidates, part.start + 1)
+        has_left, has_right = candidates.any(axis=1), candidates.any(axis=0)
+        ones, others = left[part][has_left], right[has_right]
+        linked = candidates[has_left][:, has_right] & (units[ones] @ units[others].T >= index.min_cosine)
+        partners[ones] += linked @ copies[others]
+        partners[others] += copies[ones] @ linked
+        at_one, at_other = np.nonzero(linked)
+        stars.append(as_stars(ones[at_one], others[at_other]))
+    spokes, hubs = as_stars(*np.hstack(stars))
+    roots = nodes.copy()
+    roots[spokes] = nodes[hubs]
+    columns = {"entry": tile["entry"], "partners": partners, "node": nodes, "root": roots}
     return pa.table(columns).filter(partners > 0)
 
 
-def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, min_shared: int) -> np.ndarray:
-    """Which pairs share enough pivots, of which ``pivot`` is the lowest. So every pair belongs to one list only."""
+def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, least: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some left rows at a time, the pairs that share at ``least`` so many pivots, of which ``pivot`` is the lowest.
+
+    So every pair belongs to one list only. The counts come from inverted lists of the right rows' other pivots.
+    """
     order = np.argsort(right, axis=None)
+    order = order[right.ravel()[order] != pivot]
     listed, listed_rows = right.ravel()[order], order // right.shape[1]
-    shared, elsewhere = (np.zeros((len(left), len(right)), kind) for kind in (np.int16, bool))
-    for column in left.T:
-        start = np.searchsorted(listed, column)
-        matches = ranges(start, np.searchsorted(listed, column, "right") - start)
-        pairs = matches.owners, listed_rows[matches.values]
-        shared[pairs] += 1
-        elsewhere[pairs] |= listed[matches.values] < pivot
-    return (shared >= min_shared) & ~elsewhere
+    for part in _steps(len(left), right.size):
+        wanted, shape = left[part].ravel(), (len(left[part]), len(right))
+        start = np.searchsorted(listed, wanted)
+        matches = ranges(start, np.searchsorted(listed, wanted, "right") - start)
+        pairs = matches.owners // left.shape[1] * len(right) + listed_rows[matches.values]
+        shared = 1 + np.bincount(pairs, minlength=math.prod(shape))
+        shared[pairs[listed[matches.values] < pivot]] = 0
+        yield part, shared.reshape(shape) >= least
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
