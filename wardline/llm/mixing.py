@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import DEFAULT_SEED, random_bits
-from wardline.llm.frames import broadcast_if_few, join_groups, put_back, set_aside, settle, with_text
+from wardline.llm.frames import join_groups, put_back, set_aside, settle, with_text
 from wardline.llm.words import SPACE_PATTERN, WORD_PATTERN
 from wardline.operators.groups import with_group_aggregates
+from wardline.operators.joins import MAX_BROADCAST_ROWS
 from wardline.operators.ordering import with_running_sums
 
 MIX_COLUMNS = ("size", "source_size", "target", "taken", "copies", "excerpt_start", "excerpt_words")
@@ -127,7 +128,8 @@ def _source_quotas(measured: DataFrame, mix: Mix) -> DataFrame:
     sizes = settle(measured.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("members")))
     # In the order in which the sources run out, each either runs out or shares the rest with those after it.
     weighted = _weighted(sizes, mix).withColumn("supply", F.expr("coalesce(try_divide(source_size, weight), 0)"))
-    amounts = {"words": F.col("source_size"), "spent": F.expr("if(weight > 0, source_size, 0)"), "mass": F.col("weight")}
+    usable = F.expr("if(weight > 0, source_size, 0)")
+    amounts = {"words": F.col("source_size"), "spent": usable, "mass": F.col("weight")}
     summed = with_running_sums(weighted, [], ["supply", "origin"], **amounts).withColumn("corpus", F.lit(0))
     left = f"{float(mix.share)!r}D * words_total - {mix.max_epochs} * (spent - source_size)"
     level = F.expr(f"max(if(weight > 0, ({left}) / (mass_total - mass + weight), 0)) AS level")
@@ -147,7 +149,7 @@ def _weighted(sizes: DataFrame, mix: Mix) -> DataFrame:
     exact = "decimal(28, 12)"
     if isinstance(mix.weights, Mapping):
         named = [((name is None, name or ""), float(weight)) for name, weight in mix.weights.items()]
-        weights = sizes.sparkSession.createDataFrame(named, "origin struct<missing boolean, name string>, weight double")
+        weights = sizes.sparkSession.createDataFrame(named, sizes.select("origin").schema.add("weight", "double"))
         return sizes.join(weights, "origin", "left").withColumn("weight", F.coalesce("weight", F.lit(0)).cast(exact))
     ranked = with_running_sums(sizes, [], ["origin"], turn=F.lit(1))
     turn = ((F.col("turn") - 1) % len(mix.weights)).cast("int")
@@ -156,7 +158,10 @@ def _weighted(sizes: DataFrame, mix: Mix) -> DataFrame:
 
 def _in_shards(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each row the figures of its source and a seeded ``shard`` of it."""
-    joined = join_groups(rows, broadcast_if_few(sources), "origin", "draw", sizes=sources)
+    if sources.count() <= MAX_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(sources), "origin")
+    else:
+        joined = join_groups(rows, sources, "origin", "draw")
     return joined.withColumn("shard", F.pmod("draw", "shards"))
 
 
@@ -165,7 +170,8 @@ def _shard_quotas(sharded: DataFrame, mix: Mix) -> DataFrame:
     sizes = sharded.groupBy("origin", "shard", F.col("blocks").alias("house")).agg(F.sum("size").alias("votes"))
     seated = sainte_lague(settle(sizes), ["origin"], "shard")
     quota = f"least(seats * {mix.block_words}, {mix.max_epochs} * votes)"
-    runs = seated.selectExpr("*", f"{quota} div greatest(votes, 1) AS epochs", f"{quota} % greatest(votes, 1) AS run_words")
+    size = "greatest(votes, 1)"
+    runs = seated.selectExpr("*", f"{quota} div {size} AS epochs", f"{quota} % {size} AS run_words")
     possible_starts = F.expr(f"(votes - run_words) div {mix.block_words} + 1")
     first_block = F.pmod(random_bits(F.struct("origin", "shard"), mix.seed, "block"), possible_starts)
     return runs.select("origin", "shard", "epochs", "run_words", (first_block * mix.block_words).alias("run_start"))
