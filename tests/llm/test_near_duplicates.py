@@ -11,7 +11,7 @@ from tests.support import largest_task_share, records, run_sql, values
 from wardline.llm import similar_sets
 from wardline.llm.components import connected_components
 from wardline.llm.frames import join_groups
-from wardline.llm.minhash import MinHash
+from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
 from wardline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from wardline.llm.queries import near_duplicate_documents, plain_sql
 from wardline.llm.words import split_words
@@ -51,7 +51,7 @@ def test_families_around_the_threshold_equal_brute_force(spark, like_a_cluster):
 def test_spokes_of_an_unlike_hub_are_still_linked(spark):
     sets = {1: range(50, 150), 2: range(100), 3: range(5, 105), 4: range(500, 600), 5: range(501, 600), 6: range(30)}
     rows = [(node, len(shingles), bytes([node]), [7], list(shingles)) for node, shingles in sets.items()]
-    table = spark.createDataFrame(rows, "node long, n_shingles long, digest binary, buckets array<long>, shingles array<long>")
+    table = spark.createDataFrame(rows, f"node long, {SKETCH_COLUMNS}, shingles array<long>")
     found = similar_sets.group_similar_sets(table, lambda nodes: table.select("node", "shingles"), 75)
     assert values(found, "node", "component") == [(3, 2), (5, 4)]
 

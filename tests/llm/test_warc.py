@@ -17,7 +17,10 @@ from wardline.llm.warc_format import Chunk, RecordWriter, read_chunks
 
 PAGES = "page_id long, url string, html string"
 CAPTURED = datetime(2026, 3, 1, tzinfo=UTC)
-NOTE = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nTitle: one\r\n two\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+NOTE = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nTitle: one\r\n two\r\nContent-Length: 5\r\n\r\n"
+    b"hello\r\n\r\n"
+)
 
 
 def test_what_is_read_back_equals_the_pages(spark, data_dir, tmp_path):
@@ -36,7 +39,8 @@ def test_files_are_standard_warc_and_ignore_what_a_lost_task_left(spark, tmp_pat
     html = "<p>" + "x" * 200
     pages = spark.createDataFrame([(1, "http://example.org/", html), (2, "http://example.org/copy", html)], PAGES)
     warc.write_archives(warc.pages_as_chunks(pages, CAPTURED, chunk_bytes=16), str(tmp_path), file_bytes=1)
-    response, revisit = sorted((gzip.decompress(f.read_bytes()) for f in tmp_path.glob("*.gz")), key=lambda r: b"Refers" in r)
+    contents = (gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.gz"))
+    response, revisit = sorted(contents, key=lambda content: b"Refers" in content)
     header, block = response.split(b"\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
     assert header.startswith(b"WARC/1.1\r\n") and block.endswith(f"\r\n\r\n{html}\r\n\r\n".encode())
@@ -61,7 +65,7 @@ def test_foreign_archives_are_read_and_copied(spark, tmp_path):
 
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark, tmp_path):
     one, other = "a" * 100, "b" * 100
-    rows = [(page_id, None, html) for page_id, html in [(None, one), (1, one), (1, one), (2, one), (2, one), (2, other)]]
+    rows = [*((page_id, None, one) for page_id in (None, 1, 1, 2, 2)), (2, None, other)]
     pages = spark.createDataFrame(rows, PAGES).withColumns({name: F.lit("mine") for name in ("digest", "payload")})
     found = archived_pages(spark, data_folder(tmp_path, pages=pages.toArrow()))
     responses = [(page_id, "response", None) for page_id in (None, 1, 1, 2)]

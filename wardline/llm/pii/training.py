@@ -31,7 +31,8 @@ def train_span_model(
     the least cost of mistakes.
     """
     drawn = examples.withColumn("draw", random_bits("text", seed, "sample")).orderBy("draw").limit(max_examples)
-    candidate = struct_of(start="found.start", stop="found.stop", generator="found.generator", features=feature_struct())
+    places = {field: f"found.{field}" for field in ("start", "stop", "generator")}
+    candidate = struct_of(**places, features=feature_struct())
     judged = candidates("text", f"if({certain()} IS NULL, {candidate}, NULL)")
     rows = settle(
         drawn.selectExpr("draw", "spans", f"inline(array_compact({judged}))").selectExpr(
@@ -45,8 +46,8 @@ def train_span_model(
 
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=seed)
     boosted = booster.fit(learning.withColumn("features", array_to_vector(F.array("features.*"))))
-    grown = zip(boosted.trees, boosted.treeWeights)
-    model = SpanModel([_read_tree(iter(tree.toDebugString.splitlines()[1:]), weight) for tree, weight in grown], 1, 0, {})
+    printed = [iter(tree.toDebugString.splitlines()[1:]) for tree in boosted.trees]
+    model = SpanModel(list(map(_read_tree, printed, boosted.treeWeights)), slope=1, intercept=0, thresholds={})
 
     margins = held_out.selectExpr("label", "generator", f"{model.margin()} AS margin")
     platt = LogisticRegression(regParam=1e-4).fit(margins.withColumn("features", array_to_vector(F.array("margin"))))

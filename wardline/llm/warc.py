@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wardline.llm.arrays import BATCH_BYTES, BATCH_ROWS
 from wardline.llm.frames import broadcast_if_few, join_groups, settle
 from wardline.llm.warc_format import Chunk, RecordWriter, read_chunks
-from wardline.session import shuffle_width
+from wardline.operators.ordering import spread_in_order
 from wardline.sources.files import Folder, literal_path
 
 CHUNK_SCHEMA = """
@@ -66,7 +66,8 @@ def pages_as_chunks(
         "Content-Type": F.lit("application/http; msgtype=response"),
         PAGE_ID_HEADER: F.col("page_id").cast("string"),
     }
-    headers = F.map_filter(F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values())), lambda _, v: v.isNotNull())
+    every_field = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
+    headers = F.map_filter(every_field, lambda _, value: value.isNotNull())
     last = f"int(greatest(length(payload) - 1, 0) div {chunk_bytes})"
     is_first = F.col("chunk_number") == 0
     return records.withColumn("chunk_number", F.expr(f"explode(sequence(0, {last}))")).select(
@@ -138,7 +139,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return archives.select("path").repartitionByRange(shuffle_width(archives.sparkSession), "path").mapInArrow(read, CHUNK_SCHEMA)
+    return spread_in_order(archives.select("path"), "path").mapInArrow(read, CHUNK_SCHEMA)
 
 
 def describe_records(chunks: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     is_revisit = F.col("headers")["WARC-Type"].eqNullSafe("revisit")
     stored = records.where(~is_revisit).join(payloads.dropDuplicates(["record_id"]), "record_id")
     revisits = records.where(is_revisit).withColumn("original", F.col("headers")["WARC-Refers-To"])
-    originals = stored.dropDuplicates(["record_id"]).withColumnsRenamed({"record_id": "original", "headers": "original_headers"})
+    originals = stored.dropDuplicates(["record_id"]).toDF("original", "original_headers", *stored.columns[2:])
     sizes = revisits.groupBy("original").agg(F.count("*").alias("members"))
     resolved = join_groups(revisits, originals, "original", "record_id", "left", sizes).drop("original")
     return stored.unionByName(resolved, allowMissingColumns=True)
