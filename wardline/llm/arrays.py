@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task's working arrays are some tens of times the size of the text that it holds at once.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
 BATCH_ROWS = 4096
 
 
@@ -75,17 +75,17 @@ def utf8(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def small_batches(texts: pa.Array) -> Iterator[slice]:
-    """Divide texts into runs of bounded size. A text above the bound is never cut: it forms a run of its own."""
+def small_batches(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Divide texts into runs of at most ``size`` bytes. A longer text is never cut: it forms a run of its own."""
     ends = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(ends, ends[start] + BATCH_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(ends, ends[start] + size, "right")) - 1
         stop = min(max(fitting, start + 1), start + BATCH_ROWS)
         yield slice(start, stop)
         start = stop
 
 
-def rebatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def rebatched(batches: Iterator[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in ``small_batches`` of their ``text`` column."""
-    return (batch[part] for batch in batches for part in small_batches(batch["text"]))
+    return (batch[part] for batch in batches for part in small_batches(batch["text"], size))

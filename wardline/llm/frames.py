@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.session import materialize, temporarily
+from wardline.sources.files import Folder
 
 # The most rows, of a few short columns each, that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -14,14 +15,21 @@ PIECE_ROWS = 2_000
 # Only so many of the largest keys are split. Any other holds less than one row in so many.
 MAX_SPLIT_KEYS = 10_000
 
+_BYTES_PER_TASK = 8 * 1024 * 1024
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, and free the shuffle files that it took to compute them."""
-    with temporarily(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Checkpoint ``rows`` in the shared folder, and free the shuffle files that it took to compute them.
+
+    A wide step often leaves few rows. They are read back by as many tasks as their size is worth.
+    """
+    spark = rows.sparkSession
+    with temporarily(spark, _FREE_SHUFFLE_FILES):
         # A DataFrame reads that setting when it is made.
-        return materialize(rows.select("*"))
+        settled = materialize(rows.select("*"))
+    size = Folder(spark, settled._jdf.logicalPlan().rdd().getCheckpointFile().get()).size(".")
+    return settled.coalesce(max(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
 
 
 def broadcast_if_few(settled: DataFrame) -> DataFrame:

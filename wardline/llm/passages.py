@@ -1,7 +1,6 @@
 """Passages that repeat across documents: near-duplicate paragraphs by MinHash, and exact copies of any run of words."""
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from wardline.llm.arrays import Ragged, ranges, rebatched, run_starts, small_bat
 from wardline.llm.frames import broadcast_if_few, join_groups, put_back, set_aside, settle, with_text
 from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
 from wardline.llm.similar_sets import group_similar_sets
-from wardline.llm.words import WHITE_SPACE, Words, run_hasher, scramble, split_words
+from wardline.llm.words import WHITE_SPACE, Words, run_hasher, split_words
 
 # Unrelated paragraphs hardly ever share a shingle, so short bands reach a high recall with few buckets.
 PARAGRAPH_MINHASH = MinHash(band_rows=3, miss_rate=1e-4)
@@ -20,15 +19,9 @@ MIN_WORDS = 50
 
 _SPANS_TYPE = "array<struct<first_word: long, n_words: long>>"
 _OUTCOME_TYPE = f"struct<text: string, n_repeated_words: long, n_removed_words: long, removed: {_SPANS_TYPE}>"
-
-
-class _Paragraphs(NamedTuple):
-    """Paragraphs of a batch: the row of each, its place among that row's words, and its shingles."""
-
-    rows: np.ndarray
-    first_word: np.ndarray
-    n_words: np.ndarray
-    sets: Ragged
+# Where a run of words lies. The version tells apart rows that share an id.
+_PLACE = ["doc_id", "version", "first_word", "n_words"]
+_PLACE_COLUMNS = ", ".join(f"{name} long" for name in _PLACE)
 
 
 def remove_repeated_passages(
@@ -45,10 +38,11 @@ def remove_repeated_passages(
     null id pass unchanged, and so do other columns, unless a result has their name. Rows that share an id never
     remove anything from each other. An empty table gives an empty one.
     """
-    # The version tells apart rows that share an id, whose word positions differ.
     version = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), version.alias("version"), "text").where("doc_id IS NOT NULL")
-    spans = _similar_paragraphs(texts, min_words, minhash).unionByName(_equal_windows(texts, min_words))
+    prints = _fingerprints(texts, min_words, minhash)
+    paragraphs = _similar_paragraphs(texts, prints.where("anchors IS NULL"), min_words, minhash)
+    spans = paragraphs.unionByName(_equal_windows(texts, prints, min_words))
     span = F.struct("first_word", "n_words", "first_document")
     found = settle(spans.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans")))
 
@@ -63,46 +57,55 @@ def remove_repeated_passages(
     return with_text(results, F.col("text"))
 
 
-def _similar_paragraphs(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """The paragraphs whose component spans documents, and whether each lies in the ``first_document`` of those."""
+def _fingerprints(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """The one pass over all texts: a sketch of each paragraph, and for each text a row with only its ``anchors``."""
+    schema = f"{_PLACE_COLUMNS}, {SKETCH_COLUMNS}, anchors array<long>"
 
-    def describe(batch: pa.RecordBatch) -> tuple[dict[str, pa.Array], Ragged]:
-        found = _paragraphs(split_words(batch["text"]), min_words, minhash)
-        owners = {name: batch[name].take(found.rows) for name in ("doc_id", "version")}
-        return owners | {"first_word": found.first_word, "n_words": found.n_words}, found.sets
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches):
+            words = split_words(batch["text"])
+            places, sets = _paragraphs(batch, words, min_words, minhash)
+            anchors = _window_anchors(words.hashes, min_words)
+            anchored = pa.table({"doc_id": batch["doc_id"], "anchors": anchors.where(_changes(anchors)).to_lists()})
+            sketched = pa.table(places | minhash.sketches(sets))
+            yield from pa.concat_tables([sketched, anchored], promote_options="default").to_batches()
+
+    return settle(texts.mapInArrow(fingerprint, schema).withColumn("node", F.monotonically_increasing_id()))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, sets in map(describe, rebatched(batches)):
-            yield pa.record_batch(places | minhash.sketches(sets))
+
+def _similar_paragraphs(texts: DataFrame, sketches: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """The paragraphs whose component spans documents, and whether each lies in the ``first_document`` of those."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, sets in map(describe, rebatched(batches)):
-            yield pa.record_batch(places | {"shingles": Ragged(sets.values.view(np.int64), sets.bounds).to_lists()})
+        for batch in rebatched(batches):
+            places, (hashes, bounds) = _paragraphs(batch, split_words(batch["text"]), min_words, minhash)
+            yield pa.record_batch(places | {"shingles": Ragged(hashes.view(np.int64), bounds).to_lists()})
 
     def load_sets(nodes: DataFrame) -> DataFrame:
-        wanted = settle(sketches.select(*place, "node").join(nodes, "node", "left_semi"))
-        sources = texts.join(broadcast_if_few(settle(wanted.select("doc_id").distinct())), "doc_id", "left_semi")
-        sets = sources.mapInArrow(spell_out, f"{place_columns}, shingles array<long>").dropDuplicates(place)
-        return sets.join(wanted, place).select("node", "shingles")
-
-    place = ["doc_id", "version", "first_word", "n_words"]
-    place_columns = ", ".join(f"{name} long" for name in place)
-    sketched = texts.mapInArrow(sketch, f"{place_columns}, {SKETCH_COLUMNS}")
-    sketches = settle(sketched.withColumn("node", F.monotonically_increasing_id()))
+        wanted = settle(sketches.select(*_PLACE, "node").join(broadcast_if_few(nodes), "node", "left_semi"))
+        sources = texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi")
+        sets = sources.mapInArrow(spell_out, f"{_PLACE_COLUMNS}, shingles array<long>")
+        return sets.join(broadcast_if_few(wanted), _PLACE).select("node", "shingles").dropDuplicates(["node"])
+
     groups = group_similar_sets(sketches, load_sets, minhash.min_percent)
-    roots = groups.select(F.col("component").alias("node"), "component").distinct()
-    members = sketches.select(*place, "node").join(groups.unionByName(roots), "node")
-    return _across_documents(members, "component").select(*place, "first_document")
+    nodes = groups.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
+    members = settle(sketches.select(*_PLACE, "node").join(nodes, "node"))
+    return _across_documents(members, "component").select(*_PLACE, "first_document")
 
 
-def _paragraphs(words: Words, min_words: int, minhash: MinHash) -> _Paragraphs:
+def _paragraphs(batch: pa.RecordBatch, words: Words, min_words: int, minhash: MinHash) -> tuple[dict, Ragged]:
+    """The place and the shingles of each line with enough words."""
     after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.text.values == ord("\n")))
-    bounds = np.union1d(after_breaks, words.hashes.bounds)
+    bounds = np.sort(np.concatenate([after_breaks, words.hashes.bounds]))
     long = np.diff(bounds) >= min_words
     first, n_words = bounds[:-1][long], np.diff(bounds)[long]
-    rows = np.searchsorted(words.hashes.bounds, first, "right") - 1
-    sets = minhash.shingle_sets(words.hashes.values, first, n_words)
-    return _Paragraphs(rows, first - words.hashes.bounds[rows], n_words, sets)
+    return _places(batch, words.hashes, first, n_words), minhash.shingle_sets(words.hashes.values, first, n_words)
+
+
+def _places(batch: pa.RecordBatch, words: Ragged, first: np.ndarray, n_words: np.ndarray) -> dict:
+    rows = np.searchsorted(words.bounds, first, "right") - 1
+    owners = {name: batch[name].take(rows) for name in ("doc_id", "version")}
+    return owners | {"first_word": first - words.bounds[rows], "n_words": n_words}
 
 
 def _across_documents(occurrences: DataFrame, key: str) -> DataFrame:
@@ -112,7 +115,7 @@ def _across_documents(occurrences: DataFrame, key: str) -> DataFrame:
     return join_groups(occurrences, shared, key, "doc_id").withColumn("first_document", F.expr("doc_id = least"))
 
 
-def _equal_windows(texts: DataFrame, min_words: int) -> DataFrame:
+def _equal_windows(texts: DataFrame, anchored: DataFrame, min_words: int) -> DataFrame:
     """The runs of ``min_words`` words that several documents have, with the columns of ``_similar_paragraphs``.
 
     Listing every window would shuffle more than the corpus. Instead, each window is represented by the least hash
@@ -120,12 +123,6 @@ def _equal_windows(texts: DataFrame, min_words: int) -> DataFrame:
     windows have equal anchors, so only stretches with a shared anchor matter. Equal stretches are settled whole,
     and the windows of the others are compared one by one.
     """
-    place = ["doc_id", "version", "first_word", "n_words"]
-
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches):
-            anchors = _window_anchors(split_words(batch["text"]).hashes, min_words)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "anchors": anchors.where(_changes(anchors)).to_lists()})
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches):
@@ -135,28 +132,23 @@ def _equal_windows(texts: DataFrame, min_words: int) -> DataFrame:
             bounds = np.append(np.flatnonzero(_changes(anchors)), len(starts))
             shared = np.flatnonzero(np.isin(anchors.values[bounds[:-1]], batch["anchors"].flatten().to_numpy()))
             windows = Ragged(run_hasher(words.values)(starts, min_words).view(np.int64), bounds).take(shared)
-            rows = anchors.owners[bounds[shared]]
-            columns = {name: batch[name].take(rows) for name in ("doc_id", "version")} | {
-                "first_word": starts[bounds[shared]] - words.bounds[rows],
-                "n_words": windows.lengths + min_words - 1,
-                "windows": windows.to_lists(),
-            }
-            yield pa.record_batch(columns)
-
-    anchored = settle(texts.drop("version").mapInArrow(anchor, "doc_id long, anchors array<long>"))
+            places = _places(batch, words, starts[bounds[shared]], windows.lengths + min_words - 1)
+            yield pa.record_batch(places | {"windows": windows.to_lists()})
+
     hits = _across_documents(anchored.select("doc_id", F.explode("anchors").alias("anchor")), "anchor")
     suspects = settle(hits.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     sources = texts.join(broadcast_if_few(suspects.select("doc_id")), "doc_id", "left_semi").join(suspects, "doc_id")
-    spelled = sources.mapInArrow(spell_out, ", ".join(f"{name} long" for name in place) + ", windows array<long>")
+    spelled = sources.mapInArrow(spell_out, f"{_PLACE_COLUMNS}, windows array<long>")
     stretches = settle(spelled.withColumn("stretch", F.xxhash64("windows")))
 
-    whole = settle(_across_documents(stretches.drop("windows"), "stretch").select(*place, "first_document"))
-    rest = stretches.join(whole.where("NOT first_document"), place, "left_anti")
-    windows = rest.selectExpr("doc_id", "version", "first_word", "posexplode(windows) AS (step, window)").selectExpr(
-        "doc_id", "version", "first_word + step AS first_word", "window"
-    )
-    single = _across_documents(windows, "window").withColumn("n_words", F.lit(min_words).cast("long"))
-    return whole.unionByName(single.select(*place, "first_document"))
+    whole = settle(_across_documents(stretches.drop("windows"), "stretch").select(*_PLACE, "first_document"))
+    rest = stretches.join(whole.where("NOT first_document"), _PLACE, "left_anti")
+    steps = rest.selectExpr(*_PLACE, "posexplode(windows) AS (step, window)")
+    equal = _across_documents(steps.selectExpr("doc_id", "version", "first_word + step AS start", "window"), "window")
+    # Windows that start in the same block of ``min_words`` words overlap, so they make one span.
+    blocks = equal.groupBy("doc_id", "version", "first_document", F.expr(f"start div {min_words}"))
+    spans = blocks.agg(F.min("start").alias("first_word"), F.expr(f"max(start) - min(start) + {min_words} AS n_words"))
+    return whole.unionByName(spans.select(*whole.columns))
 
 
 def _window_anchors(words: Ragged, min_words: int) -> Ragged:

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import Ragged, bounds_of, ranges, rebatched, small_batches
+from wardline.llm.arrays import BATCH_BYTES, Ragged, bounds_of, ranges, rebatched, small_batches
 from wardline.llm.bpe import ByteBpe
 
+# Each distinct pre-token of a batch is merged once, so large batches pay.
+_BATCH_BYTES = 4 * BATCH_BYTES
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -23,7 +25,8 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.concatenate([tokenizer.count(texts[part]) for part in small_batches(texts)]))
+            counts = [tokenizer.count(texts[part]) for part in small_batches(texts, _BATCH_BYTES)]
+            yield pa.array(np.concatenate(counts))
 
     return docs.withColumn("n_tokens", token_count("text"))
 
@@ -39,7 +42,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: ByteBpe, capacity: int, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches):
+        for batch in rebatched(batches, _BATCH_BYTES):
             encoded = tokenizer.encode(batch["text"])
             ids, sizes = np.insert(encoded.values, encoded.bounds[1:], end_id).astype("<u4"), encoded.lengths + 1
             pieces = ranges(np.zeros_like(sizes), -(-sizes // capacity))
