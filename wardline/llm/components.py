@@ -23,11 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     a chain takes only a logarithmic number of rounds. Every round is checkpointed.
     """
     pointers = links.select(F.greatest(*links.columns).cast("long"), F.least(*links.columns).cast("long"))
-    # Contracting first leaves any node at most one link downwards per batch, however many it had.
+    # Contracting first leaves any node at most one link downwards per task, however many it had.
     pointers = _contracted(pointers.toDF("node", "component").where("node != component"))
     while True:
-        # Ordered, the links of a node are contracted together, but for the one node at the edge of a batch.
-        stars = settle(_contracted(pointers.repartition("node").sortWithinPartitions("node")))
+        stars = settle(_contracted(pointers.repartition("node")))
         ends = stars.selectExpr("stack(2, node, component, component, bigint(NULL)) AS (component, lower)")
         degrees = ends.groupBy("component").agg(F.min("lower").alias("lower"), F.count("*").alias("members"))
         # In a forest of stars, a node with a lower neighbour has no other link.
@@ -53,7 +52,8 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _contracted(pointers: DataFrame) -> DataFrame:
-    return pointers.mapInArrow(_contract, "node long, component long")
+    # In order, a node's links are contracted together, and a task that runs again gives the same stars.
+    return pointers.sortWithinPartitions("node", "component").mapInArrow(_contract, "node long, component long")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
