@@ -99,7 +99,7 @@ def test_no_rows(spark):
 
 
 def test_beyond_the_broadcast_bound_the_result_is_the_same(spark, monkeypatch):
-    monkeypatch.setattr("wardline.llm.frames.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("wardline.operators.joins.MAX_BROADCAST_ROWS", 0)
     texts = [" ".join(edited(prose(100, n // 2), {50}, n)) for n in range(6)]
     assert values(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, 2, 4]
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from wardline.session import materialize, temporarily
 from wardline.sources.files import Folder
 
-# The most rows, of a few short columns each, that are sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
 # A key with more rows than this is joined in pieces of this size.
 PIECE_ROWS = 2_000
 # Only so many of the largest keys are split. Any other holds less than one row in so many.
@@ -32,14 +30,6 @@ def settle(rows: DataFrame) -> DataFrame:
     return settled.coalesce(max(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
 
 
-def broadcast_if_few(settled: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few, so that the texts joined to them stay where they are.
-
-    Above the bound they are joined by a shuffle, with the same result.
-    """
-    return F.broadcast(settled) if settled.count() <= MAX_BROADCAST_ROWS else settled.hint("merge")
-
-
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
