@@ -38,7 +38,8 @@ def _with_empty_files(found: DataFrame) -> DataFrame:
     if len(listing) == found.count():
         return found
     # The listing, which Spark holds anyway, becomes a table without leaving the JVM.
-    names, as_text = spark._jvm.java.util.Arrays.asList(listing), spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     path = "regexp_replace(url_decode(replace(uri, '+', '%2B')), '^file:///', 'file:/') AS path"
     listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri").selectExpr(path)
     empty = listed.join(found, "path", "left_anti").selectExpr("path", "current_timestamp()", "0L", "X''")
