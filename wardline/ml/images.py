@@ -1,22 +1,24 @@
 """Radiographs as model input, the linear image model, and the evaluation of any image model's scores."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import sql
+from wardline.functions.binding import let, once
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.imaging import convnet, jpeg, pictures, png
-from wardline.jobs.decisions import IMAGE_PROBABILITY_COLUMNS, SCORE_ORDER, decided_image_scores, with_image_class
+from wardline.jobs.decisions import SCORE_ORDER, decided_image_scores, with_image_decision
 from wardline.jobs.radiographs import content_type
 from wardline.ml.datasets import labelled_images
 from wardline.ml.labels import class_counts, class_index, class_weights
@@ -37,7 +39,7 @@ METRICS_TABLE = "radiograph_metrics"
 MIN_SIDE = 64
 HEAD_SETTINGS = {"maxIter": 30, "regParam": 0.002}
 
-_SCORING_BATCH = 256
+_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -57,17 +59,18 @@ class ImageModel:
 
     def score(self, decoded: DataFrame) -> DataFrame:
         """Replace each ``thumbnail`` by class probabilities and the decision. A null thumbnail gives nulls."""
-        backbone, weights = self.backbone, np.array(self.weights)
+        if self.backbone == CONVNET:
+            logits = F.transform(_per_picture(partial(convnet.probabilities, np.array(self.weights))), log_probability)
+        else:
+            logits = let(_per_picture(pictures.fixed_features), self._linear_logits)
+        return with_image_decision(decoded.withColumn("logits", once(logits))).drop("thumbnail", "logits")
 
-        @F.arrow_udf("array<double>")
-        def predict(thumbnails: pa.Array) -> pa.Array:
-            distinct = thumbnails.dictionary_encode()
-            rows = _probabilities(backbone, weights, distinct.dictionary.to_pylist())
-            return pa.array(rows, pa.list_(pa.float64())).take(distinct.indices)
+    def _linear_logits(self, features: Column) -> Column:
+        def logit(weights: list[float]) -> Column:
+            products = F.zip_with(features, F.expr(f"array({sql.literals(weights[:-1])})"), lambda x, w: x * w)
+            return F.aggregate(products, F.lit(weights[-1]), lambda total, term: total + term)
 
-        columns = {name: F.get("thumbnail", index) for index, name in enumerate(IMAGE_PROBABILITY_COLUMNS)}
-        scored = decoded.withColumn("thumbnail", predict("thumbnail")).withColumns(columns)
-        return with_image_class(scored.drop("thumbnail"))
+        return F.array(*(logit(self.weights[place :: len(IMAGE_CLASSES)]) for place in range(len(IMAGE_CLASSES))))
 
 
 def decode_images(files: DataFrame) -> DataFrame:
@@ -98,16 +101,10 @@ def training_images(radiographs: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
 
 def train_head(registry: Registry, images: DataFrame, day: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit a class-weighted linear model on the train images of ``training_images``, publish it and score them all."""
-
-    @F.arrow_udf("array<double>")
-    def features(thumbnails: pa.Array) -> pa.Array:
-        rows = pictures.fixed_features(pictures.standardized(thumbnails.to_pylist()))
-        return pa.array(list(rows), pa.list_(pa.float64()))
-
     train = images.where("split = 'train'")
     weights = class_weights(class_counts(train, "class_target", IMAGE_CLASSES))
     examples = train.select(
-        array_to_vector(features("thumbnail")).alias("features"),
+        array_to_vector(_per_picture(pictures.fixed_features)).alias("features"),
         class_index("class_target", IMAGE_CLASSES),
         F.expr(sql.lookup(weights, "class_target")).alias("weight"),
     )
@@ -168,15 +165,22 @@ def evaluate_versions(store: Store, radiographs: DataFrame, scores: DataFrame) -
     return per_class
 
 
-def _probabilities(backbone: str, weights: np.ndarray, thumbnails: list[bytes]) -> Iterator[np.ndarray]:
-    for start in range(0, len(thumbnails), _SCORING_BATCH):
-        stack = pictures.standardized(thumbnails[start : start + _SCORING_BATCH])
-        if backbone == CONVNET:
-            yield from convnet.probabilities(weights, stack)
-        else:
-            layer = weights.reshape(-1, convnet.CLASSES)
-            # Summing row by row, unlike a matrix product, gives equal pictures equal bits in any batch.
-            yield from convnet.softmax((pictures.fixed_features(stack)[:, :, None] * layer[:-1]).sum(1) + layer[-1])
+def log_probability(probability: Column) -> Column:
+    """A logit that gives this probability back, and is finite even for 0."""
+    return F.log(F.greatest(probability, F.lit(1e-300)))
+
+
+def _per_picture(describe: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The row of numbers that ``describe`` gives for each standardised ``thumbnail``, or null without one."""
+
+    @F.arrow_udf("array<double>")
+    def described(thumbnails: pa.Array) -> pa.Array:
+        distinct = thumbnails.dictionary_encode()
+        batches = (distinct.dictionary[n : n + _BATCH] for n in range(0, len(distinct.dictionary), _BATCH))
+        rows = [row for batch in batches for row in describe(pictures.standardized(batch.to_pylist()))]
+        return pa.array(rows, pa.list_(pa.float64())).take(distinct.indices)
+
+    return described("thumbnail")
 
 
 ship_with_tasks(sys.modules[__name__], pictures, png, jpeg, convnet)

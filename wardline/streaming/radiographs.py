@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.jobs.decisions import COMPLETED, IMAGE_PROBABILITY_COLUMNS
 from wardline.jobs.serials import IMAGE_SCORE_IDS
-from wardline.ml.images import FAMILY, ImageModel, decode_images
+from wardline.ml.images import FAMILY, ImageModel, decode_images, log_probability
 from wardline.ml.registry import Registry
 from wardline.session import concurrently, materialize, use_all_cores
 from wardline.sources.store import Commit, Store
@@ -36,7 +36,7 @@ def classify_radiographs(
         results = materialize(model.score(decode_images(fresh)).withColumns(provenance))
         scores = IMAGE_SCORE_IDS.assign(commit, results.where(F.col("status") == COMPLETED), key, "score_id")
         # Log-probabilities are logits, which lets every job on raw image scores read this table.
-        logits = F.array(*(F.log(F.greatest(name, F.lit(1e-300))) for name in IMAGE_PROBABILITY_COLUMNS))
+        logits = F.array(*(log_probability(F.col(name)) for name in IMAGE_PROBABILITY_COLUMNS))
         concurrently(
             store.spark,
             lambda: commit.append(IMAGE_SCORES_TABLE, conform(scores.withColumn("logits", logits), IMAGE_SCORES_TABLE)),
