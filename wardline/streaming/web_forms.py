@@ -109,20 +109,15 @@ def _responses(loaded: Loaded) -> DataFrame:
     refused = loaded.rejects.selectExpr(
         "correlation_id", "ingested_at AS received_at", "'rejected' AS status", "reject_reasons AS reasons"
     )
-    accepted = loaded.admissions.selectExpr(
-        f"{RUN_OF_ROW} AS correlation_id",
-        "ingested_at AS received_at",
-        "admission_id",
-        "paciente_pseudo_id AS pseudo_id",
-        "hora_envio",
-        "cast(array() AS array<string>) AS reasons",
-    )
     if loaded.scores is None:
-        unscored = F.lit(None).cast("string")
-        accepted = accepted.withColumns({"status": F.lit(COMPLETED), "triage_class": unscored, "disease": unscored})
+        results = [f"'{COMPLETED}' AS status", "string(NULL) AS triage_class", "string(NULL) AS disease"]
+        own = [f"{RUN_OF_ROW} AS correlation_id", "paciente_pseudo_id AS pseudo_id", "hora_envio", *results]
     else:
-        results = loaded.scores.select("admission_id", "status", "triage_class", "disease")
-        accepted = accepted.join(results, "admission_id")
+        results = ["status", "triage_class", "disease"]
+        own = ["correlation_id", "patient_pseudo_id AS pseudo_id", "ficha_snapshot.hora_envio", *results]
+    accepted = (loaded.admissions if loaded.scores is None else loaded.scores).selectExpr(
+        *own, "ingested_at AS received_at", "admission_id", "cast(array() AS array<string>) AS reasons"
+    )
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
