@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from inspect import signature
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -161,7 +162,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made plan over a folder of tables."""
-    return plan_named(args.name)(spark, args.data)
+    chosen = plan_named(args.name)
+    folders = {name: folder for name, folder in (("store_dir", args.store), ("models_dir", args.models)) if folder}
+    if unused := folders.keys() - signature(chosen).parameters.keys():
+        raise ValueError(f"{args.name} takes no {' or '.join(sorted(unused))}")
+    return chosen(spark, args.data, **folders)
 
 
 def show(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -263,7 +268,10 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=_STREAMS)
     option("--every", type=float, metavar="SECONDS", help="keep running, with a batch so often")
     catalog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in sorted(all_plans().items()))
-    add(plan, "data", output, epilog=catalog)("name", help="one of the plans below")
+    option = add(plan, "data", output, epilog=catalog)
+    option("name", help="one of the plans below")
+    option("--store", help="write into this store, not a new one in the shared folder")
+    option("--models", help="publish to this registry, or use its current models")
     option = add(show, "store", output)
     option("table", nargs="?")
     option("--where", default="true", help="a Spark SQL condition")
