@@ -57,11 +57,12 @@ def test_seats_equal_handing_them_out_one_by_one(spark):
     assert values(sainte_lague(parties, ["election"], "party"), "election", "party", "seats") == expected
 
 
-def test_the_drawn_words_are_those_allotted_however_the_rows_lie(spark, like_a_cluster):
+def test_the_drawn_words_are_those_allotted_however_the_rows_lie(spark, like_a_cluster, monkeypatch):
     docs = documents(spark, varied_documents(1500, ["hot"] * 8 + ["small", "unnamed", None]))
     mix = Mix({"hot": 3, "small": 1, None: 0.5}, share=0.9, max_epochs=3, shard_words=1000)
     mixed = mix_sources(docs, mix)
     assert largest_task_share(mixed) < 0.35
+    monkeypatch.setattr("wardline.llm.frames.MAX_BROADCAST_ROWS", 0)
     drawn = Counter()
     for row in records(draw_mix(docs.repartition(5, "text"), mix)):
         assert row["n_chars"] == len(row["text"]) and row["source"] != "unnamed"

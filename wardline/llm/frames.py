@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.joins import MAX_BROADCAST_ROWS
 from wardline.session import materialize, temporarily
 from wardline.sources.files import Folder
 
@@ -46,6 +47,13 @@ def join_groups(
     return dealt.drop("_pieces").join(copied.drop("_pieces"), [key, "_salt"], how).drop("_salt")
 
 
+def join_few_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Like ``join_groups``, for checkpointed groups that are usually few enough to leave the rows in place."""
+    if groups.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key, how)
+    return join_groups(rows, groups, key, spread_by, how)
+
+
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     """Add working columns and give the caller's own columns neutral names, so that no name can clash."""
     return rows.select("*", *working.values()).toDF(*_neutral_names(rows), *working)

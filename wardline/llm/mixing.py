@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import DEFAULT_SEED, random_bits
-from wardline.llm.frames import join_groups, put_back, set_aside, settle, with_text
+from wardline.llm.frames import join_few_groups, put_back, set_aside, settle, with_text
 from wardline.llm.words import SPACE_PATTERN, WORD_PATTERN
 from wardline.operators.groups import with_group_aggregates
-from wardline.operators.joins import MAX_BROADCAST_ROWS
 from wardline.operators.ordering import with_running_sums
 
 MIX_COLUMNS = ("size", "source_size", "target", "taken", "copies", "excerpt_start", "excerpt_words")
@@ -158,11 +157,7 @@ def _weighted(sizes: DataFrame, mix: Mix) -> DataFrame:
 
 def _in_shards(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each row the figures of its source and a seeded ``shard`` of it."""
-    if sources.count() <= MAX_BROADCAST_ROWS:
-        joined = rows.join(F.broadcast(sources), "origin")
-    else:
-        joined = join_groups(rows, sources, "origin", "draw")
-    return joined.withColumn("shard", F.pmod("draw", "shards"))
+    return join_few_groups(rows, sources, "origin", "draw").withColumn("shard", F.pmod("draw", "shards"))
 
 
 def _shard_quotas(sharded: DataFrame, mix: Mix) -> DataFrame:

@@ -1,13 +1,15 @@
 """Near-duplicate embeddings, by a pivot-permutation index.
 
-A vector is described by its nearest pivots in order, and is posted to the inverted list of each. Vectors that share
-enough pivots are candidates, and the exact cosine decides. See Amato and Savino, "Approximate Similarity Search in
-Metric Spaces Using Inverted Files" (2008).
+A vector is described by its nearest pivots in order, and is posted to the inverted lists of the first few. Vectors in
+one list that share enough pivots are candidates, and the exact cosine decides. The lists hold only the descriptions;
+a vector itself travels only to those lists in which it has a candidate. See Amato and Savino, "Approximate
+Similarity Search in Metric Spaces Using Inverted Files" (2008).
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,32 +19,44 @@ from pyspark.sql import functions as F
 from wardline.functions.draws import DEFAULT_SEED, random_bits
 from wardline.llm.arrays import Ragged, bounds_of, ranges
 from wardline.llm.components import as_stars, connected_components
-from wardline.llm.frames import join_groups, settle
+from wardline.llm.frames import join_few_groups, join_groups, settle
 
 # Pivots are kept this many link angles apart. Closer ones would send the two ends of a link to different lists.
 _PIVOT_SPACING = 2.5
 # The most pairs that a task looks at in one step.
 _PRODUCTS_AT_ONCE = 2**21
+# A pivot's number takes two bytes.
+_MAX_PIVOTS = 2**16
+# Candidates may share this many fewer pivots than the worst of so many trial links.
+_TRIAL_MARGIN, _TRIALS = 2, 2000
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Links vectors with a cosine of at least ``min_cosine`` that share ``min_shared`` of their ``nearest`` pivots.
+    """Links vectors with a cosine of at least ``min_cosine``, described by their ``nearest`` pivots in ``lists`` lists.
 
-    The pivots are a seeded sample of ``pivots_per_root`` times the square root of the number of distinct vectors,
-    which holds at most ``max_pivot_values`` numbers. Every vector is indexed. A list longer than ``block_rows`` is
-    cut into blocks, and each pair of blocks is a task's unit of work, so that a long list loses no link.
+    The index is fitted on a seeded sample of ``pivots_per_root`` times the square root of the number of distinct
+    vectors, which holds at most ``max_pivot_values`` numbers. The sample gives the pivots, and how many of them the
+    ends of a link are sure to share. Every vector is indexed. A list longer than ``block_rows`` is cut into blocks,
+    and each pair of blocks is a task's unit of work, so that a long list loses no link.
     """
 
     min_cosine: float = 0.93
-    nearest: int = 12
-    min_shared: int = 2
+    nearest: int = 32
+    lists: int = 8
     pivots_per_root: int = 4
     max_pivot_values: int = 2**23
     block_rows: int = 8192
     seed: int = DEFAULT_SEED
 
 
+class _Pivots(NamedTuple):
+    """The pivots for the vectors of one length, and how many of them a candidate pair shares."""
+
+    points: np.ndarray
+    min_shared: int
+
+
 def find_similar_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
     """For each row: ``vec_id``, ``n_links`` to other rows, ``component_id`` and ``kept``.
 
@@ -59,12 +73,7 @@ def find_similar_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex()) -
     usable = rows.where("identity IS NOT NULL")
     distinct = usable.groupBy("identity").agg(*representative, F.count("*").alias("members"))
     distinct = settle(distinct.withColumn("entry", F.monotonically_increasing_id()))
-
-    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, key[0]["pivot"].as_py(), key[1].as_py(), key[2].as_py(), index)
-
-    tiles = _tiles(_with_nearest_pivots(distinct, index), index).groupBy("list", "low", "high")
-    found = settle(tiles.applyInArrow(compare, "entry long, partners long, node long, root long"))
+    found = settle(_links(distinct, index))
     partners = found.groupBy("entry").agg(F.sum("partners").alias("partners"))
     counted = distinct.join(partners, "entry", "left").select("identity", "node", "members", "partners")
     # A row that takes no part gets a key of its own, so that such rows do not all meet in one task.
@@ -117,58 +126,112 @@ def _with_identity(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("identity", F.expr(f"if({usable}, unhex({halves}), NULL)"))
 
 
-def _with_nearest_pivots(distinct: DataFrame, index: PivotIndex) -> DataFrame:
+def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
+    """For each tile and linked ``entry`` in it: its number of ``partners`` there, and the ``root`` they lead to."""
+    fitted = _fit(distinct, index)
+    points = distinct.sparkSession.sparkContext.broadcast({length: one.points for length, one in fitted.items()})
+    min_shared = {length: one.min_shared for length, one in fitted.items()}
+
+    @F.arrow_udf("array<short>")
+    def describe(vectors: pa.Array) -> pa.Array:
+        # Vectors of a length that the sample lacks all share one list.
+        nearest = np.full((len(vectors), index.nearest), -1)
+        nearest[:, 0] = 0
+        for positions, units in _by_length(vectors):
+            if units.shape[1] in points.value:
+                order = _nearest_first(units, points.value[units.shape[1]], index.nearest)
+                nearest[positions, : order.shape[1]] = order
+        return Ragged(nearest[nearest >= 0].astype(np.int16), bounds_of((nearest >= 0).sum(axis=1))).to_lists()
+
+    def candidates(key: tuple[pa.Scalar, ...], tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        _, length, pivot, low, high = (part.as_py() for part in key)
+        return _candidates(tile, pivot, low, high, min_shared.get(length, 1), index.lists)
+
+    def retrieve(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        wanted = np.zeros(tile.num_rows, bool)
+        for ones, others, _ in candidates(key, tile):
+            wanted[ones] = wanted[others] = True
+        return tile.select(["entry", "pivot", "pivots"]).filter(wanted)
+
+    def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return _verified(tile, candidates(key, tile), index.min_cosine)
+
+    vectors = distinct.selectExpr("entry", "node", "members AS copies", "label", "size(vector) AS length", "vector")
+    described = settle(vectors.select("entry", "label", "length", describe("vector").alias("pivots")))
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
+    retrieved = _tiles(postings, index).applyInArrow(retrieve, "entry long, pivot short, pivots array<short>")
+    tiles = _tiles(settle(retrieved.distinct()).join(vectors, "entry"), index)
+    return tiles.applyInArrow(verify, "entry long, partners long, node long, root long")
+
+
+def _fit(distinct: DataFrame, index: PivotIndex) -> dict[int, _Pivots]:
     count, longest = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    size = min(math.ceil(index.pivots_per_root * math.sqrt(count)), index.max_pivot_values // longest)
+    size = min(math.ceil(index.pivots_per_root * math.sqrt(count)), index.max_pivot_values // longest, _MAX_PIVOTS)
     # The filter spares each task from keeping a whole sample of its own.
     draw = F.pmod(random_bits("identity", index.seed, "pivot"), F.lit(max(count, 1)))
     sample = distinct.where(draw < 2 * size).orderBy(draw, "identity").limit(size).select("vector").toArrow()
-    spaced = {units.shape[1]: _spaced(units, index) for _, units in _by_length(sample["vector"].combine_chunks())}
-    pivots = distinct.sparkSession.sparkContext.broadcast(spaced)
+    return {units.shape[1]: _fit_length(units, index) for _, units in _by_length(sample["vector"].combine_chunks())}
 
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        # Vectors of a length that the sample lacks all share one list.
-        nearest = np.full((len(vectors), index.nearest), -1, np.int32)
-        nearest[:, 0] = 0
-        for positions, units in _by_length(vectors):
-            if (points := pivots.value.get(units.shape[1])) is not None:
-                for part in _steps(len(units), len(points)):
-                    order = _nearest_first(units[part].astype(np.float32) @ points.T, index.nearest)
-                    nearest[positions[part], : order.shape[1]] = order
-        return Ragged(nearest[nearest >= 0], bounds_of((nearest >= 0).sum(axis=1))).to_lists()
 
-    return settle(distinct.drop("identity").withColumn("pivots", nearest_pivots("vector")))
+def _fit_length(sample: np.ndarray, index: PivotIndex) -> _Pivots:
+    """A trial link turns one sampled vector by the link angle towards another, as the data itself varies."""
+    points, random = _spaced(sample, index), np.random.default_rng(index.seed)
+    one, aside = sample[random.integers(len(sample), size=(2, _TRIALS))]
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    other = index.min_cosine * one + math.sqrt(1 - index.min_cosine**2) * aside
+    ends = [_nearest_first(end, points, index.nearest) for end in (one, other)]
+    shared = (ends[0][:, :, None] == ends[1][:, None, :]).sum(axis=(1, 2))
+    return _Pivots(points, max(int(shared.min()) - _TRIAL_MARGIN, 1))
 
 
-def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each vector once for each of its lists and each block of that list, as the pair ``low``, ``high`` of blocks."""
-    listed = described.withColumn("pivot", F.explode("pivots"))
-    postings = listed.withColumn("list", F.struct("label", F.size("vector").alias("length"), "pivot"))
-    lengths = postings.groupBy("list").agg(F.count("*").alias("members"))
+def _tiles(postings: DataFrame, index: PivotIndex) -> GroupedData:
+    """Each posting once for each block of its list, grouped by the list and the pair ``low``, ``high`` of blocks."""
+    listed = postings.withColumn("list", F.xxhash64("label", "length", "pivot"))
+    lengths = listed.groupBy("list").agg(F.count("*").alias("members"))
     crowded = settle(lengths.where(F.col("members") > index.block_rows))
     return (
-        join_groups(postings.withColumnRenamed("members", "copies"), crowded, "list", "entry", "left")
+        join_few_groups(listed, crowded, "list", "entry", "left")
         .withColumn("blocks", F.expr(f"ceil(coalesce(members, 1) / {index.block_rows})"))
         .withColumn("block", F.expr("pmod(xxhash64(entry), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("list", "low", "high", "block", "entry", "node", "copies", "pivots", "vector")
+        .selectExpr(*postings.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy("label", "length", "pivot", "low", "high")
     )
 
 
-def _links_in_tile(tile: pa.Table, pivot: int, low: int, high: int, index: PivotIndex) -> pa.Table:
-    """For each linked vector of a tile: its number of ``partners`` there, and the ``root`` that they lead to."""
-    block, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-    pivots, units = _matrix(tile["pivots"]), _units(_matrix(tile["vector"]))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    partners, stars = np.zeros(tile.num_rows, np.int64), []
-    for part, candidates in _candidates(pivots[left], pivots[right], pivot, min(index.min_shared, pivots.shape[1])):
+def _candidates(
+    tile: pa.Table, pivot: int, low: int, high: int, min_shared: int, lists: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some rows of the low block at a time, rows of the high block, and a matrix of which pairs are candidates.
+
+    The shared pivots are counted through inverted lists of the high block. A pair that is posted to several lists
+    is a candidate only in that of the lowest pivot.
+    """
+    block, pivots = tile["block"].to_numpy(), _matrix(tile["pivots"])
+    left, right, width = np.flatnonzero(block == low), np.flatnonzero(block == high), pivots.shape[1]
+    order = np.argsort(pivots[right], axis=None)
+    listed, (listed_rows, listed_ranks) = pivots[right].ravel()[order], np.divmod(order, width)
+    for part in _steps(len(left), len(listed)):
+        wanted, shape = pivots[left[part]].ravel(), (len(left[part]), len(right))
+        start = np.searchsorted(listed, wanted)
+        matches = ranges(start, np.searchsorted(listed, wanted, "right") - start)
+        (rows, ranks), at = np.divmod(matches.owners, width), matches.values
+        pairs = rows * len(right) + listed_rows[at]
+        shared = np.bincount(pairs, minlength=math.prod(shape))
+        shared[pairs[(ranks < lists) & (listed_ranks[at] < lists) & (listed[at] < pivot)]] = 0
+        chosen = shared.reshape(shape) >= min_shared
         if low == high:
-            candidates = np.triu(candidates, part.start + 1)
-        has_left, has_right = candidates.any(axis=1), candidates.any(axis=0)
-        ones, others = left[part][has_left], right[has_right]
-        linked = candidates[has_left][:, has_right] & (units[ones] @ units[others].T >= index.min_cosine)
+            chosen = np.triu(chosen, part.start + 1)
+        has_left, has_right = chosen.any(axis=1), chosen.any(axis=0)
+        yield left[part][has_left], right[has_right], chosen[has_left][:, has_right]
+
+
+def _verified(tile: pa.Table, candidates: Iterator[tuple[np.ndarray, ...]], min_cosine: float) -> pa.Table:
+    nodes, copies, units = tile["node"].to_numpy(), tile["copies"].to_numpy(), _units(_matrix(tile["vector"]))
+    partners, stars = np.zeros(tile.num_rows, np.int64), [np.zeros((2, 0), np.int64)]
+    for ones, others, chosen in candidates:
+        linked = chosen & (units[ones] @ units[others].T >= min_cosine)
         partners[ones] += linked @ copies[others]
         partners[others] += copies[ones] @ linked
         at_one, at_other = np.nonzero(linked)
@@ -180,24 +243,6 @@ def _links_in_tile(tile: pa.Table, pivot: int, low: int, high: int, index: Pivot
     return pa.table(columns).filter(partners > 0)
 
 
-def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, least: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """For some left rows at a time, the pairs that share at ``least`` so many pivots, of which ``pivot`` is the lowest.
-
-    So every pair belongs to one list only. The counts come from inverted lists of the right rows' other pivots.
-    """
-    order = np.argsort(right, axis=None)
-    order = order[right.ravel()[order] != pivot]
-    listed, listed_rows = right.ravel()[order], order // right.shape[1]
-    for part in _steps(len(left), right.size):
-        wanted, shape = left[part].ravel(), (len(left[part]), len(right))
-        start = np.searchsorted(listed, wanted)
-        matches = ranges(start, np.searchsorted(listed, wanted, "right") - start)
-        pairs = matches.owners // left.shape[1] * len(right) + listed_rows[matches.values]
-        shared = 1 + np.bincount(pairs, minlength=math.prod(shape))
-        shared[pairs[listed[matches.values] < pivot]] = 0
-        yield part, shared.reshape(shape) >= least
-
-
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
@@ -226,12 +271,16 @@ def _spaced(sample: np.ndarray, index: PivotIndex) -> np.ndarray:
     return points[~np.concatenate(crowded)]
 
 
-def _nearest_first(similarities: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, similarities.shape[1])
-    best = np.argpartition(-similarities, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(best, np.argsort(-np.take_along_axis(similarities, best, axis=1), axis=1), axis=1)
+def _nearest_first(units: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each vector's ``count`` nearest points, in order."""
+    count, found = min(count, len(points)), []
+    for part in _steps(len(units), len(points)):
+        distances = -units[part].astype(np.float32) @ points.T
+        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        found.append(np.take_along_axis(best, np.take_along_axis(distances, best, axis=1).argsort(axis=1), axis=1))
+    return np.vstack(found)
 
 
 def _steps(rows: int, columns: int) -> list[slice]:
-    step = max(_PRODUCTS_AT_ONCE // columns, 1)
+    step = max(_PRODUCTS_AT_ONCE // max(columns, 1), 1)
     return [slice(start, start + step) for start in range(0, rows, step)]
