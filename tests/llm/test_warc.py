@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import data_folder
+from tests.llm.corpus import data_folder, plan_of
 from tests.support import records, run_sql, values
 from wardline.llm import warc
 from wardline.llm.queries import archived_pages, plain_sql
@@ -61,6 +61,7 @@ def test_foreign_archives_are_read_and_copied(spark, tmp_path):
     copied = warc.read_archives(warc.list_archives(spark, str(tmp_path / "out")))
     expected = [(f"<urn:{name}>", "one two", b"hello") for name in "xy"]
     assert values(copied, "record_id", "headers.Title", "data") == expected
+    assert "Broadcast" not in plan_of(copied.join(copied, "record_id"))
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark, tmp_path):

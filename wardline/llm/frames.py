@@ -21,13 +21,15 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and free the shuffle files that it took to compute them.
 
-    A wide step often leaves few rows. They are read back by as many tasks as their size is worth.
+    A wide step often leaves few rows. They are read back by as many tasks as their size is worth. Spark's estimate of
+    their size is dropped, so that it broadcasts them only after measuring them.
     """
     spark = rows.sparkSession
     with temporarily(spark, _FREE_SHUFFLE_FILES):
         # A DataFrame reads that setting when it is made.
-        settled = materialize(rows.select("*"))
-    size = Folder(spark, settled._jdf.logicalPlan().rdd().getCheckpointFile().get()).size(".")
+        stored = materialize(rows.select("*"))._jdf.logicalPlan()
+    size = Folder(spark, stored.rdd().getCheckpointFile().get()).size(".")
+    settled = DataFrame(spark._jsparkSession.internalCreateDataFrame(stored.rdd(), stored.schema(), False), spark)
     return settled.coalesce(max(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
 
 

@@ -140,7 +140,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return spread_in_order(archives.select("path"), "path").mapInArrow(read, CHUNK_SCHEMA)
+    # Unless settled, the short list of paths would make Spark take the chunks for few, and broadcast them in a join.
+    return spread_in_order(settle(archives.select("path")), "path").mapInArrow(read, CHUNK_SCHEMA)
 
 
 def describe_records(chunks: DataFrame) -> DataFrame:
