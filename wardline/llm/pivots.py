@@ -20,11 +20,13 @@ from wardline.functions.draws import DEFAULT_SEED, random_bits
 from wardline.llm.arrays import Ragged, bounds_of, ranges
 from wardline.llm.components import as_stars, connected_components
 from wardline.llm.frames import join_few_groups, join_groups, settle
+from wardline.session import shuffle_width
 
 # Pivots are kept this many link angles apart. Closer ones would send the two ends of a link to different lists.
 _PIVOT_SPACING = 2.5
 # The most pairs that a task looks at in one step.
 _PRODUCTS_AT_ONCE = 2**21
+_MIN_BLOCK_ROWS = 256
 # A pivot's number takes two bytes.
 _MAX_PIVOTS = 2**16
 # Candidates may share this many fewer pivots than the worst of so many trial links.
@@ -37,8 +39,8 @@ class PivotIndex:
 
     The index is fitted on a seeded sample of ``pivots_per_root`` times the square root of the number of distinct
     vectors, which holds at most ``max_pivot_values`` numbers. The sample gives the pivots, and how many of them the
-    ends of a link are sure to share. Every vector is indexed. A list longer than ``block_rows`` is cut into blocks,
-    and each pair of blocks is a task's unit of work, so that a long list loses no link.
+    ends of a link are sure to share. Every vector is indexed. A list longer than ``block_rows``, or than half a
+    task's share, is cut into blocks. Each pair of blocks is a unit of work, so that a long list loses no link.
     """
 
     min_cosine: float = 0.93
@@ -128,7 +130,10 @@ def _with_identity(vectors: DataFrame) -> DataFrame:
 
 def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
     """For each tile and linked ``entry`` in it: its number of ``partners`` there, and the ``root`` they lead to."""
-    fitted = _fit(distinct, index)
+    count, longest = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    task_share = count * index.lists // shuffle_width(distinct.sparkSession)
+    block_rows = min(max(task_share // 2, _MIN_BLOCK_ROWS), index.block_rows)
+    fitted = _fit(distinct, count, longest, index)
     points = distinct.sparkSession.sparkContext.broadcast({length: one.points for length, one in fitted.items()})
     min_shared = {length: one.min_shared for length, one in fitted.items()}
 
@@ -159,13 +164,12 @@ def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
     vectors = distinct.selectExpr("entry", "node", "members AS copies", "label", "size(vector) AS length", "vector")
     described = settle(vectors.select("entry", "label", "length", describe("vector").alias("pivots")))
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
-    retrieved = _tiles(postings, index).applyInArrow(retrieve, "entry long, pivot short, pivots array<short>")
-    tiles = _tiles(settle(retrieved.distinct()).join(vectors, "entry"), index)
+    retrieved = _tiles(postings, block_rows).applyInArrow(retrieve, "entry long, pivot short, pivots array<short>")
+    tiles = _tiles(settle(retrieved.distinct()).join(vectors, "entry"), block_rows)
     return tiles.applyInArrow(verify, "entry long, partners long, node long, root long")
 
 
-def _fit(distinct: DataFrame, index: PivotIndex) -> dict[int, _Pivots]:
-    count, longest = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+def _fit(distinct: DataFrame, count: int, longest: int, index: PivotIndex) -> dict[int, _Pivots]:
     size = min(math.ceil(index.pivots_per_root * math.sqrt(count)), index.max_pivot_values // longest, _MAX_PIVOTS)
     # The filter spares each task from keeping a whole sample of its own.
     draw = F.pmod(random_bits("identity", index.seed, "pivot"), F.lit(max(count, 1)))
@@ -185,14 +189,14 @@ def _fit_length(sample: np.ndarray, index: PivotIndex) -> _Pivots:
     return _Pivots(points, max(int(shared.min()) - _TRIAL_MARGIN, 1))
 
 
-def _tiles(postings: DataFrame, index: PivotIndex) -> GroupedData:
+def _tiles(postings: DataFrame, block_rows: int) -> GroupedData:
     """Each posting once for each block of its list, grouped by the list and the pair ``low``, ``high`` of blocks."""
     listed = postings.withColumn("list", F.xxhash64("label", "length", "pivot"))
     lengths = listed.groupBy("list").agg(F.count("*").alias("members"))
-    crowded = settle(lengths.where(F.col("members") > index.block_rows))
+    crowded = settle(lengths.where(F.col("members") > block_rows))
     return (
         join_few_groups(listed, crowded, "list", "entry", "left")
-        .withColumn("blocks", F.expr(f"ceil(coalesce(members, 1) / {index.block_rows})"))
+        .withColumn("blocks", F.expr(f"ceil(coalesce(members, 1) / {block_rows})"))
         .withColumn("block", F.expr("pmod(xxhash64(entry), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .selectExpr(*postings.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
