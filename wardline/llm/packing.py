@@ -17,6 +17,9 @@ from wardline.session import shuffle_width
 
 DEFAULT_CAPACITY = 2048
 
+# Slices reach tasks by hash, so they must be much smaller than a task to even out.
+_SLICES_PER_TASK = 16
+
 
 class Placement(NamedTuple):
     """``pieces`` of one length, from ``first_rank`` on, go ``per_sequence`` at a time into consecutive sequences."""
@@ -47,7 +50,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
     """
     spark = pieces.sparkSession
     # A frequent length is ranked in many slices, each shifted by the size of those before it.
-    slice_number = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_width(spark)))
+    slice_number = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SLICES_PER_TASK * shuffle_width(spark)))
     sliced = set_aside(pieces, length=F.col("length"), slice=slice_number, order=F.struct("doc_id", "piece"))
     slices = settle(sliced.groupBy("length", "slice").count())
     if not slices.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
