@@ -79,7 +79,7 @@ def test_writers_of_different_tables_both_succeed(spark, store):
 
 @pytest.mark.parametrize("layout", [{}, {"format": "json", "partition_by": ["key"]}])
 def test_upserts_replace_by_key_in_few_folders_and_never_rewrite_the_table(spark, store, monkeypatch, layout):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
     bases = set()
     for rows in [[(1, "a"), (2, "b")], [(2, "c")], [(2, "d"), (3, "e")], [(3, None)], [(4, "f")]]:
         with store.commit() as commit:
@@ -91,6 +91,18 @@ def test_upserts_replace_by_key_in_few_folders_and_never_rewrite_the_table(spark
     assert len(store.folders("t")) == 3
 
 
+def test_many_appends_are_folded_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
+    counts = []
+    for number in range(20):
+        with store.commit() as commit:
+            commit.append("t", spark.range(number, number + 1, numPartitions=1))
+            commit.fold_appends()
+        counts.append(len(store.folders("t")))
+    assert max(counts) <= 6
+    assert values(store.read("t"), "id") == list(range(20))
+
+
 def test_a_read_is_a_snapshot(spark, store):
     with store.commit() as commit:
         commit.replace("t", pairs(spark, (1, "old")))

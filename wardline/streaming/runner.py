@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
 from wardline.session import materialize, temporarily
-from wardline.sources.store import Commit, Store
+from wardline.sources.store import Commit, ConcurrentCommitError, Store
 
 _STATE = "spark.sql.streaming.stateStore"
 _PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
@@ -60,6 +61,8 @@ def start(
             commit.set(progress, number)
 
         store.transact(apply_and_record)
+        with suppress(ConcurrentCommitError), store.commit() as commit:
+            commit.fold_appends()
 
     trigger = {"processingTime": clock.interval(every)} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_once)
