@@ -34,11 +34,13 @@ def paginate(
     _check_page_size(page_size)
     if page is not None and page < 1:
         raise ValueError(f"pages count from 1, not {page}")
-    numbered, total = number_rows(rows, order, "position")
-    pages = numbered.withColumns(
+    if page is None:
+        numbered, total = number_rows(rows, order, "position")
+    else:
+        numbered, total = take_page(rows, order, page_size, (page - 1) * page_size), rows.select(F.count("*")).scalar()
+    return numbered.withColumns(
         {"page": F.expr(f"(position - 1) div {page_size} + 1"), "total": F.lit(total).cast("bigint")}
     )
-    return pages if page is None else pages.where(F.col("page") == page)
 
 
 def _check_page_size(size: int) -> None:
