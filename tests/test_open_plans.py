@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import START, at, records, run_sql, values
+from tests.support import START, at, deliver, records, run_sql, values
 from wardline.jobs.daily import REPORT_COUNTS
 from wardline.plans.catalog import plan_named
 from wardline.plans.sql_files import read_sql
@@ -206,3 +206,11 @@ def test_plans_narrow_down_to_one_run_image_service_or_range(result, small_dir):
     items = sum(row["items"] for row in days if (row["service"], row["member"]) == ("api", "all"))
     ranged = result("service_quality_summary", since=since, until=until, service="api")
     assert set(columns(ranged, "window_date", "service", "items")) == {(since.date(), "api", items)}
+
+
+def test_the_sheet_export_lists_every_volume_of_a_long_history(spark, tmp_path):
+    for name, rows in (("patients", 1), ("admissions", 2500), ("form_scores", 0)):
+        deliver(tmp_path, name, *[{}] * rows)
+    files = plan_named("patient_sheet_export")(spark, str(tmp_path))
+    assert values(files, "volume", "admissions") == [(1, 1000), (2, 1000), (3, 500)]
+    assert len(set(values(files, "file"))) == len(set(values(files, "sha256"))) == 3

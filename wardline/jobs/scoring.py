@@ -36,7 +36,7 @@ AWAITING_PATIENT = "awaiting_patient_sync"
 
 # Score rows that are equal in these columns are attempts at one form.
 _FORM_KEY = ("patient_pseudo_id", "admission_id", "correlation_id")
-_OUTAGE_PARTS = 8
+_OUTAGE_PARTS, _MAX_FAILING_PARTS = 8, 64
 
 log = logging.getLogger(__name__)
 
@@ -75,21 +75,22 @@ def _score_apart(forms: DataFrame, scorer: Scorer, row_id: str) -> tuple[list[Da
     """The forms with the scorer's answer to each, a failure included, and those that an outage left without one.
 
     A batch on which the scorer raises is halved by its integer ``row_id`` until single forms are to blame. It counts
-    as an outage if the scorer raises without any form, or on ``_OUTAGE_PARTS`` parts while it answers none.
+    as an outage if the scorer raises without any form, or on ``_OUTAGE_PARTS`` parts while it answers none. Each
+    part costs a job, so the search also ends once ``_MAX_FAILING_PARTS`` fail, and those stay unanswered.
     """
-    answered, parts = [], [forms]
+    answered, blamed, parts = [], [], [forms]
     while True:
         outcomes = [(part, _try_scoring(part, scorer)) for part in parts]
         answered += [scored for _, scored in outcomes if scored is not None]
         failed = [part for part, scored in outcomes if scored is None]
-        if not failed or len(failed) == len(parts) >= _OUTAGE_PARTS:
-            return answered, failed
+        if not failed or len(failed) >= (_MAX_FAILING_PARTS if answered else _OUTAGE_PARTS):
+            return answered + blamed, failed
         if parts[0] is forms and _try_scoring(forms.limit(0), scorer) is None:
             return answered, failed
         parts = []
         for low, high in (part.agg(F.min(row_id), F.max(row_id)).first() for part in failed):
             if low == high:
-                answered.append(_without_result(forms.where(F.col(row_id) == low)))
+                blamed.append(_without_result(forms.where(F.col(row_id) == low)))
             else:
                 halves = (low, (low + high) // 2), ((low + high) // 2 + 1, high)
                 parts += [forms.where(F.col(row_id).between(*half)) for half in halves]

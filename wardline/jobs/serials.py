@@ -1,5 +1,6 @@
 """Gap-free id sequences. A counter is stored in the same commit as the rows that use it, so the two never part."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,8 +25,9 @@ class Serial:
         Without a stored counter the sequence continues after the table's highest number.
         """
         last = commit.value(self._counter)
-        if last is None and commit.store.has(self.table):
-            last = commit.store.read(self.table).selectExpr(f"max({self.number})").first()[0]
+        if not isinstance(last, int):
+            store = commit.store
+            last = store.has(self.table) and store.read(self.table).selectExpr(f"max({self.number})").first()[0]
         commit.set(self._counter, (last or 0) + count)
         return last or 0
 
@@ -36,7 +38,8 @@ class Serial:
 
     def forget(self, commit: Commit) -> None:
         """Drop the counter, after rows were added under ids of their own."""
-        commit.set(self._counter, None)
+        # A new mark each time, so that a writer who is taking numbers meanwhile has to start over.
+        commit.set(self._counter, f"unknown since {uuid.uuid4()}")
 
     @property
     def _counter(self) -> str:
