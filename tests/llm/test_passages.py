@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from random import Random
 
@@ -76,5 +77,13 @@ def test_cuts_null_ids_repeated_rows_and_clashing_columns(spark):
     assert values(cleaned, *columns) == values(expected.withColumn("spans", F.lit("mine")), *columns)
 
 
+def test_beyond_the_broadcast_bound_the_texts_are_shuffled_once_to_be_cut(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("wardline.operators.joins.MAX_BROADCAST_ROWS", 0)
+    texts = [" ".join(prose(60, seed)) for seed in (1, 1, 2)]
+    cleaned = repeated_passages(spark, data_folder(tmp_path, documents=document_table(texts)))
+    assert [row.text for row in sorted(cleaned.collect())] == [texts[0], "", texts[2]]
+    assert re.search(r"ReusedExchange \[[^]]*text", corpus.plan_of(cleaned))
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -47,13 +47,16 @@ def remove_repeated_passages(
     span = F.struct("first_word", "n_words", "first_document")
     found = settle(spans.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans")))
 
-    rows = set_aside(docs, doc_id=F.col("doc_id"), version=version, text=F.col("text"))
+    rows = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     affected = broadcast_if_few(found.select("doc_id"))
     unchanged = F.expr(f"cast(struct(text, 0, 0, array()) AS {_OUTCOME_TYPE})")
     rewritten = F.arrow_udf(_cut_batches, _OUTCOME_TYPE)("text", "spans")
-    clean = rows.join(affected, "doc_id", "left_anti").withColumn("outcome", unchanged)
-    touched = rows.join(affected, "doc_id", "left_semi").join(found, ["doc_id", "version"], "left")
-    both = clean.unionByName(touched.withColumn("outcome", rewritten).drop("spans"))
+    # With equal inputs, the two joins share one shuffle of the texts if they need any.
+    named = rows.where("doc_id IS NOT NULL")
+    clean = named.join(affected, "doc_id", "left_anti").unionByName(rows.where("doc_id IS NULL"))
+    versioned = named.join(affected, "doc_id", "left_semi").withColumn("version", version)
+    touched = versioned.join(found, ["doc_id", "version"], "left").withColumn("outcome", rewritten)
+    both = clean.withColumn("outcome", unchanged).unionByName(touched.drop("version", "spans"))
     results = put_back(both, docs, [f"outcome.{name}" for name in both.schema["outcome"].dataType.names])
     return with_text(results, F.col("text"))
 
