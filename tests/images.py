@@ -1,4 +1,4 @@
-"""A plain PNG writer for test pictures."""
+"""Plain PNG and JPEG writers for test pictures."""
 
 import struct
 import zlib
@@ -26,3 +26,27 @@ def png_of_lines(width, height, step, raw):
     chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(raw, 1), b"IEND")
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+
+
+def jpeg_of_blocks(levels, depth):
+    """A grey JPEG file of ``depth`` bits per sample, with one flat 8x8 block per level side by side."""
+
+    def segment(marker, data):
+        return struct.pack(">BBH", 0xFF, marker, len(data) + 2) + data
+
+    bits = ""
+    for step in (8 * np.diff(levels, prepend=2 ** (depth - 1))).tolist():
+        size = abs(step).bit_length()
+        value = f"{step if step > 0 else step + 2**size - 1:0{size}b}" if size else ""
+        bits += f"{size:05b}{value}0"
+    bits += "1" * (-len(bits) % 8)
+    # Every size of a step has a code of five bits, and the end of a block is the only other symbol.
+    codes = bytes([0x00, 0, 0, 0, 0, 16, *[0] * 11, *range(16), 0x10, 1, *[0] * 15, 0])
+    segments = (
+        segment(0xDB, bytes([0, *[1] * 64])),
+        segment(0xC1, struct.pack(">BHH", depth, 8, 8 * len(levels)) + bytes([1, 1, 0x11, 0])),
+        segment(0xC4, codes),
+        segment(0xDA, bytes([1, 1, 0, 0, 63, 0])),
+    )
+    scan = int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\x00")
+    return b"\xff\xd8" + b"".join(segments) + scan + b"\xff\xd9"

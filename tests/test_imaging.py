@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.images import png_file, png_of_lines
+from tests.images import jpeg_of_blocks, png_file, png_of_lines
 from wardline.imaging import convnet, jpeg, pictures, png
 
 # Java's numbers for its colour, transparent, grey, 16-bit grey, one-bit and palette image types.
@@ -118,3 +118,10 @@ def test_the_gradient_matches_numeric_differentiation():
     for index in [*range(0, 120, 9), *range(120, len(weights), 211), len(weights) - 1]:
         nudge = np.eye(1, len(weights), index)[0] * 1e-7
         assert slope[index] == pytest.approx((loss(weights + nudge) - loss(weights - nudge)) / 2e-7, abs=1e-6)
+
+
+@pytest.mark.parametrize("depth", [8, 12])
+def test_jpeg_samples_of_either_depth_give_the_same_grey_levels(whole_picture, depth):
+    grey = np.array([0, 255, 0, 128, 128, 37])
+    picture = whole_picture(jpeg_of_blocks(grey << (depth - 8), depth))
+    assert picture == pytest.approx(np.tile(grey.repeat(8), (8, 1)), abs=0.01)
