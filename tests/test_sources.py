@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import WEB_FORMS
-from tests.support import START, csv_file, records, table, values
+from tests.support import csv_file, records, table, values
 from wardline.functions.json_text import is_json_object
 from wardline.operators.validation import validate
 from wardline.sources import landing, web_forms
@@ -78,14 +78,6 @@ def test_a_landing_folder_gives_relative_keys_and_keeps_empty_files(spark, tmp_p
     ]
 
 
-def test_a_backfill_keeps_its_row_order_across_blocks(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
-    (tmp_path / "big.csv").write_bytes(csv_file(*({"edad": str(n), "dni": "X"} for n in range(999)), extra=["dni"]))
-    rows = landing.read_large_csv(spark, str(tmp_path / "big.csv"), "r1", START)
-    assert values(rows, "row_index", "edad") == [(n, str(n)) for n in range(999)]
-    assert set(values(rows, "dni")) == {"*"}
-
-
 def as_object(text):
     try:
         value = json.loads(text)

@@ -2,7 +2,6 @@
 
 import argparse
 import sys
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -25,6 +24,7 @@ from wardline.plans.catalog import all_plans, plan_named
 from wardline.rules.rulebook import DEFAULT_RULES, load_rules
 from wardline.session import build_session
 from wardline.sources import landing
+from wardline.sources.large_csv import LargeCsvFiles
 from wardline.sources.store import ConcurrentCommitError, Store
 from wardline.sources.synthetic import synthetic_forms
 from wardline.sources.tables import ADMISSIONS_TABLE, EVENTS_TABLE, PATIENTS_TABLE, SCHEMAS, SCORES_TABLE, stream_table
@@ -58,11 +58,10 @@ def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load and score one CSV file of any size, reading it in parallel."""
-    rules, store, now = load_rules(args.rules), Store(spark, args.store), _now()
-    run_id = f"run-{now:%Y%m%d}-{uuid.uuid4().hex[:8]}"
-    intake.ingest_rows(store, landing.read_large_csv(spark, args.file, run_id, now), rules, _scorer(spark, args))
-    return store.read(RUNS_TABLE).where(F.col("run_id") == run_id)
+    """Screen, load and score a CSV file of any size, or a folder of them, reading in parallel blocks."""
+    rules, source = load_rules(args.rules), LargeCsvFiles(spark, args.path)
+    summaries = intake.ingest_large_files(Store(spark, args.store), source, rules, _scorer(spark, args), _now())
+    return summaries.orderBy("file_key")
 
 
 def ingest_images(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -251,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(ingest, "landing store", ruled, scored, output)
     option("--prefix", default="patients/")
     option("--key", help="only the file with this path within the landing folder")
-    add(backfill, "file store", ruled, scored, output)
+    add(backfill, "path store", ruled, scored, output)
     add(ingest_images, "images store", ruled, output)
     option = add(patients, "store", output)
     option("--limit", type=int, default=50)

@@ -41,6 +41,11 @@ def cells(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside quotes, so that the record goes on in the next line."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
 def is_well_formed(text: Column, width: Column) -> Column:
     """Whether every quote closes and no record has more than ``width`` fields."""
     commas = F.greatest(width - 1, F.lit(0)).cast("string")

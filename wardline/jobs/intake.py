@@ -29,10 +29,14 @@ from wardline.operators.validation import split_valid, validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently, materialize
 from wardline.sources import landing
+from wardline.sources.large_csv import LargeCsvFiles
 from wardline.sources.store import Commit, Store
 from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE, SCORES_TABLE
 from wardline.vocabulary import ARRIVAL_ORDER, CONDITIONS_FIELD, ROW_KEY
 
+# What each record carries of its file.
+_ORIGIN = ("run_id", "file_key", "uploaded_at")
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -134,31 +138,64 @@ def ingest_files(
     """
     file_key = F.col("file_key")
     chosen = file_key == key if key else file_key.startswith(prefix) & file_key.endswith(".csv")
-    origin, facts = ("run_id", "file_key", "uploaded_at"), ("reason", "size_bytes", "content_hash", "leaks")
+    facts = F.struct("reason", "size_bytes", "content_hash", "leaks")
     measures = {"size_bytes": F.octet_length("content").cast("bigint"), "content_hash": landing.content_hash()}
 
-    def check(in_order: DataFrame) -> DataFrame:
-        return _check_csv_rows(rules, landing.split_cells(in_order))
-
     def load(commit: Commit) -> None:
-        fresh = commit.unseen(RUNS_TABLE, files.where(chosen), ["file_key"]).withColumn("run_id", uploads.run_id())
-        if now:
-            fresh = fresh.withColumn("uploaded_at", F.lit(now))
+        fresh = _new_runs(commit, files.where(chosen), now)
         screened = landing.screen(fresh).withColumns(measures | {"leaks": uploads.identifying_names()})
-        lines = landing.one_row_per_record(screened.withColumn("file", F.struct(*facts)), [*origin, "file"])
+        lines = landing.one_row_per_record(screened.withColumn("file", facts), [*_ORIGIN, "file"])
         # Each file is read and screened once. Its first row carries what is known of it as a whole.
         lines = materialize(lines.withColumn("file", F.expr("if(row_index > 0, NULL, file)")))
-        rows = lines.where("record IS NOT NULL").drop("file").withColumnsRenamed(landing.STAGED_NAMES)
-        loaded = load_forms(commit, rows, check, rules.name, scorer)
-        described = lines.where("file IS NOT NULL").select(*origin, "file.*")
-        verdicts = described.withColumnRenamed("uploaded_at", "started_at")
-        columns = verdicts.select("run_id", "started_at", F.explode("leaks").alias("column_name"))
-        close_runs(commit, [verdicts.drop("leaks"), *_tallies(loaded)], columns, scoring=scorer is not None)
+        described = lines.where("file IS NOT NULL").select(*_ORIGIN, "file.*")
+        _load_records(commit, described, lines.where("record IS NOT NULL").drop("file"), rules, scorer)
 
     store.transact(load)
     return store.read(RUNS_TABLE)
 
 
+def ingest_large_files(
+    store: Store,
+    source: LargeCsvFiles,
+    rules: EntityRules,
+    scorer: Scorer | None = rule_scorer,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Like ``ingest_files``, for a backfill of files of any size. Returns the summaries of these files' runs.
+
+    A run has no content hash, since only a task that read the whole file could compute one.
+    """
+
+    def load(commit: Commit) -> None:
+        fresh = materialize(_new_runs(commit, source.files, now))
+        described = fresh.select(*_ORIGIN, "reason", "size_bytes", uploads.identifying_names().alias("leaks"))
+        lines = source.records_of(fresh.where("accepted").select(*_ORIGIN, landing.field_places()))
+        _load_records(commit, described, lines, rules, scorer)
+
+    store.transact(load)
+    return store.read(RUNS_TABLE).join(source.files, "file_key", "left_semi")
+
+
+def _new_runs(commit: Commit, files: DataFrame, now: datetime | None) -> DataFrame:
+    """The files that no run has handled yet, each with its ``run_id``."""
+    fresh = commit.unseen(RUNS_TABLE, files, ["file_key"]).withColumn("run_id", uploads.run_id())
+    return fresh.withColumn("uploaded_at", F.lit(now)) if now else fresh
+
+
+def _load_records(
+    commit: Commit, files: DataFrame, lines: DataFrame, rules: EntityRules, scorer: Scorer | None
+) -> None:
+    """Load the unsplit records of screened files, and close a run for every file, refused or not."""
+
+    def check(in_order: DataFrame) -> DataFrame:
+        return _check_csv_rows(rules, landing.split_cells(in_order))
+
+    loaded = load_forms(commit, lines.withColumnsRenamed(landing.STAGED_NAMES), check, rules.name, scorer)
+    verdicts = files.withColumnRenamed("uploaded_at", "started_at")
+    columns = verdicts.select("run_id", "started_at", F.explode("leaks").alias("column_name"))
+    close_runs(commit, [verdicts.drop("leaks"), *_tallies(loaded)], columns, scoring=scorer is not None)
+
+
 def case_mix(rows: DataFrame, rules: EntityRules) -> DataFrame:
     """The staged forms that the rules accept, by urgency and suspected disease, without loading anything."""
     conditions = normalize.conditions(normalize.condition_items(F.col(CONDITIONS_FIELD)))

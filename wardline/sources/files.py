@@ -6,7 +6,7 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.session import materialize
@@ -19,6 +19,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/"))
 
 
+def unescaped_path(uri: str) -> Column:
+    """A column of the escaped URIs by which Spark names its input files, as the paths that ``list_tree`` gives."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:///", "file:/")
+
+
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The full ``path``, ``modified_at`` and ``size_bytes`` of the file ``root`` or of each below it. None is read."""
+    found = spark.read.load(literal_path(root), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true")
+    return _with_empty_files(found).drop("content").toDF("path", "modified_at", "size_bytes")
+
+
 def read_tree(spark: SparkSession, root: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
     """One row per file below ``root`` whose name matches: ``path`` (relative), ``modified_at`` and ``content``.
 
@@ -40,8 +51,8 @@ def _with_empty_files(found: DataFrame) -> DataFrame:
     # The listing, which Spark holds anyway, becomes a table without leaving the JVM.
     names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    path = "regexp_replace(url_decode(replace(uri, '+', '%2B')), '^file:///', 'file:/') AS path"
-    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri").selectExpr(path)
+    uris = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
+    listed = uris.select(unescaped_path("uri").alias("path"))
     empty = listed.join(found, "path", "left_anti").selectExpr("path", "current_timestamp()", "0L", "X''")
     return found.union(materialize(empty))
 

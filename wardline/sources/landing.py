@@ -1,16 +1,14 @@
 """The landing zone: uploaded CSV files, each with its own header, as rows of text cells."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import csv_text, sql
 from wardline.functions.cells import present
-from wardline.operators.ordering import number_rows
-from wardline.sources.files import literal_path, read_tree
-from wardline.vocabulary import FORM_FIELDS, IDENTIFYING_COLUMNS, NOTE_FIELD
+from wardline.sources.files import read_tree
+from wardline.vocabulary import FORM_FIELDS, NOTE_FIELD
 
 RECORD_FIELDS = (*FORM_FIELDS, NOTE_FIELD)
 # What a file's columns are called once its records are staged.
@@ -25,28 +23,6 @@ def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False)
     return read_tree(spark, root, streaming=streaming).toDF("file_key", "uploaded_at", "content")
 
 
-def read_large_csv(spark: SparkSession, path: str, run_id: str, received_at: datetime) -> DataFrame:
-    """One CSV file of any size in the shape of ``intake_rows``, read in parallel blocks by Spark's CSV source.
-
-    This is the way in for backfills that are too large to be one value. Fields must not hold line breaks.
-    """
-    lines = spark.read.csv(literal_path(path), header=True, escape='"')
-    cells = [
-        present(field).alias(field) if field in lines.columns else F.expr(f"string(NULL) AS {field}")
-        for field in ("pseudo_id", *RECORD_FIELDS)
-    ]
-    # Identifying cells are masked at once; the intake only needs to know that they were there.
-    cells += [F.when(F.col(n) != "", "*").alias(n) for n in lines.columns if n.lower() in IDENTIFYING_COLUMNS]
-    placed = lines.select(
-        F.lit(path).alias("source_file"),
-        F.lit(run_id).alias("run_id"),
-        F.lit(received_at).alias("received_at"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        *cells,
-    )
-    return number_rows(placed, ["place"], "row_index", after=-1).rows.drop("place")
-
-
 def content_hash() -> Column:
     """The SHA-256 of a file's ``content`` in lower-case hex."""
     return F.sha2("content", 256)
@@ -78,13 +54,18 @@ def screen(files: DataFrame) -> DataFrame:
     )
 
 
+def field_places(fields: Sequence[str] = RECORD_FIELDS) -> Column:
+    """The ``places`` of the fields in a file's ``header``, from 0. An absent field has -1."""
+    places = f"transform(array({sql.literals(fields)}), field -> int(array_position(header, field)) - 1)"
+    return F.expr(places).alias("places")
+
+
 def one_row_per_record(screened: DataFrame, carried: Sequence[str], fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """The ``carried`` columns of screened files with each ``record``, its ``row_index`` and the ``fields``' ``places``.
 
     A file without records, refused or not, keeps one row with a null record.
     """
-    places = F.expr(f"transform(array({sql.literals(fields)}), field -> int(array_position(header, field)) - 1)")
-    located = screened.select(*carried, "records", places.alias("places"))
+    located = screened.select(*carried, "records", field_places(fields))
     # The outer variant also keeps Spark from adding a size filter, which would screen each file a second time.
     exploded = located.select(*carried, "places", F.posexplode_outer("records").alias("row_index", "record"))
     return exploded.withColumn("row_index", F.col("row_index").cast("bigint"))
