@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wardline.llm.arrays import Ragged, rebatched
 from wardline.llm.frames import put_back, set_aside, settle
 from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
+from wardline.llm.picking import pick_rows
 from wardline.llm.similar_sets import group_similar_sets
 from wardline.llm.words import split_words
 from wardline.operators.groups import first_per_key
-from wardline.operators.joins import broadcast_if_few
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -43,8 +43,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
             yield pa.record_batch({"node": batch["node"], "shingles": Ragged(hashes.view(np.int64), bounds).to_lists()})
 
     def load_sets(nodes: DataFrame) -> DataFrame:
-        wanted = texts.join(broadcast_if_few(nodes), "node", "left_semi")
-        return wanted.mapInArrow(spell_out, "node long, shingles array<long>")
+        return pick_rows(texts, nodes).listed.mapInArrow(spell_out, "node long, shingles array<long>")
 
     sketches = settle(texts.mapInArrow(sketch, f"node long, {SKETCH_COLUMNS}"))
     groups = group_similar_sets(sketches, load_sets, minhash.min_percent)
@@ -61,6 +60,6 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     verdicts = find_near_duplicates(docs, minhash).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = settle(verdicts.where("NOT kept OR count > 1"))
     rows = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    single = rows.join(broadcast_if_few(affected), "doc_id", "left_anti")
-    repeated = rows.join(broadcast_if_few(affected.where("kept")), "doc_id", "left_semi")
+    single = pick_rows(rows, affected.select("doc_id")).others
+    repeated = pick_rows(rows, affected.where("kept").select("doc_id")).listed
     return put_back(single.unionByName(first_per_key(repeated, ["doc_id"], ["text"])), docs, [])
