@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from wardline.llm.arrays import BATCH_BYTES, BATCH_ROWS
 from wardline.llm.frames import join_groups, settle
+from wardline.llm.picking import pick_rows
 from wardline.llm.warc_format import Chunk, RecordWriter, read_chunks
-from wardline.operators.joins import broadcast_if_few
 from wardline.operators.ordering import spread_in_order
 from wardline.sources.files import Folder, literal_path
 
@@ -53,7 +53,7 @@ def pages_as_chunks(
     first = F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("members")
     repeated = settle(digests.groupBy("digest").agg(*first).where("members > 1"))
     revisits = settle(join_groups(digests, repeated, "digest", "page_id").where("page_id != original.page_id"))
-    responses = rows.join(broadcast_if_few(revisits.select("page_id", "digest")), ["page_id", "digest"], "left_anti")
+    responses = pick_rows(rows, revisits.select("page_id", "digest")).others
     records = responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
 
     is_revisit = F.col("original").isNotNull()
