@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from itertools import accumulate, pairwise, permutations
 from random import Random
 
 from pyspark.sql import functions as F
@@ -11,6 +12,58 @@ from wardline.llm.passages import remove_repeated_passages
 from wardline.llm.queries import repeated_passages
 
 
+def runs_of_lines(text):
+    """Where the lines of a text begin and end, and the runs of them that are compared."""
+    counts = [len(words_of(line)) for line in text.split("\n")]
+    lines = list(pairwise(accumulate(counts, initial=0)))
+    edges, end = sorted({edge for line in lines for edge in line}), sum(counts)
+    runs = {(start, next((stop for stop in edges if stop >= start + 50), end)) for start in edges}
+    runs.add((max((start for start in edges if start <= end - 50), default=0), end))
+    blocks = {0, end, *(edge for start, stop in lines if stop - start >= 50 for edge in (start, stop))}
+    runs.update(pairwise(sorted(blocks)), pairwise(sorted(blocks | {start for start, stop in lines if start == stop})))
+    return lines, [(start, stop) for start, stop in runs if stop - start >= 50]
+
+
+def grown(words, lines, seeds, partner):
+    """The positions of the words in the passages that grow from the seeds."""
+    known = corpus.shingles(partner)
+    shared = [n for n in range(len(words) - 4) if tuple(words[n : n + 5]) in known]
+    inside = [([n for n in shared if start <= n <= stop - 5], stop - start - 4) for start, stop in seeds]
+    cores = [(hits[0], hits[-1] + 5) for hits, count in inside if 4 * len(hits) >= 3 * count]
+    stretches = []
+    for start, stop in sorted([*cores, *((n, n + 5) for n in shared)]):
+        if stretches and start <= stretches[-1][1] + 5:
+            stretches[-1][1] = max(stretches[-1][1], stop)
+        else:
+            stretches.append([start, stop])
+    for start, stop in stretches:
+        start = next((a for a, b in lines if 0 < start - a <= 5 and start - a < b - start), start)
+        stop = next((b for a, b in lines if 0 < b - stop <= 5 and b - stop < stop - a), stop)
+        if stop - start >= 50 and any(start <= core < stop for core, _ in cores):
+            yield from range(start, stop)
+
+
+def near_copies(texts):
+    """For every two texts with runs in one component, the words of the one that lie in a passage of the other."""
+    words, (lines, runs) = list(map(words_of, texts)), zip(*map(runs_of_lines, texts))
+    sets = {(doc, run): corpus.shingles(words[doc][slice(*run)]) for doc in range(len(texts)) for run in runs[doc]}
+    groups = corpus.components(sets, corpus.similar_pairs(sets))
+    members, seeds = defaultdict(set), defaultdict(set)
+    for (doc, _), least in groups.items():
+        members[least].add(doc)
+    for (doc, run), least in groups.items():
+        if len(members[least]) > 1:
+            seeds[doc].add(run)
+    pairs = {pair for docs in members.values() for pair in permutations(docs, 2)}
+    return {(a, b): set(grown(words[a], lines[a], seeds[a], words[b])) for a, b in pairs}
+
+
+def wrapped(words, *widths):
+    """The words in lines of these widths, in turn."""
+    edges = [edge for edge in accumulate(widths * len(words), initial=0) if edge < len(words)]
+    return "\n".join(" ".join(words[start:stop]) for start, stop in pairwise([*edges, len(words)]))
+
+
 def brute_force(texts):
     """For each text, the positions of its repeated words and of those that go."""
     classes, paragraphs = defaultdict(list), {}
@@ -30,6 +83,10 @@ def brute_force(texts):
             marked[doc][0].update(range(start, start + count))
             if doc != min(places)[0]:
                 marked[doc][1].update(range(start, start + count))
+    for (doc, other), positions in near_copies(list(map(corpus.lower_ascii, texts))).items():
+        marked[doc][0].update(positions)
+        if doc > other:
+            marked[doc][1].update(positions)
     return marked
 
 
@@ -56,6 +113,28 @@ def test_paragraphs_and_pasted_passages_equal_brute_force(spark, data_dir, tmp_p
         assert removed or row["text"] == text
 
 
+def test_a_near_copy_over_short_lines_goes_whole_and_its_neighbours_stay(spark):
+    # The passages and their edits are made up for the test. No copy has 50 equal words in a row.
+    layouts = [
+        (120, {30, 60, 100}, [40], [40]),
+        (120, {25, 65, 105}, [10], [10]),
+        (120, {25, 65, 105}, [1], [1]),
+        (120, {25, 65, 105}, [12], [9]),
+        (120, {40, 80}, [120], [15]),
+        (120, {37, 51, 84}, [47, 13, 49, 3, 8], [47, 13, 49, 3, 8]),
+        (82, {3, 4, 41}, [44], [44]),
+    ]
+    cases = []
+    for seed, (count, edits, widths, copy_widths) in enumerate(layouts):
+        words, head, foot = prose(count, seed), f"heading{seed}", f"footer{seed}"
+        copy = wrapped(edited(words, edits, seed), *copy_widths)
+        cases += [(wrapped(words, *widths),) * 2, (f"{head}\n{copy}\n{foot}", f"{head}\n{foot}")]
+    too_short = wrapped(prose(49, "short"), 10)
+    cases += [(f"{too_short}\n{wrapped(prose(60, seed), 2)}",) * 2 for seed in "ab"]
+    cleaned = remove_repeated_passages(documents(spark, [text for text, _ in cases]))
+    assert [row["text"] for row in records(cleaned, "doc_id")] == [text for _, text in cases]
+
+
 def test_cuts_null_ids_repeated_rows_and_clashing_columns(spark):
     words = prose(90, 1)
     passage, alike = " ".join(words), " ".join(edited(words, {30, 60}, 0))

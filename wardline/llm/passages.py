@@ -1,17 +1,19 @@
-"""Passages that repeat across documents: near-duplicate paragraphs by MinHash, and exact copies of any run of words."""
+"""Passages that repeat across documents: near-duplicate lines by MinHash, and exact copies of any run of words."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import Ragged, ranges, rebatched, run_starts, small_batches
+from wardline.llm.arrays import BATCH_BYTES, Ragged, ranges, rebatched, run_starts, small_batches
 from wardline.llm.frames import join_groups, put_back, set_aside, settle, with_text
+from wardline.llm.line_runs import grown_passages, line_bounds, line_runs
 from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
+from wardline.llm.picking import pick_rows
 from wardline.llm.similar_sets import group_similar_sets
-from wardline.llm.words import WHITE_SPACE, Words, run_hasher, split_words
+from wardline.llm.words import WHITE_SPACE, run_hasher, split_words
 from wardline.operators.joins import broadcast_if_few
 
 # Unrelated paragraphs hardly ever share a shingle, so short bands reach a high recall with few buckets.
@@ -23,6 +25,8 @@ _OUTCOME_TYPE = f"struct<text: string, n_repeated_words: long, n_removed_words:
 # Where a run of words lies. The version tells apart rows that share an id.
 _PLACE = ["doc_id", "version", "first_word", "n_words"]
 _PLACE_COLUMNS = ", ".join(f"{name} long" for name in _PLACE)
+# Runs of very short lines overlap many times, so a task takes about so many of their words at a time.
+_WORDS_AT_ONCE = BATCH_BYTES // 4
 
 
 def remove_repeated_passages(
@@ -31,8 +35,9 @@ def remove_repeated_passages(
     """Cut each repeated passage of at least ``min_words`` words from every ``text`` but that with the smallest id.
 
     A paragraph is a line. Those that share a MinHash bucket are confirmed on their full shingle sets, and each
-    component of similar paragraphs stays only in its first document. A passage that was pasted into the middle of
-    a line, or that spans short lines, is no paragraph of its own; it is found if its words are equal.
+    component of similar paragraphs stays only in its first document. Shorter lines are joined with their neighbours
+    into runs of enough words, which are matched in the same way and grown into whole passages. A passage that was
+    pasted into the middle of a line is no run of lines; it is found if its words are equal.
 
     Adds ``n_repeated_words``, which counts first occurrences too, ``n_removed_words``, and the ``removed`` runs
     of words, from 0 in the original text. Repeats within one document stay. Null and empty texts and rows with a
@@ -42,8 +47,8 @@ def remove_repeated_passages(
     version = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), version.alias("version"), "text").where("doc_id IS NOT NULL")
     prints = _fingerprints(texts, min_words, minhash)
-    paragraphs = _similar_paragraphs(texts, prints.where("anchors IS NULL"), min_words, minhash)
-    spans = paragraphs.unionByName(_equal_windows(texts, prints, min_words))
+    similar = _similar_passages(texts, prints.where("anchors IS NULL").drop("anchors"), min_words, minhash)
+    spans = similar.unionByName(_equal_windows(texts, prints, min_words))
     span = F.struct("first_word", "n_words", "first_document")
     found = settle(spans.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans")))
 
@@ -62,48 +67,115 @@ def remove_repeated_passages(
 
 
 def _fingerprints(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """The one pass over all texts: a sketch of each paragraph, and for each text a row with only its ``anchors``."""
-    schema = f"{_PLACE_COLUMNS}, {SKETCH_COLUMNS}, anchors array<long>"
+    """The one pass over all texts: a sketch of each run of lines, and for each text a row of its ``anchors``."""
+    schema = f"{_PLACE_COLUMNS}, n_lines long, {SKETCH_COLUMNS}, anchors array<long>"
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches):
             words = split_words(batch["text"])
-            places, sets = _paragraphs(batch, words, min_words, minhash)
             anchors = _window_anchors(words.hashes, min_words)
             anchored = pa.table({"doc_id": batch["doc_id"], "anchors": anchors.where(_changes(anchors)).to_lists()})
-            sketched = pa.table(places | minhash.sketches(sets))
-            yield from pa.concat_tables([sketched, anchored], promote_options="default").to_batches()
+            first, n_words, n_lines = line_runs(words, min_words)
+            for part in _portions(n_words):
+                places = _places(batch, words.hashes, first[part], n_words[part]) | {"n_lines": n_lines[part]}
+                sets = minhash.shingle_sets(words.hashes.values, first[part], n_words[part])
+                sketched = pa.table(places | minhash.sketches(sets))
+                yield from pa.concat_tables([sketched, anchored], promote_options="default").to_batches()
+                anchored = anchored[:0]
 
     return settle(texts.mapInArrow(fingerprint, schema).withColumn("node", F.monotonically_increasing_id()))
 
 
-def _similar_paragraphs(texts: DataFrame, sketches: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """The paragraphs whose component spans documents, and whether each lies in the ``first_document`` of those."""
+def _portions(n_words: np.ndarray) -> list[np.ndarray]:
+    """The numbers of all runs, in at least one portion."""
+    return np.split(np.arange(len(n_words)), np.flatnonzero(np.diff(np.cumsum(n_words) // _WORDS_AT_ONCE)) + 1)
+
+
+def _similar_passages(texts: DataFrame, sketches: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """The near copies that several documents have, and whether each lies in the ``first_document`` of those."""
+    runs = _with_foreign_bucket(sketches)
+    # Overlapping runs can chain unrelated paragraphs together. So each paragraph has a twin with a negative node,
+    # whose hashes are changed so that it meets only other twins.
+    changes = {"node": "~node", "digest": "concat(digest, X'00')", "buckets": "transform(buckets, bucket -> ~bucket)"}
+    twins = runs.where("n_lines = 1").withColumns({name: F.expr(change) for name, change in changes.items()})
+    similar = _similar_runs(texts, runs.unionByName(twins), minhash)
+    paragraphs = similar.where("node < 0").select(*_PLACE, "first_document")
+    return paragraphs.unionByName(_grown(texts, similar.where("node >= 0"), min_words, minhash))
+
+
+def _with_foreign_bucket(sketches: DataFrame) -> DataFrame:
+    """The sketches that share a bucket with another document. Most others resemble only the runs they overlap."""
+    postings = sketches.select("doc_id", "node", F.explode("buckets").alias("bucket"))
+    extents = postings.groupBy("bucket").agg((F.min("doc_id") != F.max("doc_id")).alias("foreign"))
+    shared = settle(extents.where("foreign").select("bucket"))
+    nodes = settle(pick_rows(postings.drop("doc_id"), shared).listed.select("node").distinct())
+    return settle(pick_rows(sketches, nodes).listed)
+
+
+def _similar_runs(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """The sketches whose ``component`` spans documents, and whether each lies in the ``first_document`` of those."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches):
-            places, (hashes, bounds) = _paragraphs(batch, split_words(batch["text"]), min_words, minhash)
-            yield pa.record_batch(places | {"shingles": Ragged(hashes.view(np.int64), bounds).to_lists()})
+            words = split_words(batch["text"]).hashes
+            first, n_words, nodes = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+            first = first + np.repeat(words.bounds[:-1], batch["runs"].value_lengths())
+            for part in _portions(n_words):
+                sets = minhash.shingle_sets(words.values, first[part], n_words[part])
+                hashes = np.where(nodes[part][sets.owners] < 0, ~sets.values, sets.values).view(np.int64)
+                yield pa.record_batch({"node": nodes[part], "shingles": Ragged(hashes, sets.bounds).to_lists()})
 
     def load_sets(nodes: DataFrame) -> DataFrame:
-        wanted = settle(sketches.select(*_PLACE, "node").join(broadcast_if_few(nodes), "node", "left_semi"))
-        sources = texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi")
-        sets = sources.mapInArrow(spell_out, f"{_PLACE_COLUMNS}, shingles array<long>")
-        return sets.join(broadcast_if_few(wanted), _PLACE).select("node", "shingles").dropDuplicates(["node"])
+        wanted = sketches.join(broadcast_if_few(nodes), "node", "left_semi")
+        sources = _texts_of(texts, wanted, F.struct("first_word", "n_words", "node"))
+        return sources.mapInArrow(spell_out, "node long, shingles array<long>")
 
     groups = group_similar_sets(sketches, load_sets, minhash.min_percent)
     nodes = groups.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
-    members = settle(sketches.select(*_PLACE, "node").join(nodes, "node"))
-    return _across_documents(members, "component").select(*_PLACE, "first_document")
-
-
-def _paragraphs(batch: pa.RecordBatch, words: Words, min_words: int, minhash: MinHash) -> tuple[dict, Ragged]:
-    """The place and the shingles of each line with enough words."""
-    after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.text.values == ord("\n")))
-    bounds = np.sort(np.concatenate([after_breaks, words.hashes.bounds]))
-    long = np.diff(bounds) >= min_words
-    first, n_words = bounds[:-1][long], np.diff(bounds)[long]
-    return _places(batch, words.hashes, first, n_words), minhash.shingle_sets(words.hashes.values, first, n_words)
+    members = sketches.select(*_PLACE, "buckets", "node").join(nodes, "node")
+    return settle(_across_documents(members, "component").drop("least", "members"))
+
+
+def _texts_of(texts: DataFrame, runs: DataFrame, run: Column) -> DataFrame:
+    """Each text that has any of the runs, once, with a list of its ``runs``."""
+    listed = settle(runs.groupBy("doc_id", "version").agg(F.collect_set(run).alias("runs")))
+    sources = pick_rows(texts, listed.select("doc_id")).listed
+    return sources.dropDuplicates(["doc_id", "version"]).join(listed.hint("merge"), ["doc_id", "version"])
+
+
+def _grown(texts: DataFrame, runs: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """The passages around similar runs. Each run's text is compared with the first of its component in each bucket."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = minhash.shingle_words
+        for batch in (batch[part] for batch in rebatched(batches) for part in small_batches(batch["hub_text"])):
+            both = {name: pa.concat_arrays([batch[name], batch[f"hub_{name}"]]) for name in columns}
+            words, n_pairs = split_words(both["text"]), batch.num_rows
+            bounds, lines = words.hashes.bounds, line_bounds(words)
+            starts = ranges(bounds[:-1], np.maximum(words.hashes.lengths - size + 1, 0))
+            shingles = np.split(run_hasher(words.hashes.values)(starts.values, size), starts.bounds[1:-1])
+            ends = both["runs"].flatten().flatten().to_numpy().reshape(-1, 2)
+            seeds, tops = np.split(ends, np.cumsum(both["runs"].value_lengths())), np.searchsorted(lines, bounds)
+            found = []
+            for row, own in enumerate(shingles):
+                other = np.sort(shingles[row - n_pairs])
+                shared = np.flatnonzero(other.searchsorted(own) != other.searchsorted(own, "right"))
+                own_lines = lines[tops[row] : tops[row + 1] + 1] - bounds[row]
+                found += [(row, *span) for span in grown_passages(shared, own_lines, seeds[row], min_words, minhash)]
+            rows, first, n_words = np.array(found, np.int64).reshape(-1, 3).T.copy()
+            values = [both["doc_id"].take(rows), both["version"].take(rows), first, n_words, rows >= n_pairs]
+            yield pa.record_batch(values, names=[*_PLACE, "first_document"])
+
+    columns = ["doc_id", "version", "text", "runs"]
+    banded = runs.select("doc_id", "version", "component", F.explode("buckets").alias("bucket"))
+    postings = banded.select("doc_id", "version", F.xxhash64("component", "bucket").alias("bucket"))
+    later = _across_documents(postings, "bucket").where("NOT first_document")
+    pairs = settle(later.selectExpr("doc_id", "version", "least AS hub_doc_id").distinct())
+    seeded = settle(_texts_of(texts, runs, F.expr("array(first_word, first_word + n_words)")))
+    hubs = seeded.select(*(F.col(name).alias(f"hub_{name}") for name in columns))
+    degrees = pairs.groupBy("hub_doc_id").agg(F.count("*").alias("members"))
+    paired = join_groups(pairs.join(seeded, ["doc_id", "version"]), hubs, "hub_doc_id", "doc_id", sizes=degrees)
+    return settle(paired.mapInArrow(compare, f"{_PLACE_COLUMNS}, first_document boolean"))
 
 
 def _places(batch: pa.RecordBatch, words: Ragged, first: np.ndarray, n_words: np.ndarray) -> dict:
