@@ -18,8 +18,14 @@ from wardline.operators.groups import latest_per_key, union_all
 from wardline.operators.joins import salted_join
 from wardline.session import materialize
 from wardline.sources.store import Store
-from wardline.sources.tables import DISEASE_PROBABILITIES_TYPE, SCORES_TABLE, TRIAGE_PROBABILITIES_TYPE, conform
-from wardline.vocabulary import TRIAGE_CLASSES, TRIAGE_SUFFIXES
+from wardline.sources.tables import (
+    DISEASE_PROBABILITIES_TYPE,
+    FORM_TYPE,
+    SCORES_TABLE,
+    TRIAGE_PROBABILITIES_TYPE,
+    conform,
+)
+from wardline.vocabulary import CODES, CONDITIONS_FIELD, FORM_FIELDS, TRIAGE_CLASSES, TRIAGE_SUFFIXES
 
 # A scorer takes rows with a ``ficha_snapshot`` and adds the columns of ``SCORER_OUTPUTS``, null where it fails.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -36,7 +42,10 @@ AWAITING_PATIENT = "awaiting_patient_sync"
 
 # Score rows that are equal in these columns are attempts at one form.
 _FORM_KEY = ("patient_pseudo_id", "admission_id", "correlation_id")
-_OUTAGE_PARTS, _MAX_FAILING_PARTS = 8, 64
+# The scorer is probed before any form is blamed, and whenever so many parts fail together.
+_PARTS_BEFORE_PROBE = 8
+_PROBE_NUMBERS = {"edad": 40, "peso_kg": 70, "altura_cm": 170, "intensidad_dolor": 2, "hora_envio": 12}
+_PARTS_PER_PLAN = 8
 
 log = logging.getLogger(__name__)
 
@@ -74,26 +83,50 @@ def score_forms(forms: DataFrame, scorer: Scorer, row_id: str = "score_id") -> D
 def _score_apart(forms: DataFrame, scorer: Scorer, row_id: str) -> tuple[list[DataFrame], list[DataFrame]]:
     """The forms with the scorer's answer to each, a failure included, and those that an outage left without one.
 
-    A batch on which the scorer raises is halved by its integer ``row_id`` until single forms are to blame. It counts
-    as an outage if the scorer raises without any form, or on ``_OUTAGE_PARTS`` parts while it answers none. Each
-    part costs a job, so the search also ends once ``_MAX_FAILING_PARTS`` fail, and those stay unanswered.
+    A batch on which the scorer raises is halved by its integer ``row_id`` until single forms are to blame, however
+    many they are. Only an outage ends the search: the scorer raises without any form, or on forms known to be good.
     """
     answered, blamed, parts = [], [], [forms]
-    while True:
+    while parts:
         outcomes = [(part, _try_scoring(part, scorer)) for part in parts]
-        answered += [scored for _, scored in outcomes if scored is not None]
+        answered = _gathered(answered + [scored for _, scored in outcomes if scored is not None])
         failed = [part for part, scored in outcomes if scored is None]
-        if not failed or len(failed) >= (_MAX_FAILING_PARTS if answered else _OUTAGE_PARTS):
-            return answered + blamed, failed
-        if parts[0] is forms and _try_scoring(forms.limit(0), scorer) is None:
+        if failed and parts[0] is forms and _try_scoring(forms.limit(0), scorer) is None:
             return answered, failed
+        extents = [part.agg(F.min(row_id), F.max(row_id)).first() for part in failed]
+        in_doubt = len(failed) >= _PARTS_BEFORE_PROBE or any(low == high for low, high in extents)
+        if in_doubt and not _answers_good_forms(scorer, forms, answered):
+            return answered + blamed, _gathered(failed)
         parts = []
-        for low, high in (part.agg(F.min(row_id), F.max(row_id)).first() for part in failed):
+        for low, high in extents:
             if low == high:
                 blamed.append(_without_result(forms.where(F.col(row_id) == low)))
             else:
                 halves = (low, (low + high) // 2), ((low + high) // 2 + 1, high)
                 parts += [forms.where(F.col(row_id).between(*half)) for half in halves]
+        blamed = _gathered(blamed)
+    return answered + blamed, []
+
+
+def _answers_good_forms(scorer: Scorer, forms: DataFrame, answered: list[DataFrame]) -> bool:
+    """Whether the scorer takes an ordinary invented form, or one that it has scored before. No answer is stored."""
+    values = {field: F.lit(codes[0]) for field, codes in CODES.items()} | {CONDITIONS_FIELD: F.array()}
+    values |= {field: F.lit(value) for field, value in _PROBE_NUMBERS.items()}
+    ordinary = F.struct(*(values[field].alias(field) for field in FORM_FIELDS)).cast(FORM_TYPE)
+    if _try_scoring(materialize(forms.limit(1).withColumn("ficha_snapshot", ordinary)), scorer) is not None:
+        return True
+    if not answered:
+        return False
+    known = union_all(answered).where("triage_probabilities IS NOT NULL").select(*forms.columns).limit(1)
+    return not known.isEmpty() and _try_scoring(known, scorer) is not None
+
+
+def _gathered(parts: list[DataFrame]) -> list[DataFrame]:
+    """The same rows in so few frames that their union has a small plan."""
+    size = _PARTS_PER_PLAN
+    while len(parts) > size:
+        parts = [materialize(union_all(parts[start : start + size])) for start in range(0, len(parts), size)]
+    return parts
 
 
 def _try_scoring(forms: DataFrame, scorer: Scorer) -> DataFrame | None:
