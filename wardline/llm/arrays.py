@@ -30,7 +30,7 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        positions = ranges(self.bounds[rows], self.lengths[rows])
+        positions = ranges(self.bounds[rows], self.bounds[1:][rows] - self.bounds[rows])
         return Ragged(self.values[positions.values], positions.bounds)
 
     def where(self, keep: np.ndarray) -> "Ragged":
