@@ -30,9 +30,9 @@ from wardline.sources.layout import Layout, initial_buckets
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 
-BLOCK_BYTES = 16 * BATCH_BYTES
+BLOCK_BYTES = 8 * BATCH_BYTES
 # About how much memory one shard of the table takes.
-SHARD_BYTES = 128 * 1024 * 1024
+SHARD_BYTES = 48 * 1024 * 1024
 
 # What an entry of the table takes beyond its word and ids, and one in how many words tells the table's size.
 _ENTRY_BYTES, _SIZING_RATE = 150, 256
@@ -98,7 +98,8 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
         def decode(ids: np.ndarray) -> str | None:
             return processor.decode(ids.tolist()) if np.all((ids >= 0) & (ids < size)) else None
 
-        for lists in batches:
+        few = (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
+        for lists in few:
             ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().fill_null(0))
             yield pa.array([decode(ids[start:stop]) for start, stop in pairwise(bounds)], pa.string())
 
@@ -136,6 +137,8 @@ def _stored_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 "sample": pa.ListArray.from_arrays([0, len(sample)], sample),
             }
             yield pa.record_batch(columns)
+        # The worker is used again by the later steps, and Arrow would keep what the texts took.
+        pa.default_memory_pool().release_unused()
 
     spark = docs.sparkSession
     blocks = docs.mapInArrow(cut, "doc_ids array<long>, words binary, positions binary, sample array<binary>")
