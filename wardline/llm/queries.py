@@ -18,7 +18,7 @@ from wardline.llm.passages import remove_repeated_passages
 from wardline.llm.pii.redaction import CERTAIN_KINDS, find_personal_data
 from wardline.llm.pivots import find_similar_vectors
 from wardline.llm.quality import BASE_RULES, assess_quality
-from wardline.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
+from wardline.llm.sentence_pieces import PieceModel, encode_texts
 from wardline.llm.tokens import count_tokens, cut_into_pieces
 from wardline.session import new_work_folder
 from wardline.sources.files import literal_path
@@ -138,8 +138,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def sentence_piece_round_trips(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    model = PieceModel(model_file)
-    return decode_ids(encode_texts(read_corpus_table(spark, data_dir), model), model).selectExpr(
+    return encode_texts(read_corpus_table(spark, data_dir), PieceModel(model_file), decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",

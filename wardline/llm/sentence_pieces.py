@@ -63,10 +63,16 @@ class PieceModel:
 
 
 def encode_texts(
-    docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    model: PieceModel,
+    decode: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """For each row, ``doc_id`` and the ``ids`` that ``sentencepiece`` gives its whole ``text``, without begin or end.
 
+    With ``decode``, the task that joins the ids also adds the column of ``decode_ids``, which spares a second worker.
+
     Null and empty texts have no ids. Every row is encoded, whether its id is null or repeated. A text longer than
     ``block_bytes`` is a block of its own, and one without spaces is a single word. Other columns are ignored. An
     empty table gives an empty one.
@@ -80,7 +86,15 @@ def encode_texts(
     at_table = words.repartitionById(shards, "shard")
     segmented = at_table.mapInArrow(partial(_look_up, model), "block long, shard int, ids binary")
     paired = blocks.drop("sample").groupBy("block").cogroup(segmented.groupBy("block"))
-    return paired.applyInArrow(lambda block, found: _assemble(shards, block, found), "doc_id long, ids array<int>")
+
+    def join_back(block: pa.Table, found: pa.Table) -> pa.Table:
+        encoded = _assemble(shards, block, found)
+        if not decode:
+            return encoded
+        texts = map(partial(_decode, model.processor()), encoded["ids"].chunks)
+        return encoded.append_column("decoded", pa.chunked_array(texts))
+
+    return paired.applyInArrow(join_back, "doc_id long, ids array<int>" + (", decoded string" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -89,19 +103,11 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null or no ids give the empty text. A list with a null, or with an id that the model lacks, gives null. Lists of
     any length are decoded whole. Other columns pass through, but one named ``decoded`` is replaced.
     """
-    size = model.processor().get_piece_size()
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.processor()
-
-        def decode(ids: np.ndarray) -> str | None:
-            return processor.decode(ids.tolist()) if np.all((ids >= 0) & (ids < size)) else None
-
         few = (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
-        for lists in few:
-            ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().fill_null(0))
-            yield pa.array([decode(ids[start:stop]) for start, stop in pairwise(bounds)], pa.string())
+        yield from map(partial(_decode, model.processor()), few)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
@@ -195,6 +201,14 @@ def _assemble(shards: int, block: pa.Table, found: pa.Table) -> pa.Table:
     return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(lists)})
 
 
+def _decode(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
+    def decode(ids: np.ndarray) -> str | None:
+        return processor.decode(ids.tolist()) if np.all((ids >= 0) & (ids < processor.get_piece_size())) else None
+
+    ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().fill_null(0))
+    return pa.array([decode(ids[start:stop]) for start, stop in pairwise(bounds)], pa.string())
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
