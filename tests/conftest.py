@@ -1,13 +1,17 @@
 import os
-from contextlib import ExitStack
+import random
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from wardline.ml.registry import Registry
 from wardline.rules.rulebook import load_rules
 from wardline.session import build_session, temporarily
 from wardline.sources.store import Store
+from wardline.sources.tables import stream_table
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -65,3 +69,43 @@ def settings(spark):
 def like_a_cluster(settings):
     """Keep small data spread over many partitions and out of broadcasts, as large data would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def run(spark, store, tmp_path):
+    """Run a job once over what has been delivered to ``tmp_path``."""
+
+    def run(job, name, **options):
+        rows = stream_table(spark, str(tmp_path), name, files_per_batch=1)
+        job(store, rows, every=None, **options).awaitTermination()
+
+    return run
+
+
+@pytest.fixture
+def run_roughly(run, data_dir, tmp_path, monkeypatch):
+    """Deliver a sample table in three shuffled parts. The first run dies just after committing a batch."""
+
+    def run_roughly(job, name, **options):
+        whole = pq.read_table(f"{data_dir}/{name}.parquet")
+        order = random.Random(1).sample(range(len(whole)), len(whole))
+        (tmp_path / f"{name}.parquet").mkdir()
+        parts = [(whole.take(order[n::3]), tmp_path / f"{name}.parquet" / f"{n}.parquet") for n in range(3)]
+        commit = Store.commit
+
+        @contextmanager
+        def commit_and_die(self):
+            with commit(self) as changes:
+                yield changes
+            if self.values("last_batch:"):
+                raise RuntimeError("lost the machine")
+
+        pq.write_table(*parts[0])
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost the machine"):
+            patched.setattr(Store, "commit", commit_and_die)
+            run(job, name, **options)
+        for part in parts[1:]:
+            pq.write_table(*part)
+        run(job, name, **options)
+
+    return run_roughly

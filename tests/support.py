@@ -88,10 +88,11 @@ def table(spark, name, *rows, first=1):
 
 
 def deliver(folder, name, *rows, first=1):
-    """Add an ``arrow_table`` to a data folder as one more file of that table."""
-    target = Path(folder) / f"{name}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, *rows, first=first), target / f"{uuid.uuid4().hex}.parquet")
+    """Add an ``arrow_table`` to a data folder as one more file of that table, and return that file."""
+    file = Path(folder) / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, *rows, first=first), file)
+    return file
 
 
 def csv_file(*rows, extra=()):
@@ -119,6 +120,22 @@ def largest_task_share(frame):
     return max(sizes.values()) / sizes.total()
 
 
+def physical_plan(frame):
+    """The plan that Spark would run, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def folders_read(frame):
+    """The names of the innermost folders whose files a DataFrame opens, such as its buckets or days."""
+    return {file.split("/")[-2] for file in frame.inputFiles()}
+
+
+def seed(store, name, *rows, first=1):
+    """Append a ``table`` to a store."""
+    with store.commit() as commit:
+        commit.append(name, table(store.spark, name, *rows, first=first))
+
+
 def run_sql(data_dir, query):
     """The rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
@@ -139,6 +156,12 @@ def assert_matches_sql(frame, data_dir, name):
     assert len(actual) == len(expected)
 
 
+def assert_same_as_sql(frame, data_dir, name):
+    """Like ``assert_matches_sql``, for a DataFrame that may have further columns."""
+    columns = run_sql(data_dir, f"DESCRIBE {read_sql(name)}")
+    assert_matches_sql(frame.select(*(column["column_name"] for column in columns)), data_dir, name)
+
+
 def _plain(row):
     moments = {name: value.astimezone(UTC) for name, value in row.items() if isinstance(value, datetime)}
     documents = {name: sorted(json.loads(row[name]).items()) for name in _JSON_COLUMNS if name in row}

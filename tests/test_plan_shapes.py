@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import deliver, largest_task_share
-from wardline.jobs import intake, records
+from tests.support import deliver, largest_task_share, physical_plan
+from wardline.jobs import loading, records
 from wardline.jobs.serials import Serial
 from wardline.operators.validation import validate
 from wardline.plans.catalog import plan_named
@@ -15,10 +15,6 @@ from wardline.sources.store import Commit
 from wardline.sources.tables import read_table
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def whole_plan_text(settings):
     settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
@@ -72,13 +68,13 @@ def test_file_bytes_reach_the_store_without_a_shuffle(spark, data_dir, monkeypat
 
 
 def test_the_batch_intake_shuffles_its_rows_once(spark, data_dir, monkeypatch):
-    plans, number = [], intake.number_ranges
+    plans, number = [], loading.number_ranges
 
     def inspect(rows, *arguments, **options):
         plans.append(physical_plan(rows))
         return number(rows, *arguments, **options)
 
-    monkeypatch.setattr(intake, "number_ranges", inspect)
+    monkeypatch.setattr(loading, "number_ranges", inspect)
     plan_named("batch_intake_run")(spark, data_dir)
     assert re.findall(r"Exchange \w+", *plans) == ["Exchange rangepartitioning"]
 

@@ -1,3 +1,5 @@
+import threading
+import time
 from unittest.mock import Mock
 
 import pytest
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from wardline.session import SHARED_FOLDER_SETTING, concurrently, materialize, shared_folder
-from wardline.sources import store as store_module
+from wardline.sources import keyed, turns, upkeep
 from wardline.sources.files import Folder
 from wardline.sources.store import ConcurrentCommitError, Store
 
@@ -20,7 +22,7 @@ def test_a_failed_commit_leaves_nothing_visible(spark, store):
         commit.set("counter", 1)
         raise ZeroDivisionError
     assert store.tables() == [] and store.value("counter") is None
-    assert len(store.unused_folders()) == 1
+    assert len(upkeep.unused_folders(store)) == 1
     with pytest.raises(FileNotFoundError):
         store.read("first")
 
@@ -35,8 +37,8 @@ def test_another_handle_sees_every_commit(spark, store):
 @pytest.mark.parametrize(
     "change",
     [
-        lambda commit, rows: commit.append_new("t", rows, ["key"]),
-        lambda commit, rows: commit.upsert("t", rows, ["key"]),
+        lambda commit, rows: keyed.append_new(commit, "t", rows, ["key"]),
+        lambda commit, rows: keyed.upsert(commit, "t", rows, ["key"]),
         lambda commit, rows: commit.replace("t", rows),
     ],
 )
@@ -77,30 +79,76 @@ def test_writers_of_different_tables_both_succeed(spark, store):
     assert values(store.read("a").union(store.read("b")), "value") == ["fast", "old", "slow"]
 
 
-@pytest.mark.parametrize("layout", [{}, {"format": "json", "partition_by": ["key"]}])
-def test_upserts_replace_by_key_in_few_folders_and_never_rewrite_the_table(spark, store, monkeypatch, layout):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
-    bases = set()
-    for rows in [[(1, "a"), (2, "b")], [(2, "c")], [(2, "d"), (3, "e")], [(3, None)], [(4, "f")]]:
-        with store.commit() as commit:
-            commit.upsert("t", pairs(spark, *rows), ["key"], **layout)
-        bases.add(store.folders("t")[0])
-    assert len(bases) == 1
-    assert values(store.read("t"), "key", "value") == [(1, "a"), (2, "d"), (3, None), (4, "f")]
-    assert store.read("t").columns == ["key", "value"]
-    assert len(store.folders("t")) == 3
+def test_work_that_a_rival_spoils_is_done_once_more_while_the_rival_waits(spark, store):
+    attempts, done = [], threading.Event()
+
+    def count_up(commit):
+        commit.set("counter", commit.value("counter", 0) + 1)
+
+    def slow(commit):
+        attempts.append(before := commit.value("counter", 0))
+        commit.set("counter", before + 1_000_000)
+        while not commit.has_turn and store.value("counter", 0) == before:
+            time.sleep(0.01)
+        time.sleep(0.3)
+
+    def never_pause():
+        own, commits = Store(spark, store.folder.uri), 0
+        while not done.is_set():
+            own.transact(count_up)
+            commits += 1
+        return commits
+
+    commits, _ = concurrently(spark, never_pause, lambda: (store.transact(slow), done.set()))
+    assert len(attempts) == 2 and store.value("counter") == 1_000_000 + commits
+
+
+def test_turns_are_given_in_the_order_of_asking_and_a_long_one_is_not_passed_over(store, monkeypatch):
+    monkeypatch.setattr(turns, "LEASE_SECONDS", 1.5)
+    served = []
+
+    def wait_in_line(name):
+        with turns.turn(store.folder):
+            served.append(name)
+
+    waiting = [threading.Thread(target=wait_in_line, args=[name]) for name in "abc"]
+    with turns.turn(store.folder):
+        for ahead, writer in enumerate(waiting, start=1):
+            writer.start()
+            while len(store.folder.modified("_queue/[0-9]*")) == ahead:
+                time.sleep(0.01)
+        time.sleep(2)
+        assert served == []
+    for writer in waiting:
+        writer.join()
+    assert served == ["a", "b", "c"] and store.folder.modified("_queue/[0-9]*") == {}
+
+
+def test_the_ticket_of_a_dead_writer_holds_up_nobody_for_good(store):
+    store.folder.write_text("_queue/7", "")
+    store.folder.touch("_queue/7", seconds_ago=turns.LEASE_SECONDS - 0.5)
+    store.transact(lambda commit: commit.set("done", True))
+    assert store.value("done")
+
+
+def test_a_commit_is_refused_if_a_table_that_it_only_read_has_changed(spark, store):
+    with pytest.raises(ConcurrentCommitError), store.commit() as slow:
+        slow.append("a", keyed.unseen(slow, "b", pairs(spark, (1, "slow")), ["key"]))
+        Store(spark, store.folder.uri).transact(lambda fast: fast.append("b", pairs(spark, (1, "fast"))))
+    assert store.tables() == ["b"]
 
 
-def test_many_appends_are_folded_into_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
-    counts = []
+def test_many_appends_are_merged_into_few_folders_and_large_ones_are_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(upkeep, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(upkeep, "SMALL_FOLDER_BYTES", 10_000)
+    store.transact(lambda commit: commit.append("t", spark.range(-10_000, 0)))
+    (large,) = store.folders("t")
     for number in range(20):
         with store.commit() as commit:
             commit.append("t", spark.range(number, number + 1, numPartitions=1))
-            commit.fold_appends()
-        counts.append(len(store.folders("t")))
-    assert max(counts) <= 6
-    assert values(store.read("t"), "id") == list(range(20))
+        upkeep.merge_small_folders(store, ["t"])
+        assert store.folders("t")[0] == large and len(store.folders("t")) <= 3
+    assert values(store.read("t"), "id") == list(range(-10_000, 20))
 
 
 def test_a_read_is_a_snapshot(spark, store):
@@ -121,7 +169,7 @@ def test_delete_rewrites_only_touched_folders_and_never_the_cloned_input(spark,
         commit.append("t", pairs(spark, (2, "d"), (6, "e")))
     untouched = store.folders("t")[1]
     with store.commit() as commit:
-        commit.delete("t", F.col("key") < 3)
+        upkeep.delete(commit, "t", F.col("key") < 3)
     assert values(store.read("t"), "value", "extra") == [("b", None), ("c", 1), ("e", None)]
     assert store.folders("t")[0] == untouched
     assert spark.read.parquet(source).count() == 2
@@ -133,7 +181,7 @@ def test_csv_tables_keep_awkward_text_in_a_folder_with_an_awkward_name(spark, tm
     with store.commit() as commit:
         commit.replace("t", pairs(spark, *rows), format="csv")
     assert values(store.read("t"), "key", "value") == rows
-    assert store.unused_folders() == []
+    assert upkeep.unused_folders(store) == []
 
 
 def test_a_control_file_is_replaced_only_on_request(spark, tmp_path):

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from wardline.functions import clock
 from wardline.functions.binding import unless_null
 from wardline.functions.json_text import json_object, string_value
-from wardline.operators.joins import broadcast_if_few
+from wardline.operators.meter import Meter, report_row
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import paginate, take_page
 from wardline.operators.throttle import throttle
 from wardline.session import concurrently, materialize
+from wardline.sources import keyed
 from wardline.sources.store import Commit, Store
 
 ALERTS_TABLE = "alerts"
@@ -62,16 +63,16 @@ def alerts_of(events: DataFrame) -> DataFrame:
 
 
 def merge_events(commit: Commit, events: DataFrame) -> Scan:
-    """Open an alert for each new cause and refresh the others. Merging events again changes nothing."""
+    """Open an alert for each new cause and refresh the others. Merging events again changes nothing.
+
+    Only the buckets of these causes are read and rewritten.
+    """
     hits = alerts_of(events).select(
         "dedup_key", F.struct(*_FIRST).alias("first"), F.struct(*_LAST).alias("last"), "events"
     )
-    if commit.store.has(ALERTS_TABLE):
-        # Only the alerts that this batch hits leave the scan.
+    if commit.has(ALERTS_TABLE):
         hits = materialize(hits)
-        causes = broadcast_if_few(hits.select("dedup_key"))
-        touched = commit.store.read(ALERTS_TABLE).join(causes, "dedup_key", "left_semi")
-        stored = touched.select(
+        stored = keyed.matching(commit, ALERTS_TABLE, hits, ["dedup_key"]).select(
             "dedup_key", "status", F.struct(*_FIRST).alias("old_first"), F.struct(*_LAST).alias("old_last")
         )
         hits = hits.join(stored, "dedup_key", "left").withColumns(
@@ -88,16 +89,14 @@ def merge_events(commit: Commit, events: DataFrame) -> Scan:
         "events AS events_scanned",
         "events - int(status IS NULL) AS existing_hits",
     )
-    alerts = materialize(merged)
-    totals = alerts.selectExpr(
-        "current_timestamp() AS scanned_at",
-        "ifnull(sum(events_scanned), 0) AS events_scanned",
-        "count_if(inserted) AS alerts_inserted",
-        "ifnull(sum(existing_hits), 0) AS alerts_existing",
-    )
+    meter = Meter(events="ifnull(sum(events_scanned), 0)", inserted="count_if(inserted)")
+    alerts = materialize(meter.on(merged))
+    counts = {"events_scanned": meter["events"], "alerts_inserted": meter["inserted"]}
+    totals = report_row(commit.spark, "scanned_at", **counts, alerts_existing=meter["events"] - meter["inserted"])
+    changed = alerts.select("dedup_key", "status", *_FIRST, *_LAST)
     _, report = concurrently(
-        commit.store.spark,
-        lambda: commit.upsert(ALERTS_TABLE, alerts.select("dedup_key", "status", *_FIRST, *_LAST), ["dedup_key"]),
+        commit.spark,
+        lambda: keyed.upsert(commit, ALERTS_TABLE, changed, ["dedup_key"]),
         lambda: commit.append(SCANS_TABLE, totals),
     )
     return Scan(alerts, report)
@@ -105,14 +104,19 @@ def merge_events(commit: Commit, events: DataFrame) -> Scan:
 
 def scan_recent(store: Store, events: DataFrame, now: datetime, look_back: timedelta = LOOK_BACK) -> Scan:
     """Merge the events of the look-back, both ends included, into the stored alerts."""
-    with store.commit() as commit:
-        return merge_events(commit, events.where(F.col("ts").between(now - look_back, now)))
+    recent = events.where(F.col("ts").between(now - look_back, now))
+    return store.transact(lambda commit: merge_events(commit, recent))
+
+
+def find_alert(store: Store, dedup_key: str) -> DataFrame:
+    """The stored alert of one cause. Only its bucket is read."""
+    return keyed.lookup(store, ALERTS_TABLE, dedup_key=dedup_key)
 
 
 def notifications(events: DataFrame, period: timedelta = LOOK_BACK) -> DataFrame:
     """Notify once per kind of event and run, and again only when ``period`` has passed since the last time."""
     typed = alerting_events(events).withColumnRenamed("event", "alert_type")
-    return throttle(typed, ["alert_type", "correlation_id"], "ts", "event_id", period)
+    return throttle(typed, ["alert_type", "correlation_id"], "ts", "event_id", period).drop("last_event_id")
 
 
 def search(
@@ -202,11 +206,11 @@ def raise_operational(
         (F.col(at) if isinstance(at, str) else at).alias("emitted_at"),
         F.to_json(F.struct("*")).alias("details"),
     )
-    if commit.store.has(OPERATIONAL_ALERTS_TABLE):
-        stored = commit.store.read(OPERATIONAL_ALERTS_TABLE).selectExpr("dedup_key", "emitted_at AS first_emitted_at")
-        alerts = alerts.join(stored, "dedup_key", "left")
+    if commit.has(OPERATIONAL_ALERTS_TABLE):
+        stored = keyed.matching(commit, OPERATIONAL_ALERTS_TABLE, alerts, ["dedup_key"])
+        alerts = alerts.join(stored.selectExpr("dedup_key", "emitted_at AS first_emitted_at"), "dedup_key", "left")
     else:
         alerts = alerts.withColumn("first_emitted_at", F.lit(None).cast("timestamp"))
     raised = alerts.where("status = 'open' OR first_emitted_at IS NOT NULL")
     dated = raised.withColumn("emitted_at", F.coalesce("first_emitted_at", "emitted_at")).drop("first_emitted_at")
-    commit.upsert(OPERATIONAL_ALERTS_TABLE, dated, ["dedup_key"])
+    keyed.upsert(commit, OPERATIONAL_ALERTS_TABLE, dated, ["dedup_key"])

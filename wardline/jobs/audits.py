@@ -10,6 +10,7 @@ from wardline.functions import clock, sql
 from wardline.operators.groups import union_all
 from wardline.operators.joins import salted_join
 from wardline.session import materialize
+from wardline.sources import keyed
 from wardline.sources.store import Store
 from wardline.vocabulary import BOUNDS, CODES, PATIENT_FIELDS, SYMPTOM_FIELDS
 
@@ -108,5 +109,5 @@ def quarantine_implausible_times(store: Store, tables: Mapping[str, DataFrame],
 
     found = materialize(union_all(offenders(table, rows) for table, rows in tables.items()))
     with store.commit() as commit:
-        commit.append_new(TIME_QUARANTINE_TABLE, found, ["table_name", "row_id"])
+        keyed.append_new(commit, TIME_QUARANTINE_TABLE, found, ["table_name", "row_id"])
     return found.drop("raw_record")

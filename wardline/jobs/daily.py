@@ -16,6 +16,7 @@ from wardline.operators.metrics import with_share
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import shuffle_width
+from wardline.sources import upkeep
 from wardline.sources.store import Commit, Store
 from wardline.vocabulary import IMAGE_CLASSES, IMAGE_SUFFIXES, ROW_KEY, RUN_COUNTERS, TRIAGE_CLASSES, TRIAGE_SUFFIXES
 
@@ -53,11 +54,10 @@ def upsert_last_runs(commit: Commit, events: DataFrame) -> None:
     runs = finished_runs(events).selectExpr(
         "report_date", "correlation_id AS run_id", "ts AS generated_at", *RUN_COUNTERS, "event_id"
     )
-    candidates = runs.withColumn("is_new", F.lit(True))
-    if commit.store.has(AGGREGATES_TABLE):
-        candidates = candidates.unionByName(commit.store.read(AGGREGATES_TABLE), allowMissingColumns=True)
-    last = latest_per_key(candidates, ["report_date"], ["generated_at", "event_id"])
-    commit.upsert(AGGREGATES_TABLE, last.where("is_new").drop("is_new"), ["report_date"])
+    if commit.has(AGGREGATES_TABLE):
+        runs = runs.unionByName(commit.read(AGGREGATES_TABLE))
+    # With one row per day, the table is too small to be worth dividing.
+    commit.replace(AGGREGATES_TABLE, latest_per_key(runs, ["report_date"], ["generated_at", "event_id"]))
 
 
 def daily_report(
@@ -103,7 +103,7 @@ def publish_reports(
     days = reports.repartition(shuffle_width(store.spark), "report_date")
     with store.commit() as commit:
         if store.has(REPORTS_TABLE):
-            commit.delete(REPORTS_TABLE, is_report_of(first_day, last_day))
+            upkeep.delete(commit, REPORTS_TABLE, is_report_of(first_day, last_day))
         return commit.append(REPORTS_TABLE, days, format="json", partition_by=["report_date"])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clock
 from wardline.functions.json_text import is_json_object, json_entry, json_string, object_entries, object_text
+from wardline.sources import keyed
 from wardline.sources.store import Commit
 from wardline.sources.tables import EVENTS_TABLE
 
@@ -62,7 +63,7 @@ def record(commit: Commit, events: DataFrame) -> None:
 def record_once(commit: Commit, events: DataFrame) -> None:
     """Like ``record``, for jobs that look at the same input again: events that are stored already are skipped."""
     # An event that two jobs record at once is stored twice, which is better than refusing one of the jobs.
-    unseen = partial(commit.store.unseen, EVENTS_TABLE, events, ["event_id", "correlation_id"])
+    unseen = partial(keyed.unseen, commit.store, EVENTS_TABLE, events, ["event_id", "correlation_id"])
     best_effort("write domain events", lambda: commit.append(EVENTS_TABLE, unseen()))
 
 

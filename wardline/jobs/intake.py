@@ -1,13 +1,15 @@
-"""The intake: validate forms, pseudonymise and load the accepted ones, score them and account for every run.
+"""The batch intake: validate forms, pseudonymise and load the accepted ones, score them and account for every run.
 
-Staged rows, landed files and web forms all end in ``load_forms``, inside one commit. So a form's patient, admission
-and predictions, the id counters, and the record that it was handled, all exist or none does. If another intake takes
-the same ids first, the load starts over with the next ones.
+Staged rows and landed files are first prepared, and then written in one commit. So a form's patient, admission and
+predictions, and the record that it was handled, all exist or none does. Other writers never make a load fail or
+prepare its forms again, unless they load some of the very same ones.
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,79 +19,38 @@ from wardline.functions.binding import compiled_apart
 from wardline.functions.cells import reason_list
 from wardline.jobs import records, uploads
 from wardline.jobs.decisions import COMPLETED
-from wardline.jobs.quality import REJECTS_TABLE, drop_identifying, identifying_columns, raw_record, reject_records
-from wardline.jobs.runs import RUNS_TABLE, close_runs
-from wardline.jobs.scoring import Scorer, rule_scorer, score_forms
-from wardline.jobs.serials import ADMISSION_IDS, PATIENT_NUMBERS, SCORE_IDS, pseudo_id
+from wardline.jobs.loading import Loaded, Prepared, prepare_forms, record_metrics, write_forms
+from wardline.jobs.quality import REJECTS_TABLE, drop_identifying, identifying_columns, raw_record
+from wardline.jobs.runs import RUNS_TABLE, announce_runs, summarize_runs
+from wardline.jobs.scoring import Scorer, rule_scorer
 from wardline.operators.groups import union_all
 from wardline.operators.joins import broadcast_if_few
+from wardline.operators.meter import report_row
 from wardline.operators.metrics import with_share
-from wardline.operators.ordering import number_ranges
-from wardline.operators.validation import split_valid, validate
+from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently, materialize
-from wardline.sources import landing
+from wardline.sources import keyed, landing
 from wardline.sources.large_csv import LargeCsvFiles
 from wardline.sources.store import Commit, Store
-from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE, SCORES_TABLE
-from wardline.vocabulary import ARRIVAL_ORDER, CONDITIONS_FIELD, ROW_KEY
+from wardline.sources.tables import ADMISSIONS_TABLE
+from wardline.vocabulary import CONDITIONS_FIELD, ROW_KEY
 
 # What each record carries of its file.
 _ORIGIN = ("run_id", "file_key", "uploaded_at")
 
 
 @dataclass(frozen=True)
-class Loaded:
-    """The rows that one load checked, and those that it wrote. ``scores`` is ``None`` if scoring was off."""
+class _Batch:
+    """Prepared forms, the identifying columns that each run lost, and the verdicts on their files if they had any."""
 
-    checked: DataFrame
-    patients: DataFrame
-    admissions: DataFrame
-    rejects: DataFrame
-    scores: DataFrame | None
+    forms: Prepared
+    dropped_columns: DataFrame
+    files: DataFrame | None = None
 
 
-def load_forms(
-    commit: Commit, rows: DataFrame, check: Callable[[DataFrame], DataFrame], entity: str, scorer: Scorer | None
-) -> Loaded:
-    """Write a new patient, an admission and a score row for each valid form, and quarantine the others.
-
-    Ids rise without gaps in order of arrival. ``check`` works row by row, after the one shuffle into that order:
-    it validates, types the fields, and adds ``source``, the ``condition_items`` as sent and a reject's ``raw_record``.
-    """
-    arrivals = check(rows.repartitionByRange(*ARRIVAL_ORDER))
-    checked, total = number_ranges(arrivals, ARRIVAL_ORDER, "place", only="is_valid")
-    accepted, rejected = split_valid(checked)
-    place = F.col("place")
-    forms = accepted.withColumns(
-        {
-            "pseudo_id": pseudo_id(place + PATIENT_NUMBERS.reserve(commit, total)),
-            "admission_id": place + ADMISSION_IDS.reserve(commit, total),
-        }
-    )
-
-    def write_scores() -> DataFrame | None:
-        if scorer is None:
-            return None
-        requests = forms.select(
-            (place + SCORE_IDS.reserve(commit, total)).alias("score_id"),
-            F.col("pseudo_id").alias("patient_pseudo_id"),
-            "admission_id",
-            normalize.model_form(F.col("condition_items")).alias("ficha_snapshot"),
-            F.col("run_id").alias("correlation_id"),
-            *records.provenance(),
-            *ROW_KEY,
-        )
-        return commit.append(SCORES_TABLE, score_forms(requests, scorer))
-
-    written = concurrently(
-        commit.store.spark,
-        lambda: commit.append(PATIENTS_TABLE, records.patient_rows(forms)),
-        lambda: commit.append(ADMISSIONS_TABLE, records.admission_rows(forms)),
-        lambda: commit.append(REJECTS_TABLE, reject_records(rejected, entity)),
-        write_scores,
-    )
-    return Loaded(checked, *written)
+class _LoadedMeanwhileError(Exception):
+    """Another writer has loaded some of the same forms."""
 
 
 def ingest_rows(store: Store, rows: DataFrame, rules: EntityRules, scorer: Scorer | None = rule_scorer) -> Loaded:
@@ -100,15 +61,38 @@ def ingest_rows(store: Store, rows: DataFrame, rules: EntityRules, scorer: Score
         # Copies of a row lie in the same range, so dropping them takes no shuffle of its own.
         return _check_csv_rows(rules, in_order.distinct())
 
-    def load(commit: Commit) -> Loaded:
+    def prepare() -> _Batch:
         fresh = _not_handled(store, drop_identifying(rows.withColumn("leaks", leaks)))
-        loaded = load_forms(commit, fresh, check, rules.name, scorer)
-        leaked = loaded.checked.select("run_id", "received_at", F.explode("leaks").alias("column_name"))
-        columns = leaked.groupBy("run_id", "column_name").agg(F.min("received_at").alias("started_at"))
-        close_runs(commit, _tallies(loaded), columns, scoring=scorer is not None)
-        return loaded
+        forms = prepare_forms(fresh, check, rules.name, scorer)
+        leaked = forms.checked.select("run_id", "received_at", F.explode("leaks").alias("column_name"))
+        return _Batch(forms, leaked.groupBy("run_id", "column_name").agg(F.min("received_at").alias("started_at")))
+
+    return _load(store, prepare)
 
-    return store.transact(load)
+
+def _load(store: Store, prepare: Callable[[], _Batch]) -> Loaded:
+    """Prepare what is new and write it. After an overlap with another writer less is new, so this comes to an end."""
+    while True:
+        earlier_runs = set(store.folders(RUNS_TABLE))
+        with suppress(_LoadedMeanwhileError):
+            return store.transact(partial(_write, prepare(), earlier_runs))
+
+
+def _write(batch: _Batch, earlier_runs: set[str], commit: Commit) -> Loaded:
+    store, loaded = commit.store, write_forms(commit, batch.forms)
+    tallies = _tallies(batch.forms, loaded) + ([] if batch.files is None else [batch.files])
+    runs, _ = concurrently(
+        commit.spark, lambda: summarize_runs(commit, tallies), lambda: record_metrics(commit, loaded, "batch")
+    )
+    # What is left depends on the other writers, and takes only a few rows per run.
+    commit.take_turn()
+    rivals = [folder for folder in store.folders(RUNS_TABLE) if folder not in earlier_runs]
+    identity = "run_id" if batch.files is None else "file_key"
+    if rivals and not runs.join(store.read(RUNS_TABLE, rivals), identity, "left_semi").isEmpty():
+        if batch.files is not None or _not_handled(store, loaded.checked).count() < loaded.counts["records_in"]:
+            raise _LoadedMeanwhileError
+    announce_runs(commit, runs, batch.dropped_columns, scoring=loaded.scores is not None)
+    return loaded
 
 
 def _not_handled(store: Store, rows: DataFrame) -> DataFrame:
@@ -141,16 +125,16 @@ def ingest_files(
     facts = F.struct("reason", "size_bytes", "content_hash", "leaks")
     measures = {"size_bytes": F.octet_length("content").cast("bigint"), "content_hash": landing.content_hash()}
 
-    def load(commit: Commit) -> None:
-        fresh = _new_runs(commit, files.where(chosen), now)
+    def prepare() -> _Batch:
+        fresh = _new_runs(store, files.where(chosen), now)
         screened = landing.screen(fresh).withColumns(measures | {"leaks": uploads.identifying_names()})
         lines = landing.one_row_per_record(screened.withColumn("file", facts), [*_ORIGIN, "file"])
         # Each file is read and screened once. Its first row carries what is known of it as a whole.
         lines = materialize(lines.withColumn("file", F.expr("if(row_index > 0, NULL, file)")))
         described = lines.where("file IS NOT NULL").select(*_ORIGIN, "file.*")
-        _load_records(commit, described, lines.where("record IS NOT NULL").drop("file"), rules, scorer)
+        return _prepare_records(described, lines.where("record IS NOT NULL").drop("file"), rules, scorer)
 
-    store.transact(load)
+    _load(store, prepare)
     return store.read(RUNS_TABLE)
 
 
@@ -166,34 +150,36 @@ def ingest_large_files(
     A run has no content hash, since only a task that read the whole file could compute one.
     """
 
-    def load(commit: Commit) -> None:
-        fresh = materialize(_new_runs(commit, source.files, now))
+    def prepare() -> _Batch:
+        fresh = materialize(_new_runs(store, source.files, now))
         described = fresh.select(*_ORIGIN, "reason", "size_bytes", uploads.identifying_names().alias("leaks"))
         lines = source.records_of(fresh.where("accepted").select(*_ORIGIN, landing.field_places()))
-        _load_records(commit, described, lines, rules, scorer)
+        return _prepare_records(described, lines, rules, scorer)
 
-    store.transact(load)
+    _load(store, prepare)
     return store.read(RUNS_TABLE).join(source.files, "file_key", "left_semi")
 
 
-def _new_runs(commit: Commit, files: DataFrame, now: datetime | None) -> DataFrame:
+def _new_runs(store: Store, files: DataFrame, now: datetime | None) -> DataFrame:
     """The files that no run has handled yet, each with its ``run_id``."""
-    fresh = commit.unseen(RUNS_TABLE, files, ["file_key"]).withColumn("run_id", uploads.run_id())
+    if store.has(RUNS_TABLE):
+        # The choice is made on the keys alone, so that the files' bytes can stay where they are read.
+        new_keys = materialize(keyed.unseen(store, RUNS_TABLE, files.select("file_key"), ["file_key"]))
+        files = files.join(broadcast_if_few(new_keys), "file_key", "left_semi")
+    fresh = files.withColumn("run_id", uploads.run_id())
     return fresh.withColumn("uploaded_at", F.lit(now)) if now else fresh
 
 
-def _load_records(
-    commit: Commit, files: DataFrame, lines: DataFrame, rules: EntityRules, scorer: Scorer | None
-) -> None:
-    """Load the unsplit records of screened files, and close a run for every file, refused or not."""
+def _prepare_records(files: DataFrame, lines: DataFrame, rules: EntityRules, scorer: Scorer | None) -> _Batch:
+    """Prepare the unsplit records of screened files. Every file is a run, refused or not."""
 
     def check(in_order: DataFrame) -> DataFrame:
         return _check_csv_rows(rules, landing.split_cells(in_order))
 
-    loaded = load_forms(commit, lines.withColumnsRenamed(landing.STAGED_NAMES), check, rules.name, scorer)
+    forms = prepare_forms(lines.withColumnsRenamed(landing.STAGED_NAMES), check, rules.name, scorer)
     verdicts = files.withColumnRenamed("uploaded_at", "started_at")
     columns = verdicts.select("run_id", "started_at", F.explode("leaks").alias("column_name"))
-    close_runs(commit, [verdicts.drop("leaks"), *_tallies(loaded)], columns, scoring=scorer is not None)
+    return _Batch(forms, columns, verdicts.drop("leaks"))
 
 
 def case_mix(rows: DataFrame, rules: EntityRules) -> DataFrame:
@@ -214,8 +200,19 @@ def _check_csv_rows(rules: EntityRules, rows: DataFrame) -> DataFrame:
     return records.typed_csv_forms(validate(rows, rules).withColumns(additions))
 
 
-def _tallies(loaded: Loaded) -> list[DataFrame]:
-    """What each row adds to the counters of its run. The commit holds every checked row or none."""
+def _tallies(forms: Prepared, loaded: Loaded) -> list[DataFrame]:
+    """What adds up to the counters of each run.
+
+    A load of one run has them from its writes. Those measure only totals, so several runs are counted from the rows.
+    """
+    if forms.extent["first_run"] == forms.extent["last_run"]:
+        origin = {
+            "run_id": F.lit(forms.extent["first_run"]).cast("string"),
+            "file_key": F.lit(forms.extent["first_file"]).cast("string"),
+            "started_at": F.timestamp_micros(F.lit(forms.extent["started_micros"]).cast("long")),
+        }
+        measured = report_row(forms.checked.sparkSession, "started_at", **loaded.counts)
+        return [measured.withColumns(origin).where("records_in > 0")]
     accepted, refused = ("valid", "pacientes_insertados", "ingresos_insertados"), ("rejected", "rejects_persisted")
     counts = [*(f"int(is_valid) AS {name}" for name in accepted), *(f"int(NOT is_valid) AS {name}" for name in refused)]
     origin = ["run_id", "source_file AS file_key", "received_at AS started_at"]

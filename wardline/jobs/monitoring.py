@@ -11,7 +11,8 @@ from wardline.functions.json_text import json_object
 from wardline.operators.groups import union_all
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import take_page
-from wardline.sources.store import Store
+from wardline.sources import keyed, upkeep
+from wardline.sources.store import Commit, Store
 from wardline.sources.tables import EVENTS_TABLE, LOGS_TABLE
 
 # The events that end a run, and the correlation id of events outside any run.
@@ -31,6 +32,11 @@ def run_timelines(events: DataFrame, run_id: str | None = None) -> DataFrame:
     return placed.selectExpr(*events.columns, "position", "position_total AS total", "ends_total > 0 AS finished")
 
 
+def stored_timeline(store: Store, run_id: str) -> DataFrame:
+    """The timeline of one run or request. Once the events are arranged by ``correlation_id``, this reads one bucket."""
+    return run_timelines(keyed.lookup(store, EVENTS_TABLE, correlation_id=run_id), run_id)
+
+
 def run_states(events: DataFrame) -> DataFrame:
     """Each run's ``state`` (completed, failed or running) and event counts. Works on a stream too."""
     runs = (
@@ -127,7 +133,8 @@ def enforce_retention(
 ) -> DataFrame:
     """Take the events and log lines older than their periods out of the store's tables.
 
-    Returns, per table and UTC day, the rows before, those removed, and those that the table holds afterwards.
+    The tables are kept in a folder per day, so expired days leave unread. Returns, per table and UTC day, the rows
+    before, those removed, and those that the table holds afterwards. Only asking for that account reads all days.
     """
     policies = {EVENTS_TABLE: ("ts", now - events), LOGS_TABLE: ("logged_at", now - logs)}
     policies = {table: policy for table, policy in policies.items() if store.has(table)}
@@ -141,12 +148,14 @@ def enforce_retention(
             for table, (at, _) in policies.items()
         ]
 
-    with store.commit() as commit:
+    def expire(commit: Commit) -> list[DataFrame]:
         before = days(is_before=True)
         for table, (at, limit) in policies.items():
-            commit.delete(table, F.col(at) < F.lit(limit))
+            upkeep.expire(commit, table, at, limit)
+        return before
+
     return (
-        union_all([*before, *days(is_before=False)])
+        union_all([*store.transact(expire), *days(is_before=False)])
         .groupBy("table_name", "record_date")
         .agg(
             F.expr("count_if(before) AS rows_before"),

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from wardline.jobs.decisions import SCORE_ORDER, latest_triage, with_differentia
 from wardline.operators.groups import latest_per_key
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.paging import DEFAULT_PAGE_SIZE, paginate, take_page
-from wardline.session import materialize, shuffle_width
-from wardline.sources.store import Store
+from wardline.session import concurrently, materialize, shuffle_width
+from wardline.sources import keyed
+from wardline.sources.store import Commit, Store
+from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE, SCHEMAS, SCORES_TABLE
 from wardline.vocabulary import CONDITIONS_FIELD, SYMPTOM_FIELDS, TRIAGE_CLASSES
 
 LATEST_ADMISSION_VIEW = "patient_latest_admission"
@@ -21,6 +24,12 @@ LATEST_ADMISSION_VIEW = "patient_latest_admission"
 # How many admissions one volume of a patient's record holds.
 VOLUME_SIZE = 1000
 
+# The tables of a patient's record, each with the column that names the patient.
+_RECORD_TABLES = {
+    PATIENTS_TABLE: "pseudo_id",
+    ADMISSIONS_TABLE: "paciente_pseudo_id",
+    SCORES_TABLE: "patient_pseudo_id",
+}
 _ADMISSION_ORDER = ("fecha_ingreso", "admission_id")
 _MODEL_OUTPUTS = ("status", "triage_probabilities", "disease_probabilities", "triage_version", "disease_version")
 
@@ -152,6 +161,29 @@ def details(
     return records.withColumns({name: F.coalesce(name, F.array()) for name in (*histories, "differential")})
 
 
+def arrange_by_patient(store: Store) -> None:
+    """Bucket the store's patients, admissions and scores by patient. Every later load keeps them so."""
+
+    def arrange(commit: Commit) -> None:
+        concurrently(store.spark, *(partial(keyed.arrange, commit, *table) for table in _RECORD_TABLES.items()))
+
+    store.transact(arrange)
+
+
+def stored_tables(store: Store, pseudo_id: str | None = None) -> list[DataFrame]:
+    """The store's patients, admissions and scores, or one patient's. A store that never scored has no scores.
+
+    After ``arrange_by_patient``, one patient's rows take one bucket of each table.
+    """
+
+    def read(table: str, patient: str) -> DataFrame:
+        if table == SCORES_TABLE and not store.has(table):
+            return store.spark.createDataFrame([], SCHEMAS[table])
+        return store.read(table) if pseudo_id is None else keyed.lookup(store, table, **{patient: pseudo_id})
+
+    return [read(*table) for table in _RECORD_TABLES.items()]
+
+
 def _in_volumes(entries: DataFrame, name: str, volume_size: int) -> DataFrame:
     """A patient's entries as a list per volume, newest first. An entry begins with its time and its id."""
     fields = entries.drop("pseudo_id").columns

@@ -10,6 +10,7 @@ from wardline.operators.dedup import deduplicate
 from wardline.operators.validation import split_valid, validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import materialize
+from wardline.sources import keyed
 from wardline.sources.store import Commit, Store
 from wardline.vocabulary import ARRIVAL_ORDER, FORM_FIELDS, IDENTIFYING_COLUMNS, NOTE_FIELD, ROW_KEY
 
@@ -100,7 +101,7 @@ def quarantine_event(count: Column) -> Column:
 
 
 def _quarantine(commit: Commit, records: DataFrame) -> DataFrame:
-    added = commit.append_new(REJECTS_TABLE, records, [*ROW_KEY, "entity", "reject_reason"])
+    added = keyed.append_new(commit, REJECTS_TABLE, records, [*ROW_KEY, "entity", "reject_reason"])
     runs = added.groupBy("correlation_id").agg(F.count("*").alias("count"), F.max("ingested_at").alias("at"))
     events.record(commit, events.emit(runs, quarantine_event(F.col("count")), run="correlation_id", at="at"))
     return added

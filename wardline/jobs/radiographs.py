@@ -14,6 +14,7 @@ from wardline.operators.paging import paginate
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently, materialize
+from wardline.sources import keyed
 from wardline.sources.files import read_tree
 from wardline.sources.store import Store
 from wardline.sources.tables import IMAGES_TABLE
@@ -60,14 +61,14 @@ def ingest_images(store: Store, files: DataFrame, rules: EntityRules, run_id: st
     with store.commit() as commit:
         stored = store.read(IMAGES_TABLE) if store.has(IMAGES_TABLE) else None
         verdicts = materialize(judge_images(files, rules, stored))
-        winners = commit.unseen(IMAGES_TABLE, verdicts.where("stored"), ["hash_sha256"])
+        winners = keyed.unseen(commit, IMAGES_TABLE, verdicts.where("stored"), ["hash_sha256"])
         others = materialize(verdicts.join(winners, "radiograph_id", "left_anti").select("radiograph_id"))
         images = files.join(broadcast_if_few(others), "radiograph_id", "left_anti").selectExpr("*", *_MEASURES)
         rejects = verdicts.where("NOT stored").drop("stored").withColumns(provenance)
         concurrently(
             store.spark,
             lambda: commit.append(IMAGES_TABLE, images.withColumns(provenance)),
-            lambda: commit.append_new(REJECTED_IMAGES_TABLE, rejects, ["radiograph_id", "hash_sha256"]),
+            lambda: keyed.append_new(commit, REJECTED_IMAGES_TABLE, rejects, ["radiograph_id", "hash_sha256"]),
         )
     return verdicts
 

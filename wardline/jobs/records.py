@@ -10,10 +10,12 @@ from wardline.jobs.quality import processed_by
 from wardline.jobs.serials import ADMISSION_IDS, PATIENT_NUMBERS
 from wardline.operators.groups import first_per_key
 from wardline.operators.joins import hot_keys, salted_join
+from wardline.operators.meter import Meter
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
 from wardline.session import materialize
-from wardline.sources.store import Store
+from wardline.sources import keyed
+from wardline.sources.store import Commit, Store
 from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE
 from wardline.vocabulary import (
     ARRIVAL_ORDER,
@@ -83,28 +85,41 @@ def visits(admissions: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def merge_patients(store: Store, rows: DataFrame, rules: EntityRules) -> Merge:
-    """Add the patients whose ids are not stored yet, each from its first accepted form. None is ever overwritten."""
+    """Add the patients whose ids are not stored yet, each from its first accepted form. None is ever overwritten.
+
+    The patients are bucketed by their id on the first merge. From then on only the forms are shuffled.
+    """
     forms = _accepted_with_id(rows, rules).select(*ARRIVAL_ORDER, "run_id", "source", "pseudo_id", *PATIENT_FIELDS)
-    firsts = materialize(first_per_key(forms.distinct(), ["pseudo_id"], ARRIVAL_ORDER, F.count("*").alias("forms")))
-    with store.commit() as commit:
-        added = commit.append_new(PATIENTS_TABLE, patient_rows(firsts), ["pseudo_id"])
-        PATIENT_NUMBERS.forget(commit)
-        merge = Merge(added, attempted=firsts.agg(F.sum("forms")).first()[0] or 0, inserted=added.count())
-        commit.set(LAST_MERGE_VALUE, {"attempted": merge.attempted, "inserted": merge.inserted})
-    return merge
+    counted = first_per_key(forms.distinct(), ["pseudo_id"], ARRIVAL_ORDER, F.count("*").alias("forms"))
+    attempts = Meter(forms="sum(forms)")
+    firsts = materialize(attempts.on(counted))
+
+    def merge(commit: Commit) -> Merge:
+        inserted, layout = Meter(), keyed.bucketed(commit, "pseudo_id")
+        keyed.arrange(commit, PATIENTS_TABLE, "pseudo_id")
+        added = keyed.append_new(commit, PATIENTS_TABLE, patient_rows(firsts), ["pseudo_id"], inserted, **layout)
+        PATIENT_NUMBERS.continue_after(commit, added)
+        counts = {"attempted": attempts["forms"] or 0, "inserted": inserted["rows"]}
+        commit.set(LAST_MERGE_VALUE, counts)
+        return Merge(added, **counts)
+
+    return store.transact(merge)
 
 
 def append_admissions(store: Store, rows: DataFrame, rules: EntityRules) -> DataFrame:
     """Append the accepted forms of stored patients as new admissions, and return those not appended before."""
     forms = _accepted_with_id(rows, rules)
     episodes = forms.select(*ARRIVAL_ORDER, "run_id", "source", "pseudo_id", NOTE_FIELD, *SYMPTOM_FIELDS).distinct()
-    with store.commit() as commit:
-        known = store.read(PATIENTS_TABLE).select("pseudo_id")
-        fresh = commit.unseen(ADMISSIONS_TABLE, episodes, ROW_KEY)
+
+    def append(commit: Commit) -> DataFrame:
+        known = commit.read(PATIENTS_TABLE).select("pseudo_id")
+        fresh = keyed.unseen(commit, ADMISSIONS_TABLE, episodes, ROW_KEY)
         returning = salted_join(fresh, known, "pseudo_id", ROW_KEY, hot=hot_keys(rows, "pseudo_id"))
         numbered = ADMISSION_IDS.assign(commit, returning, ARRIVAL_ORDER, "admission_id")
         return commit.append(ADMISSIONS_TABLE, admission_rows(numbered))
 
+    return store.transact(append)
+
 
 def _accepted_with_id(rows: DataFrame, rules: EntityRules) -> DataFrame:
     with_id = rows.where(~F.col("pseudo_id").isin(*BLANK_CELLS))

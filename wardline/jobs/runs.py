@@ -26,16 +26,20 @@ _FACTS = {
 }
 
 
-def close_runs(commit: Commit, tallies: list[DataFrame], dropped_columns: DataFrame, scoring: bool) -> None:
-    """Store each run's summary and events, and the daily aggregate.
+def summarize_runs(commit: Commit, tallies: list[DataFrame]) -> DataFrame:
+    """Store and return each run's summary.
 
     A tally has a ``run_id`` and any of the counters and facts. A run with a ``reason`` has failed.
     """
-    runs = commit.append(RUNS_TABLE, _summaries(tallies))
+    return commit.append(RUNS_TABLE, _summaries(tallies))
+
+
+def announce_runs(commit: Commit, runs: DataFrame, dropped_columns: DataFrame, scoring: bool) -> None:
+    """Store the events of summarised runs, and bring the daily aggregate up to date."""
     run_events = events.emit(runs, *_phases(scoring), run="run_id", at="started_at")
     notices = uploads.dropped_column_events(dropped_columns, at="started_at")
     concurrently(
-        commit.store.spark,
+        commit.spark,
         lambda: upsert_last_runs(commit, run_events),
         lambda: events.record(commit, run_events.union(notices)),
     )

@@ -1,16 +1,45 @@
-"""Gap-free id sequences. A counter is stored in the same commit as the rows that use it, so the two never part."""
+"""Gap-free id sequences that any number of writers share.
 
+A writer first prepares its rows by their rank, from 1. Only then does it claim that many numbers, in a turn that
+moves no data, and it writes its rows while other writers go on with the numbers after them. The commit of the rows
+also removes the claim. The numbers of a load that fails are handed out again before any new ones, so no gap stays.
+"""
+
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.ordering import number_rows
-from wardline.sources.store import Commit
+from wardline.sources.store import Commit, ConcurrentCommitError, Store
 from wardline.sources.tables import ADMISSIONS_TABLE, IMAGE_SCORES_TABLE, PATIENTS_TABLE, SCORES_TABLE
 
+# After so long, a claim whose writer vanished and whose load was not run again is free for any other load.
+CLAIM_LIFETIME = timedelta(hours=24)
+
+# Runs of numbers, each as its first and its length, in rising order.
+Runs = list[list[int]]
+
+
+@dataclass(frozen=True)
+class Numbers:
+    """The numbers that one load got of one sequence."""
+
+    runs: Runs
+
+    def of(self, rank: Column) -> Column:
+        """The number of the row with a rank from 1. Numbers rise with the rank."""
+        number, before = F.lit(None).cast("long"), 0
+        for first, length in self.runs:
+            number = F.when(rank > before, rank + (first - before - 1)).otherwise(number)
+            before += length
+        return number
+
 
 @dataclass(frozen=True)
 class Serial:
@@ -19,32 +48,67 @@ class Serial:
     table: str
     number: str
 
-    def reserve(self, commit: Commit, count: int) -> int:
-        """Take the next ``count`` numbers, and return the one before them.
+    def assign(self, commit: Commit, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Give the rows the next numbers, in the given order."""
+        numbered, total = number_rows(rows, order, name)
+        (numbers,) = reserve(commit, total, [self])
+        return numbered.withColumn(name, numbers.of(F.col(name)))
 
-        Without a stored counter the sequence continues after the table's highest number.
-        """
+    def last(self, commit: Commit) -> int:
+        """The highest number handed out, which without a counter is the table's highest. The counter is then stored."""
         last = commit.value(self._counter)
-        if not isinstance(last, int):
-            store = commit.store
-            last = store.has(self.table) and store.read(self.table).selectExpr(f"max({self.number})").first()[0]
-        commit.set(self._counter, (last or 0) + count)
+        if last is None and commit.has(self.table):
+            last = commit.read(self.table).selectExpr(f"max({self.number})").first()[0]
+        commit.set(self._counter, last or 0)
         return last or 0
 
-    def assign(self, commit: Commit, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-        """Give the rows the next numbers, in the given order."""
-        numbered, total = number_rows(rows, order, name)
-        return numbered.withColumn(name, F.col(name) + self.reserve(commit, total))
+    def continue_after(self, commit: Commit, rows: DataFrame) -> None:
+        """Make room for rows that were added under ids of their own. This takes the commit's turn.
 
-    def forget(self, commit: Commit) -> None:
-        """Drop the counter, after rows were added under ids of their own."""
-        # A new mark each time, so that a writer who is taking numbers meanwhile has to start over.
-        commit.set(self._counter, f"unknown since {uuid.uuid4()}")
+        A claim that holds one of their numbers is void, so its load writes its rows again under other numbers.
+        """
+        lowest, highest = rows.selectExpr(f"min({self.number})", f"max({self.number})").first()
+        commit.take_turn()
+        if highest is None:
+            return
+        for name, claim in commit.values(self._claims).items():
+            if any(first <= highest and lowest < first + length for first, length in claim["runs"]):
+                commit.set(name, None)
+        if commit.value(self._counter, highest) < highest:
+            commit.set(self._counter, highest)
+
+    def _take(self, commit: Commit, count: int, load: str | None) -> Runs:
+        """So many numbers: first those of lapsed claims and of this load's earlier attempts, then new ones."""
+        spare = []
+        for name, claim in commit.values(self._claims).items():
+            if claim["until"] < time.time() or (load is not None and claim["load"] == load):
+                spare += claim["runs"]
+                commit.set(name, None)
+        taken, left = [], []
+        for first, length in sorted(spare):
+            used = min(length, count)
+            count -= used
+            taken += [[first, used]] if used else []
+            left += [[first + used, length - used]] if used < length else []
+        if left:
+            self._claim(commit, left, load=None, until=0)
+        last = self.last(commit)
+        commit.set(self._counter, last + count)
+        return [*taken, [last + 1, count]] if count else taken
+
+    def _claim(self, commit: Commit, runs: Runs, load: str | None, until: float) -> str:
+        name = f"{self._claims}{uuid.uuid4()}"
+        commit.set(name, {"runs": runs, "load": load, "until": until})
+        return name
 
     @property
     def _counter(self) -> str:
         return f"last_number:{self.table}"
 
+    @property
+    def _claims(self) -> str:
+        return f"claim:{self.table}:"
+
 
 PATIENT_NUMBERS = Serial(PATIENTS_TABLE, r"try_cast(regexp_extract(pseudo_id, r'\APAT-([0-9]{1,18})\z') AS bigint)")
 ADMISSION_IDS = Serial(ADMISSIONS_TABLE, "admission_id")
@@ -52,7 +116,45 @@ SCORE_IDS = Serial(SCORES_TABLE, "score_id")
 IMAGE_SCORE_IDS = Serial(IMAGE_SCORES_TABLE, "score_id")
 
 
+def reserve(commit: Commit, count: int, serials: Sequence[Serial], load: str | None = None) -> list[Numbers]:
+    """``count`` numbers of each sequence, for rows that this commit will write.
+
+    ``load`` names the rows in a way that a second attempt repeats, which then takes over the claim of a first one that
+    was killed. Should that one be alive after all, its commit is refused, so a number is never used twice.
+    """
+    if not count:
+        return [Numbers([]) for _ in serials]
+    if commit.has_turn:
+        return [Numbers(serial._take(commit, count, load)) for serial in serials]
+
+    def claim(short: Commit) -> dict[str, Numbers]:
+        short.take_turn()
+        until = time.time() + CLAIM_LIFETIME.total_seconds()
+        taken = {serial: serial._take(short, count, load) for serial in serials}
+        return {serial._claim(short, runs, load, until): Numbers(runs) for serial, runs in taken.items()}
+
+    claims = commit.store.transact(claim)
+    commit.at_exit.callback(partial(_give_back, commit.store, list(claims)))
+    commit.catch_up()
+    for name in claims:
+        if commit.value(name) is None:
+            raise ConcurrentCommitError(f"another writer took over {name}")
+        commit.set(name, None)
+    return list(claims.values())
+
+
 def pseudo_id(number: Column) -> Column:
     """``PAT-`` and the number, padded to at least six digits and never cut."""
     digits = number.cast("string")
     return F.concat(F.lit("PAT-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(6)), "0"))
+
+
+def _give_back(store: Store, claims: Sequence[str]) -> None:
+    """Let the claims lapse that their commit did not remove, because it failed."""
+
+    def lapse(commit: Commit) -> None:
+        for name in claims:
+            if claim := commit.value(name):
+                commit.set(name, claim | {"until": 0})
+
+    store.transact(lapse)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions import clock, display
 from wardline.functions.cells import without_empty_items
 from wardline.jobs.patient_lists import VOLUME_SIZE, details
+from wardline.sources import keyed
 from wardline.sources.pdf import HEADING, NOTE, TEXT, TITLE, write_pdfs
 from wardline.sources.store import Store
 from wardline.vocabulary import CONDITIONS_FIELD, NO_CONDITION, SYMPTOM_FIELDS, TRIAGE_SUFFIXES
@@ -45,7 +46,7 @@ def export_sheets(
     )
     written = write_pdfs(documents, folder).withColumn("path", F.concat(F.lit(f"{folder}/"), "file"))
     with store.commit() as commit:
-        return commit.upsert(SHEETS_TABLE, written, ["pseudo_id", "volume"])
+        return keyed.upsert(commit, SHEETS_TABLE, written, ["pseudo_id", "volume"])
 
 
 def _line(style: str, template: str, *values: Column | str) -> Column:

@@ -7,7 +7,7 @@ from wardline.functions import clock, csv_text, sql
 from wardline.jobs import events
 from wardline.operators.groups import with_group_aggregates
 from wardline.session import concurrently, materialize
-from wardline.sources import landing
+from wardline.sources import keyed, landing
 from wardline.sources.store import Store
 from wardline.vocabulary import IDENTIFYING_COLUMNS
 
@@ -77,7 +77,7 @@ def strip_identifying_columns(store: Store, files: DataFrame) -> DataFrame:
     per_name = split.select("file_key", "uploaded_at", F.inline(F.expr(counts)).alias("column_name", "values_dropped"))
 
     with store.commit() as commit:
-        new_files = commit.unseen(STRIPPED_TABLE, files, ["file_key"])
+        new_files = keyed.unseen(commit, STRIPPED_TABLE, files, ["file_key"])
         audit, _ = concurrently(
             store.spark,
             lambda: materialize(per_name),

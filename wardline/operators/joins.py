@@ -9,21 +9,30 @@ from pyspark.sql import functions as F
 from wardline.functions import sql
 from wardline.session import shuffle_width
 
-# The most rows, of a few short columns each, that are sent to every executor.
+# The most rows of a few columns that are sent to every executor, and the most bytes of text in them.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 * 1024 * 1024
 
 # The least share of the rows that Spark's frequent-items sketch can look for.
 _MIN_SUPPORT = 1e-4
 # Pieces reach tasks by hash, so they must be much smaller than a task to even out.
 _PIECES_PER_TASK = 16
+_TEXT_TYPES = ("string", "binary")
+
+
+def is_small(settled: DataFrame) -> bool:
+    """Whether materialised rows of a few flat columns are within both bounds for a broadcast."""
+    lengths = [f"ifnull(octet_length({sql.name(name)}), 0)" for name, kind in settled.dtypes if kind in _TEXT_TYPES]
+    rows, text_bytes = settled.selectExpr("count(1)", f"ifnull(sum({' + '.join(['0L', *lengths])}), 0)").first()
+    return rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_few(settled: DataFrame) -> DataFrame:
     """Mark narrow, materialised rows for broadcast if they are few, so that wide rows joined to them stay in place.
 
-    Above ``MAX_BROADCAST_ROWS`` they are joined by a shuffle, with the same result.
+    Otherwise they are joined by a shuffle, with the same result.
     """
-    return F.broadcast(settled) if settled.count() <= MAX_BROADCAST_ROWS else settled.hint("merge")
+    return F.broadcast(settled) if is_small(settled) else settled.hint("merge")
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:

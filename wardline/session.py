@@ -39,6 +39,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, for a job that changes them while others run."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
 @contextmanager
 def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings within a block. A stream that starts in the block keeps them."""

@@ -3,7 +3,10 @@
 import json
 import os
 import re
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +36,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 def read_tree(spark: SparkSession, root: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
     """One row per file below ``root`` whose name matches: ``path`` (relative), ``modified_at`` and ``content``.
 
-    Names that start with a dot or an underscore are skipped, and in a stream so are empty files.
+    Names that start with a dot or an underscore are skipped, and in a stream so are empty files; see ``arrivals``.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     found = reader.options(recursiveFileLookup="true", pathGlobFilter=pattern).load(literal_path(root))
@@ -73,15 +76,31 @@ class Folder:
         return self._system.exists(self._path(name))
 
     def size(self, name: str) -> int:
-        """The bytes in the file or folder."""
+        """The bytes in the file or folder, which may also be given by its full path."""
         if not self.exists(name):
             raise FileNotFoundError(f"{self.uri} has no {name}")
         return self._system.getContentSummary(self._path(name)).getLength()
 
     def subfolders(self, pattern: str) -> list[str]:
         """The full paths of the folders that match a pattern."""
-        matches = self._system.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in matches if status.isDirectory())
+        return sorted(status.getPath().toString() for status in self._matches(pattern) if status.isDirectory())
+
+    def modified(self, pattern: str) -> dict[str, float]:
+        """The names of the files that match a pattern, each with the Unix time of its last change."""
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._matches(pattern)}
+
+    def touch(self, name: str, seconds_ago: float = 0) -> None:
+        """Set the time of a file's last change."""
+        self._system.setTimes(self._path(name), int(1000 * (time.time() - seconds_ago)), -1)
+
+    @contextmanager
+    def marker(self, name: str) -> Iterator[None]:
+        """An empty file that exists for the length of a block. Raises ``FileExistsError`` if the name is taken."""
+        self.write_text(name, "")
+        try:
+            yield
+        finally:
+            self._system.delete(self._path(name), False)
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -130,5 +149,8 @@ class Folder:
         self._system.delete(draft, False)
         return True
 
+    def _matches(self, pattern: str) -> Any:
+        return self._system.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}")) or []
+
     def _path(self, name: str) -> Any:
-        return self._new_path(f"{self.uri}/{name}")
+        return self._new_path(name if name.startswith(f"{self.uri}/") else f"{self.uri}/{name}")

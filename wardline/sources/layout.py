@@ -1,7 +1,7 @@
 """How a table's rows are laid out in files: Spark's partition folders by day, and its buckets by key."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -31,8 +31,8 @@ _FORMAT_OPTIONS = {
 }
 # With the default null marker, a quoted empty text would be read back as null too.
 _READ_OPTIONS = {"csv": {"nullValue": "\0"}}
-# Readers are given the finished folders by name, so these need no marker file.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Readers are given the finished folders by name, so these need no marker file. A folder's name is no pattern.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "__globPaths__": "false"}
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Layout:
     """A file format, and either columns to ``partition_by`` or folders that can be replaced one by one.
 
     Those are a folder per UTC day of the instant ``dated_by``, a folder per hash bucket of the columns
-    ``bucketed_by``, or both. Spark knows the buckets, so it prunes them for a lookup and joins them without a shuffle.
+    ``bucketed_by``, or both. These are Spark's own buckets, so it joins and groups them without a shuffle.
     """
 
     format: str = "parquet"
@@ -49,18 +49,21 @@ class Layout:
     bucketed_by: Sequence[str] = ()
     buckets: int = 0
 
-    def bucket(self) -> Column:
-        """The bucket in which Spark puts a row."""
-        return F.pmod(F.hash(*self.bucketed_by), F.lit(self.buckets))
+    def levels(self, known: Collection[str]) -> dict[str, Column]:
+        """A row's ``DAY`` and Spark's ``BUCKET`` for it, as far as they follow from the ``known`` columns."""
+        levels = {DAY: clock.utc_date(self.dated_by)} if self.dated_by in known else {}
+        if self.buckets and all(column in known for column in self.bucketed_by):
+            levels[BUCKET] = F.pmod(F.hash(*self.bucketed_by), F.lit(self.buckets))
+        return levels
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together, so that it gets few files. A crowded one is still written in parallel."""
-        levels = self._levels()
+        levels = self.levels(rows.columns)
         return rows.withColumns(levels).hint("rebalance", *levels).drop(*levels) if levels else rows
 
     def write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write the rows as they are partitioned into a new folder, and return it or its days and buckets."""
-        spark, levels = rows.sparkSession, self._levels()
+        spark, levels = rows.sparkSession, self.levels(rows.columns)
         writer = rows.withColumns(levels).write.format(self.format).partitionBy([*self.partition_by, *levels])
         writer = writer.options(**_FORMAT_OPTIONS[self.format], **_WRITE_OPTIONS, path=folder)
         if self.buckets:
@@ -73,7 +76,8 @@ class Layout:
     def scan(self, spark: SparkSession, home: str, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of some written folders below ``home``."""
         if not folders:
-            return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema.toNullable())
+            return spark.range(0).select(*nulls)
         options = _FORMAT_OPTIONS[self.format] | _READ_OPTIONS.get(self.format, {})
         if self.buckets:
             return self._scan_buckets(spark, Folder(spark, home).uri, folders, schema, options)
@@ -95,10 +99,6 @@ class Layout:
             )
             return spark.table(name).select("*")
 
-    def _levels(self) -> dict[str, Column]:
-        days = {DAY: clock.utc_date(self.dated_by)} if self.dated_by else {}
-        return days | ({BUCKET: self.bucket()} if self.buckets else {})
-
 
 def initial_buckets(spark: SparkSession) -> int:
     """Enough buckets for a new table to keep the cluster busy."""

@@ -39,6 +39,11 @@ def is_timely(max_delay: timedelta = MAX_DELAY) -> Column:
     return clock.micros_between("logged_at", "collected_at") <= clock.micros(max_delay)
 
 
+def line_digest() -> Column:
+    """A SHA-256 that all collections of one line share."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS, F.unix_micros("logged_at"))), 256))
+
+
 def label_lines(lines: DataFrame) -> DataFrame:
     """Lines as searchable entries. A line that is no JSON object is kept, with null fields."""
     fields = json_object("line", "level string, correlation_id string, event string, duration_ms bigint")

@@ -67,6 +67,7 @@ def raw_documents(deliveries: DataFrame) -> DataFrame:
             object_text("entries").alias("document"),
             F.col("entries.key").alias("field_names"),
             "hour_filled",
+            "received_at",
         )
     )
 

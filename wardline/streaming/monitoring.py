@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.functions import clock
 from wardline.jobs.daily import finished_runs
 from wardline.jobs.decisions import SCORE_ORDER, with_triage_decision
 from wardline.jobs.monitoring import run_states
 from wardline.operators.groups import latest_per_key
-from wardline.operators.ordering import spread_in_order
+from wardline.operators.meter import Meter, report_row
 from wardline.session import concurrently
 from wardline.sources import logs
 from wardline.sources.store import Commit, Store
@@ -60,20 +59,19 @@ def ship_logs(
     is_timely = logs.is_timely(max_delay)
     own = lines.where(F.col("compose_project") == project)
     # The state holds a digest of each line, not the line.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*logs.LINE_COLUMNS, F.unix_micros("logged_at"))), 256))
-    kept = first_deliveries(own.where(is_timely).withColumn("digest", digest), ["digest"], "collected_at", horizon)
+    timely = own.where(is_timely).withColumn("digest", logs.line_digest())
+    kept = first_deliveries(timely, ["digest"], "collected_at", horizon)
     dropped = own.where(~is_timely).select(F.lit(True).alias("dropped"))
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        batch = settle(batch, store)
-        in_order = spread_in_order(batch.where("dropped IS NULL"), "logged_at", "digest")
-        entries = logs.label_lines(in_order).withColumn("day", clock.utc_date("logged_at"))
-        report = batch.selectExpr("count_if(dropped IS NULL) AS lines_shipped", "count(dropped) AS lines_dropped")
+        meter = Meter(shipped="count_if(dropped IS NULL)", dropped="count(dropped)")
+        entries = logs.label_lines(settle(meter.on(batch), store).where("dropped IS NULL"))
+        report = report_row(store.spark, "shipped_at", lines_shipped=meter["shipped"], lines_dropped=meter["dropped"])
         concurrently(
             store.spark,
-            lambda: commit.append(LOGS_TABLE, entries, partition_by=["day"]),
-            lambda: commit.append(SHIPMENTS_TABLE, report.withColumn("shipped_at", F.current_timestamp())),
+            lambda: commit.append(LOGS_TABLE, entries, dated_by="logged_at"),
+            lambda: commit.append(SHIPMENTS_TABLE, report),
         )
 
-    both = kept.select(*logs.LINE_COLUMNS, "digest").unionByName(dropped, allowMissingColumns=True)
+    both = kept.select(*logs.LINE_COLUMNS).unionByName(dropped, allowMissingColumns=True)
     return start(both, store, "log_shipping", apply, every)

@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -13,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
 from wardline.session import materialize, temporarily
-from wardline.sources.store import Commit, ConcurrentCommitError, Store
+from wardline.sources import keyed, upkeep
+from wardline.sources.store import Commit, Store
 
 _STATE = "spark.sql.streaming.stateStore"
 _PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
@@ -37,16 +37,23 @@ def settings_for_backlog(spark: SparkSession, size: int) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
+def streams_folder(store: Store) -> str:
+    """Where a store's streams keep their checkpoints. Each stream is also named by its folder there."""
+    return f"{store.folder.uri}/_streams"
+
+
 def start(
     rows: DataFrame,
     store: Store,
     name: str,
     apply: Callable[[Commit, DataFrame], object],
     every: timedelta | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Apply each micro-batch of changed rows in one commit: ``every`` so often, or else once over what has arrived.
+    """Apply each micro-batch in one commit: ``every`` so often, or else once over what has arrived.
 
-    The batch's number is part of its commit, so a batch that Spark replays after a stop changes nothing.
+    The batch's number is part of its commit, so a batch that Spark replays after a stop changes nothing. In the output
+    ``mode`` update a batch holds the changed rows of an aggregation, and in append those that are final.
     """
     progress = f"last_batch:{name}"
 
@@ -56,19 +63,20 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
 
-        def apply_and_record(commit: Commit) -> None:
+        def apply_and_record(commit: Commit) -> list[str]:
+            before = {table: len(commit.folders(table)) for table in commit.tables()}
             apply(commit, batch)
             commit.set(progress, number)
+            return [table for table, folders in before.items() if len(commit.folders(table)) > folders]
 
-        store.transact(apply_and_record)
-        with suppress(ConcurrentCommitError), store.commit() as commit:
-            commit.fold_appends()
+        upkeep.merge_small_folders(store, tables=store.transact(apply_and_record))
 
+    home = f"{streams_folder(store)}/{name}"
     trigger = {"processingTime": clock.interval(every)} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_once)
+    writer = rows.writeStream.queryName(home).outputMode(mode).trigger(**trigger).foreachBatch(apply_once)
     spark = rows.sparkSession
     with temporarily(spark, {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}):
-        return writer.start(checkpointLocation=f"{store.folder.uri}/_streams/{name}")
+        return writer.start(checkpointLocation=home)
 
 
 def keep_running(start_stream: Callable[[], StreamingQuery], pause: timedelta) -> None:
@@ -94,7 +102,7 @@ def keep_current(
     rows: DataFrame, store: Store, table: str, keys: Sequence[str], every: timedelta | None = None
 ) -> StreamingQuery:
     """Mirror a streaming aggregation in a keyed table. Each batch writes only the keys that it changed."""
-    return start(rows, store, table, lambda commit, changed: commit.upsert(table, changed, keys), every)
+    return start(rows, store, table, lambda commit, changed: keyed.upsert(commit, table, changed, keys), every)
 
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str], at: str, horizon: timedelta | None = None) -> DataFrame:

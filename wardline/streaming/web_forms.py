@@ -1,6 +1,6 @@
 """Web forms as they arrive: the raw archive, and the online intake."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,13 @@ from wardline.functions.json_text import is_json_object
 from wardline.jobs import events, records
 from wardline.jobs.decisions import COMPLETED
 from wardline.jobs.gates import MALFORMED, WEB_BLANKS, WEB_SOURCE, validate_web_forms
-from wardline.jobs.intake import Loaded, load_forms
+from wardline.jobs.loading import Loaded, Prepared, prepare_forms, record_metrics, write_forms
 from wardline.jobs.quality import RUN_OF_ROW, raw_record
 from wardline.jobs.scoring import Scorer, rule_scorer
 from wardline.operators.ordering import spread_in_order
 from wardline.rules.rulebook import EntityRules
 from wardline.session import concurrently
-from wardline.sources import web_forms
+from wardline.sources import keyed, web_forms
 from wardline.sources.store import Commit, Store
 from wardline.streaming.runner import first_deliveries, settle, start
 from wardline.vocabulary import CONDITIONS_FIELD
@@ -25,6 +25,11 @@ from wardline.vocabulary import CONDITIONS_FIELD
 RAW_FORMS_TABLE = "online"
 MALFORMED_FORMS_TABLE = "online_malformed"
 RESPONSES_TABLE = "form_responses"
+# The requests that were answered from the archive, which the stream must pass over when it reaches them.
+REPLAYED_TABLE = "replayed_requests"
+
+ONLINE_INTAKE = "online_intake"
+END_EVENT, REJECTED_EVENT = "pipeline.online.end", "pipeline.online.rejected"
 
 _DATE_FOLDERS = ("year", "month", "day")
 
@@ -46,6 +51,14 @@ def find_raw_form(store: Store, raw_key: str) -> DataFrame:
     return found
 
 
+def archived_forms(archive: Store, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """The archived forms of a range of UTC days, whose ends are included and optional. No other folder is read."""
+    day = F.make_date(*(F.col(folder).try_cast("int") for folder in _DATE_FOLDERS))
+    documents = archive.read(RAW_FORMS_TABLE)
+    documents = documents.where(day >= first_day) if first_day else documents
+    return documents.where(day <= last_day) if last_day else documents
+
+
 def _requests(deliveries: DataFrame, horizon: timedelta | None) -> DataFrame:
     return first_deliveries(deliveries, ["correlation_id"], "received_at", horizon)
 
@@ -72,20 +85,35 @@ def process_forms(
     """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        requests = settle(batch, store)
+        requests = keyed.unseen(commit, REPLAYED_TABLE, settle(batch, store), ["correlation_id"])
         malformed = requests.where(~is_json_object("body")).withColumn("raw_key", web_forms.raw_key())
-        _, archived, responses = concurrently(
+        _, archived, prepared = concurrently(
             store.spark,
             lambda: events.best_effort("keep malformed forms", lambda: commit.append(MALFORMED_FORMS_TABLE, malformed)),
             lambda: events.best_effort("archive raw forms", lambda: _archive(commit, requests)),
-            lambda: commit.append(RESPONSES_TABLE, _responses(_load_requests(commit, requests, rules, scorer))),
+            lambda: prepare_requests(requests, rules, scorer),
         )
-        events.record(commit, _request_events(responses, archived))
+        answer_requests(commit, prepared, "online", archived)
+
+    return start(_requests(deliveries, horizon), store, ONLINE_INTAKE, apply, every)
+
+
+def answer_requests(commit: Commit, prepared: Prepared, channel: str, archived: bool = True) -> Loaded:
+    """Load prepared requests, and store the answer and the events of each."""
+    loaded = write_forms(commit, prepared)
+    responses = _responses(loaded)
+    concurrently(
+        commit.spark,
+        lambda: commit.append(RESPONSES_TABLE, responses),
+        lambda: events.record(commit, _request_events(responses, archived, scoring=loaded.scores is not None)),
+        lambda: record_metrics(commit, loaded, channel),
+    )
+    return loaded
 
-    return start(_requests(deliveries, horizon), store, "online_intake", apply, every)
 
+def prepare_requests(requests: DataFrame, rules: EntityRules, scorer: Scorer | None) -> Prepared:
+    """Check and score distinct requests, each a ``correlation_id``, ``received_at`` and ``body``."""
 
-def _load_requests(commit: Commit, requests: DataFrame, rules: EntityRules, scorer: Scorer | None) -> Loaded:
     def check(rows: DataFrame) -> DataFrame:
         checked = validate_web_forms(rows, rules)
         pointer = F.expr(f"to_json(struct('{MALFORMED_FORMS_TABLE}' AS kept_in, source_file AS raw_key))")
@@ -101,7 +129,7 @@ def _load_requests(commit: Commit, requests: DataFrame, rules: EntityRules, scor
 
     # A request is a run with a single record, and its raw key tells it from all others.
     origin = {"source_file": web_forms.raw_key(), "row_index": F.expr("0L"), "run_id": F.col("correlation_id")}
-    return load_forms(commit, requests.withColumns(origin), check, rules.name, scorer)
+    return prepare_forms(requests.withColumns(origin), check, rules.name, scorer)
 
 
 def _responses(loaded: Loaded) -> DataFrame:
@@ -121,7 +149,7 @@ def _responses(loaded: Loaded) -> DataFrame:
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
-def _request_events(responses: DataFrame, archived: bool) -> DataFrame:
+def _request_events(responses: DataFrame, archived: bool, scoring: bool) -> DataFrame:
     is_rejected, has_document = F.col("status") == "rejected", ~F.array_contains("reasons", MALFORMED)
     key = web_forms.raw_key().alias("key")
     if archived:
@@ -130,12 +158,15 @@ def _request_events(responses: DataFrame, archived: bool) -> DataFrame:
         archive = events.event(
             "pipeline.online.raw_persist_failed", "Raw form not archived", key, level="warning", when=has_document
         )
+    ml_status = F.when(F.col("status") == COMPLETED, COMPLETED).otherwise("pending") if scoring else F.lit("skipped")
+    raw_key = F.when(F.lit(archived) & has_document, web_forms.raw_key()).alias("raw_key")
+    outcome = ["pseudo_id", "status", ml_status.alias("ml_status"), *([raw_key] if scoring else [])]
     return events.emit(
         responses,
         events.event("pipeline.online.start", "Web form received", F.lit(WEB_SOURCE).alias("source")),
         archive,
-        events.event("pipeline.online.rejected", "Web form rejected", "reasons", level="warning", when=is_rejected),
-        events.event("pipeline.online.end", "Web form processed", "pseudo_id", "status", when=~is_rejected),
+        events.event(REJECTED_EVENT, "Web form rejected", "reasons", raw_key, level="warning", when=is_rejected),
+        events.event(END_EVENT, "Web form processed", *outcome, when=~is_rejected),
         run="correlation_id",
         at="received_at",
     )
