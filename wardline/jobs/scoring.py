@@ -16,7 +16,9 @@ from wardline.jobs.decisions import COMPLETED, FAILED, PENDING, SCORE_ORDER, wit
 from wardline.jobs.serials import SCORE_IDS
 from wardline.operators.groups import latest_per_key, union_all
 from wardline.operators.joins import salted_join
+from wardline.operators.meter import Meter
 from wardline.session import materialize
+from wardline.sources import keyed
 from wardline.sources.store import Store
 from wardline.sources.tables import (
     DISEASE_PROBABILITIES_TYPE,
@@ -28,6 +30,7 @@ from wardline.sources.tables import (
 from wardline.vocabulary import CODES, CONDITIONS_FIELD, FORM_FIELDS, TRIAGE_CLASSES, TRIAGE_SUFFIXES
 
 # A scorer takes rows with a ``ficha_snapshot`` and adds the columns of ``SCORER_OUTPUTS``, null where it fails.
+# It may also add those of ``FAILURE_COLUMNS``. For Python code, ``OutsideScorer`` isolates failures within the task.
 Scorer = Callable[[DataFrame], DataFrame]
 
 SCORER_OUTPUTS = {
@@ -36,6 +39,7 @@ SCORER_OUTPUTS = {
     "triage_version": "string",
     "disease_version": "string",
 }
+FAILURE_COLUMNS = ("failure", "failure_cause")
 
 MAX_ATTEMPTS = 3
 AWAITING_PATIENT = "awaiting_patient_sync"
@@ -83,8 +87,9 @@ def score_forms(forms: DataFrame, scorer: Scorer, row_id: str = "score_id") -> D
 def _score_apart(forms: DataFrame, scorer: Scorer, row_id: str) -> tuple[list[DataFrame], list[DataFrame]]:
     """The forms with the scorer's answer to each, a failure included, and those that an outage left without one.
 
-    A batch on which the scorer raises is halved by its integer ``row_id`` until single forms are to blame, however
-    many they are. Only an outage ends the search: the scorer raises without any form, or on forms known to be good.
+    A scorer that reports its failures as rows, as all of the library's do, takes one job. An error inside a Spark
+    expression fails the whole job instead, so such a batch is halved by its integer ``row_id`` until single forms are
+    to blame. Only an outage ends the search: the scorer raises without any form, or on forms known to be good.
     """
     answered, blamed, parts = [], [], [forms]
     while parts:
@@ -113,7 +118,9 @@ def _answers_good_forms(scorer: Scorer, forms: DataFrame, answered: list[DataFra
     values = {field: F.lit(codes[0]) for field, codes in CODES.items()} | {CONDITIONS_FIELD: F.array()}
     values |= {field: F.lit(value) for field, value in _PROBE_NUMBERS.items()}
     ordinary = F.struct(*(values[field].alias(field) for field in FORM_FIELDS)).cast(FORM_TYPE)
-    if _try_scoring(materialize(forms.limit(1).withColumn("ficha_snapshot", ordinary)), scorer) is not None:
+    invented = {"ficha_snapshot": ordinary, "admission_id": F.lit(None).cast("long")}
+    probe = _try_scoring(materialize(forms.limit(1).withColumns(invented)), scorer)
+    if probe is not None and probe.where("failure IS NOT NULL").isEmpty():
         return True
     if not answered:
         return False
@@ -131,18 +138,23 @@ def _gathered(parts: list[DataFrame]) -> list[DataFrame]:
 
 def _try_scoring(forms: DataFrame, scorer: Scorer) -> DataFrame | None:
     try:
-        planned = scorer(forms).select(*forms.columns, *SCORER_OUTPUTS)
-        started = time.perf_counter()
-        scored = materialize(planned)
+        planned = _with_failures(scorer(forms)).select(*forms.columns, *SCORER_OUTPUTS, *FAILURE_COLUMNS)
+        meter, started = Meter(), time.perf_counter()
+        scored = materialize(meter.on(planned))
     except Exception as error:
         log.warning("the scorer failed: %.300s", error)
         return None
     elapsed_ms = 1000 * (time.perf_counter() - started)
-    return scored.withColumn("inference_time_ms", F.lit(math.ceil(elapsed_ms / max(scored.count(), 1))))
+    return scored.withColumn("inference_time_ms", F.lit(math.ceil(elapsed_ms / max(meter["rows"], 1))))
+
+
+def _with_failures(scored: DataFrame) -> DataFrame:
+    absent = (name for name in FAILURE_COLUMNS if name not in scored.columns)
+    return scored.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
 def _without_result(forms: DataFrame) -> DataFrame:
-    return unavailable_scorer(forms).withColumn("inference_time_ms", F.lit(None).cast("int"))
+    return _with_failures(unavailable_scorer(forms)).withColumn("inference_time_ms", F.lit(None).cast("int"))
 
 
 def _decided(scored: DataFrame) -> DataFrame:
@@ -170,6 +182,8 @@ def rescore_pending(
         waiting = waiting.where(has_attempts_left)
         while not waiting.isEmpty() and (answered := _score_apart(waiting, scorer, "retry_of")[0]):
             tried = _decided(union_all(answered)).withColumn("attempts", F.col("attempts") + 1)
+            if tried.where("failure IS NULL").isEmpty() and not _answers_good_forms(scorer, waiting, []):
+                break
             goes_on = (F.col("status") == PENDING) & has_attempts_left
             finished.append(tried.where(~goes_on))
             waiting = tried.where(goes_on).select(*inputs)
@@ -223,7 +237,7 @@ def reconcile_orphans(
         flagged = store.read(SCORES_TABLE).where(F.col("reconciliation_status") == AWAITING_PATIENT)
         joined = salted_join(flagged, known, "patient_pseudo_id", ["score_id"], "left").withColumn("outcome", outcome)
         judged = materialize(joined.withColumns(changes).drop("known"))
-        commit.upsert(SCORES_TABLE, judged.where(is_reconciled).drop("outcome", "alert_type"), ["score_id"])
+        keyed.upsert(commit, SCORES_TABLE, judged.where(is_reconciled).drop("outcome", "alert_type"), ["score_id"])
         found = judged.where(is_stale | is_reconciled).select("score_id", "patient_pseudo_id", "ingested_at", "outcome")
         raise_operational(commit, found, "orphan_record_stale", subject="score_id", at=F.lit(now), active=is_stale)
     return judged

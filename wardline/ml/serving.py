@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import normalize, sql
+from wardline.jobs import events
+from wardline.jobs.decisions import COMPLETED
 from wardline.jobs.scoring import SCORER_OUTPUTS, Scorer, score_forms
 from wardline.jobs.serials import SCORE_IDS
 from wardline.ml.forms import DISEASE, TRIAGE, FormModel, Task
 from wardline.ml.registry import Registry
+from wardline.operators.meter import Meter, report_row
 from wardline.session import concurrently, use_all_cores
 from wardline.sources.store import Store
 from wardline.sources.tables import SCORES_TABLE
@@ -50,7 +53,10 @@ class ModelScorer:
 
 
 def score_visits(store: Store, visits: DataFrame, scorer: Scorer, now: datetime) -> DataFrame:
-    """Score every stored visit, and append the predictions with the cleaned form that they were made from."""
+    """Score every stored visit, and append the predictions with the cleaned form that they were made from.
+
+    An event tells how many forms were completed and how many are pending, as a warning if any is.
+    """
     run_id = f"score-{now:%Y%m%dT%H%M%S}"
     with store.commit() as commit:
         numbered = SCORE_IDS.assign(commit, visits, ["admission_id"], "score_id")
@@ -64,4 +70,11 @@ def score_visits(store: Store, visits: DataFrame, scorer: Scorer, now: datetime)
             F.lit(now).alias("ingested_at"),
             F.lit(f"scoring:{run_id}").alias("processed_by"),
         )
-        return commit.append(SCORES_TABLE, score_forms(requests, scorer))
+        meter = Meter(completed=f"count_if(status = '{COMPLETED}')")
+        scores = commit.append(SCORES_TABLE, score_forms(requests, scorer), meter=meter)
+        counts = {"triage_completed": meter["completed"], "triage_pending": meter["rows"] - meter["completed"]}
+        run = report_row(store.spark, "at", **counts).withColumns({"at": F.lit(now), "run_id": F.lit(run_id)})
+        level = "warning" if counts["triage_pending"] else "info"
+        done = events.event("pipeline.ml.done", "Forms scored", *counts, level=level)
+        events.record(commit, events.emit(run, done, run="run_id", at="at"))
+        return scores

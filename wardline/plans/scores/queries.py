@@ -1,13 +1,19 @@
 """Rule labels, decisions from stored probabilities, and the upkeep of the score table."""
 
-from datetime import date, datetime
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical, clock, display
 from wardline.jobs import decisions, predictions, records, scoring
+from wardline.jobs.outside_scorer import TIMEOUT, Answer, OutsideScorer
+from wardline.ml.serving import score_visits
 from wardline.plans.common import AS_OF, drain, working_store
+from wardline.plans.scores.drill import unreliable_service
 from wardline.sources.tables import read_table, read_tables
 from wardline.streaming.monitoring import LATEST_SCORES_TABLE, track_latest_scores
 
@@ -71,6 +77,22 @@ def pending_rescore(
     )
 
 
+def external_scorer_run(
+    spark: SparkSession,
+    data_dir: str,
+    score: Callable[[dict[str, Any]], Answer] | None = None,
+    timeout: timedelta = TIMEOUT,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Score every stored visit with your own function, or a stand-in that fails and hangs; only those forms wait."""
+    visits = records.visits(*read_tables(spark, data_dir, "admissions", "patients"))
+    score = score or partial(unreliable_service, hangs_on=visits.agg(F.min("admission_id")).first()[0])
+    scores = score_visits(working_store(spark, data_dir, at=store_dir), visits, OutsideScorer(score, timeout), AS_OF)
+    return scores.selectExpr(
+        "admission_id", "patient_pseudo_id AS pseudo_id", "status", "failure", "triage_class", "disease"
+    )
+
+
 def orphan_reconciliation(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, store_dir: str | None = None
 ) -> DataFrame:
