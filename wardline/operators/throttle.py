@@ -30,7 +30,9 @@ Chain = list[tuple[int, int]]
 def throttle(
     events: DataFrame, keys: Sequence[str], time: str, event_id: str, period: timedelta, slice_size: int = 2_000_000
 ) -> DataFrame:
-    """One row per event that passes: its id and keys, ``emitted_at``, ``last_seen_at`` and ``suppressed``.
+    """One row per event that passes: its id and keys, ``emitted_at``, and how many it has ``suppressed``.
+
+    ``last_seen_at`` and ``last_event_id`` are those of the last event among it and them.
 
     Events are ordered by ``time``, then ``event_id``. Suppressed events do not prolong the silence. Every task gets
     a slice, and no slice has more than ``slice_size`` distinct instants, however many events there are.
@@ -39,7 +41,7 @@ def throttle(
     if micros <= 0:
         raise ValueError(f"the period must be positive, not {period}")
     per_instant = events.groupBy(F.to_json(F.struct(*keys)).alias("key"), F.unix_micros(time).alias("at")).agg(
-        F.min(event_id).alias(event_id), F.count("*").alias("events")
+        F.min(event_id).alias(event_id), F.max(event_id).alias("last_event_id"), F.count("*").alias("events")
     )
     numbered, total = number_rows(per_instant, ["key", "at"], SLICE, after=-1)
     tasks = shuffle_width(events.sparkSession)
@@ -61,7 +63,12 @@ def throttle(
     covered = slices.applyInArrow(cover, instants.withColumn("emitted", F.col("at")).schema)
     return (
         covered.groupBy("key", "emitted")
-        .agg(F.min_by(event_id, "at").alias(event_id), F.max("at").alias("last"), F.sum("events").alias("events"))
+        .agg(
+            F.min_by(event_id, "at").alias(event_id),
+            F.max_by("last_event_id", "at").alias("last_event_id"),
+            F.max("at").alias("last"),
+            F.sum("events").alias("events"),
+        )
         .withColumn("key", F.from_json("key", events.select(*keys).schema))
         .select(
             event_id,
@@ -69,6 +76,7 @@ def throttle(
             F.timestamp_micros("emitted").alias("emitted_at"),
             F.timestamp_micros("last").alias("last_seen_at"),
             (F.col("events") - 1).alias("suppressed"),
+            "last_event_id",
         )
     )
 

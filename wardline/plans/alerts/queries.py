@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.jobs import alerts
+from wardline.jobs import alerts, incidents
 from wardline.jobs.alerts import LOOK_BACK
-from wardline.plans.common import AS_OF, drain, working_store
+from wardline.plans.common import AS_OF, drain, drain_in_order, working_store
 from wardline.rules.rulebook import load_rules
 from wardline.sources.tables import read_table
 from wardline.streaming import alerts as streams
@@ -67,6 +67,32 @@ def alert_window_dedup(spark: SparkSession, data_dir: str, period: timedelta = L
     return alerts.notifications(read_table(spark, data_dir, "system_events"), period)
 
 
+def alert_window_dedup_stream(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = LOOK_BACK,
+    now: datetime = AS_OF,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Stream the events into one notification per fault and period, from a state that times out once it is quiet."""
+    store, order = working_store(spark, data_dir, at=store_dir), ["ts", "event_id"]
+    drain_in_order(streams.throttle_alerts, store, data_dir, "system_events", order, period=period, now=now)
+    return store.read(streams.THROTTLED_TABLE).where("NOT withdrawn").drop("withdrawn")
+
+
+def alert_incident_stream(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = LOOK_BACK,
+    now: datetime = AS_OF,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Stream the events into incidents, with a notification when each opens, while it lasts and when it closes."""
+    store = working_store(spark, data_dir, at=store_dir)
+    drain(streams.follow_incidents, store, data_dir, "system_events", period=period, now=now)
+    return store.read(incidents.NOTIFICATIONS_TABLE).select(*incidents.NOTIFICATION_COLUMNS)
+
+
 def top_alert_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten kinds of event that cause the most alerts."""
     return alerts.top_types(read_table(spark, data_dir, "system_events"))

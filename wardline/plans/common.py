@@ -1,8 +1,9 @@
 """What the plans share."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from wardline.session import new_work_folder, temporarily
 from wardline.sources.files import Folder
 from wardline.sources.store import Store
 from wardline.sources.tables import read_table, stream_table
+from wardline.streaming.backlog import stream_in_order
 from wardline.streaming.runner import settings_for_backlog
 
 # The moment as of which time-dependent plans run unless they are told otherwise, so that results can be reproduced.
@@ -40,10 +42,23 @@ def working_registry(spark: SparkSession, at: str | None = None) -> Registry:
     return Registry(spark, at or new_work_folder(spark, "models"))
 
 
-def drain(job: Callable[..., StreamingQuery], store: Store, data_dir: str, table: str, **options: Any) -> Store:
-    """Run a streaming job over all that a table holds now, wait for it, and return its store."""
-    spark = store.spark
-    with temporarily(spark, settings_for_backlog(spark, Folder(spark, data_dir).size(f"{table}.parquet"))):
-        query = job(store, stream_table(spark, data_dir, table), every=None, **options)
+def drain(job: Callable[..., StreamingQuery], store: Store, data_dir: str, *tables: str, **options: Any) -> Store:
+    """Run a streaming job over all that some tables hold now, wait for it, and return its store."""
+    streams = [stream_table(store.spark, data_dir, table) for table in tables]
+    return _run(partial(job, store, *streams, **options), store, data_dir, tables)
+
+
+def drain_in_order(
+    job: Callable[..., StreamingQuery], store: Store, data_dir: str, table: str, order: Sequence[str], **options: Any
+) -> Store:
+    """Like ``drain``, for a job with a watermark. The table is sorted into the store first, on the first run only."""
+    rows = stream_in_order(store, f"{table}_backlog", read_table(store.spark, data_dir, table), *order)
+    return _run(partial(job, store, rows, **options), store, data_dir, [table])
+
+
+def _run(job: Callable[..., StreamingQuery], store: Store, data_dir: str, tables: Sequence[str]) -> Store:
+    backlog = sum(Folder(store.spark, data_dir).size(f"{table}.parquet") for table in tables)
+    with temporarily(store.spark, settings_for_backlog(store.spark, backlog)):
+        query = job(every=None)
     query.awaitTermination()
     return store

@@ -1,6 +1,6 @@
 """Streams that raise alerts: on warnings and errors, on likely COVID-19, and on abnormal reject rates."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,21 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
 from wardline.functions.probabilities import COVID_ALERT_PROBABILITY
+from wardline.jobs import incidents
 from wardline.jobs.alerts import ALERTS_TABLE, LOOK_BACK, alerting_events, merge_events, raise_operational
 from wardline.jobs.decisions import SCORE_ORDER, with_image_decision
 from wardline.operators.groups import first_per_key
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
+from wardline.sources import keyed
 from wardline.sources.store import Commit, Store
-from wardline.streaming.runner import first_deliveries, keep_current, start
+from wardline.streaming.runner import first_deliveries, keep_current, settle, start
+from wardline.streaming.throttle import throttle_stream
 from wardline.vocabulary import ROW_KEY
 
 FAULT_COUNTS_TABLE = "fault_counts"
 CLINICAL_ALERTS_TABLE = "clinical_alerts"
 NOTIFICATIONS_TABLE = "notification_log"
+THROTTLED_TABLE = "throttled_alerts"
 REJECT_RATES_TABLE = "reject_rates"
 
 SCAN_INTERVAL = timedelta(seconds=30)
+LATENESS = timedelta(hours=2)
 REJECT_RATE_THRESHOLD = 0.25
 
 
@@ -34,6 +39,53 @@ def upsert_alerts(store: Store, events: DataFrame, every: timedelta | None = SCA
     return start(alerting_events(events), store, ALERTS_TABLE, merge_events, every)
 
 
+def throttle_alerts(
+    store: Store,
+    events: DataFrame,
+    every: timedelta | None = None,
+    period: timedelta = LOOK_BACK,
+    lateness: timedelta = LATENESS,
+    now: datetime | None = None,
+) -> StreamingQuery:
+    """Notify once per kind of event and run, and again whenever ``period`` has passed, keeping no history.
+
+    The state holds only the faults of the last ``lateness``, and events that come later than that are not counted;
+    ``follow_incidents`` is exact for those too. A notification that a late event silences is marked ``withdrawn``.
+    """
+    changes = throttle_stream(incidents.fault_events(events), incidents.FAULT, "ts", "event_id", period, lateness, now)
+    return keep_current(changes, store, THROTTLED_TABLE, ["event_id"], every)
+
+
+def follow_incidents(
+    store: Store,
+    events: DataFrame,
+    every: timedelta | None = None,
+    period: timedelta = LOOK_BACK,
+    now: datetime | None = None,
+) -> StreamingQuery:
+    """Keep the notifications of every incident current, as of ``now`` or else of the time of each batch.
+
+    Quiet incidents close by that clock and not by the events' own, so one that is dated in the future closes nothing
+    early. A stream that keeps running also gets ticks, which give it batches while no event comes. Spark counts
+    those as a second source, so one store's incidents are followed either always with ``every`` or always without.
+    """
+
+    def present() -> datetime:
+        return now or datetime.now(UTC)
+
+    def apply(commit: Commit, batch: DataFrame) -> None:
+        incidents.update_incidents(commit, settle(batch, store), present(), period)
+
+    faults = incidents.fault_events(events)
+    if every:
+        ticks = events.sparkSession.readStream.format("rate").load().where("value < 0").select()
+        faults = faults.unionByName(ticks, allowMissingColumns=True)
+    else:
+        # Without a new event there would be no batch. If one does prolong an incident, its closing is taken back.
+        store.transact(lambda commit: incidents.close_quiet(commit, present()))
+    return start(faults, store, incidents.NOTIFICATIONS_TABLE, apply, every)
+
+
 def count_faults(store: Store, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep the warnings and errors of every 30 seconds current, from which ``look_back_counts`` sums any look-back."""
     steps = alerting_events(events).groupBy(F.window("ts", clock.interval(SCAN_INTERVAL)))
@@ -74,9 +126,9 @@ def alert_on_covid(
     )
 
     def apply(commit: Commit, changed: DataFrame) -> None:
-        written = commit.upsert(CLINICAL_ALERTS_TABLE, changed, ["dedup_key"])
+        written = keyed.upsert(commit, CLINICAL_ALERTS_TABLE, changed, ["dedup_key"])
         notices = written.selectExpr("dedup_key", "severity", "current_timestamp() AS notified_at")
-        commit.append_new(NOTIFICATIONS_TABLE, notices, ["dedup_key"])
+        keyed.append_new(commit, NOTIFICATIONS_TABLE, notices, ["dedup_key"])
 
     return start(alerts, store, CLINICAL_ALERTS_TABLE, apply, every)
 
@@ -104,7 +156,7 @@ def alert_on_reject_rate(
     )
 
     def apply(commit: Commit, changed: DataFrame) -> None:
-        written = commit.upsert(REJECT_RATES_TABLE, changed, ["window_start"])
+        written = keyed.upsert(commit, REJECT_RATES_TABLE, changed, ["window_start"])
         subject = clock.utc_text("window_start")
         raise_operational(commit, written, "high_reject_rate", subject, at="window_start", active=F.col("alert"))
 
