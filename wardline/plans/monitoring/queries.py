@@ -1,6 +1,6 @@
 """Run timelines, event lookups, logs and retention."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +8,10 @@ from wardline.jobs import monitoring
 from wardline.jobs.events import as_log_lines
 from wardline.jobs.reconciliation import reconcile_runs
 from wardline.operators.groups import union_all
-from wardline.plans.common import AS_OF, drain, working_store
-from wardline.sources.logs import PROJECT, log_entries
+from wardline.plans.common import AS_OF, drain, drain_in_order, working_store
+from wardline.sources.logs import MAX_DELAY, PROJECT, log_entries
 from wardline.sources.tables import read_table, read_tables
+from wardline.streaming import error_rates
 from wardline.streaming import monitoring as streams
 
 
@@ -61,7 +62,22 @@ def event_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_shipping_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the container logs into a labelled store by day, without the lines that came too late."""
     store = drain(streams.ship_logs, working_store(spark, data_dir, at=store_dir), data_dir, "container_logs")
-    return store.read(monitoring.LOGS_TABLE).drop("day")
+    return store.read(monitoring.LOGS_TABLE)
+
+
+def service_error_rate_stream(
+    spark: SparkSession,
+    data_dir: str,
+    window: timedelta = timedelta(hours=1),
+    max_delay: timedelta = MAX_DELAY,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Stream the logs into each service's settled hourly lines and errors, with late lines booked as corrections."""
+    store, schedule = working_store(spark, data_dir, at=store_dir), error_rates.Schedule(window, max_delay)
+    order = ["collected_at", "logged_at", "line"]
+    drain_in_order(error_rates.publish_error_rates, store, data_dir, "container_logs", order, schedule=schedule)
+    error_rates.finish(store)
+    return error_rates.error_rates(store)
 
 
 def log_search(
