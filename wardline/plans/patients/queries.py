@@ -1,12 +1,16 @@
 """Patient lists, searches, records and sheets."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.clinical import body_mass_index
-from wardline.jobs import patient_lists, sheets
+from wardline.jobs import patient_lists, purge, sheets
 from wardline.jobs.patient_lists import PatientFilter
-from wardline.plans.common import AS_OF, SEARCH_SINCE, working_store
+from wardline.plans.common import AS_OF, SEARCH_SINCE, drain, working_store
 from wardline.sources.tables import read_table, read_tables
+from wardline.streaming import board
 from wardline.vocabulary import PATIENT_FIELDS
 
 URGENT_ADULT_WOMEN = PatientFilter(
@@ -58,6 +62,30 @@ def patient_latest_admission_view(spark: SparkSession, data_dir: str, store_dir:
     return patient_lists.refresh_latest_admission_view(store, patients, admissions)
 
 
+def patient_board_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream patients, admissions and scores into a board with each patient's latest admission and prediction."""
+    store = working_store(spark, data_dir, at=store_dir)
+    return board.read_board(drain(board.keep_board, store, data_dir, *_RECORD_TABLES))
+
+
+def patient_purge(
+    spark: SparkSession, data_dir: str, cutoff: datetime = SEARCH_SINCE, store_dir: str | None = None
+) -> DataFrame:
+    """Delete the patients stored before a cutoff from a copy of the tables; those admitted since are not purged."""
+    tables = ("patients", *purge.PURGE_COUNTS.values())
+    store = working_store(spark, data_dir, *tables, at=store_dir)
+    patients, admissions = store.read("patients"), store.read("admissions")
+    recent = admissions.where(F.col("fecha_ingreso") >= F.lit(cutoff))
+    active = recent.selectExpr("paciente_pseudo_id AS pseudo_id", "false AS authorised").distinct()
+    old = patients.where(F.col("ingested_at") < F.lit(cutoff)).select("pseudo_id")
+    decided = purge.purge_patients(store, old.join(active, "pseudo_id", "left").fillna(True), AS_OF)
+    left = purge.rows_per_patient(store, **dict(zip(tables, tables)))
+    outcomes = patients.select("pseudo_id").join(decided, "pseudo_id", "left").join(left, "pseudo_id", "left")
+    return outcomes.fillna(0).selectExpr(
+        "pseudo_id", "coalesce(outcome, 'kept') AS outcome", *purge.PURGE_COUNTS, f"{' + '.join(tables)} AS rows_left"
+    )
+
+
 def patient_detail(spark: SparkSession, data_dir: str, pseudo_id: str | None = None) -> DataFrame:
     """Each patient's record: own fields and provenance, all admissions and radiographs, and the latest predictions."""
     *tables, images = read_tables(spark, data_dir, *_RECORD_TABLES, "radiographs")
