@@ -7,19 +7,24 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.functions import clock
 from wardline.jobs.alerts import raise_operational
 from wardline.jobs.daily import REPORT_COUNTS, REPORT_ZONE, daily_report, is_report_of
-from wardline.jobs.events import best_effort
+from wardline.operators.groups import union_all
 from wardline.rules.rulebook import EntityRules
 from wardline.session import materialize, shuffle_width
+from wardline.sources import keyed
 from wardline.sources.files import literal_path
 from wardline.sources.pdf import NOTE, TEXT, TITLE, write_pdfs
-from wardline.sources.store import Store
+from wardline.sources.store import Commit, Store
 
 ARCHIVE_TABLE = "report_archive"
 
+_COLUMNS = f"""
+    report_date date, version int, generated_at timestamp, {" bigint, ".join(REPORT_COUNTS)} bigint,
+    pdf_path string, json_path string"""
 _CAPTIONS = (
     "Radiografías recibidas",
     "Ingresos registrados",
@@ -45,8 +50,8 @@ def update_archive(
     """Publish each day from ``first_day`` on that has ended and has no report, and redo the days to ``regenerate``.
 
     ``table`` reads one of the system's tables by name. A regenerated day gets the next version; other stored reports
-    stay as they are, so a repeated run changes nothing. If the PDF files cannot be written, the JSON reports are
-    still published, without a ``pdf_path`` and with an operational alert for each day.
+    stay as they are, so a repeated run changes nothing. A day whose PDF cannot be written, even on retrying, is still
+    published as JSON, without a ``pdf_path`` and with an operational alert. Later runs print its stored figures.
     """
     today = now.astimezone(ZoneInfo(REPORT_ZONE)).date()
     if unfinished := [day for day in regenerate if day >= today]:
@@ -56,27 +61,23 @@ def update_archive(
         stored = archive.read(ARCHIVE_TABLE).collect() if archive.has(ARCHIVE_TABLE) else []
         versions = {report.report_date: report.version for report in stored}
         ended = {first_day + timedelta(days=days) for days in range((today - first_day).days)}
-        if not (due := sorted(ended - versions.keys() | set(regenerate))):
-            return
-        numbered = [(day, versions.get(day, 0) + 1) for day in due]
-        days = archive.spark.createDataFrame(numbered, "report_date date, version int")
-        figures = daily_report(table, rules, due[0], due[-1])
-        dated = days.withColumn("generated_at", F.lit(now)).join(figures, "report_date", "left").fillna(0)
-        reports = materialize(dated.repartition(shuffle_width(archive.spark), "report_date"))
-
-        edition = uuid.uuid4().hex
-        pdf_path = F.concat(F.lit(f"pdf/{edition}/"), "report_date", F.lit(".pdf"))
-        pages = reports.select(pdf_path.alias("file"), _lines().alias("lines"))
-        printed = best_effort("write PDF reports", lambda: write_pdfs(pages, archive.folder.uri).count())
-        located = reports.withColumn("pdf_path", F.when(F.lit(printed), pdf_path))
-        json_paths = _write_json(archive, reports, edition)
-        commit.upsert(ARCHIVE_TABLE, located.join(json_paths, "report_date"), ["report_date"])
-        raise_operational(commit, days, "report_pdf_failed", "report_date", F.lit(now), active=not printed)
+        edition, unprinted = uuid.uuid4().hex, []
+        if due := sorted(ended - versions.keys() | set(regenerate)):
+            numbered = [(day, versions.get(day, 0) + 1) for day in due]
+            days = archive.spark.createDataFrame(numbered, "report_date date, version int")
+            figures = daily_report(table, rules, due[0], due[-1])
+            dated = days.withColumn("generated_at", F.lit(now)).join(figures, "report_date", "left").fillna(0)
+            reports = materialize(dated.repartition(shuffle_width(archive.spark), "report_date"))
+            unprinted.append(reports.join(_write_json(archive, reports, edition), "report_date"))
+        if failed := [report.report_date for report in stored if not report.pdf_path and report.report_date not in due]:
+            unprinted.append(_stored(archive).where(F.col("report_date").isin(failed)).drop("pdf_path"))
+        if unprinted:
+            _print(commit, union_all(unprinted), edition, now)
 
 
 def list_reports(archive: Store, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """The stored reports of a range of days, with their ``position`` from the newest. Nothing is computed again."""
-    reports = archive.read(ARCHIVE_TABLE).where(is_report_of(first_day, last_day))
+    reports = _stored(archive).where(is_report_of(first_day, last_day))
     position = F.row_number().over(Window.orderBy(F.desc("report_date"))).cast("bigint").alias("position")
     return reports.select("report_date", position, *reports.drop("report_date").columns)
 
@@ -90,6 +91,21 @@ def fetch_pdf(archive: Store, day: date) -> bytes:
     return bytes(file.first().content)
 
 
+def _stored(archive: Store) -> DataFrame:
+    return archive.read(ARCHIVE_TABLE) if archive.has(ARCHIVE_TABLE) else archive.spark.createDataFrame([], _COLUMNS)
+
+
+def _print(commit: Commit, reports: DataFrame, edition: str, now: datetime) -> None:
+    """Write the reports' PDF files, and store each report with its ``pdf_path`` or else with an open alert."""
+    file = F.concat(F.lit(f"pdf/{edition}/"), "report_date", F.lit(".pdf"))
+    pages = reports.withColumns({"file": file, "lines": _lines()})
+    printed = materialize(write_pdfs(pages, commit.folder.uri, tolerant=True))
+    located = printed.withColumn("pdf_path", F.when(F.col("sha256").isNotNull(), F.col("file")))
+    keyed.upsert(commit, ARCHIVE_TABLE, located.select(StructType.fromDDL(_COLUMNS).names), ["report_date"], buckets=1)
+    days = located.select("report_date", "version", "pdf_path")
+    raise_operational(commit, days, "report_pdf_failed", "report_date", F.lit(now), active=F.col("pdf_path").isNull())
+
+
 def _write_json(archive: Store, reports: DataFrame, edition: str) -> DataFrame:
     """Write a file per day, and return each ``report_date`` with its ``json_path`` within the archive."""
     folder = f"{archive.folder.uri}/json/{edition}"

@@ -3,14 +3,20 @@
 import hashlib
 import sys
 import textwrap
+import time
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from wardline.session import ship_with_tasks
 from wardline.sources.files import Folder
+from wardline.sources.task_files import file_system
+
+WRITE_ATTEMPTS = 3
+_RETRY_SECONDS = 0.1
+_MEASURES = {"pages": pa.int64(), "size_bytes": pa.int64(), "sha256": pa.string()}
 
 # A line starts with its style. Each style has a font, a size and the height that a line takes, in points.
 TITLE, HEADING, TEXT, NOTE = "T", "H", "P", "N"
@@ -19,46 +25,46 @@ _PAGE_WIDTH, _PAGE_HEIGHT, _MARGIN = 595, 842, 50
 _ESCAPES = str.maketrans({"\\": "\\\\", "(": "\\(", ")": "\\)", "\r": " ", "\n": " "})
 
 
-def write_pdfs(documents: DataFrame, folder: str) -> DataFrame:
+def write_pdfs(documents: DataFrame, folder: str, tolerant: bool = False) -> DataFrame:
     """Write each row's ``lines`` to ``<folder>/<file>`` when the result is computed.
 
     Returns the rows with ``pages``, ``size_bytes`` and ``sha256`` in place of ``lines``. A retried task writes the
-    same bytes to the same files.
+    same bytes to the same files. A file that cannot be written in ``WRITE_ATTEMPTS`` fails the job, or if the caller
+    is ``tolerant`` gets nulls there and leaves the other files alone.
     """
     uri = Folder(documents.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(uri)
+        system, root = file_system(uri)
+        make_folder = cache(system.create_dir)
+
+        def write_one(name: str, lines: Sequence[str]) -> dict[str, int | str]:
+            path, contents = f"{root}/{name}", _typeset(lines)
+            document = _assemble(contents)
+            for attempt in range(1, WRITE_ATTEMPTS + 1):
+                try:
+                    make_folder(path.rpartition("/")[0])
+                    with system.open_output_stream(path) as stream:
+                        stream.write(document)
+                    return dict(zip(_MEASURES, (len(contents), len(document), hashlib.sha256(document).hexdigest())))
+                except OSError:
+                    if attempt < WRITE_ATTEMPTS:
+                        time.sleep(_RETRY_SECONDS * attempt)
+                    elif not tolerant:
+                        raise
+            return {}
+
         for batch in batches:
-            paths = [f"{root}/{name}" for name in batch["file"].to_pylist()]
-            for parent in {path.rpartition("/")[0] for path in paths}:
-                system.create_dir(parent)
-            pages, sizes, hashes = [], [], []
-            for path, lines in zip(paths, batch["lines"].to_pylist()):
-                contents = _typeset(lines)
-                document = _assemble(contents)
-                with system.open_output_stream(path) as stream:
-                    stream.write(document)
-                pages.append(len(contents))
-                sizes.append(len(document))
-                hashes.append(hashlib.sha256(document).hexdigest())
-            yield (
-                batch.drop_columns("lines")
-                .append_column("pages", pa.array(pages, pa.int64()))
-                .append_column("size_bytes", pa.array(sizes, pa.int64()))
-                .append_column("sha256", pa.array(hashes, pa.string()))
-            )
+            written = list(map(write_one, batch["file"].to_pylist(), batch["lines"].to_pylist()))
+            measured = batch.drop_columns("lines")
+            for name, kind in _MEASURES.items():
+                measured = measured.append_column(name, pa.array([file.get(name) for file in written], kind))
+            yield measured
 
     schema = documents.drop("lines").schema.add("pages", "long").add("size_bytes", "long").add("sha256", "string")
     return documents.mapInArrow(write, schema)
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _typeset(lines: Sequence[str]) -> list[bytes]:
     """The drawing commands of each page. Long lines wrap, and a full page continues on the next."""
     pages: list[list[str]] = []
