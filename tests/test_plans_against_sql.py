@@ -45,6 +45,13 @@ def test_online_intake_answers_every_request_and_continues_the_ids(spark, tables
     assert answers.where("status = 'rejected' AND pseudo_id IS NOT NULL").isEmpty()
 
 
+def test_a_replay_closes_every_archived_request_once_and_continues_the_ids(spark, tables):
+    outcomes = plan_named("raw_archive_replay")(spark, tables)
+    assert_matches_sql(outcomes.drop("pseudo_id"), tables, "_replayed_answers")
+    numbers = sorted(int(given[4:]) for given in values(outcomes.where("status = 'completed'"), "pseudo_id"))
+    assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+
+
 def test_critical_analysis_words_each_class_pair_one_way(spark, tables):
     analyses = plan_named("model_critical_analysis")(spark, tables)
     assert_matches_sql(analyses.drop("impact"), tables, "_critical_findings")

@@ -1,20 +1,27 @@
 """Loading staged rows and web forms."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions import clock
 from wardline.jobs import intake, records, runs
 from wardline.jobs.gates import WEB_SOURCE
+from wardline.jobs.loading import LOAD_METRICS_TABLE
 from wardline.operators.dedup import mark_copies
 from wardline.plans.common import drain, working_store
 from wardline.rules.rulebook import load_rules
-from wardline.session import concurrently
+from wardline.session import concurrently, own_session
 from wardline.sources.store import Store
 from wardline.sources.tables import ADMISSIONS_TABLE, PATIENTS_TABLE, SCORES_TABLE, read_table
-from wardline.streaming import web_forms
+from wardline.streaming import progress, replay, web_forms
 from wardline.vocabulary import ROW_KEY
 
+# When the online intake stops in the rehearsal of a recovery, unless the plan is told otherwise.
+OUTAGE_START = datetime(2026, 3, 1, tzinfo=UTC)
+
 
 def intake_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged forms that would be accepted, by urgency and suspected disease: the work that is waiting."""
@@ -60,6 +67,43 @@ def web_form_raw_archive(spark: SparkSession, data_dir: str, store_dir: str | No
     return archive.select("correlation_id", "raw_key", "document", "field_names", "hour_filled")
 
 
+def raw_archive_replay(
+    spark: SparkSession, data_dir: str, outage_start: datetime = OUTAGE_START, store_dir: str | None = None
+) -> DataFrame:
+    """Archive all web forms, answer only those before an outage, replay the rest, and return each one's outcome."""
+    store, rules = working_store(spark, data_dir, PATIENTS_TABLE, at=store_dir), load_rules()
+    archive = Store(spark, f"{store.folder.uri}/_archive")
+
+    def until_outage(store: Store, deliveries: DataFrame, every: timedelta | None) -> StreamingQuery:
+        in_time = deliveries.where(F.col("received_at") < F.lit(outage_start))
+        return web_forms.process_forms(store, in_time, rules, scorer=None, every=every)
+
+    concurrently(
+        spark,
+        lambda: drain(web_forms.archive_forms, Store(own_session(spark), archive.folder.uri), data_dir, "web_forms"),
+        lambda: drain(until_outage, Store(own_session(spark), store.folder.uri), data_dir, "web_forms"),
+    )
+    replay.replay_archive(archive, store, rules)
+    replayed = store.read(web_forms.REPLAYED_TABLE).withColumn("replayed", F.lit(True))
+    predictions = store.read(SCORES_TABLE).select("correlation_id", "triage_class", "disease")
+    outcomes = web_forms.archived_forms(archive).select("correlation_id", "raw_key")
+    for facts in (replayed, replay.closing_events(store), predictions):
+        outcomes = outcomes.join(facts, "correlation_id", "left")
+    return outcomes.fillna({"replayed": False})
+
+
+def intake_load_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the staged rows and stream the web forms, and report each channel's totals as the writes measured them."""
+    store, rules = working_store(spark, data_dir, PATIENTS_TABLE, at=store_dir), load_rules()
+    intake.ingest_rows(store, read_table(spark, data_dir, "intake_rows"), rules)
+    with progress.recording_progress(store):
+        drain(web_forms.process_forms, store, data_dir, "web_forms", rules=rules)
+    batches = progress.recorded_progress(store).where(F.col("stream") == web_forms.ONLINE_INTAKE)
+    deliveries = batches.selectExpr("'online' AS channel", "rows_read AS deliveries")
+    figures = store.read(LOAD_METRICS_TABLE).unionByName(deliveries, allowMissingColumns=True)
+    return figures.groupBy("channel").agg(*(F.sum(name).alias(name) for name in ("deliveries", *runs.SUMMARY_COUNTERS)))
+
+
 def patient_upsert_first_wins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the forms that bring their own patient id into the patients, and return the merged table."""
     store = working_store(spark, data_dir, PATIENTS_TABLE, at=store_dir)
@@ -87,10 +131,11 @@ def admission_dedup_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_intake_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the CSV uploads and the web forms into one store at the same time, and return every accepted form."""
     store, rules = working_store(spark, data_dir, PATIENTS_TABLE, ADMISSIONS_TABLE, at=store_dir), load_rules()
+    streamed = Store(own_session(spark), store.folder.uri)
     concurrently(
         spark,
         lambda: intake.ingest_files(store, read_table(spark, data_dir, "landing_files"), rules),
-        lambda: drain(web_forms.process_forms, Store(spark, store.folder.uri), data_dir, "web_forms", rules=rules),
+        lambda: drain(web_forms.process_forms, streamed, data_dir, "web_forms", rules=rules),
     )
     scores = store.read(SCORES_TABLE).select("admission_id", "correlation_id", "triage_class", "disease")
     patients = store.read(PATIENTS_TABLE).select("pseudo_id", "edad")

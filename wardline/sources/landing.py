@@ -18,9 +18,12 @@ STAGED_NAMES = {"file_key": "source_file", "uploaded_at": "received_at"}
 LARGE_FILE_BYTES = 1024 * 1024
 
 
-def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
-    """A folder tree in the shape of the ``landing_files`` table. Keys are paths relative to ``root``."""
-    return read_tree(spark, root, streaming=streaming).toDF("file_key", "uploaded_at", "content")
+def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A folder tree in the shape of the ``landing_files`` table. Keys are paths relative to ``root``.
+
+    ``arrivals.watch_folder`` gives the same as a stream.
+    """
+    return read_tree(spark, root).toDF("file_key", "uploaded_at", "content")
 
 
 def content_hash() -> Column:

@@ -1,4 +1,4 @@
-"""Watching the landing zone for file contents that were not seen before."""
+"""Watching the landing zone: loading each upload as it arrives, or staging the contents that were not seen before."""
 
 from datetime import timedelta
 
@@ -6,20 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.jobs import events, uploads
+from wardline.jobs import events, intake, uploads
+from wardline.jobs.scoring import Scorer, rule_scorer
 from wardline.operators.groups import first_per_key
 from wardline.operators.joins import broadcast_if_few
-from wardline.session import concurrently, materialize
-from wardline.sources import landing
+from wardline.rules.rulebook import EntityRules
+from wardline.session import concurrently, materialize, temporarily
+from wardline.sources import keyed, landing
+from wardline.sources.arrivals import watch_folder
 from wardline.sources.store import Commit, Store
 from wardline.sources.tables import STAGING_TABLE
-from wardline.streaming.runner import start
+from wardline.streaming.runner import settle, start, streams_folder
 
 LEDGER_TABLE = "landing_ledger"
 
+_ARRIVALS = "landing_arrivals"
 _STAGED_FIELDS = ("pseudo_id", *landing.RECORD_FIELDS)
 
 
+def load_arrivals(
+    store: Store,
+    root: str,
+    rules: EntityRules,
+    scorer: Scorer | None = rule_scorer,
+    prefix: str = "patients/",
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Ingest each CSV file that arrives below a landing folder, once, as ``intake.ingest_files`` does.
+
+    An empty or unreadable upload is a failed run with the reason ``read_error``.
+    """
+
+    def load(_: Commit, batch: DataFrame) -> None:
+        # The intake commits on its own, and skips the files that it has handled if the batch is replayed.
+        intake.ingest_files(store, settle(batch, store), rules, scorer, prefix)
+
+    files = watch_folder(store.spark, root, journal=f"{streams_folder(store)}/{_ARRIVALS}_journal")
+    # Otherwise a single run over a Python source ends after one batch, even if that only repeats an unfinished one.
+    with temporarily(store.spark, {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}):
+        return start(files, store, _ARRIVALS, load, every)
+
+
 def stage_new_files(store: Store, files: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Stage the records of each distinct CSV content once, and count the uploads that repeat one in a ledger.
 
@@ -35,17 +62,17 @@ def _stage(commit: Commit, files: DataFrame) -> None:
     upload = ["uploaded_at", "file_key"]
     firsts = first_per_key(files.drop("content"), ["content_hash"], upload, F.count("*").alias("copies"))
     contents = materialize(firsts.withColumn("run_id", uploads.run_id()))
-    winners = materialize(commit.unseen(LEDGER_TABLE, contents, ["content_hash"]))
+    winners = materialize(keyed.unseen(commit, LEDGER_TABLE, contents, ["content_hash"]))
     new = files.drop("content_hash").join(broadcast_if_few(winners), upload)
 
     entries = landing.screen(new).selectExpr("content_hash", "file_key handled_key", "reason", "copies files_seen")
     if store.has(LEDGER_TABLE):
-        again = store.read(LEDGER_TABLE).join(contents, "content_hash")
+        again = keyed.matching(commit, LEDGER_TABLE, contents, ["content_hash"]).join(contents, "content_hash")
         entries = entries.union(again.selectExpr("content_hash", "handled_key", "reason", "files_seen + copies"))
     staged = landing.parse(new.drop("copies"), _STAGED_FIELDS).withColumnsRenamed(landing.STAGED_NAMES)
     ledger, _ = concurrently(
         store.spark,
-        lambda: commit.upsert(LEDGER_TABLE, entries, ["content_hash"]),
+        lambda: keyed.upsert(commit, LEDGER_TABLE, entries, ["content_hash"]),
         lambda: commit.append(STAGING_TABLE, staged),
     )
 
