@@ -78,7 +78,7 @@ def test_any_number_of_unlisted_codes_is_learned_and_saved_without_widening_the_
     typos = [{"tos": f"typo {n}", "target": "Alta", "disease_target": "traumatismo"} for n in range(5000)]
     rows = table(spark, "labelled_forms", *typos, *[{}] * 2000).withColumn("split", F.lit("train"))
     model = forms.FormModel.load(task, forms.train(registry, task, rows, START.date())[1])
-    assert model.forest.numFeatures == 20
+    assert model.trees.model.numFeatures == 20
     scored = model.score(rows)
     assert scored.count() == 7000 and scored.where(f"predicted_class != {task.label}").isEmpty()
 

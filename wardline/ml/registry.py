@@ -74,15 +74,24 @@ class Registry:
         self.folder = Folder(spark, root)
 
     def publish(self, family: str, metadata: Mapping[str, Any], save: Callable[[SavedModel], None]) -> SavedModel:
-        """Have ``save`` write the version's files, then record its metadata, and only then make it current."""
+        """Save a version, and only then make it current."""
+        saved = self.save(family, metadata, save)
+        self.activate(family, saved.version)
+        return saved
+
+    def save(self, family: str, metadata: Mapping[str, Any], save: Callable[[SavedModel], None]) -> SavedModel:
+        """Have ``save`` write the version's files, and then record its metadata."""
         version = metadata["model_version"]
         folder = Folder(self.spark, f"{self.folder.uri}/{family}/{version}")
         saved = SavedModel(folder, {**metadata, "weights": f"weights-{uuid.uuid4().hex}"})
         save(saved)
         folder.write_json("metadata.json", saved.metadata, replace=True)
-        self.folder.write_text(f"{family}/{POINTER_FILE}", version, replace=True)
         return saved
 
+    def activate(self, family: str, version: str) -> None:
+        """Make a saved version the family's current one."""
+        self.folder.write_text(f"{family}/{POINTER_FILE}", self.named(family, version).version, replace=True)
+
     def has(self, family: str) -> bool:
         """Whether a model of the family has been published."""
         return self.folder.exists(f"{family}/{POINTER_FILE}")

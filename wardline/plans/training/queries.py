@@ -3,6 +3,7 @@
 A plan that needs a model takes the current one of the registry ``models_dir``, and trains one only if there is none.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from wardline.functions.draws import DEFAULT_SEED
 from wardline.jobs import records
 from wardline.jobs.decisions import TRIAGE_PROBABILITY_COLUMNS
-from wardline.ml import datasets, evaluation, features, forms, serving
+from wardline.ml import datasets, evaluation, features, forms, release, serving
 from wardline.ml.forms import DISEASE, TRIAGE, Task
+from wardline.ml.learners import Learner
 from wardline.ml.registry import Registry, fingerprint
 from wardline.operators import sampling
 from wardline.operators.groups import union_all
@@ -115,6 +117,18 @@ def disease_model_train(spark: SparkSession, data_dir: str, models_dir: str | No
     return scored.select("form_id", "split", "disease_target", "predicted_class", "probabilities", "model_version")
 
 
+def tabular_model_release(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    learners: Mapping[str, Learner] = release.LEARNERS,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Train boosted triage and disease models on one split, evaluate and review them, and publish both together."""
+    registry, labelled = working_registry(spark, models_dir), read_table(spark, data_dir, "labelled_forms")
+    return release.describe_release(registry, release.release_models(registry, labelled, AS_OF.date(), seed, learners))
+
+
 def triage_model_evaluate(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The saved triage model's confusion matrix and scores on the test forms."""
     registry, labelled = _published(spark, data_dir, models_dir, TRIAGE)
