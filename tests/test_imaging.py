@@ -1,12 +1,14 @@
-"""The image helpers against Java's codecs and numeric differentiation. The damaged files are made up."""
+"""The image helpers against Java's codecs and NumPy. The damaged files are made up."""
 
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.images import jpeg_of_blocks, png_file, png_of_lines
-from wardline.imaging import convnet, jpeg, pictures, png
+from wardline.functions.pixels import FEATURE_COUNT, augmented, fixed_features, standardized
+from wardline.imaging import jpeg, pictures, png
 
 # Java's numbers for its colour, transparent, grey, 16-bit grey, one-bit and palette image types.
 COLOUR, ALPHA, GREY, GREY_16, BINARY, PALETTE = 5, 6, 10, 11, 12, 13
@@ -98,26 +100,36 @@ def test_a_huge_image_is_decoded_like_any_other():
     assert pictures.decode(content) == (side, side, (b"\x10" * 16 + b"\xf0" * 16) * 32)
 
 
-def test_thumbnails_ignore_size_and_exposure():
+def computed(spark, function, *thumbnails):
+    rows = spark.createDataFrame([(list(map(int, levels)),) for levels in thumbnails], "picture array<short>")
+    return np.array([row[0] for row in rows.select(function(F.col("picture"))).collect()])
+
+
+def test_thumbnails_ignore_size_and_exposure(spark):
     small = np.random.default_rng(1).integers(0, 100, (32, 32))
     large_and_bright = np.kron(small * 2 + 9, np.ones((3, 5)))
-    stack = pictures.standardized([pictures.decode(png_file(pixels))[2] for pixels in (small, large_and_bright)])
+    stack = computed(spark, standardized, *(pictures.decode(png_file(image))[2] for image in (small, large_and_bright)))
     assert stack[0] == pytest.approx(stack[1], abs=0.001)
-    assert pictures.fixed_features(stack) == pytest.approx(pictures.fixed_features(stack[:, :, ::-1]), abs=1e-5)
-
-
-def test_the_gradient_matches_numeric_differentiation():
-    draws = np.random.default_rng(2)
-    weights = draws.normal(0, 0.1, len(convnet.initial_weights(0)))
-    stack, labels, emphasis = draws.normal(size=(3, 32, 32)), np.array([0, 2, 1]), np.array([1.0, 2.0, 0.5])
 
-    def loss(at):
-        return -(emphasis * np.log(convnet.probabilities(at, stack)[range(3), labels])).mean()
 
-    slope = convnet.gradient(weights, stack, labels, emphasis)[0]
-    for index in [*range(0, 120, 9), *range(120, len(weights), 211), len(weights) - 1]:
-        nudge = np.eye(1, len(weights), index)[0] * 1e-7
-        assert slope[index] == pytest.approx((loss(weights + nudge) - loss(weights - nudge)) / 2e-7, abs=1e-6)
+def test_features_equal_those_of_numpy_whichever_side_is_which(spark):
+    picture = np.random.default_rng(2).integers(0, 256, (32, 32))
+    levels = (picture - picture.mean()) / (picture.std() + 1e-3)
+    regions, steps = levels.reshape(8, 4, 8, 4).mean((1, 3)), np.linspace(0, 1, 17)
+    expected = [
+        *(regions + regions[:, ::-1])[:, :4].ravel(),
+        *abs(regions - regions[:, ::-1])[:, :4].ravel(),
+        *np.quantile(levels, steps, method="nearest"),
+        *np.quantile(abs(levels - levels[:, ::-1]), steps[8:], method="nearest"),
+    ]
+    for features in computed(spark, fixed_features, picture.ravel(), picture[:, ::-1].ravel()):
+        assert features == pytest.approx(expected) and len(features) == FEATURE_COUNT
+
+
+def test_an_augmented_picture_moves_as_drawn(spark):
+    picture, draws = np.arange(1024).reshape(32, 32), {"angle": 0.5, "zoom": 0.0, "down": 0.99, "across": 0.5}
+    (moved,) = computed(spark, lambda levels: augmented(levels, lambda purpose: F.lit(draws[purpose])), picture.ravel())
+    assert np.array_equal(moved.reshape(32, 32), picture[[*range(1, 32), 31]])
 
 
 @pytest.mark.parametrize("depth", [8, 12])

@@ -91,7 +91,7 @@ def test_the_network_learns_and_keeps_its_best_epoch(spark, registry, store, exa
     replay = review.replay_early_stopping(training_histories(files))
     assert set(values(replay, "phase")) == {"warmup", "finetune"}
     [ranked] = records(review.compare_image_models(store, files))
-    assert ranked["backbone"] == "small_convnet" and ranked["recall_covid"] > 0.85
+    assert ranked["backbone"] == "perceptron" and ranked["recall_covid"] > 0.85
     assert values(replay.where("is_checkpoint"), "val_f1_macro") == pytest.approx([ranked["best_val_f1_macro"]])
 
 

@@ -1,4 +1,4 @@
-"""From image files to small square pictures, and from batches of those to features and training variants."""
+"""From image files to small square pictures. All further work on those is in ``functions.pixels``."""
 
 import struct
 import zlib
@@ -6,13 +6,9 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from wardline.functions.pixels import SIDE
 from wardline.imaging import jpeg, png
 
-# Every image is brought to this many pixels a side, for training and for scoring alike.
-SIDE = 32
-
-_GRID = 8
-
 
 def decode(content: bytes) -> tuple[int, int, bytes] | None:
     """The width, height and ``thumbnail`` of a complete PNG or JPEG file of any size; ``None`` for anything else."""
@@ -32,43 +28,3 @@ def thumbnail(height: int, width: int, strips: Iterable[tuple[range, range, np.n
         sums[np.ix_(down, across)] += np.add.reduceat(np.add.reduceat(grey, lefts, 1, float), tops, 0)
         counts[np.ix_(down, across)] += np.outer(heights, widths)
     return (sums / np.maximum(counts, 1)).round().astype(np.uint8).tobytes()
-
-
-def standardized(thumbnails: list[bytes]) -> np.ndarray:
-    """A stack of thumbnails, each with mean 0 and deviation 1, so that exposure plays no role."""
-    stack = np.frombuffer(b"".join(thumbnails), np.uint8).reshape(-1, SIDE, SIDE).astype(np.float32)
-    return (stack - stack.mean((1, 2), keepdims=True)) / (stack.std((1, 2), keepdims=True) + 1e-3)
-
-
-def fixed_features(stack: np.ndarray) -> np.ndarray:
-    """What a linear model needs to see opacities: regional brightness, how the two lungs differ, and quantiles.
-
-    Each region is paired with its mirror image, so the features do not depend on which side is affected.
-    """
-    count, cell = len(stack), SIDE // _GRID
-    regions = stack.reshape(count, _GRID, cell, _GRID, cell).mean((2, 4))
-    left, right = regions[:, :, : _GRID // 2], regions[:, :, : _GRID // 2 - 1 : -1]
-    levels = np.linspace(0, 1, 17)
-    return np.hstack(
-        [
-            (left + right).reshape(count, -1),
-            np.abs(left - right).reshape(count, -1),
-            np.quantile(stack.reshape(count, -1), levels, axis=1).T,
-            np.quantile(np.abs(stack - stack[:, :, ::-1]).reshape(count, -1), levels[8:], axis=1).T,
-        ]
-    )
-
-
-def augmented(stack: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Each picture mirrored at random, turned by up to 10 degrees, cropped a little, and shifted in contrast."""
-
-    def draw(low: float, high: float) -> np.ndarray:
-        return random.uniform(low, high, (len(stack), 1, 1)).astype(np.float32)
-
-    centre = (SIDE - 1) / 2
-    y, x = np.indices((SIDE, SIDE), np.float32) - centre
-    angle, zoom, x = np.radians(draw(-10, 10)), draw(0.92, 1), x * np.sign(draw(-1, 1))
-    source_y = zoom * (y * np.cos(angle) + x * np.sin(angle)) + centre + draw(-1, 1)
-    source_x = zoom * (x * np.cos(angle) - y * np.sin(angle)) + centre + draw(-1, 1)
-    rows, columns = (np.clip(source.round(), 0, SIDE - 1).astype(np.intp) for source in (source_y, source_x))
-    return stack[np.arange(len(stack))[:, None, None], rows, columns] * draw(0.9, 1.1) + draw(-0.1, 0.1)

@@ -1,88 +1,119 @@
-"""Radiographs as model input, the linear image model, and the evaluation of any image model's scores."""
+"""Radiographs as model input, the image models, and the evaluation of their scores."""
 
 import sys
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import sql
+from wardline.functions import pixels, sql
 from wardline.functions.binding import let, once
 from wardline.functions.draws import DEFAULT_SEED
-from wardline.imaging import convnet, jpeg, pictures, png
-from wardline.jobs.decisions import SCORE_ORDER, decided_image_scores, with_image_decision
+from wardline.imaging import jpeg, pictures, png
+from wardline.jobs.decisions import IMAGE_PROBABILITY_COLUMNS, SCORE_ORDER, decided_image_scores, with_image_decision
 from wardline.jobs.radiographs import content_type
 from wardline.ml.datasets import labelled_images
 from wardline.ml.labels import class_counts, class_index, class_weights
 from wardline.ml.registry import Registry, SavedModel, fingerprint, metrics_document, version_name
 from wardline.operators.groups import latest_per_key
 from wardline.operators.metrics import class_scores, confusion_matrix
+from wardline.operators.roc import roc_table
 from wardline.operators.sampling import stratified_split
 from wardline.session import materialize, ship_with_tasks, use_all_cores
+from wardline.sources import keyed
 from wardline.sources.files import Folder
 from wardline.sources.store import Store
 from wardline.vocabulary import IMAGE_CLASSES, IMAGE_SUFFIXES
 
 FAMILY = "radiography"
-LINEAR, CONVNET = "linear_head", "small_convnet"
 METRICS_TABLE = "radiograph_metrics"
 
 # An image narrower or lower than this shows too little to be judged.
 MIN_SIDE = 64
 HEAD_SETTINGS = {"maxIter": 30, "regParam": 0.002}
 
-_BATCH = 256
-
 
 @dataclass(frozen=True)
-class ImageModel:
-    """A linear head on fixed features, or the convolutional network. Either has a fixed, small number of weights."""
+class LinearHead:
+    """A linear layer on the fixed features: each feature's weight for every class in turn, and then the intercepts."""
 
-    backbone: str
+    backbone: ClassVar[str] = "linear_head"
     weights: list[float]
-    version: str | None = None
-
-    @classmethod
-    def load(cls, registry: Registry) -> "ImageModel":
-        """The registry's current image model."""
-        saved = registry.current(FAMILY)
-        weights = Folder(registry.spark, saved.weights_path).read_json("weights.json")
-        return cls(saved.metadata["config"]["backbone"], weights, saved.version)
-
-    def score(self, decoded: DataFrame) -> DataFrame:
-        """Replace each ``thumbnail`` by class probabilities and the decision. A null thumbnail gives nulls."""
-        if self.backbone == CONVNET:
-            logits = F.transform(_per_picture(partial(convnet.probabilities, np.array(self.weights))), log_probability)
-        else:
-            logits = let(_per_picture(pictures.fixed_features), self._linear_logits)
-        return with_image_decision(decoded.withColumn("logits", once(logits))).drop("thumbnail", "logits")
-
-    def _linear_logits(self, features: Column) -> Column:
-        def logit(weights: list[float]) -> Column:
+
+    def with_logits(self, decoded: DataFrame) -> DataFrame:
+        """Add the ``logits`` of each ``thumbnail``."""
+
+        def logit(features: Column, weights: list[float]) -> Column:
             products = F.zip_with(features, F.expr(f"array({sql.literals(weights[:-1])})"), lambda x, w: x * w)
             return F.aggregate(products, F.lit(weights[-1]), lambda total, term: total + term)
 
-        return F.array(*(logit(self.weights[place :: len(IMAGE_CLASSES)]) for place in range(len(IMAGE_CLASSES))))
+        classes = [self.weights[place :: len(IMAGE_CLASSES)] for place in range(len(IMAGE_CLASSES))]
+        features = pixels.fixed_features(F.col("thumbnail"))
+        logits = let(features, lambda known: F.array(*(logit(known, weights) for weights in classes)))
+        return decoded.withColumn("logits", once(logits))
+
+    def save(self, folder: Folder) -> None:
+        """Write the weights into a folder."""
+        folder.write_json("weights.json", self.weights)
+
+
+@dataclass(frozen=True)
+class Network:
+    """A multilayer perceptron on the fixed features, with the scaling of its input."""
+
+    backbone: ClassVar[str] = "perceptron"
+    pipeline: PipelineModel
+
+    def with_logits(self, decoded: DataFrame) -> DataFrame:
+        """Add the ``logits`` of each ``thumbnail``."""
+        logits = F.when(F.col("thumbnail").isNotNull(), vector_to_array(F.col("rawPrediction")))
+        return self.pipeline.transform(with_features(decoded)).select(*decoded.columns, once(logits).alias("logits"))
+
+    def save(self, folder: Folder) -> None:
+        """Write the pipeline below a folder."""
+        self.pipeline.save(f"{folder.uri}/pipeline")
+
+
+ImageModel = LinearHead | Network
+
+
+def load_model(registry: Registry, saved: SavedModel) -> ImageModel:
+    """A published image model."""
+    if saved.metadata["config"]["backbone"] == LinearHead.backbone:
+        return LinearHead(Folder(registry.spark, saved.weights_path).read_json("weights.json"))
+    return Network(PipelineModel.load(f"{saved.weights_path}/pipeline"))
+
+
+def score_images(model: ImageModel, decoded: DataFrame) -> DataFrame:
+    """Replace each ``thumbnail`` by class probabilities and the decision. A null thumbnail gives nulls."""
+    return with_image_decision(model.with_logits(decoded)).drop("thumbnail", "logits")
+
+
+def with_features(decoded: DataFrame) -> DataFrame:
+    """Add the fixed ``features`` of each ``thumbnail`` as a vector for Spark ML, which takes zeros but no null."""
+    features = F.coalesce(pixels.fixed_features(F.col("thumbnail")), F.array_repeat(F.lit(0.0), pixels.FEATURE_COUNT))
+    sized = {"ml_attr": {"num_attrs": pixels.FEATURE_COUNT}}
+    return decoded.select("*", array_to_vector(features).alias("features", metadata=sized))
 
 
 def decode_images(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``width``, ``height``, ``status`` and, if that is completed, a ``thumbnail``.
+    """Replace ``content`` by ``width``, ``height``, ``status`` and, if completed, the grey levels of a ``thumbnail``.
 
     The status is ``invalid`` for anything but a complete PNG or JPEG image, and ``too_small`` below ``MIN_SIDE``.
     """
 
-    @F.arrow_udf("struct<width: int, height: int, thumbnail: binary>")
+    @F.arrow_udf("struct<width: int, height: int, thumbnail: array<short>>")
     def decode(contents: pa.Array) -> pa.Array:
-        found = [pictures.decode(content.as_py()) if content.is_valid else None for content in contents]
-        return pa.array(found, pa.struct({"width": pa.int32(), "height": pa.int32(), "thumbnail": pa.binary()}))
+        found = (pictures.decode(content.as_py()) if content.is_valid else None for content in contents)
+        rows = [image and (*image[:2], np.frombuffer(image[2], np.uint8).astype(np.int16)) for image in found]
+        return pa.array(rows, pa.struct({"width": pa.int32(), "height": pa.int32(), "thumbnail": pa.list_(pa.int16())}))
 
     # What does not even start like an image never leaves the JVM.
     decoded = files.withColumn("content", decode(F.when(content_type().isNotNull(), F.col("content"))))
@@ -103,8 +134,8 @@ def train_head(registry: Registry, images: DataFrame, day: date, seed: int = DEF
     """Fit a class-weighted linear model on the train images of ``training_images``, publish it and score them all."""
     train = images.where("split = 'train'")
     weights = class_weights(class_counts(train, "class_target", IMAGE_CLASSES))
-    examples = train.select(
-        array_to_vector(_per_picture(pictures.fixed_features)).alias("features"),
+    examples = with_features(train).select(
+        "features",
         class_index("class_target", IMAGE_CLASSES),
         F.expr(sql.lookup(weights, "class_target")).alias("weight"),
     )
@@ -112,7 +143,7 @@ def train_head(registry: Registry, images: DataFrame, day: date, seed: int = DEF
     # If all images are of one class, Spark gives it an infinite intercept.
     intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=1e3, neginf=-1e3)
     layer = np.vstack([fitted.coefficientMatrix.toArray().T, intercepts])
-    return publish(registry, ImageModel(LINEAR, layer.ravel().tolist()), images, HEAD_SETTINGS | {"seed": seed}, day)
+    return publish(registry, LinearHead(layer.ravel().tolist()), images, HEAD_SETTINGS | {"seed": seed}, day)
 
 
 def publish(
@@ -124,8 +155,8 @@ def publish(
     history: str | None = None,
 ) -> DataFrame:
     """Save a model with its held-out metrics and make it current. Returns the images, scored by it."""
-    config = settings | {"backbone": model.backbone, "img_size": pictures.SIDE, "class_weight": "balanced"}
-    scored = materialize(model.score(images))
+    config = settings | {"backbone": model.backbone, "img_size": pixels.SIDE, "class_weight": "balanced"}
+    scored = materialize(score_images(model, images))
     held_out = confusion_matrix(scored, "class_target", "predicted_class", IMAGE_CLASSES, by=["split"])
     # One row per split and class.
     scores = class_scores(held_out, IMAGE_CLASSES).collect()
@@ -139,7 +170,7 @@ def publish(
     }
 
     def save(saved: SavedModel) -> None:
-        Folder(registry.spark, saved.weights_path).write_json("weights.json", model.weights)
+        model.save(Folder(registry.spark, saved.weights_path))
         if history:
             saved.folder.write_text("history.csv", history, replace=True)
         if tested := [row for row in scores if row.split == "test"]:
@@ -151,9 +182,7 @@ def publish(
 
 def evaluate_versions(store: Store, radiographs: DataFrame, scores: DataFrame) -> DataFrame:
     """Score each model version's latest prediction per image against the folder labels, and write it as JSON."""
-    key = ["radiograph_id", "model_version"]
-    decided = decided_image_scores(scores).select(*key, *SCORE_ORDER, "predicted_class")
-    judged = latest_per_key(decided, key, SCORE_ORDER).join(labelled_images(radiographs), "radiograph_id")
+    judged = _judged(radiographs, scores, "predicted_class")
     matrices = confusion_matrix(judged, "class_target", "predicted_class", IMAGE_CLASSES, by=["model_version"])
     per_class = materialize(class_scores(matrices, IMAGE_CLASSES))
     entry = F.struct("label", F.struct("precision", "recall", "f1", "support", "predicted_counts"))
@@ -161,26 +190,29 @@ def evaluate_versions(store: Store, radiographs: DataFrame, scores: DataFrame) -
         F.map_from_entries(F.collect_list(entry)).alias("per_class")
     )
     with store.commit() as commit:
-        commit.upsert(METRICS_TABLE, documents, ["model_version"], format="json")
+        keyed.upsert(commit, METRICS_TABLE, documents, ["model_version"], format="json", buckets=1)
     return per_class
 
 
-def log_probability(probability: Column) -> Column:
-    """A logit that gives this probability back, and is finite even for 0."""
-    return F.log(F.greatest(probability, F.lit(1e-300)))
+def review_thresholds(radiographs: DataFrame, scores: DataFrame) -> DataFrame:
+    """The ``roc_table`` of each model version and class ``label``, over the predictions of ``evaluate_versions``."""
+    judged = _judged(radiographs, scores, *IMAGE_PROBABILITY_COLUMNS)
+    classes = [F.col(column).alias(label) for label, column in zip(IMAGE_CLASSES, IMAGE_PROBABILITY_COLUMNS)]
+    per_class = judged.unpivot(["model_version", "class_target"], classes, "label", "probability")
+    marked = per_class.withColumn("is_positive", F.col("label") == F.col("class_target"))
+    return roc_table(marked, "probability", "is_positive", by=["model_version", "label"])
 
 
-def _per_picture(describe: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """The row of numbers that ``describe`` gives for each standardised ``thumbnail``, or null without one."""
+def _judged(radiographs: DataFrame, scores: DataFrame, *decision: str) -> DataFrame:
+    """Each version's latest ``decision`` on each labelled image, beside the image's ``class_target``."""
+    key = ["radiograph_id", "model_version"]
+    decided = decided_image_scores(scores).select(*key, *SCORE_ORDER, *decision)
+    return latest_per_key(decided, key, SCORE_ORDER).join(labelled_images(radiographs), "radiograph_id")
 
-    @F.arrow_udf("array<double>")
-    def described(thumbnails: pa.Array) -> pa.Array:
-        distinct = thumbnails.dictionary_encode()
-        batches = (distinct.dictionary[n : n + _BATCH] for n in range(0, len(distinct.dictionary), _BATCH))
-        rows = [row for batch in batches for row in describe(pictures.standardized(batch.to_pylist()))]
-        return pa.array(rows, pa.list_(pa.float64())).take(distinct.indices)
 
-    return described("thumbnail")
+def log_probability(probability: Column) -> Column:
+    """A logit that gives this probability back, and is finite even for 0."""
+    return F.log(F.greatest(probability, F.lit(1e-300)))
 
 
-ship_with_tasks(sys.modules[__name__], pictures, png, jpeg, convnet)
+ship_with_tasks(sys.modules[__name__], pictures, png, jpeg)

@@ -1,50 +1,38 @@
-"""Training the convolutional image model across the cluster by local steps and weight averaging.
+"""Training the deep image model, Spark ML's multilayer perceptron, in epochs with augmentation and early stopping."""
 
-The train images are dealt into shards once. In every epoch each task improves its own copy of the weights on its
-shard, and Spark averages the copies. Only the weight vector, whose size is fixed, ever leaves the executors.
-"""
-
-import math
-import sys
-from collections.abc import Iterator
 from dataclasses import asdict, astuple, dataclass, fields
 from datetime import date
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.draws import DEFAULT_SEED, random_bits
-from wardline.imaging import convnet, pictures
+from wardline.functions import pixels, sql
+from wardline.functions.binding import once
+from wardline.functions.draws import DEFAULT_SEED, uniform
 from wardline.ml import images as image_models
 from wardline.ml.labels import class_counts, class_index, class_weights
 from wardline.ml.registry import Registry
-from wardline.session import materialize, ship_with_tasks
+from wardline.session import concurrently, materialize, shuffle_width
 from wardline.vocabulary import IMAGE_CLASSES
 
-_CLASSES = len(IMAGE_CLASSES)
-
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. Warm-up fits only the head; fine-tuning fits all layers on augmented pictures.
+    """How to train. An epoch is so many L-BFGS ``steps`` over all train images, from the weights of the one before.
 
-    No layer is pretrained, so the warm-up only gives the head a sane start on random filters.
+    The warm-up sees the pictures as they are. Each epoch of fine-tuning sees them beside freshly augmented copies.
     """
 
     warmup_epochs: int = 2
     max_epochs: int = 12
     patience: int = 5
-    lr_warmup: float = 3e-3
-    lr_finetune: float = 3e-3
-    weight_decay: float = 1e-4
-    batch_size: int = 16
-    shard_images: int = 768
+    steps: int = 8
+    hidden_layers: tuple[int, ...] = (32, 16)
     seed: int = DEFAULT_SEED
 
 
@@ -60,94 +48,70 @@ class Epoch:
     val_f1_macro: float
 
 
-@dataclass(frozen=True)
-class _Pass:
-    """What the tasks do with their pictures in one pass. With a ``rate`` of 0 they only score them."""
-
-    weights: np.ndarray
-    emphasis: np.ndarray
-    schedule: Schedule
-    epoch: int
-    rate: float = 0.0
-
-
 def train_network(registry: Registry, images: DataFrame, day: date, schedule: Schedule = Schedule()) -> DataFrame:
     """Train on the images of ``training_images``, publish the epoch with the best val F1, and score all with it.
 
-    Fine-tuning halves its rate whenever val F1 has stalled for two epochs, and stops after ``patience`` epochs.
+    Fine-tuning stops once val F1 has not improved for ``patience`` epochs.
     """
-    train = images.where("split = 'train'")
-    counts = class_counts(train, "class_target", IMAGE_CLASSES)
-    emphasis = np.array([class_weights(counts).get(label, 0.0) for label in IMAGE_CLASSES])
-    shards = math.ceil(sum(counts.values()) / schedule.shard_images)
-    train, val = (_deal(rows, shards, schedule.seed) for rows in (train, images.where("split = 'val'")))
+    spark, train = images.sparkSession, images.where("split = 'train'")
+    weight = F.expr(sql.lookup(class_weights(class_counts(train, "class_target", IMAGE_CLASSES)), "class_target"))
+    judged, balanced = concurrently(
+        spark,
+        lambda: materialize(_examples(images.where("split != 'test'"), "split", weight.alias("weight"))),
+        lambda: materialize(_balanced(train, weight, schedule.seed)),
+    )
+    plain = materialize(_examples(balanced))
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(plain)
+    layers = [pixels.FEATURE_COUNT, *schedule.hidden_layers, len(IMAGE_CLASSES)]
+    trainer = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, maxIter=schedule.steps)
+    trainer.setSeed(schedule.seed)
 
-    weights = best_weights = convnet.initial_weights(schedule.seed)
     history: list[Epoch] = []
-    finetune_rate, stalled = schedule.lr_finetune, 0
+    best, stalled = None, 0
     for epoch in range(1, schedule.max_epochs + 1):
         warming_up = epoch <= schedule.warmup_epochs
-        rate = schedule.lr_warmup if warming_up else finetune_rate
-        weights, train_loss, train_f1 = _run(train, _Pass(weights, emphasis, schedule, epoch, rate))
-        _, val_loss, val_f1 = _run(val, _Pass(weights, emphasis, schedule, epoch))
-        stalled = stalled + 1 if any(earlier.val_f1_macro >= val_f1 for earlier in history) else 0
-        history.append(Epoch(epoch, "warmup" if warming_up else "finetune", train_loss, train_f1, val_loss, val_f1))
+        seen = plain if warming_up else plain.union(_examples(_augmented(balanced, epoch, schedule.seed)))
+        network = trainer.fit(scaler.transform(seen))
+        trainer.setInitialWeights(network.weights)
+        model = PipelineModel([scaler, network])
+        latest = Epoch(epoch, "warmup" if warming_up else "finetune", *_losses_and_scores(model, judged))
+        stalled = stalled + 1 if any(earlier.val_f1_macro >= latest.val_f1_macro for earlier in history) else 0
+        history.append(latest)
         if not stalled:
-            best_weights = weights
+            best = model
         elif not warming_up and stalled >= schedule.patience:
             break
-        elif not warming_up and stalled % 2 == 0:
-            finetune_rate /= 2
 
     lines = [[field.name for field in fields(Epoch)], *(astuple(epoch) for epoch in history)]
     history_csv = "".join(",".join(map(str, line)) + "\n" for line in lines)
-    model = image_models.ImageModel(image_models.CONVNET, best_weights.tolist())
-    return image_models.publish(registry, model, images, asdict(schedule), day, history_csv)
-
-
-def _deal(images: DataFrame, shards: int, seed: int) -> DataFrame:
-    order = random_bits("radiograph_id", seed, "shard")
-    shuffled = images.repartition(shards, order).sortWithinPartitions(order)
-    return materialize(shuffled.select("thumbnail", class_index("class_target", IMAGE_CLASSES)))
-
-
-def _run(shards: DataFrame, work: _Pass) -> tuple[np.ndarray, float, float]:
-    """One pass over all shards: the averaged weights, the mean loss and the macro F1."""
-    reports = shards.mapInArrow(partial(_work_through, work), "report array<double>")
-    # The row of zeros stands in for a split without images.
-    empty = shards.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), 1 + _CLASSES**2 + len(work.weights)))
-    total = reports.union(empty).select(Summarizer.sum(array_to_vector(F.col("report")))).first()[0].toArray()
-    loss, matrix, weights = total[0], total[1 : 1 + _CLASSES**2].reshape(_CLASSES, -1), total[1 + _CLASSES**2 :]
-    rows = max(matrix.sum(), 1)
-    f1 = 2 * matrix.diagonal() / np.maximum(matrix.sum(0) + matrix.sum(1), 1)
-    return (weights / rows).astype(np.float32), float(loss / rows), float(f1.mean())
-
-
-def _work_through(work: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """AdamW steps over one shard. Reports its summed loss, its confusion matrix, and its weights times its rows."""
-    schedule, weights = work.schedule, work.weights.copy()
-    finetuning = work.epoch > schedule.warmup_epochs
-    trained = convnet.ALL_LAYERS if finetuning else convnet.HEAD
-    random = np.random.default_rng([schedule.seed, work.epoch, TaskContext.get().partitionId()])
-    momentum, variance = np.zeros_like(weights[trained]), np.zeros_like(weights[trained])
-    loss, matrix, steps = 0.0, np.zeros((_CLASSES, _CLASSES)), 0
-    for batch in batches:
-        stacks, all_labels = pictures.standardized(batch["thumbnail"].to_pylist()), batch["label"].to_numpy()
-        for chosen in np.array_split(random.permutation(len(batch)), math.ceil(len(batch) / schedule.batch_size)):
-            stack, labels = stacks[chosen], all_labels[chosen].astype(int)
-            if work.rate:
-                stack = pictures.augmented(stack, random) if finetuning else stack
-                slope, predicted = convnet.gradient(weights, stack, labels, work.emphasis[labels])
-                steps += 1
-                momentum += 0.1 * (slope[trained] - momentum)
-                variance += 0.01 * (slope[trained] ** 2 - variance)
-                step = momentum / (1 - 0.9**steps) / (np.sqrt(variance / (1 - 0.99**steps)) + 1e-8)
-                weights[trained] -= work.rate * (step + schedule.weight_decay * weights[trained])
-            else:
-                predicted = convnet.probabilities(weights, stack)
-            loss -= work.emphasis[labels] @ np.log(predicted[np.arange(len(labels)), labels] + 1e-12)
-            np.add.at(matrix, (labels, predicted.argmax(1)), 1)
-    yield pa.record_batch({"report": [np.concatenate([[loss], matrix.ravel(), weights * matrix.sum()])]})
-
-
-ship_with_tasks(sys.modules[__name__])
+    return image_models.publish(registry, image_models.Network(best), images, asdict(schedule), day, history_csv)
+
+
+def _balanced(train: DataFrame, weight: Column, seed: int) -> DataFrame:
+    """The perceptron takes no weights, so each image of a rarer class is repeated, on average by that much more."""
+    least = train.agg(F.min(weight)).first()[0]
+    copies = F.floor(weight / least + uniform("radiograph_id", seed, "copies"))
+    repeated = train.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    return repeated.repartition(shuffle_width(train.sparkSession), "radiograph_id", "copy")
+
+
+def _augmented(images: DataFrame, epoch: int, seed: int) -> DataFrame:
+    draw = partial(uniform, F.struct("radiograph_id", "copy", F.lit(epoch)), seed)
+    return images.withColumn("thumbnail", once(pixels.augmented(F.col("thumbnail"), draw)))
+
+
+def _examples(images: DataFrame, *kept: Column | str) -> DataFrame:
+    return image_models.with_features(images).select("features", class_index("class_target", IMAGE_CLASSES), *kept)
+
+
+def _losses_and_scores(model: PipelineModel, examples: DataFrame) -> list[float]:
+    """The class-weighted loss and the macro F1 on train, and then on val, in one pass."""
+    chance = vector_to_array(F.col("probability"))[F.col("label").cast("int")]
+    scored = model.transform(examples).withColumn("loss", -F.col("weight") * image_models.log_probability(chance))
+    figures = []
+    for within in ("split = 'train'", "split = 'val'"):
+        hits, mentions = "label = {0} AND prediction = {0}", "int(label = {0}) + int(prediction = {0})"
+        f1 = f"2 * count_if({within} AND {hits}) / greatest(sum(if({within}, {mentions}, 0)), 1)"
+        f1_sum = " + ".join(map(f1.format, range(len(IMAGE_CLASSES))))
+        figures += [f"ifnull(avg(if({within}, loss, NULL)), 0)", f"({f1_sum}) / {len(IMAGE_CLASSES)}"]
+    return list(scored.selectExpr(*figures).first())

@@ -58,7 +58,7 @@ def radiograph_head_train(spark: SparkSession, data_dir: str, models_dir: str |
 
 
 def radiograph_network_train(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
-    """Train and publish the convolutional image model, and return its prediction for every labelled image."""
+    """Train and publish the deep image model, and return its prediction for every labelled image."""
     examples = images.training_images(read_table(spark, data_dir, "radiographs"))
     scored = network.train_network(working_registry(spark, models_dir), examples, AS_OF.date())
     return scored.select(*_TRAINING_COLUMNS, "model_version")
@@ -92,6 +92,11 @@ def radiograph_model_evaluate(spark: SparkSession, data_dir: str, store_dir: str
     )
 
 
+def radiograph_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each image model version's ROC curve and AUC per class: what another alert threshold would catch and miss."""
+    return images.review_thresholds(*read_tables(spark, data_dir, "radiographs", "radiograph_scores"))
+
+
 def radiograph_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilities, cautious class and flags behind each raw image score."""
     decided = with_image_decision(read_table(spark, data_dir, "radiograph_scores"))

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.jobs.decisions import COMPLETED, IMAGE_PROBABILITY_COLUMNS
 from wardline.jobs.serials import IMAGE_SCORE_IDS
-from wardline.ml.images import FAMILY, ImageModel, decode_images, log_probability
+from wardline.ml.images import FAMILY, decode_images, load_model, log_probability, score_images
 from wardline.ml.registry import Registry
+from wardline.operators.joins import broadcast_if_few
 from wardline.session import concurrently, materialize, use_all_cores
+from wardline.sources import keyed
 from wardline.sources.store import Commit, Store
 from wardline.sources.tables import IMAGE_SCORES_TABLE, conform
 from wardline.streaming.runner import start
@@ -27,13 +29,17 @@ def classify_radiographs(
     registry.current(FAMILY)
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        model = ImageModel.load(registry)
+        saved = registry.current(FAMILY)
         fresh = batch.selectExpr("radiograph_id", "patient_pseudo_id", "uploaded_at AS ingested_at", "content")
-        fresh = use_all_cores(fresh).withColumn("model_version", F.lit(model.version))
+        version = F.lit(saved.version).alias("model_version")
+        # Which images are new is decided on their ids alone, so that their bytes can stay where they are read.
+        new_ids = fresh.select("radiograph_id", version)
         for table in (IMAGE_SCORES_TABLE, REFUSED_IMAGES_TABLE):
-            fresh = commit.unseen(table, fresh, key)
-        provenance = {"source": F.lit("image_stream"), "processed_by": F.lit(f"inference:{model.version}")}
-        results = materialize(model.score(decode_images(fresh)).withColumns(provenance))
+            new_ids = keyed.unseen(commit, table, new_ids, key)
+        chosen = broadcast_if_few(materialize(new_ids.select("radiograph_id")))
+        fresh = use_all_cores(fresh).join(chosen, "radiograph_id", "left_semi").select("*", version)
+        provenance = {"source": F.lit("image_stream"), "processed_by": F.lit(f"inference:{saved.version}")}
+        results = materialize(score_images(load_model(registry, saved), decode_images(fresh)).withColumns(provenance))
         scores = IMAGE_SCORE_IDS.assign(commit, results.where(F.col("status") == COMPLETED), key, "score_id")
         # Log-probabilities are logits, which lets every job on raw image scores read this table.
         logits = F.array(*(log_probability(F.col(name)) for name in IMAGE_PROBABILITY_COLUMNS))
