@@ -41,3 +41,15 @@ def test_streams_and_plans_read_a_folder_of_tables(spark, wardline, store, tmp_p
 def test_a_mistake_gives_a_message_and_a_failing_status(spark, capsys, tmp_path, arguments):
     assert main([argument.format(tmp_path) for argument in arguments]) == 1
     assert capsys.readouterr().err.startswith("wardline: ")
+
+
+def test_a_watched_folder_an_own_scorer_a_lookup_and_a_purge(wardline, store, tmp_path):
+    landing, root = tmp_path / "landing", store.folder.uri
+    wardline("seed", landing, "--count", 5)
+    wardline("watch", landing, root, "--scorer", "wardline.plans.scores.drill:unreliable_service")
+    assert "landing_arrivals" in wardline("batches", root)
+    wardline("tidy", root, "--by-key")
+    assert "completed" in wardline("patient", root, "PAT-000005")
+    assert "blocked" in wardline("purge", root, "PAT-000005")
+    assert "purged" in wardline("purge", root, "PAT-000005", "--authorised")
+    assert "PAT-000005" not in wardline("patient", root, "PAT-000005")
