@@ -152,6 +152,7 @@ def test_throttle_matches_a_sequential_scan(spark, span, period, slice_size):
         else:
             last[key] = {"id": event_id, "key": key, "emitted_at": ts, "last_seen_at": ts, "suppressed": 0}
             expected.append(last[key])
+        last[key]["last_event_id"] = event_id
     frame = spark.createDataFrame(events, "id bigint, key string, ts timestamp")
     passed = throttle(frame, ["key"], "ts", "id", timedelta(seconds=period), slice_size)
     assert records(passed, "id") == sorted(expected, key=lambda row: row["id"])

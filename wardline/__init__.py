@@ -1,3 +1,3 @@
 """Clinical intake, triage and monitoring jobs on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

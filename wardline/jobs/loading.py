@@ -130,6 +130,6 @@ def write_forms(commit: Commit, prepared: Prepared) -> Loaded:
 
 
 def record_metrics(commit: Commit, loaded: Loaded, channel: str) -> None:
-    """Keep one row with a load's counts, for a dashboard that should not have to count the tables."""
-    row = report_row(commit.spark, "loaded_at", **loaded.counts)
+    """Keep one row with the counts of a load that had any forms, so that a dashboard need not count the tables."""
+    row = report_row(commit.spark, "loaded_at", **loaded.counts).where("records_in > 0")
     commit.append(LOAD_METRICS_TABLE, row.withColumn("channel", F.lit(channel)))

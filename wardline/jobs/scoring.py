@@ -192,7 +192,7 @@ def rescore_pending(
             {
                 "status": F.when(F.col("status") == COMPLETED, COMPLETED).otherwise(FAILED),
                 # The outcome must be the form's latest row even if the pending one has a wrong clock.
-                "ingested_at": F.greatest("ingested_at", F.lit(now)),
+                "ingested_at": F.greatest(F.timestamp_micros(F.unix_micros("ingested_at") + 1), F.lit(now)),
                 "processed_by": F.lit("automation:rescore"),
             }
         )

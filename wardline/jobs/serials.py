@@ -49,9 +49,10 @@ class Serial:
     number: str
 
     def assign(self, commit: Commit, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-        """Give the rows the next numbers, in the given order."""
+        """Give the rows the next numbers, in the given order. The first row names the load for ``reserve``."""
         numbered, total = number_rows(rows, order, name)
-        (numbers,) = reserve(commit, total, [self])
+        first = numbered.where(F.col(name) == 1).select(F.hex(F.xxhash64(*order))).first()
+        (numbers,) = reserve(commit, total, [self], load=first and first[0])
         return numbered.withColumn(name, numbers.of(F.col(name)))
 
     def last(self, commit: Commit) -> int:
@@ -65,7 +66,7 @@ class Serial:
     def continue_after(self, commit: Commit, rows: DataFrame) -> None:
         """Make room for rows that were added under ids of their own. This takes the commit's turn.
 
-        A claim that holds one of their numbers is void, so its load writes its rows again under other numbers.
+        A claim that reaches into their range is void, so its load writes its rows again under other numbers.
         """
         lowest, highest = rows.selectExpr(f"min({self.number})", f"max({self.number})").first()
         commit.take_turn()

@@ -1,8 +1,9 @@
-WITH listed AS (
+WITH folded AS (
     SELECT admission_id, pseudo_id, peso_kg, altura_cm, edad, intensidad_dolor, enfermedades_cronicas AS items,
            lower(regexp_replace(COLUMNS('^(motivo_.*|duracion_.*|.*_subjetiva|tos|contacto_.*)$'),
                                 {{_padding}}, '', 'g'))
     FROM admissions JOIN patients ON paciente_pseudo_id = pseudo_id),
+listed AS {{_clean_symptoms}},
 forms AS {{_clean_conditions}},
 tried AS (
     SELECT *, CASE WHEN admission_id = min(admission_id) OVER () THEN 'timeout'

@@ -49,8 +49,14 @@ class Layout:
     bucketed_by: Sequence[str] = ()
     buckets: int = 0
 
+    def __post_init__(self) -> None:
+        if (self.partition_by and (self.dated_by or self.buckets)) or bool(self.bucketed_by) != (self.buckets > 0):
+            raise ValueError(f"{self} is no possible layout")
+
     def levels(self, known: Collection[str]) -> dict[str, Column]:
         """A row's ``DAY`` and Spark's ``BUCKET`` for it, as far as they follow from the ``known`` columns."""
+        if (self.dated_by and DAY in known) or (self.buckets and BUCKET in known):
+            raise ValueError(f"the names {DAY} and {BUCKET} are taken by the table's folders")
         levels = {DAY: clock.utc_date(self.dated_by)} if self.dated_by in known else {}
         if self.buckets and all(column in known for column in self.bucketed_by):
             levels[BUCKET] = F.pmod(F.hash(*self.bucketed_by), F.lit(self.buckets))

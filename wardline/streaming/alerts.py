@@ -87,11 +87,17 @@ def follow_incidents(
 
 
 def count_faults(store: Store, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Keep the warnings and errors of every 30 seconds current, from which ``look_back_counts`` sums any look-back."""
-    steps = alerting_events(events).groupBy(F.window("ts", clock.interval(SCAN_INTERVAL)))
-    counts = steps.agg(F.expr("count_if(level = 'warning') AS warnings"), F.expr("count_if(level = 'error') AS errors"))
-    rows = counts.select("window.start", "warnings", "errors")
-    return keep_current(rows, store, FAULT_COUNTS_TABLE, ["start"], every)
+    """Count the warnings and errors of every 30 seconds, from which ``look_back_counts`` sums any look-back.
+
+    Counts add up, so each batch just appends its own. The stream keeps no state, and a late event is one more row.
+    """
+
+    def append_counts(commit: Commit, batch: DataFrame) -> None:
+        levels = (F.count_if(F.col("level") == level).alias(f"{level}s") for level in ("warning", "error"))
+        counts = batch.groupBy(F.window("ts", clock.interval(SCAN_INTERVAL))).agg(*levels)
+        commit.append(FAULT_COUNTS_TABLE, counts.select("window.start", "warnings", "errors"))
+
+    return start(alerting_events(events).select("ts", "level"), store, FAULT_COUNTS_TABLE, append_counts, every)
 
 
 def look_back_counts(store: Store, look_back: timedelta = LOOK_BACK) -> DataFrame:

@@ -11,7 +11,7 @@ from wardline.jobs.scoring import Scorer, rule_scorer
 from wardline.operators.groups import first_per_key
 from wardline.operators.joins import broadcast_if_few
 from wardline.rules.rulebook import EntityRules
-from wardline.session import concurrently, materialize, temporarily
+from wardline.session import concurrently, materialize
 from wardline.sources import keyed, landing
 from wardline.sources.arrivals import watch_folder
 from wardline.sources.store import Commit, Store
@@ -41,10 +41,12 @@ def load_arrivals(
         # The intake commits on its own, and skips the files that it has handled if the batch is replayed.
         intake.ingest_files(store, settle(batch, store), rules, scorer, prefix)
 
-    files = watch_folder(store.spark, root, journal=f"{streams_folder(store)}/{_ARRIVALS}_journal")
-    # Otherwise a single run over a Python source ends after one batch, even if that only repeats an unfinished one.
-    with temporarily(store.spark, {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}):
-        return start(files, store, _ARRIVALS, load, every)
+    journal = f"{streams_folder(store)}/{_ARRIVALS}_journal"
+    files = watch_folder(store.spark, root, journal)
+    # A single run over a Python source ends after one batch, even if that only repeats an unfinished one.
+    if not every and store.folder.exists(journal):
+        start(files, store, _ARRIVALS, load).awaitTermination()
+    return start(files, store, _ARRIVALS, load, every)
 
 
 def stage_new_files(store: Store, files: DataFrame, every: timedelta | None = None) -> StreamingQuery:
