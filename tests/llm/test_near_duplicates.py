@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose
 from tests.support import largest_task_share, records, run_sql, values
-from wardline.llm import similar_sets
+from wardline.llm import set_tiles, similar_sets
 from wardline.llm.components import connected_components
 from wardline.llm.frames import join_groups
 from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
@@ -64,6 +64,33 @@ def test_a_shared_template_does_not_make_pairs_grow_quadratically(spark, monkeyp
     assert sum(compared) < 10 * len(texts)
 
 
+@pytest.fixture
+def sets_in_tiles(spark, monkeypatch):
+    """Counts the sets that are shuffled into tiles."""
+    shuffled, search = spark.sparkContext.accumulator(0), set_tiles._links
+    monkeypatch.setattr(set_tiles, "_links", lambda tile, percent: shuffled.add(len(tile)) or search(tile, percent))
+    return shuffled
+
+
+@pytest.mark.parametrize("block_sets", [1024, 64])
+def test_form_letters_equal_brute_force_without_a_row_per_pair(spark, monkeypatch, sets_in_tiles, block_sets):
+    monkeypatch.setattr(set_tiles, "BLOCK_SETS", block_sets)
+    random, letter = Random(4), list(enumerate(prose(200, 0)))
+    texts = [" ".join(word + random.choice("1234") if n % 12 == 5 else word for n, word in letter) for _ in range(600)]
+    expected = brute_force(texts)
+    assert verdicts(documents(spark, texts)) == expected
+    assert 20 < sum(not kept for *_, kept in expected) < 580
+    blocks = len(texts) // block_sets + 1
+    assert 0 < sets_in_tiles.value <= 2 * blocks * len(texts)
+
+
+def test_a_crowd_around_a_template_is_ruled_out_before_the_tiles(spark, monkeypatch, sets_in_tiles):
+    monkeypatch.setattr(set_tiles, "BLOCK_SETS", 16)
+    texts = [" ".join(prose(100, 0) + prose(20, n + 1)) for n in range(400)]
+    assert all(kept for *_, kept in verdicts(documents(spark, texts)))
+    assert sets_in_tiles.value == 0
+
+
 @pytest.mark.parametrize("size", [8, 60, 2000])
 def test_signatures_agree_as_often_as_their_sets(size):
     minhash, texts = MinHash(shingle_words=1), []

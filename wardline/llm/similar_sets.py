@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
 from wardline.llm.frames import join_groups, settle
+from wardline.llm.set_tiles import similar_in_crowds
+
+_CROWD_BITS = 8
 
 
 def group_similar_sets(sketches: DataFrame, load_sets: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
@@ -17,7 +20,7 @@ def group_similar_sets(sketches: DataFrame, load_sets: Callable[[DataFrame], Dat
 
     Equal sets are linked by their digest, and one of them goes on. In each bucket, every member is compared with
     the smallest one, so that n members cost n - 1 comparisons. Members that this leaves apart could still be
-    similar to each other, and are searched exactly.
+    similar to each other, and are searched exactly, in tiles that return stars.
     """
     sketches = sketches.where("n_shingles > 0 AND node IS NOT NULL")
     copies = settle(_stars(sketches.select("node", F.col("digest").alias("bucket"))))
@@ -25,8 +28,9 @@ def group_similar_sets(sketches: DataFrame, load_sets: Callable[[DataFrame], Dat
     stars = settle(_stars(distinct.select("node", F.explode("buckets").alias("bucket"))).distinct())
     sets = settle(load_sets(settle(stars.select(F.explode(F.array("hub", "node")).alias("node")).distinct())))
     groups = connected_components(_confirmed(stars, sets, min_percent))
-    remaining = settle(_stars_across_groups(_left_apart(stars, groups).join(sets, "node"), min_percent))
-    return connected_components(groups.union(copies).union(_confirmed(remaining, sets, min_percent)))
+    sizes = sets.groupBy("node").agg(F.sum(F.size("shingles")).alias("size"))
+    apart = settle(_left_apart(stars, groups).join(sizes, "node"))
+    return connected_components(groups.union(copies).union(similar_in_crowds(apart, sets, min_percent)))
 
 
 def _stars(postings: DataFrame) -> DataFrame:
@@ -42,48 +46,16 @@ def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     hub_sets = sets.selectExpr("node AS hub", "shingles AS hub_shingles")
     pairs = join_groups(stars.join(sets, "node"), hub_sets, "hub", "node", sizes=degrees)
     common, both = "size(array_intersect(shingles, hub_shingles))", "size(shingles) + size(hub_shingles)"
-    return pairs.where(_is_enough(common, both, min_percent)).select("hub", "node")
-
-
-def _is_enough(common: str, both_sizes: str, min_percent: int) -> str:
-    """Whether two sets with so many shingles in common reach the similarity, in whole numbers."""
-    return f"{100 + min_percent}L * {common} >= {min_percent}L * ({both_sizes})"
+    return pairs.where(f"{100 + min_percent}L * {common} >= {min_percent}L * ({both})").select("hub", "node")
 
 
 def _left_apart(stars: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``node`` and ``component`` of all spokes of a hub whose spokes lie in more than one group."""
+    """The ``node`` and ``component`` of all spokes of a hub whose spokes lie in more than one group.
+
+    Hubs with close ids form one ``crowd``. They are often the hubs of the same sets in different bands.
+    """
     spokes = stars.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     divided = (F.min("component") != F.max("component")).alias("divided")
     hubs = settle(spokes.groupBy("hub").agg(divided, F.count("*").alias("members")).where("divided"))
-    return join_groups(spokes, hubs, "hub", "node").select("node", "component").distinct()
-
-
-def _stars_across_groups(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Candidate edges that include every similar pair of sets from different components.
-
-    With shingles in order of frequency, two sets have no more in common than the ``reach``, the rank in either set,
-    of the rarest shingle that they share (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-    2008). A passage in very many texts ranks first in each of them, so it proposes no pair that cannot be similar.
-    """
-    postings = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    frequencies = settle(postings.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1"))
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "shingle"))
-    ranked = join_groups(postings, frequencies, "shingle", "node").withColumn("reach", reach).drop("members")
-    rare = settle(ranked.where(f"100L * reach >= {min_percent}L * size"))
-
-    # Only the sets outside a shingle's largest component become hubs, so that no group is paired with itself.
-    shares = rare.groupBy("shingle", "component").agg(F.count("*").alias("share"), F.min("size").alias("size"))
-    contested = shares.groupBy("shingle").agg(
-        F.max_by("component", "share").alias("largest"),
-        F.min("size").alias("least_size"),
-        F.sum("share").alias("members"),
-        F.count("*").alias("components"),
-    )
-    listed = join_groups(rare, settle(contested.where("components > 1")), "shingle", "node")
-    spokes = settle(listed.where(_is_enough("reach", "size + least_size", min_percent)))
-    hubs = spokes.where("component != largest").selectExpr(
-        "shingle", "node AS hub", "component AS hub_component", "size AS hub_size", "reach AS hub_reach"
-    )
-    pairs = join_groups(spokes, hubs, "shingle", "node", sizes=spokes.select("shingle", "members").distinct())
-    possible = _is_enough("least(reach, hub_reach)", "size + hub_size", min_percent)
-    return pairs.where(f"component != hub_component AND {possible}").select("hub", "node").distinct()
+    crowd = F.shiftright("hub", _CROWD_BITS).alias("crowd")
+    return join_groups(spokes, hubs, "hub", "node").select(crowd, "node", "component").distinct()
