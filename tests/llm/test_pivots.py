@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, data_folder
 from tests.support import records, run_sql, values
+from wardline.llm import pivots
 from wardline.llm.pivots import PivotIndex, find_similar_vectors, link_recall
 from wardline.llm.queries import near_duplicate_embeddings, plain_sql
 
@@ -45,7 +46,7 @@ def test_planted_pairs_equal_an_exact_join(spark, tmp_path):
     assert sum(row["n_links"] for row in expected) >= 2 * 190
 
 
-@pytest.mark.parametrize(("dimensions", "lean"), [(8, 0), (64, 0), (256, 1.2)])
+@pytest.mark.parametrize(("dimensions", "lean"), [(8, 0), (64, 0), (256, 1.2), (256, 1.6)])
 def test_recall_of_links_at_the_threshold(spark, tmp_path, dimensions, lean):
     random = np.random.default_rng(2)
     base = unit(random.normal(size=(1500, dimensions)) + lean)
@@ -58,6 +59,34 @@ def test_recall_of_links_at_the_threshold(spark, tmp_path, dimensions, lean):
     assert link_recall(frame, found, PivotIndex(block_rows=900), every=2) == counts[::2].sum() / exact[::2].sum()
 
 
+@pytest.mark.parametrize(("topics", "most_candidates"), [(1, 0.02), (4, 0.1)])
+def test_vectors_that_share_a_direction_are_still_told_apart_by_the_index(topics, most_candidates):
+    random, index = np.random.default_rng(5), PivotIndex()
+    leanings = 1.6 * random.choice([-1, 1], size=(topics, 256))
+    sample, some, unrelated = (unit(random.normal(size=(1200, 256)) + random.choice(leanings, 1200)) for _ in range(3))
+    assert np.quantile(some @ unrelated[0], 1 - 0.5 / topics) == pytest.approx(0.72, abs=0.04)
+    fitted = pivots._fit_length(sample, index)
+
+    def candidates(others):
+        ends = [pivots._nearest_first(end - fitted.centre, fitted.points, index.nearest) for end in (some, others)]
+        shared = ends[0][:, :, None] == ends[1][:, None, :]
+        meet = shared[:, : fitted.lists, : fitted.lists].any(axis=(1, 2))
+        return (meet & (shared.sum(axis=(1, 2)) >= fitted.min_shared)).mean()
+
+    assert len(fitted.points) >= 600
+    assert candidates(turned(some, 0.931, random)) >= 0.98 and candidates(unrelated) <= most_candidates
+
+
+def test_one_very_long_vector_leaves_the_index_of_the_others_as_it_is(spark):
+    rows = [(n.to_bytes(2), row) for n, row in enumerate(np.random.default_rng(6).normal(size=(900, 64)).tolist())]
+    fitted = [
+        pivots._fit(spark.createDataFrame(some, ["identity", "vector"]), len(some), PivotIndex())
+        for some in (rows, [*rows, (b"long", [1.0] * 500_000)])
+    ]
+    assert list(fitted[1]) == [64] and len(fitted[1][64].points) > 90
+    assert np.array_equal(fitted[0][64].points, fitted[1][64].points)
+
+
 def test_a_crowd_in_blocks_loses_no_link_and_counts_none_twice(spark, like_a_cluster):
     random = np.random.default_rng(3)
     others = unit(random.normal(size=(300, 64)))

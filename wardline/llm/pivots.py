@@ -22,8 +22,9 @@ from wardline.llm.components import as_stars, connected_components
 from wardline.llm.frames import join_few_groups, join_groups, settle
 from wardline.session import shuffle_width
 
-# Pivots are kept this many link angles apart. Closer ones would send the two ends of a link to different lists.
-_PIVOT_SPACING = 2.5
+# Pivots are best kept this many link angles apart, since closer ones send the two ends of a link to different lists.
+# Where all vectors are closer than that, they are still kept this many apart.
+_PIVOT_SPACING, _LEAST_SPACING = 2.5, 1.25
 # The most pairs that a task looks at in one step.
 _PRODUCTS_AT_ONCE = 2**21
 _MIN_BLOCK_ROWS = 256
@@ -31,6 +32,8 @@ _MIN_BLOCK_ROWS = 256
 _MAX_PIVOTS = 2**16
 # Candidates may share this many fewer pivots than the worst of so many trial links.
 _TRIAL_MARGIN, _TRIALS = 2, 2000
+# Vectors are posted to enough lists for the ends of this share of the trial links to meet in one.
+_MEETING = 0.995
 
 
 @dataclass(frozen=True)
@@ -38,9 +41,10 @@ class PivotIndex:
     """Links vectors with a cosine of at least ``min_cosine``, described by their ``nearest`` pivots in ``lists`` lists.
 
     The index is fitted on a seeded sample of ``pivots_per_root`` times the square root of the number of distinct
-    vectors, which holds at most ``max_pivot_values`` numbers. The sample gives the pivots, and how many of them the
-    ends of a link are sure to share. Every vector is indexed. A list longer than ``block_rows``, or than half a
-    task's share, is cut into blocks. Each pair of blocks is a unit of work, so that a long list loses no link.
+    vectors of each length, which holds about ``max_pivot_values`` numbers at most. The sample gives the pivots, how
+    many of them the ends of a link are sure to share, and whether they need more lists to meet. Every vector is
+    indexed. A list longer than ``block_rows``, or than half a task's share, is cut into blocks. Each pair of blocks is
+    a unit of work, so that a long list loses no link.
     """
 
     min_cosine: float = 0.93
@@ -53,9 +57,11 @@ class PivotIndex:
 
 
 class _Pivots(NamedTuple):
-    """The pivots for the vectors of one length, and how many of them a candidate pair shares."""
+    """The pivots for the vectors of one length, as seen from their centre, and how candidates are found by them."""
 
+    centre: np.ndarray
     points: np.ndarray
+    lists: int
     min_shared: int
 
 
@@ -68,7 +74,8 @@ def find_similar_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex()) -
 
     A row with a null label, or a vector that is null, empty or zero or has a null or non-finite part, is linked with
     nothing. So is a row with a null id, which is kept and has no component. Rows that share an id each count their
-    own links, and share their component. Other columns are ignored. An empty table gives an empty one.
+    own links, and share their component. A very long vector is compared with those of its length, and changes the
+    index of no other. Other columns are ignored. An empty table gives an empty one.
     """
     rows = _with_identity(vectors)
     representative = F.min("vec_id").alias("node"), F.first("label").alias("label"), F.first("vector").alias("vector")
@@ -130,11 +137,12 @@ def _with_identity(vectors: DataFrame) -> DataFrame:
 
 def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
     """For each tile and linked ``entry`` in it: its number of ``partners`` there, and the ``root`` they lead to."""
-    count, longest = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    task_share = count * index.lists // shuffle_width(distinct.sparkSession)
+    count = distinct.count()
+    fitted = _fit(distinct, count, index)
+    lists = max((one.lists for one in fitted.values()), default=index.lists)
+    task_share = count * lists // shuffle_width(distinct.sparkSession)
     block_rows = min(max(task_share // 2, _MIN_BLOCK_ROWS), index.block_rows)
-    fitted = _fit(distinct, count, longest, index)
-    points = distinct.sparkSession.sparkContext.broadcast({length: one.points for length, one in fitted.items()})
+    known = distinct.sparkSession.sparkContext.broadcast({length: one[:2] for length, one in fitted.items()})
     min_shared = {length: one.min_shared for length, one in fitted.items()}
 
     @F.arrow_udf("array<short>")
@@ -143,14 +151,15 @@ def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
         nearest = np.full((len(vectors), index.nearest), -1)
         nearest[:, 0] = 0
         for positions, units in _by_length(vectors):
-            if units.shape[1] in points.value:
-                order = _nearest_first(units, points.value[units.shape[1]], index.nearest)
+            if units.shape[1] in known.value:
+                centre, points = known.value[units.shape[1]]
+                order = _nearest_first(units - centre, points, index.nearest)
                 nearest[positions, : order.shape[1]] = order
         return Ragged(nearest[nearest >= 0].astype(np.int16), bounds_of((nearest >= 0).sum(axis=1))).to_lists()
 
     def candidates(key: tuple[pa.Scalar, ...], tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         _, length, pivot, low, high = (part.as_py() for part in key)
-        return _candidates(tile, pivot, low, high, min_shared.get(length, 1), index.lists)
+        return _candidates(tile, pivot, low, high, min_shared.get(length, 1), lists)
 
     def retrieve(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         wanted = np.zeros(tile.num_rows, bool)
@@ -163,30 +172,44 @@ def _links(distinct: DataFrame, index: PivotIndex) -> DataFrame:
 
     vectors = distinct.selectExpr("entry", "node", "members AS copies", "label", "size(vector) AS length", "vector")
     described = settle(vectors.select("entry", "label", "length", describe("vector").alias("pivots")))
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, lists)))
     retrieved = _tiles(postings, block_rows).applyInArrow(retrieve, "entry long, pivot short, pivots array<short>")
     tiles = _tiles(settle(retrieved.distinct()).join(vectors, "entry"), block_rows)
     return tiles.applyInArrow(verify, "entry long, partners long, node long, root long")
 
 
-def _fit(distinct: DataFrame, count: int, longest: int, index: PivotIndex) -> dict[int, _Pivots]:
-    size = min(math.ceil(index.pivots_per_root * math.sqrt(count)), index.max_pivot_values // longest, _MAX_PIVOTS)
-    # The filter spares each task from keeping a whole sample of its own.
-    draw = F.pmod(random_bits("identity", index.seed, "pivot"), F.lit(max(count, 1)))
-    sample = distinct.where(draw < 2 * size).orderBy(draw, "identity").limit(size).select("vector").toArrow()
+def _fit(distinct: DataFrame, count: int, index: PivotIndex) -> dict[int, _Pivots]:
+    """The pivots of each length. A length may spend its share of the rows of ``max_pivot_values``, and no other's."""
+    affordable = f"floor({index.max_pivot_values} * (count / {max(count, 1)}) / length)"
+    size = F.expr(f"least(ceil({index.pivots_per_root} * sqrt(count)), {affordable}, {_MAX_PIVOTS}) AS size")
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().select("*", size).where("size > 0")
+    # Every length that is left can afford a pivot, so together they are no longer than ``max_pivot_values``.
+    sized = distinct.withColumn("length", F.size("vector")).join(F.broadcast(lengths), "length")
+    drawn = sized.withColumn("draw", F.pmod(random_bits("identity", index.seed, "pivot"), "count"))
+    sample = drawn.where("draw < size").orderBy("draw", "identity").select("vector").toArrow()
     return {units.shape[1]: _fit_length(units, index) for _, units in _by_length(sample["vector"].combine_chunks())}
 
 
 def _fit_length(sample: np.ndarray, index: PivotIndex) -> _Pivots:
-    """A trial link turns one sampled vector by the link angle towards another, as the data itself varies."""
-    points, random = _spaced(sample, index), np.random.default_rng(index.seed)
-    one, aside = sample[random.integers(len(sample), size=(2, _TRIALS))]
+    """A trial link turns one sampled vector by the link angle in a direction in which the data itself varies."""
+    spaced, random = _spaced(sample, index), np.random.default_rng(index.seed)
+    # Seen from the origin, vectors that share a direction would all be nearest to the same few pivots.
+    centre = spaced.mean(axis=0)
+    points = (spaced - centre) / np.maximum(np.linalg.norm(spaced - centre, axis=1, keepdims=True), 1e-9)
+    one, towards = sample[random.integers(len(sample), size=(2, _TRIALS))]
+    aside = towards - centre
     aside -= (aside * one).sum(axis=1, keepdims=True) * one
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
     other = index.min_cosine * one + math.sqrt(1 - index.min_cosine**2) * aside
-    ends = [_nearest_first(end, points, index.nearest) for end in (one, other)]
-    shared = (ends[0][:, :, None] == ends[1][:, None, :]).sum(axis=(1, 2))
-    return _Pivots(points, max(int(shared.min()) - _TRIAL_MARGIN, 1))
+    ends = [_nearest_first(end - centre, points, index.nearest) for end in (one, other)]
+    is_shared = ends[0][:, :, None] == ends[1][:, None, :]
+
+    def meeting(lists: int) -> float:
+        # A sampled vector is mostly a pivot itself. Others have none that near, so the first one does not count.
+        return is_shared[:, min(1, len(points) - 1) : lists, :lists].any(axis=(1, 2)).mean()
+
+    lists = next((lists for lists in range(index.lists, index.nearest) if meeting(lists) >= _MEETING), index.nearest)
+    return _Pivots(centre, points, lists, max(int(is_shared.sum(axis=(1, 2)).min()) - _TRIAL_MARGIN, 1))
 
 
 def _tiles(postings: DataFrame, block_rows: int) -> GroupedData:
@@ -267,12 +290,13 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 
 
 def _spaced(sample: np.ndarray, index: PivotIndex) -> np.ndarray:
-    """The sample without the vectors that lie close to an earlier one."""
-    points = sample.astype(np.float32)
-    closest = math.cos(min(_PIVOT_SPACING * math.acos(index.min_cosine), math.pi))
-    steps = _steps(len(points), len(points))
-    crowded = [np.tril(points[part] @ points[: part.stop].T > closest, part.start - 1).any(axis=1) for part in steps]
-    return points[~np.concatenate(crowded)]
+    """The sampled vectors that lie far from all earlier ones. If few do, the farther half, short of near copies."""
+    points, closest = sample.astype(np.float32), []
+    for part in _steps(len(points), len(points)):
+        closest.append(np.tril(points[part] @ points[: part.stop].T + 1, part.start - 1).max(axis=1) - 1)
+    cosines, angle = np.concatenate(closest), math.acos(index.min_cosine)
+    wanted, tolerated = (math.cos(min(spacing * angle, math.pi)) for spacing in (_PIVOT_SPACING, _LEAST_SPACING))
+    return points[cosines <= max(wanted, np.median(cosines[cosines <= tolerated]))]
 
 
 def _nearest_first(units: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
