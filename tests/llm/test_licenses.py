@@ -1,12 +1,15 @@
 import re
+from itertools import product
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, data_folder, document_table, documents, lower_ascii, prose, sample_texts
 from tests.support import records, values
+from wardline.llm import licenses
 from wardline.llm.licenses import LicenseIndex, Template, default_templates, scan_licenses
 from wardline.llm.queries import license_findings
 
@@ -58,6 +61,28 @@ def test_an_edited_notice_scores_less_and_needs_its_key_phrases(notices):
     assert [one["label"] for one in notices("licensed under the GNU General Public License, version 2")] == ["gpl-2.0"]
 
 
+def test_the_index_finds_what_trying_every_template_at_every_place_finds():
+    random, templates = Random(2), default_templates()
+    index, texts = LicenseIndex(templates), []
+    for number, template in enumerate(one for one in templates * 3 if not one.is_name):
+        words = template.text.split()
+        for _ in range(number % 3):
+            place = random.randrange(len(words))
+            words[place : place + random.randint(0, 1)] = prose(random.randint(0, 2), number)
+        texts.append(" ".join([*prose(9, number), *words, *prose(9, -number)]))
+
+    def by_brute_force(words):
+        tried = product(range(len(templates)), range(len(words)))
+        overlapping = ((n, at) for n, at in tried if words[at] in index._texts[n])
+        return {found[0] for n, at in overlapping if (found := index._verify(words, n, at))}
+
+    hashes = licenses._words_of(texts).hashes
+    expected = list(map(by_brute_force, np.split(hashes.values, hashes.bounds[1:-1])))
+    scanned = index.scan(pa.array(texts)).to_pylist()
+    assert [{found["label"] for found in text["licenses"]} for text in scanned] == expected
+    assert sum(map(bool, expected)) > len(texts) / 2
+
+
 def test_the_right_words_in_the_wrong_places_are_no_notice(notices):
     words = BSD.split()
     assert notices(" ".join(reversed(words))) == []

@@ -6,8 +6,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, data_folder, document_table, edited, prose
-from tests.support import records
+from tests.llm.corpus import ODD_TEXTS, data_folder, document_table, documents, edited, prose
+from tests.support import records, values
 from wardline.llm.bpe import DEFAULT_VOCABULARY
 from wardline.llm.queries import read_corpus_table
 
@@ -40,5 +40,17 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert len({(row["sequence_id"], row["offset"]) for row in pieces}) == len(pieces)
 
 
+def test_each_later_stage_takes_null_empty_and_very_long_texts_itself(spark):
+    # The address is made up for the test.
+    long = " ".join([*prose(120_000, 1), "jo@example.org"])
+    docs, stages = documents(spark, [None, "", long, None, long]), dict(corpus_pipeline.STAGES)
+    assert values(stages["near_duplicates"](spark, docs, ""), "doc_id") == [0, 1, 2, 3]
+    redacted = long.replace("jo@example.org", "[EMAIL]")
+    assert values(stages["personal_data"](spark, docs, ""), "text") == [None, None, "", redacted, redacted]
+    assert values(stages["source_mix"](spark, docs, ""), "text") == [long] * 3
+    lengths = values(stages["packing"](spark, docs, "").groupBy("doc_id").sum("length"), "sum(length)")
+    assert lengths[:3] == [1, 1, 1] and lengths[3] == lengths[4] > 120_000
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=document_table([]))).collect() == []

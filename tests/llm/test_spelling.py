@@ -44,9 +44,8 @@ def test_the_trie_proposes_exactly_the_pairs_within_its_budget(words):
     letters = Ragged(np.array([ord(letter) for letter in "".join(words)]), bounds_of(list(map(len, words))))
     trie = FrequencyTrie(letters, np.zeros(len(words), int))
     proposed = sorted(tuple(sorted(pair)) for some in trie.candidates() for pair in zip(*some))
-    counts = list(map(Counter, words))
-    pairs = combinations(range(len(words)), 2)
-    assert proposed == [(a, b) for a, b in pairs if (counts[a] - counts[b]).total() < 2 > (counts[b] - counts[a]).total()]
+    pairs = combinations(enumerate(map(Counter, words)), 2)
+    assert proposed == [(a, b) for (a, x), (b, y) in pairs if (x - y).total() <= 1 and (y - x).total() <= 1]
 
 
 @pytest.mark.parametrize("words_per_trie", [3, 10_000])

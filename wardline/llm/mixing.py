@@ -50,7 +50,8 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A document of ``size`` words gives ``copies`` of itself and ``excerpt_words`` from word ``excerpt_start``, in all
     ``taken`` words. A null text has size 0, and null is a source like any other. Repeated rows and null ids count as
-    documents of their own. The result depends on neither row order nor partitioning. Other columns pass through,
+    documents of their own, and a very long text lies whole in one shard. The result depends on neither row order nor
+    partitioning, except that rows equal in id, source and text may swap their shares. Other columns pass through,
     unless a result has their name. An empty table gives an empty one.
     """
     return put_back(_allot(docs, mix), docs, MIX_COLUMNS)

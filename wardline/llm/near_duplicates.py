@@ -24,8 +24,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     that a chain of such links reaches, and that document is the one ``kept``.
 
     A null or wordless text is linked with nothing. So is a row with a null id, which is kept and has no component.
-    Rows that share an id are versions of one document: they share their links and their verdict. Other columns are
-    ignored. An empty table gives an empty one.
+    Rows that share an id are versions of one document: they share their links and their verdict. A very long text is
+    shingled and compared whole, in some tens of times its size. Other columns are ignored. An empty table gives
+    an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
 

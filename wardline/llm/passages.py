@@ -42,7 +42,7 @@ def remove_repeated_passages(
     Adds ``n_repeated_words``, which counts first occurrences too, ``n_removed_words``, and the ``removed`` runs
     of words, from 0 in the original text. Repeats within one document stay. Null and empty texts and rows with a
     null id pass unchanged, and so do other columns, unless a result has their name. Rows that share an id never
-    remove anything from each other. An empty table gives an empty one.
+    remove anything from each other. A very long text is searched whole. An empty table gives an empty one.
     """
     version = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), version.alias("version"), "text").where("doc_id IS NOT NULL")
