@@ -24,19 +24,23 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one row of a repeated id. Null ids all stay."""
+    """Keep the smallest id of each group of near duplicates, and one row of a repeated id.
+
+    Null ids all stay, and so do null and empty texts, which resemble nothing. Very long texts are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
+    """Replace personal data by placeholders. Every row stays, a null text stays null, and long ones are read whole."""
     return redact(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, under their own ids, so that each source has its weight.
 
-    Null is a source of its own, a repeated row counts as a document, and texts without words are left out.
+    Null is a source of its own, a repeated row counts as a document, and texts without words are left out. A very
+    long text is never cut, so its source may miss its target by half of it.
     """
     return draw_mix(docs, TRAINING_MIX, whole_documents=True)
 
@@ -44,7 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place in a sequence. Each copy of a document is packed.
 
-    A null or empty text is the end-of-document token alone.
+    A null or empty text is the end-of-document token alone, and a very long one gives as many pieces as it needs.
     """
     pieces = cut_into_pieces(docs, ByteBpe(), DEFAULT_CAPACITY, END_OF_DOCUMENT_ID)
     return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
