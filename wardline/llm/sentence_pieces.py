@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wardline.llm.arrays import BATCH_BYTES, Ragged, bounds_of, rebatched, utf8
-from wardline.session import new_work_folder
-from wardline.sources.layout import Layout, initial_buckets
+from wardline.session import new_work_folder, shuffle_width
+from wardline.sources.layout import Layout
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
@@ -149,7 +149,7 @@ def _stored_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     spark = docs.sparkSession
     blocks = docs.mapInArrow(cut, "doc_ids array<long>, words binary, positions binary, sample array<binary>")
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    layout, home = Layout(bucketed_by=["block"], buckets=initial_buckets(spark)), new_work_folder(spark, "blocks")
+    layout, home = Layout(bucketed_by=["block"], buckets=shuffle_width(spark)), new_work_folder(spark, "blocks")
     return layout.scan(spark, home, layout.write(numbered, home), numbered.schema)
 
 
