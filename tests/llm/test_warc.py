@@ -104,6 +104,13 @@ def test_damage_is_reported(content, complaint):
         list(read_chunks(io.BytesIO(content), 100))
 
 
+def test_an_overlong_http_header_is_reported_and_not_taken_for_payload():
+    block = b"HTTP/1.1 200 OK\r\nX-Padding: " + b"x" * 2**24 + b"\r\n\r\nhello"
+    head = b"WARC/1.1\r\nWARC-Record-ID: <urn:x>\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n"
+    with pytest.raises(ValueError, match="header is longer"):
+        list(read_chunks(io.BytesIO(head % len(block) + block), 100))
+
+
 @pytest.mark.parametrize(("number", "complaint"), [(1, "out of order"), (0, "declared length")])
 def test_chunks_that_make_no_record_are_refused(number, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -99,12 +99,14 @@ def _record_header(chunk: Chunk) -> bytes:
 
 
 def _header_block(stream: BinaryIO, limit: int) -> bytes:
-    """Lines up to and with the first empty one, but at most ``limit`` bytes."""
+    """Lines up to and with the first empty one, but at most ``limit`` bytes. An endless header is damage."""
     block = bytearray()
     while line := stream.readline(limit - len(block)):
         block += line
         if line in (b"\r\n", b"\n"):
-            break
+            return bytes(block)
+    if len(block) >= _MAX_HEADER_BYTES:
+        raise ValueError(f"a header is longer than {_MAX_HEADER_BYTES} bytes")
     return bytes(block)
 
 
