@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, pairwise, permutations
 from random import Random
 
@@ -135,6 +135,28 @@ def test_a_near_copy_over_short_lines_goes_whole_and_its_neighbours_stay(spark):
     assert [row["text"] for row in records(cleaned, "doc_id")] == [text for _, text in cases]
 
 
+def test_recall_of_planted_near_copies(spark, record_property):
+    # Each copy has as many random edits as its similarity of 0.75 allows, or fewer.
+    random, texts = Random(3), []
+    layouts = {
+        "own line": lambda *parts: "\n".join(map(" ".join, parts)),
+        "wrapped": lambda *parts: "\n".join(wrapped(part, random.randint(6, 14)) for part in parts),
+        "inside a line": lambda *parts: " ".join(map(" ".join, parts)),
+    }
+    planted = [(name, random.randint(60, 250)) for name in layouts for _ in range(60)]
+    for seed, (name, count) in enumerate(planted):
+        words = prose(count, seed)
+        copy = edited(words, random.sample(range(count), random.randint(1, (count - 4) // 35)), seed)
+        for side, passage in zip("ab", [words, copy]):
+            texts.append(layouts[name](prose(80, f"{seed}{side}"), passage, prose(80, f"{side}{seed}")))
+    removed = [n for _, n in values(remove_repeated_passages(documents(spark, texts)), "doc_id", "n_removed_words")]
+    assert not any(removed[::2]) and all(n <= count for n, (_, count) in zip(removed[1::2], planted))
+    caught = Counter(name for n, (name, count) in zip(removed[1::2], planted) if 2 * n >= count)
+    record_property("caught of 60", dict(caught))
+    # Inside a much longer line, only the stretches of 50 unedited words are found.
+    assert min(caught["own line"], caught["wrapped"]) >= 0.9 * 60 and caught["inside a line"] >= 0.7 * 60
+
+
 def test_cuts_null_ids_repeated_rows_and_clashing_columns(spark):
     words = prose(90, 1)
     passage, alike = " ".join(words), " ".join(edited(words, {30, 60}, 0))
