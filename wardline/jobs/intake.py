@@ -25,7 +25,6 @@ from wardline.jobs.runs import RUNS_TABLE, announce_runs, summarize_runs
 from wardline.jobs.scoring import Scorer, rule_scorer
 from wardline.operators.groups import union_all
 from wardline.operators.joins import broadcast_if_few
-from wardline.operators.meter import report_row
 from wardline.operators.metrics import with_share
 from wardline.operators.validation import validate
 from wardline.rules.rulebook import EntityRules
@@ -38,6 +37,8 @@ from wardline.vocabulary import CONDITIONS_FIELD, ROW_KEY
 
 # What each record carries of its file.
 _ORIGIN = ("run_id", "file_key", "uploaded_at")
+# What a run's summary needs to know of the forms that it counts.
+_TALLIED = ("run_id", "source_file", "received_at", "is_valid")
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,8 @@ def ingest_rows(store: Store, rows: DataFrame, rules: EntityRules, scorer: Score
 
     def prepare() -> _Batch:
         fresh = _not_handled(store, drop_identifying(rows.withColumn("leaks", leaks)))
-        forms = prepare_forms(fresh, check, rules.name, scorer)
-        leaked = forms.checked.select("run_id", "received_at", F.explode("leaks").alias("column_name"))
+        forms = prepare_forms(fresh, check, rules.name, scorer, by=[*_TALLIED, "leaks"])
+        leaked = forms.tallies.select("run_id", "received_at", F.explode("leaks").alias("column_name"))
         return _Batch(forms, leaked.groupBy("run_id", "column_name").agg(F.min("received_at").alias("started_at")))
 
     return _load(store, prepare)
@@ -176,7 +177,7 @@ def _prepare_records(files: DataFrame, lines: DataFrame, rules: EntityRules, sco
     def check(in_order: DataFrame) -> DataFrame:
         return _check_csv_rows(rules, landing.split_cells(in_order))
 
-    forms = prepare_forms(lines.withColumnsRenamed(landing.STAGED_NAMES), check, rules.name, scorer)
+    forms = prepare_forms(lines.withColumnsRenamed(landing.STAGED_NAMES), check, rules.name, scorer, by=_TALLIED)
     verdicts = files.withColumnRenamed("uploaded_at", "started_at")
     columns = verdicts.select("run_id", "started_at", F.explode("leaks").alias("column_name"))
     return _Batch(forms, columns, verdicts.drop("leaks"))
@@ -201,24 +202,17 @@ def _check_csv_rows(rules: EntityRules, rows: DataFrame) -> DataFrame:
 
 
 def _tallies(forms: Prepared, loaded: Loaded) -> list[DataFrame]:
-    """What adds up to the counters of each run.
+    """What adds up to the counters of each run. The commit holds every checked row or none, so none is counted anew.
 
-    A load of one run has them from its writes. Those measure only totals, so several runs are counted from the rows.
+    Only if the write of the scores has met pending ones are those looked up.
     """
-    if forms.extent["first_run"] == forms.extent["last_run"]:
-        origin = {
-            "run_id": F.lit(forms.extent["first_run"]).cast("string"),
-            "file_key": F.lit(forms.extent["first_file"]).cast("string"),
-            "started_at": F.timestamp_micros(F.lit(forms.extent["started_micros"]).cast("long")),
-        }
-        measured = report_row(forms.checked.sparkSession, "started_at", **loaded.counts)
-        return [measured.withColumns(origin).where("records_in > 0")]
-    accepted, refused = ("valid", "pacientes_insertados", "ingresos_insertados"), ("rejected", "rejects_persisted")
-    counts = [*(f"int(is_valid) AS {name}" for name in accepted), *(f"int(NOT is_valid) AS {name}" for name in refused)]
+    accepted, refused = ["valid", "pacientes_insertados", "ingresos_insertados"], ["rejected", "rejects_persisted"]
+    accepted += [] if loaded.scores is None else ["triage_completed"]
+    counts = [f"if(is_valid, count, 0) AS {name}" for name in accepted]
+    counts += [f"if(is_valid, 0, count) AS {name}" for name in refused]
     origin = ["run_id", "source_file AS file_key", "received_at AS started_at"]
-    tallies = [loaded.checked.selectExpr(*origin, "1 AS records_in", *counts)]
-    if loaded.scores is not None:
-        done = f"int(status = '{COMPLETED}')"
-        outcomes = [f"{done} AS triage_completed", f"1 - {done} AS triage_pending"]
-        tallies.append(loaded.scores.selectExpr("correlation_id AS run_id", *outcomes))
+    tallies = [forms.tallies.selectExpr(*origin, "count AS records_in", *counts)]
+    if loaded.counts["triage_pending"]:
+        pending = loaded.scores.where(F.col("status") != COMPLETED)
+        tallies.append(pending.selectExpr("correlation_id AS run_id", "-1 AS triage_completed", "1 AS triage_pending"))
     return tallies

@@ -4,7 +4,7 @@ All the slow work of parsing, checking and scoring is in the first half, which t
 writers are, none of it is ever done twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,30 +26,23 @@ from wardline.vocabulary import ARRIVAL_ORDER, ROW_KEY
 
 LOAD_METRICS_TABLE = "load_metrics"
 
-# What is noted of a load's rows while they are checked.
-_EXTENT = {
-    "first_run": "min(run_id)",
-    "last_run": "max(run_id)",
-    "first_file": "min(source_file)",
-    "first_row": "to_json(min_by(struct(source_file, row_index), struct(received_at, source_file, row_index)))",
-    "started_micros": "min(unix_micros(received_at))",
-}
+_FIRST_ROW = f"to_json(min_by(struct({', '.join(ROW_KEY)}), struct({', '.join(ARRIVAL_ORDER)})))"
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """Checked forms, the ``valid`` ones ranked by ``place``, and their scores, which are ``None`` if scoring is off."""
+    """Checked forms, the ``valid`` ones ranked by ``place``, and their scores, which are ``None`` if scoring is off.
 
-    checked: DataFrame
-    scores: DataFrame | None
+    The ``name`` is that of the first form, and so the same for a second attempt even if more have arrived by then.
+    """
+
+    name: str | None
     entity: str
+    checked: DataFrame
+    tallies: DataFrame
+    total: int
     valid: int
-    extent: Meter
-
-    @property
-    def name(self) -> str:
-        """The same for a second attempt at the load, even if further forms have arrived by then."""
-        return self.extent["first_row"]
+    scores: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -65,18 +58,16 @@ class Loaded:
 
 
 def prepare_forms(
-    rows: DataFrame, check: Callable[[DataFrame], DataFrame], entity: str, scorer: Scorer | None
+    rows: DataFrame, check: Callable[[DataFrame], DataFrame], entity: str, scorer: Scorer | None, by: Sequence[str] = ()
 ) -> Prepared:
-    """Check the forms, rank the valid ones in order of arrival, and score them.
+    """Check the forms, rank the valid ones in order of arrival while tallying all ``by`` some columns, and score.
 
     ``check`` works row by row, after the one shuffle into that order: it validates, types the fields, and adds
     ``source``, the ``condition_items`` as sent and a reject's ``raw_record``. The scorer sees no ids yet.
     """
-    extent = Meter(**_EXTENT)
+    extent = Meter(first_row=_FIRST_ROW)
     arrivals = extent.on(check(rows.repartitionByRange(*ARRIVAL_ORDER)))
-    checked, valid = number_ranges(arrivals, ARRIVAL_ORDER, "place", only="is_valid")
-    if scorer is None:
-        return Prepared(checked, None, entity, valid, extent)
+    checked, valid, tallies = number_ranges(arrivals, ARRIVAL_ORDER, "place", only="is_valid", by=by)
     requests = checked.where("is_valid").select(
         F.col("place").alias("score_id"),
         normalize.model_form(F.col("condition_items")).alias("ficha_snapshot"),
@@ -84,7 +75,8 @@ def prepare_forms(
         *records.provenance(),
         *ROW_KEY,
     )
-    return Prepared(checked, score_forms(requests, scorer), entity, valid, extent)
+    scores = None if scorer is None else score_forms(requests, scorer)
+    return Prepared(extent["first_row"], entity, checked, tallies, extent["rows"], valid, scores)
 
 
 def write_forms(commit: Commit, prepared: Prepared) -> Loaded:
@@ -117,9 +109,9 @@ def write_forms(commit: Commit, prepared: Prepared) -> Loaded:
     )
     scored, completed = (0, 0) if prepared.scores is None else (scores["rows"], scores["completed"])
     counts = {
-        "records_in": prepared.extent["rows"],
+        "records_in": prepared.total,
         "valid": prepared.valid,
-        "rejected": prepared.extent["rows"] - prepared.valid,
+        "rejected": prepared.total - prepared.valid,
         "pacientes_insertados": patients["rows"],
         "ingresos_insertados": admissions["rows"],
         "triage_completed": completed,

@@ -28,6 +28,14 @@ class Numbered(NamedTuple):
     total: int
 
 
+class Tallied(NamedTuple):
+    """Numbered rows, how many there are, and the ``tallies`` from which their numbers were worked out."""
+
+    rows: DataFrame
+    total: int
+    tallies: DataFrame
+
+
 def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
     """Give every task an equal range of ``order``. Written by day, that makes few files and splits a hot day."""
     return rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
@@ -35,26 +43,36 @@ def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> Numbered:
     """Number all rows without gaps by a total ``order``, from ``after + 1``. Costs one shuffle."""
-    return number_ranges(rows.repartitionByRange(*order), order, name, after)
+    numbered, total, _ = number_ranges(rows.repartitionByRange(*order), order, name, after)
+    return Numbered(numbered, total)
 
 
 def number_ranges(
-    ranges: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, only: str = "true"
-) -> Numbered:
+    ranges: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    after: int = 0,
+    only: str = "true",
+    by: Sequence[str] = (),
+) -> Tallied:
     """Like ``number_rows``, for rows that are range-partitioned by ``order`` already.
 
     Work done after that partitioning is not repeated for its sample. Rows that fail the SQL condition ``only`` are
-    kept, but get no number. The result is materialised.
+    kept, but get no number. The result is materialised. Numbering has to count the rows anyway, so its tallies also
+    give partial sums of their ``count`` ``by`` some columns, for which a caller then needs no pass of its own.
     """
     in_order = ranges.sortWithinPartitions(F.expr(only).desc(), *order)
     placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     place = sql.name(name)
     slice_number = f"int(shiftright({place}, {_POSITION_BITS}))"
+    tallies = placed.groupBy(F.expr(f"if({only}, {slice_number}, NULL) AS {SLICE}"), *by).count()
+    tallies = materialize(tallies) if by else tallies
     # One row per partition.
-    sizes = dict(placed.where(only).groupBy(F.expr(slice_number)).count().collect())
+    sizes = dict(tallies.dropna(subset=SLICE).groupBy(SLICE).agg(F.sum("count")).collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
     number = f"get(array({sql.literals(starts)}), {slice_number}) + ({place} & {2**_POSITION_BITS - 1})"
-    return Numbered(placed.withColumn(name, F.expr(f"if({only}, {number}, NULL)")), sum(sizes.values()))
+    numbered = placed.withColumn(name, F.expr(f"if({only}, {number}, NULL)"))
+    return Tallied(numbered, sum(sizes.values()), tallies.drop(SLICE))
 
 
 def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:

@@ -134,7 +134,7 @@ def alert_on_covid(
     def apply(commit: Commit, changed: DataFrame) -> None:
         written = keyed.upsert(commit, CLINICAL_ALERTS_TABLE, changed, ["dedup_key"])
         notices = written.selectExpr("dedup_key", "severity", "current_timestamp() AS notified_at")
-        keyed.append_new(commit, NOTIFICATIONS_TABLE, notices, ["dedup_key"])
+        keyed.append_new(commit, NOTIFICATIONS_TABLE, notices, ["dedup_key"], **keyed.bucketed(commit, "dedup_key"))
 
     return start(alerts, store, CLINICAL_ALERTS_TABLE, apply, every)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.jobs import events, intake, uploads
+from wardline.jobs.runs import RUNS_TABLE
 from wardline.jobs.scoring import Scorer, rule_scorer
 from wardline.operators.groups import first_per_key
 from wardline.operators.joins import broadcast_if_few
@@ -38,6 +39,7 @@ def load_arrivals(
     """
 
     def load(_: Commit, batch: DataFrame) -> None:
+        store.transact(lambda own: keyed.arrange(own, RUNS_TABLE, "file_key"))
         # The intake commits on its own, and skips the files that it has handled if the batch is replayed.
         intake.ingest_files(store, settle(batch, store), rules, scorer, prefix)
 

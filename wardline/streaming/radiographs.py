@@ -35,6 +35,7 @@ def classify_radiographs(
         # Which images are new is decided on their ids alone, so that their bytes can stay where they are read.
         new_ids = fresh.select("radiograph_id", version)
         for table in (IMAGE_SCORES_TABLE, REFUSED_IMAGES_TABLE):
+            keyed.arrange(commit, table, *key)
             new_ids = keyed.unseen(commit, table, new_ids, key)
         chosen = broadcast_if_few(materialize(new_ids.select("radiograph_id")))
         fresh = use_all_cores(fresh).join(chosen, "radiograph_id", "left_semi").select("*", version)
