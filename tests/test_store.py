@@ -99,12 +99,18 @@ def test_work_that_a_rival_spoils_is_done_once_more_while_the_rival_waits(spark,
             commits += 1
         return commits
 
-    commits, _ = concurrently(spark, never_pause, lambda: (store.transact(slow), done.set()))
+    def commit_slowly():
+        try:
+            store.transact(slow)
+        finally:
+            done.set()
+
+    commits, _ = concurrently(spark, never_pause, commit_slowly)
     assert len(attempts) == 2 and store.value("counter") == 1_000_000 + commits
 
 
 def test_turns_are_given_in_the_order_of_asking_and_a_long_one_is_not_passed_over(store, monkeypatch):
-    monkeypatch.setattr(turns, "LEASE_SECONDS", 1.5)
+    monkeypatch.setattr(turns, "LEASE_SECONDS", 4.0)
     served = []
 
     def wait_in_line(name):
@@ -117,7 +123,7 @@ def test_turns_are_given_in_the_order_of_asking_and_a_long_one_is_not_passed_ove
             writer.start()
             while len(store.folder.modified("_queue/[0-9]*")) == ahead:
                 time.sleep(0.01)
-        time.sleep(2)
+            time.sleep(1.5)
         assert served == []
     for writer in waiting:
         writer.join()

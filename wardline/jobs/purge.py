@@ -42,6 +42,7 @@ def purge_patients(store: Store, requests: DataFrame, now: datetime) -> DataFram
     that, and else ``blocked``. The rows of a removed patient leave every table of the store, derived ones included;
     only radiographs and rows about them stay, with a null patient. All this is one commit, with an event per patient,
     and no id of a removed row is ever given out again. The old files are then among ``upkeep.unused_folders``.
+    Exported sheets, raw web forms and the payloads of events are not reached.
 
     Returns each requested patient who was stored, with the ``outcome`` and the ``PURGE_COUNTS``.
     """
