@@ -23,6 +23,8 @@ STATE_SETTINGS = {
     f"{_STATE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition of every stateful step reserves megabytes of local disk, however little it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 
 # Bytes of compressed input per state partition: worth a task, and the most to aim for.
