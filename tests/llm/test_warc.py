@@ -104,6 +104,22 @@ def test_damage_is_reported(content, complaint):
         list(read_chunks(io.BytesIO(content), 100))
 
 
+def test_damaged_files_are_quarantined_and_the_others_are_read(spark, tmp_path):
+    # The first three files are deliberately corrupted for the test.
+    files = {"a.warc": NOTE + NOTE[:-6], "b.warc.gz": NOTE, "c.warc": NOTE + b"<html>", "d.warc": NOTE * 3}
+    for name, content in (files | {"e.warc.gz": gzip.compress(NOTE)}).items():
+        (tmp_path / name).write_bytes(content)
+    screened = warc.screen_archives(warc.list_archives(spark, str(tmp_path)))
+    assert [(row["records"], row["damage"]) for row in records(screened, "path")] == [
+        (1, "<urn:x> is cut off"),
+        (0, "Not a gzipped file (b'WA')"),
+        (1, "a record starts with b'<html>'"),
+        (3, None),
+        (1, None),
+    ]
+    assert values(warc.read_archives(screened.where("damage IS NULL")), "data") == [b"hello"] * 4
+
+
 def test_an_overlong_http_header_is_reported_and_not_taken_for_payload():
     block = b"HTTP/1.1 200 OK\r\nX-Padding: " + b"x" * 2**24 + b"\r\n\r\nhello"
     head = b"WARC/1.1\r\nWARC-Record-ID: <urn:x>\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n"

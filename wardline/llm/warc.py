@@ -35,6 +35,10 @@ _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+class DamagedArchiveError(ValueError):
+    """A file is cut off or malformed, or a payload does not have its declared digest."""
+
+
 def pages_as_chunks(
     pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 100, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -122,10 +126,33 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(literal_path(home.uri)).select("path")
 
 
+def screen_archives(archives: DataFrame) -> DataFrame:
+    """Read each file in the column ``path`` through, so that damaged ones can be quarantined without failing a job.
+
+    Gives ``path``, the number of ``records`` that were begun, and the first ``damage``, which is null for a sound
+    file. Pass the sound ones to ``read_archives``. A file that cannot be opened is no damage, and fails its task.
+    """
+    columns = "path string, records long, damage string"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            records, damage = 0, None
+            try:
+                for chunk in _chunks_of_file(path, CHUNK_BYTES):
+                    records += chunk.chunk_number == 0
+            except DamagedArchiveError as error:
+                damage = str(error.__cause__)
+            yield pa.record_batch([[path], [records], [damage]], schema=schema)
+
+    return settle(spread_in_order(archives.select("path"), "path").mapInArrow(screen, columns))
+
+
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks (``CHUNK_SCHEMA``) of the plain or gzipped files in the column ``path``, with running digests.
 
-    A task holds a few megabytes at a time, however large a record is. A damaged file fails the job with its name.
+    A task holds a few megabytes at a time, however large a record is. A damaged file fails the job with its name;
+    ``screen_archives`` sorts such files out beforehand.
     """
     schema = to_arrow_schema(StructType.fromDDL(CHUNK_SCHEMA))
 
@@ -174,7 +201,7 @@ def _chunks_of_file(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
         try:
             yield from read_chunks(gzip.open(raw) if uri.endswith(".gz") else io.BufferedReader(raw), chunk_bytes)
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"{uri} is damaged: {error}") from error
+            raise DamagedArchiveError(f"{uri} is damaged: {error}") from error
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
