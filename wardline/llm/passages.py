@@ -12,6 +12,7 @@ from wardline.llm.frames import join_groups, put_back, set_aside, settle, with_t
 from wardline.llm.line_runs import grown_passages, line_bounds, line_runs
 from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
 from wardline.llm.picking import pick_rows
+from wardline.llm.postings import shared_keys
 from wardline.llm.similar_sets import group_similar_sets
 from wardline.llm.words import WHITE_SPACE, run_hasher, split_words
 from wardline.operators.joins import broadcast_if_few
@@ -93,23 +94,22 @@ def _portions(n_words: np.ndarray) -> list[np.ndarray]:
 
 def _similar_passages(texts: DataFrame, sketches: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     """The near copies that several documents have, and whether each lies in the ``first_document`` of those."""
-    runs = _with_foreign_bucket(sketches)
+    # Most runs resemble only those that they overlap.
+    runs = _with_foreign_key(sketches, "buckets")
     # Overlapping runs can chain unrelated paragraphs together. So each paragraph has a twin with a negative node,
     # whose hashes are changed so that it meets only other twins.
     changes = {"node": "~node", "digest": "concat(digest, X'00')", "buckets": "transform(buckets, bucket -> ~bucket)"}
     twins = runs.where("n_lines = 1").withColumns({name: F.expr(change) for name, change in changes.items()})
     similar = _similar_runs(texts, runs.unionByName(twins), minhash)
     paragraphs = similar.where("node < 0").select(*_PLACE, "first_document")
-    return paragraphs.unionByName(_grown(texts, similar.where("node >= 0"), min_words, minhash))
+    seeds = similar.where("node >= 0")
+    return paragraphs.unionByName(_grown(texts, seeds, _hub_pairs(seeds, runs), min_words, minhash))
 
 
-def _with_foreign_bucket(sketches: DataFrame) -> DataFrame:
-    """The sketches that share a bucket with another document. Most others resemble only the runs they overlap."""
-    postings = sketches.select("doc_id", "node", F.explode("buckets").alias("bucket"))
-    extents = postings.groupBy("bucket").agg((F.min("doc_id") != F.max("doc_id")).alias("foreign"))
-    shared = settle(extents.where("foreign").select("bucket"))
-    nodes = settle(pick_rows(postings.drop("doc_id"), shared).listed.select("node").distinct())
-    return settle(pick_rows(sketches, nodes).listed)
+def _with_foreign_key(places: DataFrame, keys: str) -> DataFrame:
+    """Those of the checkpointed ``places``, each a ``node``, that share one of their ``keys`` with another document."""
+    hits = shared_keys(places.selectExpr("node", "doc_id AS owner", f"{keys} AS keys"))
+    return settle(pick_rows(places, settle(hits.select("node").distinct())).listed)
 
 
 def _similar_runs(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -126,13 +126,13 @@ def _similar_runs(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Da
                 yield pa.record_batch({"node": nodes[part], "shingles": Ragged(hashes, sets.bounds).to_lists()})
 
     def load_sets(nodes: DataFrame) -> DataFrame:
-        wanted = sketches.join(broadcast_if_few(nodes), "node", "left_semi")
+        wanted = sketches.select(*_PLACE, "node").join(nodes.hint("merge"), "node", "left_semi")
         sources = _texts_of(texts, wanted, F.struct("first_word", "n_words", "node"))
         return sources.mapInArrow(spell_out, "node long, shingles array<long>")
 
     groups = group_similar_sets(sketches, load_sets, minhash.min_percent)
     nodes = groups.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
-    members = sketches.select(*_PLACE, "buckets", "node").join(nodes, "node")
+    members = sketches.select(*_PLACE, "digest", "node").join(nodes.hint("merge"), "node")
     return settle(_across_documents(members, "component").drop("least", "members"))
 
 
@@ -143,8 +143,29 @@ def _texts_of(texts: DataFrame, runs: DataFrame, run: Column) -> DataFrame:
     return sources.dropDuplicates(["doc_id", "version"]).join(listed.hint("merge"), ["doc_id", "version"])
 
 
-def _grown(texts: DataFrame, runs: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """The passages around similar runs. Each run's text is compared with the first of its component in each bucket."""
+def _hub_pairs(runs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each text of the similar ``runs``, with the first document of its component in each bucket as ``hub_doc_id``.
+
+    Equal runs have the same buckets, so only one of them looks up the hubs, and hands them on to the others.
+    """
+    least = [F.min(name).alias(name) for name in ("node", "doc_id", "component")]
+    kinds = settle(runs.groupBy("digest").agg(*least, F.count("*").alias("members")))
+    sketched = kinds.join(sketches.select("node", "buckets").hint("merge"), "node")
+    banded = sketched.select("node", "doc_id", "component", F.explode("buckets").alias("bucket"))
+    postings = banded.select("node", "doc_id", F.xxhash64("component", "bucket").alias("bucket"))
+    earlier = _across_documents(postings, "bucket").where("NOT first_document")
+    led = earlier.groupBy("node", "least").count().groupBy("node")
+    found = led.agg(F.collect_list("least").alias("hubs"), F.sum("count").alias("n_led"))
+    # In a bucket that no earlier document leads, the hub is the first of the equal runs themselves.
+    hubs = "if(n_led <=> size(buckets), hubs, array_append(coalesce(hubs, array()), doc_id)) AS hubs"
+    listed = sketched.join(found.hint("merge"), "node", "left").selectExpr("digest", hubs)
+    handed = join_groups(runs, listed.hint("merge"), "digest", "doc_id", sizes=kinds)
+    pairs = handed.select("doc_id", "version", F.explode("hubs").alias("hub_doc_id"))
+    return settle(pairs.where("doc_id != hub_doc_id").distinct())
+
+
+def _grown(texts: DataFrame, runs: DataFrame, pairs: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """The passages around similar runs, from comparing the two texts of each of the ``_hub_pairs``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = minhash.shingle_words
@@ -167,10 +188,6 @@ def _grown(texts: DataFrame, runs: DataFrame, min_words: int, minhash: MinHash)
             yield pa.record_batch(values, names=[*_PLACE, "first_document"])
 
     columns = ["doc_id", "version", "text", "runs"]
-    banded = runs.select("doc_id", "version", "component", F.explode("buckets").alias("bucket"))
-    postings = banded.select("doc_id", "version", F.xxhash64("component", "bucket").alias("bucket"))
-    later = _across_documents(postings, "bucket").where("NOT first_document")
-    pairs = settle(later.selectExpr("doc_id", "version", "least AS hub_doc_id").distinct())
     seeded = settle(_texts_of(texts, runs, F.expr("array(first_word, first_word + n_words)")))
     hubs = seeded.select(*(F.col(name).alias(f"hub_{name}") for name in columns))
     degrees = pairs.groupBy("hub_doc_id").agg(F.count("*").alias("members"))
@@ -211,15 +228,17 @@ def _equal_windows(texts: DataFrame, anchored: DataFrame, min_words: int) -> Dat
             places = _places(batch, words, starts[bounds[shared]], windows.lengths + min_words - 1)
             yield pa.record_batch(places | {"windows": windows.to_lists()})
 
-    hits = _across_documents(anchored.select("doc_id", F.explode("anchors").alias("anchor")), "anchor")
-    suspects = settle(hits.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    hits = shared_keys(anchored.selectExpr("doc_id AS node", "doc_id AS owner", "anchors AS keys"))
+    anchors = F.array_distinct(F.flatten(F.collect_list("keys"))).alias("anchors")
+    suspects = settle(hits.groupBy(F.col("node").alias("doc_id")).agg(anchors))
     sources = texts.join(broadcast_if_few(suspects.select("doc_id")), "doc_id", "left_semi").join(suspects, "doc_id")
     spelled = sources.mapInArrow(spell_out, f"{_PLACE_COLUMNS}, windows array<long>")
     stretches = settle(spelled.withColumn("stretch", F.xxhash64("windows")))
 
     whole = settle(_across_documents(stretches.drop("windows"), "stretch").select(*_PLACE, "first_document"))
     rest = stretches.join(whole.where("NOT first_document"), _PLACE, "left_anti")
-    steps = rest.selectExpr(*_PLACE, "posexplode(windows) AS (step, window)")
+    contested = _with_foreign_key(settle(rest.withColumn("node", F.monotonically_increasing_id())), "windows")
+    steps = contested.selectExpr(*_PLACE, "posexplode(windows) AS (step, window)")
     equal = _across_documents(steps.selectExpr("doc_id", "version", "first_word + step AS start", "window"), "window")
     # Windows that start in the same block of ``min_words`` words overlap, so they make one span.
     blocks = equal.groupBy("doc_id", "version", "first_document", F.expr(f"start div {min_words}"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import Ragged, bounds_of, run_starts
 from wardline.llm.components import as_stars
-from wardline.llm.frames import join_few_groups, join_groups, settle
+from wardline.llm.frames import join_few_groups, settle
 from wardline.llm.picking import pick_rows
+from wardline.llm.postings import shared_keys
 from wardline.operators.joins import broadcast_if_few
 
 # A block holds about so many sets at most, and about so many shingles.
@@ -69,10 +70,12 @@ def _without_hopeless(members: DataFrame, large: DataFrame, sets: DataFrame, min
     """
     crowded, others = pick_rows(members, large)
     spelled = pick_rows(sets, settle(crowded.select("node").distinct())).listed
-    postings = spelled.select("node", F.xxhash64("shingles").alias("version"), F.explode("shingles").alias("shingle"))
-    repeated = settle(postings.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1"))
-    counted = join_groups(postings, repeated, "shingle", "node", "left").groupBy("node", "version")
-    extents = counted.agg(F.count("members").alias("shared"), F.count_if(F.isnull("members")).alias("own"))
+    # A repeated id has several sets under one node.
+    numbered = settle(spelled.withColumn("number", F.monotonically_increasing_id()))
+    hits = shared_keys(numbered.selectExpr("number AS node", "number AS owner", "shingles AS keys"))
+    counts = hits.groupBy(F.col("node").alias("number")).agg(F.sum(F.size("keys")).alias("shared"))
+    counted = numbered.selectExpr("node", "number", "size(shingles) AS n_shingles").join(counts, "number", "left")
+    extents = counted.fillna({"shared": 0}).selectExpr("node", "shared", "n_shingles - shared AS own")
     described = settle(crowded.join(extents, "node"))
     least = settle(described.groupBy("crowd").agg(F.min("own").alias("least_own"), F.count("*").alias("members")))
     possible = f"100 * shared >= {min_percent} * (shared + own + least_own)"
