@@ -28,6 +28,14 @@ def test_shared_keys_equal_brute_force(spark, like_a_cluster):
     expected = sorted((node, key) for node, _, keys in rows for key in keys or [] if len(owners[key]) > 1)
     assert found(spark, rows) == expected
 
+    def derive(batches):
+        return (batch[start : start + 70] for batch in batches for start in range(0, len(batch), 70))
+
+    lists = settle(spark.createDataFrame(rows, LISTS).dropna().repartition(5))
+    derived = sorted(postings.shared_derived_keys(lists, derive, postings=0).collect())
+    assert [(node, key) for node, keys in derived for key in keys] == sorted(set(expected))
+    assert len(derived) == len(dict(expected))
+
 
 def test_no_rows_and_no_shared_key(spark):
     assert found(spark, []) == found(spark, [(1, 1, [5, 5]), (2, 1, [5]), (3, 2, [6])]) == []

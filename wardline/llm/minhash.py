@@ -75,15 +75,20 @@ class MinHash:
             empty, own_slot = empty[~found], own_slot[~found]
         return signature.reshape(-1, slots)
 
-    def sketches(self, sets: Ragged) -> dict[str, pa.Array]:
-        """The ``SKETCH_COLUMNS`` of each set: its size, a 128-bit digest of all of it, and its bucket in each band."""
+    def buckets(self, sets: Ragged) -> np.ndarray:
+        """A row per set: its bucket in each band."""
         rows = self.signatures(sets).reshape(-1, self.bands, self.band_rows)
         buckets = np.arange(self.bands, dtype=np.uint64)
         for row in range(self.band_rows):
             buckets = scramble(buckets) + rows[:, :, row]
+        return buckets.view(np.int64)
+
+    def sketches(self, sets: Ragged) -> dict[str, pa.Array]:
+        """The ``SKETCH_COLUMNS`` of each set: its size, a 128-bit digest of all of it, and its ``buckets``."""
+        buckets = self.buckets(sets)
         digests = [xxhash.xxh3_128_digest(sets.values[start:stop]) for start, stop in pairwise(sets.bounds.tolist())]
         return {
             "n_shingles": pa.array(sets.lengths, pa.int64()),
             "digest": pa.array(digests, pa.binary()),
-            "buckets": Ragged(buckets.ravel().view(np.int64), np.arange(len(rows) + 1) * self.bands).to_lists(),
+            "buckets": Ragged(buckets.ravel(), np.arange(len(buckets) + 1) * self.bands).to_lists(),
         }

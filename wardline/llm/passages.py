@@ -4,15 +4,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import BATCH_BYTES, Ragged, ranges, rebatched, run_starts, small_batches
+from wardline.llm.arrays import BATCH_BYTES, Ragged, bounds_of, ranges, rebatched, run_starts, small_batches
 from wardline.llm.frames import join_groups, put_back, set_aside, settle, with_text
 from wardline.llm.line_runs import grown_passages, line_bounds, line_runs
 from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
 from wardline.llm.picking import pick_rows
-from wardline.llm.postings import shared_keys
+from wardline.llm.postings import shared_derived_keys, shared_keys
 from wardline.llm.similar_sets import group_similar_sets
 from wardline.llm.words import WHITE_SPACE, run_hasher, split_words
 from wardline.operators.joins import broadcast_if_few
@@ -28,6 +29,8 @@ _PLACE = ["doc_id", "version", "first_word", "n_words"]
 _PLACE_COLUMNS = ", ".join(f"{name} long" for name in _PLACE)
 # Runs of very short lines overlap many times, so a task takes about so many of their words at a time.
 _WORDS_AT_ONCE = BATCH_BYTES // 4
+# Prose has a bucket or an anchor for about so many bytes. Very short lines have a few times as many.
+_BYTES_PER_KEY = 16
 
 
 def remove_repeated_passages(
@@ -44,12 +47,12 @@ def remove_repeated_passages(
     of words, from 0 in the original text. Repeats within one document stay. Null and empty texts and rows with a
     null id pass unchanged, and so do other columns, unless a result has their name. Rows that share an id never
     remove anything from each other. A very long text is searched whole. An empty table gives an empty one.
+    ``docs`` is read several times, and a lost task must find its rows in the same order, so give it a stored table.
     """
     version = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), version.alias("version"), "text").where("doc_id IS NOT NULL")
-    prints = _fingerprints(texts, min_words, minhash)
-    similar = _similar_passages(texts, prints.where("anchors IS NULL").drop("anchors"), min_words, minhash)
-    spans = similar.unionByName(_equal_windows(texts, prints, min_words))
+    suspects = _suspects(texts, min_words, minhash)
+    spans = _similar_passages(suspects, min_words, minhash).unionByName(_equal_windows(suspects, min_words))
     span = F.struct("first_word", "n_words", "first_document")
     found = settle(spans.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans")))
 
@@ -67,24 +70,52 @@ def remove_repeated_passages(
     return with_text(results, F.col("text"))
 
 
-def _fingerprints(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """The one pass over all texts: a sketch of each run of lines, and for each text a row of its ``anchors``."""
-    schema = f"{_PLACE_COLUMNS}, n_lines long, {SKETCH_COLUMNS}, anchors array<long>"
+def _suspects(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """Each text that shares a bucket of a run of lines or an anchor with another document, once, with those ``keys``.
 
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    This is the one search through all texts. Most of them share nothing, and nothing of those is stored.
+    """
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches):
-            words = split_words(batch["text"])
+            words, ids = split_words(batch["text"]), batch["doc_id"].to_numpy()
             anchors = _window_anchors(words.hashes, min_words)
-            anchored = pa.table({"doc_id": batch["doc_id"], "anchors": anchors.where(_changes(anchors)).to_lists()})
+            yield pa.record_batch({"node": ids, "owner": ids, "keys": anchors.where(_changes(anchors)).to_lists()})
+            first, n_words, _ = line_runs(words, min_words)
+            for part in _portions(n_words):
+                owners = ids[np.searchsorted(words.hashes.bounds, first[part], "right") - 1]
+                buckets = minhash.buckets(minhash.shingle_sets(words.hashes.values, first[part], n_words[part]))
+                # Runs that overlap have many buckets in common, which their document needs only once.
+                fresh = (buckets != np.roll(buckets, 1, axis=0)) | run_starts(owners)[:, None]
+                keys = Ragged(buckets[fresh], bounds_of(fresh.sum(axis=1)))
+                yield pa.record_batch({"node": owners, "owner": owners, "keys": keys.to_lists()})
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    hits = shared_derived_keys(texts.select("doc_id", "text"), list_keys, size // _BYTES_PER_KEY)
+    listed = settle(hits.withColumnRenamed("node", "doc_id"))
+    picked = pick_rows(texts, listed.select("doc_id")).listed
+    return settle(picked.join(listed.hint("merge"), "doc_id").dropDuplicates(["doc_id", "version"]))
+
+
+def _sketched_runs(suspects: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """The sketch of each run of lines that shares a bucket with another document, numbered as a ``node``."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches):
+            words, shared = split_words(batch["text"]), batch["keys"].flatten()
             first, n_words, n_lines = line_runs(words, min_words)
             for part in _portions(n_words):
                 places = _places(batch, words.hashes, first[part], n_words[part]) | {"n_lines": n_lines[part]}
-                sets = minhash.shingle_sets(words.hashes.values, first[part], n_words[part])
-                sketched = pa.table(places | minhash.sketches(sets))
-                yield from pa.concat_tables([sketched, anchored], promote_options="default").to_batches()
-                anchored = anchored[:0]
+                sketches = minhash.sketches(minhash.shingle_sets(words.hashes.values, first[part], n_words[part]))
+                hits = _among(sketches["buckets"].flatten(), shared).reshape(-1, minhash.bands)
+                yield pa.record_batch(places | sketches).filter(pa.array(hits.any(axis=1)))
+
+    runs = suspects.mapInArrow(sketch, f"{_PLACE_COLUMNS}, n_lines long, {SKETCH_COLUMNS}")
+    return settle(runs.withColumn("node", F.monotonically_increasing_id()))
+
 
-    return settle(texts.mapInArrow(fingerprint, schema).withColumn("node", F.monotonically_increasing_id()))
+def _among(keys: pa.Array, shared: pa.Array) -> np.ndarray:
+    return pc.is_in(keys, shared).to_numpy(zero_copy_only=False)
 
 
 def _portions(n_words: np.ndarray) -> list[np.ndarray]:
@@ -92,10 +123,9 @@ def _portions(n_words: np.ndarray) -> list[np.ndarray]:
     return np.split(np.arange(len(n_words)), np.flatnonzero(np.diff(np.cumsum(n_words) // _WORDS_AT_ONCE)) + 1)
 
 
-def _similar_passages(texts: DataFrame, sketches: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+def _similar_passages(suspects: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     """The near copies that several documents have, and whether each lies in the ``first_document`` of those."""
-    # Most runs resemble only those that they overlap.
-    runs = _with_foreign_key(sketches, "buckets")
+    texts, runs = suspects.drop("keys"), _sketched_runs(suspects, min_words, minhash)
     # Overlapping runs can chain unrelated paragraphs together. So each paragraph has a twin with a negative node,
     # whose hashes are changed so that it meets only other twins.
     changes = {"node": "~node", "digest": "concat(digest, X'00')", "buckets": "transform(buckets, bucket -> ~bucket)"}
@@ -137,10 +167,9 @@ def _similar_runs(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Da
 
 
 def _texts_of(texts: DataFrame, runs: DataFrame, run: Column) -> DataFrame:
-    """Each text that has any of the runs, once, with a list of its ``runs``."""
-    listed = settle(runs.groupBy("doc_id", "version").agg(F.collect_set(run).alias("runs")))
-    sources = pick_rows(texts, listed.select("doc_id")).listed
-    return sources.dropDuplicates(["doc_id", "version"]).join(listed.hint("merge"), ["doc_id", "version"])
+    """Each text that has any of the runs, with a list of its ``runs``."""
+    listed = runs.groupBy("doc_id", "version").agg(F.collect_set(run).alias("runs"))
+    return texts.join(listed.hint("merge"), ["doc_id", "version"])
 
 
 def _hub_pairs(runs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -208,8 +237,8 @@ def _across_documents(occurrences: DataFrame, key: str) -> DataFrame:
     return join_groups(occurrences, shared, key, "doc_id").withColumn("first_document", F.expr("doc_id = least"))
 
 
-def _equal_windows(texts: DataFrame, anchored: DataFrame, min_words: int) -> DataFrame:
-    """The runs of ``min_words`` words that several documents have, with the columns of ``_similar_paragraphs``.
+def _equal_windows(suspects: DataFrame, min_words: int) -> DataFrame:
+    """The runs of ``min_words`` words that several documents have, with the columns of ``_similar_passages``.
 
     Listing every window would shuffle more than the corpus. Instead, each window is represented by the least hash
     of the shorter runs inside it, its anchor, and the consecutive windows with one anchor form a stretch. Equal
@@ -223,16 +252,12 @@ def _equal_windows(texts: DataFrame, anchored: DataFrame, min_words: int) -> Dat
             anchors = _window_anchors(words, min_words)
             starts = ranges(words.bounds[:-1], anchors.lengths).values
             bounds = np.append(np.flatnonzero(_changes(anchors)), len(starts))
-            shared = np.flatnonzero(np.isin(anchors.values[bounds[:-1]], batch["anchors"].flatten().to_numpy()))
+            shared = np.flatnonzero(_among(pa.array(anchors.values[bounds[:-1]]), batch["keys"].flatten()))
             windows = Ragged(run_hasher(words.values)(starts, min_words).view(np.int64), bounds).take(shared)
             places = _places(batch, words, starts[bounds[shared]], windows.lengths + min_words - 1)
             yield pa.record_batch(places | {"windows": windows.to_lists()})
 
-    hits = shared_keys(anchored.selectExpr("doc_id AS node", "doc_id AS owner", "anchors AS keys"))
-    anchors = F.array_distinct(F.flatten(F.collect_list("keys"))).alias("anchors")
-    suspects = settle(hits.groupBy(F.col("node").alias("doc_id")).agg(anchors))
-    sources = texts.join(broadcast_if_few(suspects.select("doc_id")), "doc_id", "left_semi").join(suspects, "doc_id")
-    spelled = sources.mapInArrow(spell_out, f"{_PLACE_COLUMNS}, windows array<long>")
+    spelled = suspects.mapInArrow(spell_out, f"{_PLACE_COLUMNS}, windows array<long>")
     stretches = settle(spelled.withColumn("stretch", F.xxhash64("windows")))
 
     whole = settle(_across_documents(stretches.drop("windows"), "stretch").select(*_PLACE, "first_document"))

@@ -5,7 +5,7 @@ travel in one compressed block per batch and shard, and there are as many shards
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,10 @@ from wardline.session import shuffle_width
 # A task sorts about so many postings at a time, before the shuffle and after it.
 POSTINGS_AT_ONCE = 400_000
 
+Batches = Iterator[pa.RecordBatch]
+
+_BLOCK_COLUMNS, _HIT_COLUMNS = "shard long, block binary", "node long, keys array<long>"
+
 
 def shared_keys(lists: DataFrame) -> DataFrame:
     """Each ``node`` with those of its ``keys`` that another owner has too, in one row or spread over several.
@@ -32,13 +36,42 @@ def shared_keys(lists: DataFrame) -> DataFrame:
     further postings are dealt out by node, so a key that a third of all rows have burdens no shard.
     """
     listed = lists.select("node", "owner", "keys").where("size(keys) > 0")
-    postings = listed.agg(F.sum(F.size("keys"))).first()[0] or 0
-    shards = max(math.ceil(postings / POSTINGS_AT_ONCE), shuffle_width(lists.sparkSession))
-    blocks = listed.mapInArrow(partial(_blocks, shards=shards), "shard long, block binary")
-    return blocks.groupBy("shard").applyInArrow(_hits, "node long, keys array<long>")
+    shards = _shard_count(lists, listed.agg(F.sum(F.size("keys"))).first()[0] or 0)
+    blocks = listed.mapInArrow(partial(_blocks, shards=shards), _BLOCK_COLUMNS)
+    return blocks.groupBy("shard").applyInArrow(_hits, _HIT_COLUMNS)
+
+
+def shared_derived_keys(rows: DataFrame, derive: Callable[[Batches], Batches], postings: int) -> DataFrame:
+    """Like ``shared_keys``, for lists that tasks ``derive`` from stored rows, and that are never stored themselves.
+
+    ``postings`` estimates the number of all keys, and decides only how large the shards are. The hits travel back in
+    blocks too, so a node has a single row, with its shared keys once each and in order.
+    """
+    shards = _shard_count(rows, postings)
+    blocks = rows.mapInArrow(lambda batches: _blocks(_gathered(derive(batches)), shards), _BLOCK_COLUMNS)
+    returned = blocks.groupBy("shard").applyInArrow(lambda shard: _hit_blocks(shard, shards), _BLOCK_COLUMNS)
+    return returned.groupBy("shard").applyInArrow(_distinct_keys, _HIT_COLUMNS)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _shard_count(rows: DataFrame, postings: int) -> int:
+    return max(math.ceil(postings / POSTINGS_AT_ONCE), shuffle_width(rows.sparkSession))
+
+
+def _gathered(batches: Batches) -> Batches:
+    """The same lists in batches that are as large as a task sorts at a time, so that they fill their blocks."""
+    held, size = [], 0
+    for batch in batches:
+        added = max(len(batch["keys"].flatten()), batch.num_rows)
+        if held and size + added > POSTINGS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += added
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _blocks(batches: Batches, shards: int) -> Batches:
     for batch in batches:
         every_key, bounds = batch["keys"].flatten().to_numpy(), bounds_of(batch["keys"].value_lengths())
         for start in range(0, len(every_key), POSTINGS_AT_ONCE):
@@ -48,19 +81,46 @@ def _blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Recor
             shared, firsts = _marked(keys, owners, np.zeros(len(keys), bool))
             dealt_by = np.where(shared, nodes, keys)
             dealt_by[firsts] = keys[firsts]
-            shard = (scramble(dealt_by.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-            order = np.argsort(shard, kind="stable")
-            cuts = np.flatnonzero(run_starts(shard[order]))
-            parts = np.split(np.stack([field[order] for field in (keys, nodes, owners, shared)]), cuts[1:], axis=1)
-            yield pa.record_batch({"shard": shard[order[cuts]].astype(np.int64), "block": list(map(_packed, parts))})
+            yield _dealt(np.stack([keys, nodes, owners, shared]), dealt_by, shards)
+
+
+def _dealt(fields: np.ndarray, dealt_by: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A block for each shard that gets any of the postings."""
+    shard = (scramble(dealt_by.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(run_starts(shard[order]))
+    blocks = [_packed(part) for part in np.split(fields.take(order, axis=1), cuts, axis=1)[1:]]
+    return pa.record_batch({"shard": shard[order[cuts]].astype(np.int64), "block": pa.array(blocks, pa.binary())})
 
 
 def _hits(shard: pa.Table) -> pa.Table:
-    keys, nodes, owners, known = np.hstack([_unpacked(block) for block in shard["block"].to_pylist()])
-    hits = np.flatnonzero(_marked(keys, owners, known.astype(bool))[0])
-    hits = hits[np.argsort(nodes[hits])]
-    cuts = np.flatnonzero(run_starts(nodes[hits]))
-    return pa.table({"node": nodes[hits[cuts]], "keys": Ragged(keys[hits], np.append(cuts, len(hits))).to_lists()})
+    keys, nodes, _, _ = _shared_postings(shard)
+    return _by_node(keys, nodes, np.argsort(nodes))
+
+
+def _hit_blocks(shard: pa.Table, shards: int) -> pa.Table:
+    _, nodes, _, _ = fields = _shared_postings(shard)
+    return pa.Table.from_batches([_dealt(fields, nodes, shards)])
+
+
+def _distinct_keys(shard: pa.Table) -> pa.Table:
+    keys, nodes, _, _ = _postings(shard)
+    order = np.lexsort((keys, nodes))
+    return _by_node(keys, nodes, order[run_starts(nodes[order]) | run_starts(keys[order])])
+
+
+def _by_node(keys: np.ndarray, nodes: np.ndarray, order: np.ndarray) -> pa.Table:
+    cuts = np.flatnonzero(run_starts(nodes[order]))
+    return pa.table({"node": nodes[order[cuts]], "keys": Ragged(keys[order], np.append(cuts, len(order))).to_lists()})
+
+
+def _postings(shard: pa.Table) -> np.ndarray:
+    return np.hstack([_unpacked(block) for block in shard["block"].to_pylist()])
+
+
+def _shared_postings(shard: pa.Table) -> np.ndarray:
+    keys, _, owners, known = fields = _postings(shard)
+    return fields.compress(_marked(keys, owners, known.astype(bool))[0], axis=1)
 
 
 def _marked(keys: np.ndarray, owners: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
