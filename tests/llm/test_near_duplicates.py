@@ -56,6 +56,16 @@ def test_spokes_of_an_unlike_hub_are_still_linked(spark):
     assert values(found, "node", "component") == [(3, 2), (5, 4)]
 
 
+def test_twins_are_grouped_without_the_sets_that_have_none(spark):
+    # All share the bucket of set 0, which is like none of them. Only set 1010 links 1 to 2.
+    starts = {0: 900, 1: 0, 2: 20, 3: 500, 4: 505, 5: 500, 1010: 10, 1011: 500}
+    rows = [(node, 100, start.to_bytes(2), [7], list(range(start, start + 100))) for node, start in starts.items()]
+    table = spark.createDataFrame(rows, f"node long, {SKETCH_COLUMNS}, shingles array<long>").coalesce(2).checkpoint()
+    found = similar_sets.group_similar_sets(table, lambda nodes: table.select("node", "shingles"), 75, twins_below=1000)
+    twins, all_sets = [(~4, ~5), (~3, ~5)], [(2, 1), (4, 3), (5, 3), (1010, 1), (1011, 3)]
+    assert values(found, "node", "component") == twins + all_sets
+
+
 def test_a_shared_template_does_not_make_pairs_grow_quadratically(spark, monkeypatch):
     compared, confirm = [], similar_sets._confirmed
     monkeypatch.setattr(similar_sets, "_confirmed", lambda *given: compared.append(given[0].count()) or confirm(*given))

@@ -31,6 +31,8 @@ _PLACE_COLUMNS = ", ".join(f"{name} long" for name in _PLACE)
 _WORDS_AT_ONCE = BATCH_BYTES // 4
 # Prose has a bucket or an anchor for about so many bytes. Very short lines have a few times as many.
 _BYTES_PER_KEY = 16
+# The nodes of paragraphs lie below this, and those of runs of several lines above.
+_PARAGRAPHS_BELOW = 2**62
 
 
 def remove_repeated_passages(
@@ -111,7 +113,8 @@ def _sketched_runs(suspects: DataFrame, min_words: int, minhash: MinHash) -> Dat
                 yield pa.record_batch(places | sketches).filter(pa.array(hits.any(axis=1)))
 
     runs = suspects.mapInArrow(sketch, f"{_PLACE_COLUMNS}, n_lines long, {SKETCH_COLUMNS}")
-    return settle(runs.withColumn("node", F.monotonically_increasing_id()))
+    node = F.monotonically_increasing_id() + F.expr(f"if(n_lines = 1, 0, {_PARAGRAPHS_BELOW})")
+    return settle(runs.withColumn("node", node).drop("n_lines"))
 
 
 def _among(keys: pa.Array, shared: pa.Array) -> np.ndarray:
@@ -126,13 +129,9 @@ def _portions(n_words: np.ndarray) -> list[np.ndarray]:
 def _similar_passages(suspects: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     """The near copies that several documents have, and whether each lies in the ``first_document`` of those."""
     texts, runs = suspects.drop("keys"), _sketched_runs(suspects, min_words, minhash)
-    # Overlapping runs can chain unrelated paragraphs together. So each paragraph has a twin with a negative node,
-    # whose hashes are changed so that it meets only other twins.
-    changes = {"node": "~node", "digest": "concat(digest, X'00')", "buckets": "transform(buckets, bucket -> ~bucket)"}
-    twins = runs.where("n_lines = 1").withColumns({name: F.expr(change) for name, change in changes.items()})
-    similar = _similar_runs(texts, runs.unionByName(twins), minhash)
-    paragraphs = similar.where("node < 0").select(*_PLACE, "first_document")
-    seeds = similar.where("node >= 0")
+    similar = _similar_runs(texts, runs, minhash)
+    paragraphs = similar.where("component < 0").select(*_PLACE, "first_document")
+    seeds = similar.where("component >= 0")
     return paragraphs.unionByName(_grown(texts, seeds, _hub_pairs(seeds, runs), min_words, minhash))
 
 
@@ -143,7 +142,11 @@ def _with_foreign_key(places: DataFrame, keys: str) -> DataFrame:
 
 
 def _similar_runs(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The sketches whose ``component`` spans documents, and whether each lies in the ``first_document`` of those."""
+    """The sketches whose ``component`` spans documents, and whether each lies in the ``first_document`` of those.
+
+    Overlapping runs can chain unrelated paragraphs together. So a paragraph is also in a second component, which is
+    negative and holds only paragraphs.
+    """
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches):
@@ -152,16 +155,17 @@ def _similar_runs(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Da
             first = first + np.repeat(words.bounds[:-1], batch["runs"].value_lengths())
             for part in _portions(n_words):
                 sets = minhash.shingle_sets(words.values, first[part], n_words[part])
-                hashes = np.where(nodes[part][sets.owners] < 0, ~sets.values, sets.values).view(np.int64)
-                yield pa.record_batch({"node": nodes[part], "shingles": Ragged(hashes, sets.bounds).to_lists()})
+                shingles = Ragged(sets.values.view(np.int64), sets.bounds)
+                yield pa.record_batch({"node": nodes[part], "shingles": shingles.to_lists()})
 
     def load_sets(nodes: DataFrame) -> DataFrame:
         wanted = sketches.select(*_PLACE, "node").join(nodes.hint("merge"), "node", "left_semi")
         sources = _texts_of(texts, wanted, F.struct("first_word", "n_words", "node"))
         return sources.mapInArrow(spell_out, "node long, shingles array<long>")
 
-    groups = group_similar_sets(sketches, load_sets, minhash.min_percent)
-    nodes = groups.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
+    groups = group_similar_sets(sketches, load_sets, minhash.min_percent, twins_below=_PARAGRAPHS_BELOW)
+    ends = groups.select(F.explode(F.array("node", "component")).alias("node"), "component")
+    nodes = ends.selectExpr("greatest(node, ~node) AS node", "component").distinct()
     members = sketches.select(*_PLACE, "digest", "node").join(nodes.hint("merge"), "node")
     return settle(_across_documents(members, "component").drop("least", "members"))
 

@@ -12,7 +12,9 @@ from wardline.llm.set_tiles import similar_in_crowds
 _CROWD_BITS = 8
 
 
-def group_similar_sets(sketches: DataFrame, load_sets: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
+def group_similar_sets(
+    sketches: DataFrame, load_sets: Callable[[DataFrame], DataFrame], min_percent: int, twins_below: int | None = None
+) -> DataFrame:
     """The ``connected_components`` of the sets whose Jaccard similarity is at least ``min_percent``.
 
     ``sketches`` is checkpointed and has ``node`` and the MinHash sketch of its set. ``load_sets`` gives the full
@@ -21,16 +23,33 @@ def group_similar_sets(sketches: DataFrame, load_sets: Callable[[DataFrame], Dat
     Equal sets are linked by their digest, and one of them goes on. In each bucket, every member is compared with
     the smallest one, so that n members cost n - 1 comparisons. Members that this leaves apart could still be
     similar to each other, and are searched exactly, in tiles that return stars.
+
+    With ``twins_below``, no node is negative, and those below it are also grouped among themselves alone, as their
+    twins ``~node``. They are the hubs wherever they occur, so both groupings come from the same comparisons.
     """
     sketches = sketches.where("n_shingles > 0 AND node IS NOT NULL")
     copies = settle(_stars(sketches.select("node", F.col("digest").alias("bucket"))))
     distinct = sketches.groupBy("digest").agg(F.min("node").alias("node"), F.first("buckets").alias("buckets"))
     stars = settle(_stars(distinct.select("node", F.explode("buckets").alias("bucket"))).distinct())
     sets = settle(load_sets(settle(stars.select(F.explode(F.array("hub", "node")).alias("node")).distinct())))
-    groups = connected_components(_confirmed(stars, sets, min_percent))
+    groups = connected_components(_with_twins(_confirmed(stars, sets, min_percent), twins_below))
+
+    spokes = _left_apart(_with_twins(stars, twins_below), groups)
+    if twins_below:
+        spokes = spokes.selectExpr(f"hub % {twins_below} AS hub", "greatest(node, ~node) AS node", "component")
+    # Hubs with close ids form one crowd. They are often the hubs of the same sets in different bands.
+    crowds = spokes.select(F.shiftright("hub", _CROWD_BITS).alias("crowd"), "node", "component").distinct()
     sizes = sets.groupBy("node").agg(F.sum(F.size("shingles")).alias("size"))
-    apart = settle(_left_apart(stars, groups).join(sizes, "node"))
-    return connected_components(groups.union(copies).union(similar_in_crowds(apart, sets, min_percent)))
+    missed = similar_in_crowds(settle(crowds.join(sizes, "node")), sets, min_percent)
+    return connected_components(groups.union(_with_twins(copies, twins_below)).union(missed))
+
+
+def _with_twins(edges: DataFrame, twins_below: int | None) -> DataFrame:
+    """The edges, and for each whose ends both have a twin, the edge between those."""
+    if not twins_below:
+        return edges
+    both = "array(struct(hub, node), struct(~hub AS hub, ~node AS node))"
+    return edges.selectExpr(f"inline(slice({both}, 1, if(node < {twins_below}, 2, 1)))")
 
 
 def _stars(postings: DataFrame) -> DataFrame:
@@ -50,12 +69,8 @@ def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _left_apart(stars: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``node`` and ``component`` of all spokes of a hub whose spokes lie in more than one group.
-
-    Hubs with close ids form one ``crowd``. They are often the hubs of the same sets in different bands.
-    """
+    """The ``node`` and ``component`` of all spokes of each ``hub`` whose spokes lie in more than one group."""
     spokes = stars.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     divided = (F.min("component") != F.max("component")).alias("divided")
     hubs = settle(spokes.groupBy("hub").agg(divided, F.count("*").alias("members")).where("divided"))
-    crowd = F.shiftright("hub", _CROWD_BITS).alias("crowd")
-    return join_groups(spokes, hubs, "hub", "node").select(crowd, "node", "component").distinct()
+    return join_groups(spokes, hubs, "hub", "node").select("hub", "node", "component")
