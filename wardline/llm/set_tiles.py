@@ -14,7 +14,6 @@ from wardline.llm.components import as_stars
 from wardline.llm.frames import join_few_groups, settle
 from wardline.llm.picking import pick_rows
 from wardline.llm.postings import shared_keys
-from wardline.operators.joins import broadcast_if_few
 
 # A block holds about so many sets at most, and about so many shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 2**20
@@ -41,7 +40,7 @@ def similar_in_crowds(members: DataFrame, sets: DataFrame, min_percent: int) ->
         f"if({is_inner}, outer_blocks + {drawn('inner')}, {drawn('outer')}) AS block",
         f"outer_blocks + if({is_inner}, 0, inner_blocks) AS partners",
     )
-    spelled = sets.join(broadcast_if_few(settle(placed)), "node")
+    spelled = sets.join(placed.hint("merge"), "node")
     # A tile compares all of its sets, so a block needs no tile of its own.
     copied = spelled.withColumn("other", F.expr("explode(array_remove(sequence(0, partners - 1), block))")).selectExpr(
         "crowd", "least(block, other) AS low", "greatest(block, other) AS high", "component", "shingles"
