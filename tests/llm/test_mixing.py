@@ -78,6 +78,17 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert records(drawn) == records(docs.where("doc_id IS NULL").limit(1)) * 6
 
 
+def test_rows_that_differ_only_in_other_columns_get_their_shares_in_any_order(spark):
+    def shares(number):
+        columns = ["7L AS doc_id", "'web' AS source", "'a b c d' AS text", f"map('n', nullif({number}, 3)) AS tags"]
+        docs = spark.range(12, numPartitions=1).selectExpr(*columns)
+        return {row.tags["n"]: row.taken for row in mix_sources(docs, Mix([1], share=0.5, block_words=4)).collect()}
+
+    forwards = shares("id")
+    assert sorted(forwards.values()) == [0] * 6 + [4] * 6
+    assert shares("11 - id") == forwards
+
+
 def test_no_rows_and_impossible_mixes(spark):
     assert mix_sources(documents(spark, []), TRAINING_MIX).collect() == []
     for settings in ({"weights": []}, {"weights": {"a": -1}}, {"weights": [1], "block_words": 0}):

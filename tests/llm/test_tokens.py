@@ -126,6 +126,17 @@ def test_sequences_with_null_ids_repeated_rows_clashing_columns_and_no_rows(spar
         pack_pieces(pieces, 2)
 
 
+def test_different_pieces_of_equal_id_number_and_length_get_their_places_in_any_order(spark):
+    def places(number):
+        columns = ["7L AS doc_id", "0 AS piece", "2L AS length", f"unhex(hex(240 + {number})) AS ids"]
+        placed = pack_pieces(spark.range(12, numPartitions=1).selectExpr(*columns), 5)
+        return {bytes(row.ids): (row.sequence_id, row.offset) for row in placed.collect()}
+
+    forwards = places("id")
+    assert len(set(forwards.values())) == 12
+    assert places("11 - id") == forwards
+
+
 def test_one_length_is_ranked_by_many_tasks(spark, like_a_cluster):
     placed = pack_pieces(spark.range(4000).selectExpr("id AS doc_id", "0 AS piece", "100L AS length"))
     assert largest_task_share(placed) < 0.5

@@ -69,6 +69,13 @@ def put_back(worked: DataFrame, original: DataFrame, results: Sequence[str]) ->
     return worked.select(*restored, *named.values())
 
 
+def tie_breaker(original: DataFrame, *compared: str) -> Column:
+    """A hash of the columns that were ``set_aside``, which orders the rows that are equal in those ``compared``."""
+    others = (neutral for neutral, name in zip(_neutral_names(original), original.columns) if name not in compared)
+    # Spark refuses to hash a map and skips a null, so each value is hashed on its own, as text.
+    return F.xxhash64(F.lit(0), *(F.xxhash64(F.col(name).cast("string")) for name in others))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of a struct as columns, which replace columns of the same names."""
     worked = set_aside(rows, result=struct)

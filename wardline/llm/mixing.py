@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import DEFAULT_SEED, random_bits
-from wardline.llm.frames import join_few_groups, put_back, set_aside, settle, with_text
+from wardline.llm.frames import join_few_groups, put_back, set_aside, settle, tie_breaker, with_text
 from wardline.llm.words import SPACE_PATTERN, WORD_PATTERN
 from wardline.operators.groups import with_group_aggregates
 from wardline.operators.ordering import with_running_sums
@@ -51,7 +51,7 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     A document of ``size`` words gives ``copies`` of itself and ``excerpt_words`` from word ``excerpt_start``, in all
     ``taken`` words. A null text has size 0, and null is a source like any other. Repeated rows and null ids count as
     documents of their own, and a very long text lies whole in one shard. The result depends on neither row order nor
-    partitioning, except that rows equal in id, source and text may swap their shares. Other columns pass through,
+    partitioning: rows equal in id, source and text are ordered by a hash of their other columns. Those pass through,
     unless a result has their name. An empty table gives an empty one.
     """
     return put_back(_allot(docs, mix), docs, MIX_COLUMNS)
@@ -105,12 +105,12 @@ def _allot(docs: DataFrame, mix: Mix) -> DataFrame:
         origin=F.struct(F.isnull("source").alias("missing"), F.coalesce("source", F.lit("")).alias("name")),
         size=F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long"),
         draw=random_bits(F.struct("doc_id", "text"), mix.seed, "order"),
-    )
+    ).withColumn("tie", tie_breaker(docs, "doc_id", "source", "text"))
     measured = settle(rows.select("origin", "size", "draw"))
     sources = settle(_source_quotas(measured, mix))
     shards = settle(_shard_quotas(_in_shards(measured, sources), mix))
     laid_out = _in_shards(rows, sources).drop("blocks").join(shards.hint("merge"), ["origin", "shard"])
-    in_order = Window.partitionBy("origin", "shard").orderBy("draw", "size")
+    in_order = Window.partitionBy("origin", "shard").orderBy("draw", "size", "tie")
     end = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         laid_out.withColumn("start", end - F.col("size"))

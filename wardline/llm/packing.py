@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.frames import put_back, set_aside, settle
+from wardline.llm.frames import put_back, set_aside, settle, tie_breaker
 from wardline.session import shuffle_width
 
 DEFAULT_CAPACITY = 2048
@@ -44,14 +44,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there. A sequence has no holes.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``, and is read twice. Pieces of equal length are ordered by
-    their ids; repeated rows and null ids each get a place of their own. A length that is null or not within 1 and
-    ``capacity`` raises ``ValueError``. Other columns pass through, unless a result has their name. An empty table
-    gives an empty one.
+    their ids and then by a hash of their other columns, so row order decides nothing. Repeated rows and null ids each
+    get a place of their own. A length that is null or not within 1 and ``capacity`` raises ``ValueError``. Other
+    columns pass through, unless a result has their name. An empty table gives an empty one.
     """
     spark = pieces.sparkSession
     # A frequent length is ranked in many slices, each shifted by the size of those before it.
     slice_number = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SLICES_PER_TASK * shuffle_width(spark)))
     sliced = set_aside(pieces, length=F.col("length"), slice=slice_number, order=F.struct("doc_id", "piece"))
+    sliced = sliced.withColumn("tie", tie_breaker(pieces, "doc_id", "piece", "length"))
     slices = settle(sliced.groupBy("length", "slice").count())
     if not slices.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")
@@ -59,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
     plan = spark.createDataFrame(placements, ", ".join(f"{field} long" for field in Placement._fields))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "slice").orderBy("order")) - 1
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "slice").orderBy("order", "tie")) - 1
     placed = (
         sliced.join(slices.select("length", "slice", before.alias("before")).hint("merge"), ["length", "slice"])
         .withColumn("rank", rank)

@@ -19,7 +19,8 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` in tokens. Nothing is shuffled.
 
     Null and empty texts have no tokens, and repeated rows are counted each. Other columns pass through, but one
-    named ``n_tokens`` is replaced. An empty table gives an empty one.
+    named ``n_tokens`` is replaced. An empty table gives an empty one. A very long run without a break is counted
+    exactly, but is walked once for each rank that merges in it: 400,000 letters take seconds.
     """
 
     @F.arrow_udf("long")
