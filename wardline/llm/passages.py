@@ -151,8 +151,7 @@ def _similar_runs(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> Da
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches):
             words = split_words(batch["text"]).hashes
-            first, n_words, nodes = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-            first = first + np.repeat(words.bounds[:-1], batch["runs"].value_lengths())
+            first, n_words, nodes = _listed_runs(batch, words)
             for part in _portions(n_words):
                 sets = minhash.shingle_sets(words.values, first[part], n_words[part])
                 shingles = Ragged(sets.values.view(np.int64), sets.bounds)
@@ -176,6 +175,12 @@ def _texts_of(texts: DataFrame, runs: DataFrame, run: Column) -> DataFrame:
     return texts.join(listed.hint("merge"), ["doc_id", "version"])
 
 
+def _listed_runs(batch: pa.RecordBatch, words: Ragged) -> list[np.ndarray]:
+    """The fields of all ``runs`` of a batch. The first is their first word, counted from the start of the batch."""
+    first, *others = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+    return [first + np.repeat(words.bounds[:-1], batch["runs"].value_lengths()), *others]
+
+
 def _hub_pairs(runs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Each text of the similar ``runs``, with the first document of its component in each bucket as ``hub_doc_id``.
 
@@ -221,7 +226,7 @@ def _grown(texts: DataFrame, runs: DataFrame, pairs: DataFrame, min_words: int,
             yield pa.record_batch(values, names=[*_PLACE, "first_document"])
 
     columns = ["doc_id", "version", "text", "runs"]
-    seeded = settle(_texts_of(texts, runs, F.expr("array(first_word, first_word + n_words)")))
+    seeded = _texts_of(texts, runs, F.expr("array(first_word, first_word + n_words)"))
     hubs = seeded.select(*(F.col(name).alias(f"hub_{name}") for name in columns))
     degrees = pairs.groupBy("hub_doc_id").agg(F.count("*").alias("members"))
     paired = join_groups(pairs.join(seeded, ["doc_id", "version"]), hubs, "hub_doc_id", "doc_id", sizes=degrees)
@@ -247,25 +252,33 @@ def _equal_windows(suspects: DataFrame, min_words: int) -> DataFrame:
     Listing every window would shuffle more than the corpus. Instead, each window is represented by the least hash
     of the shorter runs inside it, its anchor, and the consecutive windows with one anchor form a stretch. Equal
     windows have equal anchors, so only stretches with a shared anchor matter. Equal stretches are settled whole,
-    and the windows of the others are compared one by one.
+    and only the windows of the others are listed and compared one by one.
     """
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches):
             words = split_words(batch["text"]).hashes
             anchors = _window_anchors(words, min_words)
             starts = ranges(words.bounds[:-1], anchors.lengths).values
             bounds = np.append(np.flatnonzero(_changes(anchors)), len(starts))
             shared = np.flatnonzero(_among(pa.array(anchors.values[bounds[:-1]]), batch["keys"].flatten()))
-            windows = Ragged(run_hasher(words.values)(starts, min_words).view(np.int64), bounds).take(shared)
-            places = _places(batch, words, starts[bounds[shared]], windows.lengths + min_words - 1)
-            yield pa.record_batch(places | {"windows": windows.to_lists()})
+            first, n_words = starts[bounds[shared]], np.diff(bounds)[shared] + min_words - 1
+            hashes = run_hasher(words.values)(first, n_words).view(np.int64)
+            yield pa.record_batch(_places(batch, words, first, n_words) | {"stretch": hashes})
 
-    spelled = suspects.mapInArrow(spell_out, f"{_PLACE_COLUMNS}, windows array<long>")
-    stretches = settle(spelled.withColumn("stretch", F.xxhash64("windows")))
-
-    whole = settle(_across_documents(stretches.drop("windows"), "stretch").select(*_PLACE, "first_document"))
-    rest = stretches.join(whole.where("NOT first_document"), _PLACE, "left_anti")
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches):
+            words = split_words(batch["text"]).hashes
+            first, n_words = _listed_runs(batch, words)
+            starts = ranges(first, n_words - min_words + 1)
+            windows = Ragged(run_hasher(words.values)(starts.values, min_words).view(np.int64), starts.bounds)
+            yield pa.record_batch(_places(batch, words, first, n_words) | {"windows": windows.to_lists()})
+
+    stretches = settle(suspects.mapInArrow(find_stretches, f"{_PLACE_COLUMNS}, stretch long"))
+    whole = settle(_across_documents(stretches, "stretch").select(*_PLACE, "first_document"))
+    unsettled = stretches.join(whole.where("NOT first_document"), _PLACE, "left_anti")
+    sources = _texts_of(suspects.drop("keys"), unsettled, F.struct("first_word", "n_words"))
+    rest = sources.mapInArrow(list_windows, f"{_PLACE_COLUMNS}, windows array<long>")
     contested = _with_foreign_key(settle(rest.withColumn("node", F.monotonically_increasing_id())), "windows")
     steps = contested.selectExpr(*_PLACE, "posexplode(windows) AS (step, window)")
     equal = _across_documents(steps.selectExpr("doc_id", "version", "first_word + step AS start", "window"), "window")
