@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import START, csv_file, largest_task_share, records, table, values
 from wardline.jobs import intake
+from wardline.session import materialize
 from wardline.sources import landing
 from wardline.sources.large_csv import LargeCsvFiles
 
@@ -70,6 +71,19 @@ def test_one_file_is_shared_by_tasks_and_a_field_may_span_many_blocks(spark, set
     assert largest_task_share(rows) < 0.4
 
 
+def test_a_record_of_one_line_is_stored_only_once(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("wardline.sources.large_csv.materialize", watched)
+    source = LargeCsvFiles(spark, write_files(tmp_path, {"notes.csv": b'a\nsingular\n"two\nlines"\n'}))
+    assert values(source.parse("a"), "row_index", "a") == [(0, "singular"), (1, "two\nlines")]
+    assert repr([rows.collect() for rows in stored]).count("singular") == 1
+
+
 def test_a_folder_without_files_gives_no_rows(spark, tmp_path):
     source = LargeCsvFiles(spark, str(tmp_path))
     assert source.files.isEmpty() and source.parse().isEmpty()

@@ -34,7 +34,7 @@ class LargeCsvFiles:
         chained = materialize(_chain_blocks(lines))
         starts = chained.where("is_utf8 AND NOT ends_open").selectExpr("file_key", "uri", "inline(blocks)")
         self._blocks = materialize(starts)
-        self._records = materialize(_join_lines(lines, self._blocks))
+        self._records = _join_lines(lines, self._blocks)
         self.files = materialize(self._screen(list_tree(spark, path), chained))
 
     def records_of(self, files: DataFrame) -> DataFrame:
@@ -130,7 +130,10 @@ def _chain_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The numbered records, each under the block of its first line. Only those of several lines are shuffled."""
+    """The numbered records, each under the block of its first line.
+
+    Only those of several lines are shuffled and stored again. All others are read from the stored ``lines``.
+    """
     numbered = (
         lines.join(broadcast_if_few(blocks), _BLOCK)
         .withColumn("state", F.expr("readings[reading]"))
@@ -140,5 +143,5 @@ def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     is_part = F.expr("state.was_open OR state.is_open")
     whole = numbered.where(~is_part).select("uri", "row_index", "block", "line")
     text = F.expr(r"array_join(sort_array(collect_list(struct(block, position, line))).line, '\n')")
-    joined = numbered.where(is_part).groupBy("uri", "row_index").agg(F.min("block"), text)
+    joined = materialize(numbered.where(is_part).groupBy("uri", "row_index").agg(F.min("block"), text))
     return whole.union(joined).select(*_BLOCK, "row_index", F.regexp_replace("line", r"\r\z", "").alias("record"))
