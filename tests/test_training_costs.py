@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from tests.support import table
-from wardline.ml import learners
+from tests.support import START, physical_plan, table
+from wardline.ml import evaluation, forms, learners
 from wardline.ml.forms import TRIAGE, FormModel
+from wardline.session import materialize
 
 
 @pytest.fixture
@@ -53,3 +54,11 @@ def test_classes_are_boosted_in_turn_when_memory_is_short(few_forms, overlaps_wi
     overlaps = overlaps_without_memory(GBTClassifier)
     model = FormModel.fit(TRIAGE, few_forms, learner=learners.Boosting(max_rounds=2))
     assert overlaps == [1, 1] and model.score(few_forms).where("predicted_class != target").isEmpty()
+
+
+def test_shuffling_features_broadcasts_no_forms(registry, few_forms, monkeypatch):
+    split, plans = forms.split_forms(few_forms), []
+    forms.train(registry, TRIAGE, split, START.date())
+    monkeypatch.setattr(evaluation, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    assert evaluation.permutation_importance(registry, TRIAGE, split).where("ranking = 1").first().feature == "edad"
+    assert "Join" in plans[-1] and "Broadcast" not in plans[-1]
