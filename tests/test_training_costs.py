@@ -4,7 +4,7 @@ import time
 from types import SimpleNamespace
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.support import START, physical_plan, table
 from wardline.ml import evaluation, forms, learners
@@ -62,3 +62,9 @@ def test_shuffling_features_broadcasts_no_forms(registry, few_forms, monkeypatch
     monkeypatch.setattr(evaluation, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
     assert evaluation.permutation_importance(registry, TRIAGE, split).where("ranking = 1").first().feature == "edad"
     assert "Join" in plans[-1] and "Broadcast" not in plans[-1]
+
+
+def test_folds_are_trained_in_turn_when_memory_is_short(registry, few_forms, overlaps_without_memory):
+    overlaps = overlaps_without_memory(RandomForestClassifier)
+    assert evaluation.cross_validate(registry, few_forms, folds=3).count() == 3
+    assert overlaps == [1, 1, 1]
