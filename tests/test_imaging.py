@@ -1,12 +1,15 @@
 """The image helpers against Java's codecs and NumPy. The damaged files are made up."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.images import jpeg_of_blocks, png_file, png_of_lines
+from tests.support import physical_plan
+from wardline.functions.draws import uniform
 from wardline.functions.pixels import FEATURE_COUNT, augmented, fixed_features, standardized
 from wardline.imaging import jpeg, pictures, png
 
@@ -137,3 +140,16 @@ def test_jpeg_samples_of_either_depth_give_the_same_grey_levels(whole_picture, d
     grey = np.array([0, 255, 0, 128, 128, 37])
     picture = whole_picture(jpeg_of_blocks(grey << (depth - 8), depth))
     assert picture == pytest.approx(np.tile(grey.repeat(8), (8, 1)), abs=0.01)
+
+
+def test_many_pictures_are_augmented_and_described_in_one_vectorised_pass(spark):
+    noise = np.random.default_rng(3).integers(0, 256, (400, 1024)).tolist()
+    given = [(n, levels if n % 7 and n > 130 else None) for n, levels in enumerate(noise)]
+    rows = spark.createDataFrame(given, "id long, picture array<short>").coalesce(1)
+    picture, draw = F.col("picture"), partial(uniform, "id", 1)
+    at_once = rows.select(fixed_features(picture, draw))
+    plan, found = physical_plan(at_once), at_once.collect()
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
+    assert [features is None for (features,) in found] == [levels is None for _, levels in given]
+    assert found == rows.select(fixed_features(augmented(picture, draw))).collect()
+    assert found[300] == rows.where("id = 300").select(fixed_features(picture, draw)).first()

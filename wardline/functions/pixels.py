@@ -1,90 +1,98 @@
-"""Square pictures as arrays of grey levels, row after row: standardising, describing and augmenting them."""
+"""Square pictures as arrays of grey levels, row after row: standardising, describing and augmenting them.
 
+Spark interprets array functions pixel by pixel, so tasks do this arithmetic in NumPy, on a stack of pictures at a time.
+"""
+
+import sys
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.functions.binding import let
+from wardline.session import ship_with_tasks
 
 # Every image is brought to this many pixels a side, for training and for scoring alike.
 SIDE = 32
 
 _GRID = 8
 _QUANTILES = 16
+# A task's working arrays hold so many pictures, however large Spark's batches are.
+_STACK = 128
 
 FEATURE_COUNT = _GRID**2 + (_QUANTILES + 1) + (_QUANTILES // 2 + 1)
 
+# Gives the row's uniform number between 0 and 1 for a purpose.
+Draw = Callable[[str], Column]
+
 
 def standardized(picture: Column) -> Column:
     """The picture with mean 0 and deviation 1, so that exposure plays no role."""
-
-    def scaled(centred: Column) -> Column:
-        deviation = F.sqrt(_sum(centred, lambda level: level * level) / SIDE**2) + 1e-3
-        return let(deviation, lambda spread: F.transform(centred, lambda level: level / spread))
-
-    mean = _sum(picture, lambda level: level) / SIDE**2
-    return let(let(mean, lambda middle: F.transform(picture, lambda level: level - middle)), scaled)
+    return _per_picture(_standardized, "array<double>", picture)
 
 
-def fixed_features(picture: Column) -> Column:
+def fixed_features(picture: Column, draw: Draw | None = None) -> Column:
     """What a model needs to see opacities: regional brightness, how the two lungs differ, and quantiles of both.
 
     Each region is paired with its mirror image, so the ``FEATURE_COUNT`` numbers do not depend on which side is
-    affected. A null picture gives null.
+    affected. A null picture gives null. With a ``draw`` they describe the ``augmented`` picture, in the same pass.
     """
+    if draw is None:
+        return _per_picture(_features, "array<double>", picture)
+    return _per_picture(lambda *drawn: _features(_moved(*drawn)), "array<double>", picture, *_motion(draw))
 
-    def paired(regions: Column) -> Column:
-        left = F.filter(_places(_GRID**2), lambda place: place % _GRID < _GRID // 2)
-        together = F.transform(left, lambda place: regions[place] + regions[_mirror(place, _GRID)])
-        apart = F.transform(left, lambda place: F.abs(regions[place] - regions[_mirror(place, _GRID)]))
-        return F.concat(together, apart)
 
-    def describe(levels: Column) -> Column:
-        asymmetry = F.transform(levels, lambda level, place: F.abs(level - levels[_mirror(place, SIDE)]))
-        return F.concat(let(_regions(levels), paired), _quantiles(levels, 0), _quantiles(asymmetry, _QUANTILES // 2))
+def augmented(picture: Column, draw: Draw) -> Column:
+    """The picture turned by up to 10 degrees, cropped by up to 8% and moved by up to a pixel."""
+    return _per_picture(_moved, "array<short>", picture.cast("array<short>"), *_motion(draw))
 
-    return F.when(picture.isNotNull(), let(standardized(picture), describe))
 
+def _motion(draw: Draw) -> list[Column]:
+    angle, zoom, centre = F.radians(20 * draw("angle") - 10), 1 - 0.08 * draw("zoom"), (SIDE - 1) / 2
+    return [zoom * F.cos(angle), zoom * F.sin(angle), *(centre - 0.5 + 2 * draw(axis) for axis in ("down", "across"))]
 
-def augmented(picture: Column, draw: Callable[[str], Column]) -> Column:
-    """The picture turned by up to 10 degrees, cropped by up to 8% and moved by up to a pixel.
 
-    ``draw`` gives the row's uniform number between 0 and 1 for a purpose.
-    """
-    angle, zoom, centre = F.radians(20 * draw("angle") - 10), 1 - 0.08 * draw("zoom"), (SIDE - 1) / 2
-    shifts = ((centre - 0.5 + 2 * draw(axis)).alias(axis) for axis in ("down", "across"))
-    motion = F.struct((zoom * F.cos(angle)).alias("cos"), (zoom * F.sin(angle)).alias("sin"), *shifts)
+def _per_picture(work: Callable[..., np.ndarray], result_type: str, picture: Column, *numbers: Column) -> Column:
+    """What ``work`` makes of each picture and its row's ``numbers``, given a stack of them. A null stays null."""
 
-    def moved(by: Column, place: Column) -> Column:
-        y, x = F.floor(place / SIDE) - centre, place % SIDE - centre
-        sources = (y * by.cos + x * by.sin + by.down, x * by.cos - y * by.sin + by.across)
-        row, column = (F.least(F.greatest(F.floor(source), F.lit(0)), F.lit(SIDE - 1)) for source in sources)
-        return picture[row * SIDE + column]
+    def in_stacks(pictures: pa.Array, *settings: pa.Array) -> pa.Array:
+        parts = []
+        for start in range(0, max(len(pictures), 1), _STACK):
+            stack = pictures.slice(start, _STACK)
+            given = stack.is_valid()
+            drawn = (setting.slice(start, _STACK).filter(given).to_numpy().reshape(-1, 1, 1) for setting in settings)
+            done = work(stack.flatten().to_numpy().reshape(given.true_count, SIDE, SIDE), *drawn)
+            bounds = np.append(0, given.to_numpy(zero_copy_only=False).cumsum()) * np.prod(done.shape[1:])
+            parts.append(pa.ListArray.from_arrays(bounds.astype(np.int32), done.ravel(), mask=stack.is_null()))
+        return pa.concat_arrays(parts)
 
-    return let(motion, lambda by: F.transform(_places(SIDE**2), lambda place: moved(by, place)))
+    return F.arrow_udf(in_stacks, result_type)(picture, *numbers)
 
 
-def _regions(levels: Column) -> Column:
-    """The mean level of each square of a grid."""
-    cell = SIDE // _GRID
-    corners = F.lit([row * SIDE + column for row in range(0, SIDE, cell) for column in range(0, SIDE, cell)])
-    inside = F.lit([row * SIDE + column for row in range(cell) for column in range(cell)])
-    return F.transform(corners, lambda corner: _sum(inside, lambda step: levels[corner + step]) / cell**2)
+def _standardized(stack: np.ndarray) -> np.ndarray:
+    centred = stack - stack.mean((1, 2), float, keepdims=True)
+    return centred / (np.sqrt((centred * centred).mean((1, 2), keepdims=True)) + 1e-3)
 
 
-def _quantiles(levels: Column, first: int) -> Column:
-    ranks = F.lit([round(step * (SIDE**2 - 1) / _QUANTILES) for step in range(first, _QUANTILES + 1)])
-    return let(F.sort_array(levels), lambda rising: F.transform(ranks, lambda rank: rising[rank]))
+def _features(stack: np.ndarray) -> np.ndarray:
+    levels, cell = _standardized(stack), SIDE // _GRID
+    regions = sum(levels[:, row::cell, column::cell] for row in range(cell) for column in range(cell)) / cell**2
+    left, right = (side[..., : _GRID // 2].reshape(-1, _GRID**2 // 2) for side in (regions, regions[..., ::-1]))
+    asymmetry = _quantiles(abs(levels - levels[..., ::-1]), _QUANTILES // 2)
+    return np.hstack([left + right, abs(left - right), _quantiles(levels, 0), asymmetry])
 
 
-def _mirror(place: Column, side: int) -> Column:
-    return place + (side - 1) - 2 * (place % side)
+def _quantiles(stack: np.ndarray, first: int) -> np.ndarray:
+    ranks = [round(step * (SIDE**2 - 1) / _QUANTILES) for step in range(first, _QUANTILES + 1)]
+    return np.sort(stack.reshape(-1, SIDE**2))[:, ranks]
 
 
-def _places(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))
+def _moved(stack: np.ndarray, cos: np.ndarray, sin: np.ndarray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
+    y, x = (axis - (SIDE - 1) / 2 for axis in np.ogrid[:SIDE, :SIDE])
+    sources = (y * cos + x * sin + down, x * cos - y * sin + across)
+    rows, columns = (source.clip(0, SIDE - 1).astype(np.int32) for source in sources)
+    return stack.take(np.arange(len(stack)).reshape(-1, 1, 1) * SIDE**2 + (rows * SIDE + columns))
 
 
-def _sum(items: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(items, F.lit(0.0), lambda total, item: total + term(item))
+ship_with_tasks(sys.modules[__name__])

@@ -96,9 +96,13 @@ def score_images(model: ImageModel, decoded: DataFrame) -> DataFrame:
     return with_image_decision(model.with_logits(decoded)).drop("thumbnail", "logits")
 
 
-def with_features(decoded: DataFrame) -> DataFrame:
-    """Add the fixed ``features`` of each ``thumbnail`` as a vector for Spark ML, which takes zeros but no null."""
-    features = F.coalesce(pixels.fixed_features(F.col("thumbnail")), F.array_repeat(F.lit(0.0), pixels.FEATURE_COUNT))
+def with_features(decoded: DataFrame, draw: pixels.Draw | None = None) -> DataFrame:
+    """Add the fixed ``features`` of each ``thumbnail`` as a vector for Spark ML, which takes zeros but no null.
+
+    With a ``draw``, they are those of the augmented thumbnail.
+    """
+    zeros = F.array_repeat(F.lit(0.0), pixels.FEATURE_COUNT)
+    features = F.coalesce(pixels.fixed_features(F.col("thumbnail"), draw), zeros)
     sized = {"ml_attr": {"num_attrs": pixels.FEATURE_COUNT}}
     return decoded.select("*", array_to_vector(features).alias("features", metadata=sized))
 

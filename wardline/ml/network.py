@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import pixels, sql
-from wardline.functions.binding import once
 from wardline.functions.draws import DEFAULT_SEED, uniform
 from wardline.ml import images as image_models
 from wardline.ml.labels import class_counts, class_index, class_weights
@@ -70,7 +69,7 @@ def train_network(registry: Registry, images: DataFrame, day: date, schedule: Sc
     best, stalled = None, 0
     for epoch in range(1, schedule.max_epochs + 1):
         warming_up = epoch <= schedule.warmup_epochs
-        seen = plain if warming_up else plain.union(_examples(_augmented(balanced, epoch, schedule.seed)))
+        seen = plain if warming_up else plain.union(_examples(balanced, draw=_augmentation(epoch, schedule.seed)))
         network = trainer.fit(scaler.transform(seen))
         trainer.setInitialWeights(network.weights)
         model = PipelineModel([scaler, network])
@@ -95,13 +94,13 @@ def _balanced(train: DataFrame, weight: Column, seed: int) -> DataFrame:
     return repeated.repartition(shuffle_width(train.sparkSession), "radiograph_id", "copy")
 
 
-def _augmented(images: DataFrame, epoch: int, seed: int) -> DataFrame:
-    draw = partial(uniform, F.struct("radiograph_id", "copy", F.lit(epoch)), seed)
-    return images.withColumn("thumbnail", once(pixels.augmented(F.col("thumbnail"), draw)))
+def _augmentation(epoch: int, seed: int) -> pixels.Draw:
+    return partial(uniform, F.struct("radiograph_id", "copy", F.lit(epoch)), seed)
 
 
-def _examples(images: DataFrame, *kept: Column | str) -> DataFrame:
-    return image_models.with_features(images).select("features", class_index("class_target", IMAGE_CLASSES), *kept)
+def _examples(images: DataFrame, *kept: Column | str, draw: pixels.Draw | None = None) -> DataFrame:
+    described = image_models.with_features(images, draw)
+    return described.select("features", class_index("class_target", IMAGE_CLASSES), *kept)
 
 
 def _losses_and_scores(model: PipelineModel, examples: DataFrame) -> list[float]:
