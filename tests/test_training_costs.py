@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from tests.support import START, physical_plan, table
+from tests.support import START, deliver, physical_plan, table, values
 from wardline.ml import evaluation, forms, learners
 from wardline.ml.forms import TRIAGE, FormModel
+from wardline.plans.catalog import plan_named
 from wardline.session import materialize
 
 
@@ -68,3 +69,11 @@ def test_folds_are_trained_in_turn_when_memory_is_short(registry, few_forms, ove
     overlaps = overlaps_without_memory(RandomForestClassifier)
     assert evaluation.cross_validate(registry, few_forms, folds=3).count() == 3
     assert overlaps == [1, 1, 1]
+
+
+def test_missing_models_are_trained_in_turn_when_memory_is_short(spark, tmp_path, overlaps_without_memory):
+    for name, count in {"labelled_forms": 20, "admissions": 1, "patients": 1}.items():
+        deliver(tmp_path, name, *[{}] * count)
+    overlaps = overlaps_without_memory(RandomForestClassifier)
+    assert values(plan_named("form_batch_scoring")(spark, str(tmp_path)), "status") == ["completed"]
+    assert overlaps == [1, 1]

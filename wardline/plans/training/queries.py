@@ -15,7 +15,7 @@ from wardline.jobs import records
 from wardline.jobs.decisions import TRIAGE_PROBABILITY_COLUMNS
 from wardline.ml import datasets, evaluation, features, forms, release, serving
 from wardline.ml.forms import DISEASE, TRIAGE, Task
-from wardline.ml.learners import Learner
+from wardline.ml.learners import Learner, fits_at_once
 from wardline.ml.registry import Registry, fingerprint
 from wardline.operators import sampling
 from wardline.operators.groups import union_all
@@ -192,7 +192,8 @@ def _published(spark: SparkSession, data_dir: str, models_dir: str | None, *task
     registry = working_registry(spark, models_dir)
     labelled = forms.split_forms(read_table(spark, data_dir, "labelled_forms"))
     if absent := [task for task in tasks if not registry.has(task.family)]:
-        concurrently(spark, *(partial(forms.train, registry, task, labelled, AS_OF.date()) for task in absent))
+        fits = (partial(forms.train, registry, task, labelled, AS_OF.date()) for task in absent)
+        concurrently(spark, *fits, at_once=fits_at_once(spark, labelled.count()))
     return registry, labelled
 
 
