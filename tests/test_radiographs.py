@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.images import png_file
-from tests.support import START, assert_matches_sql, at, deliver, records, table, values
+from tests.support import START, assert_matches_sql, at, deliver, physical_plan, records, table, values
 from wardline.jobs import radiographs
 from wardline.jobs.decisions import with_image_decision
 from wardline.ml import datasets, images, network, review
@@ -113,3 +113,10 @@ def test_the_stream_scores_each_usable_image_once(spark, store, head, tmp_path):
     first, _, copy = records(scores, "score_id")
     assert (copy["score_id"], copy["width"], copy["p_covid"]) == (3, 80, first["p_covid"])
     assert values(with_image_decision(scores), "p_covid") == pytest.approx(values(scores, "p_covid"))
+
+
+def test_usable_images_are_picked_without_decoding_them_again(spark):
+    files = table(spark, "radiographs", {"content": PICTURE[:-1]}, {"content": PICTURE})
+    usable = images.decode_images(files).where("status = 'completed'")
+    assert physical_plan(usable).count("ArrowEvalPython") == 1
+    assert values(usable, "radiograph_id", "width", "height") == [(2, 80, 64)]

@@ -115,12 +115,17 @@ def decode_images(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<width: int, height: int, thumbnail: array<short>>")
     def decode(contents: pa.Array) -> pa.Array:
-        found = (pictures.decode(content.as_py()) if content.is_valid else None for content in contents)
-        rows = [image and (*image[:2], np.frombuffer(image[2], np.uint8).astype(np.int16)) for image in found]
-        return pa.array(rows, pa.struct({"width": pa.int32(), "height": pa.int32(), "thumbnail": pa.list_(pa.int16())}))
-
-    # What does not even start like an image never leaves the JVM.
-    decoded = files.withColumn("content", decode(F.when(content_type().isNotNull(), F.col("content"))))
+        count, area = len(contents), pixels.SIDE**2
+        sizes, levels, failed = np.zeros((2, count), np.int32), np.zeros((count, area), np.int16), np.ones(count, bool)
+        for row, content in enumerate(contents):
+            if content.is_valid and (image := pictures.decode(content.as_py())):
+                sizes[:, row], levels[row], failed[row] = image[:2], np.frombuffer(image[2], np.uint8), False
+        thumbnails = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * area, levels.ravel())
+        return pa.StructArray.from_arrays([*sizes, thumbnails], ["width", "height", "thumbnail"], mask=pa.array(failed))
+
+    # What does not even start like an image never leaves the JVM. Without ``once``, a filter on the status would decode
+    # every file again, in a second Python worker per task.
+    decoded = files.withColumn("content", once(decode(F.when(content_type().isNotNull(), F.col("content")))))
     is_small = F.least("width", "height") < MIN_SIDE
     status = F.when(F.col("width").isNull(), "invalid").when(is_small, "too_small").otherwise("completed")
     sized = decoded.select("*", "content.*").drop("content")
