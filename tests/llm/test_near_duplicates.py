@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose
-from tests.support import largest_task_share, records, run_sql, values
-from wardline.llm import set_tiles, similar_sets
+from tests.support import largest_task_share, physical_plan, records, run_sql, values
+from wardline.llm import frames, set_tiles, similar_sets
 from wardline.llm.components import connected_components
 from wardline.llm.frames import join_groups
 from wardline.llm.minhash import SKETCH_COLUMNS, MinHash
@@ -66,6 +66,16 @@ def test_twins_are_grouped_without_the_sets_that_have_none(spark):
     assert values(found, "node", "component") == twins + all_sets
 
 
+def test_grouping_sets_needs_one_python_worker_per_task(spark, monkeypatch):
+    plans, store = [], frames.materialize
+    monkeypatch.setattr(frames, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    rows = [(node, 100, bytes([start]), [7], list(range(start, start + 100))) for node, start in enumerate([200, 0, 5])]
+    table = spark.createDataFrame(rows, f"node long, {SKETCH_COLUMNS}, shingles array<long>").coalesce(2).checkpoint()
+    found = similar_sets.group_similar_sets(table, lambda nodes: table.select("node", "shingles"), 75)
+    assert values(found, "node", "component") == [(2, 1)]
+    assert [plan.count("InArrow") for plan in plans if "FlatMapGroupsInArrow" in plan] == [1]
+
+
 def test_a_shared_template_does_not_make_pairs_grow_quadratically(spark, monkeypatch):
     compared, confirm = [], similar_sets._confirmed
     monkeypatch.setattr(similar_sets, "_confirmed", lambda *given: compared.append(given[0].count()) or confirm(*given))

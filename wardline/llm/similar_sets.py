@@ -40,7 +40,8 @@ def group_similar_sets(
     # Hubs with close ids form one crowd. They are often the hubs of the same sets in different bands.
     crowds = spokes.select(F.shiftright("hub", _CROWD_BITS).alias("crowd"), "node", "component").distinct()
     sizes = sets.groupBy("node").agg(F.sum(F.size("shingles")).alias("size"))
-    missed = similar_in_crowds(settle(crowds.join(sizes, "node")), sets, min_percent)
+    # Searching and contracting in one task would take a second Python worker per core, and Spark keeps those alive.
+    missed = settle(similar_in_crowds(settle(crowds.join(sizes, "node")), sets, min_percent))
     return connected_components(groups.union(_with_twins(copies, twins_below)).union(missed))
 
 
