@@ -38,8 +38,11 @@ def decimal_number(column: str) -> Column:
 
 
 def _number_group(column: str, group: int) -> Column:
-    digits = f"regexp_extract(string({sql.name(column)}), {sql.literal(_NUMBER)}, {group})"
-    return F.expr(f"try_cast({digits} AS double)")
+    cell = f"string({sql.name(column)})"
+    # A cell that is empty or just a few digits needs no pattern, and no failing cast, which costs an exception.
+    is_plain = f"octet_length({cell}) <= 9 AND trim(LEADING '0123456789' FROM {cell}) = ''"
+    digits = f"regexp_extract({cell}, {sql.literal(_NUMBER)}, {group})"
+    return F.expr(f"if({is_plain}, if({cell} = '', NULL, try_cast({cell} AS int)), try_cast({digits} AS double))")
 
 
 def without_empty_items(items: Column | str) -> Column:

@@ -81,7 +81,15 @@ def conditions(items: Column) -> Column:
     def settle(found: Column) -> Column:
         return F.when(F.size(found) > 1, F.array_remove(found, NO_CONDITION)).otherwise(found)
 
-    return F.coalesce(let(F.array_distinct(F.array_compact(F.transform(items, recognise))), settle), F.array())
+    cleaned = F.coalesce(let(F.array_distinct(F.array_compact(F.transform(items, recognise))), settle), F.array())
+    # Spark interprets the functions above, so short lists that need no cleaning are told apart in compiled code.
+    size, first, second = F.size(items), F.get(items, 0), F.get(items, 1)
+    is_clean_pair = (size == 2) & first.isin(*CONDITIONS) & second.isin(*CONDITIONS) & (first != second)
+    return (
+        F.when(items.isNull() | ((size == 1) & (first == "")), F.array())
+        .when(((size == 1) & first.isin(*CONDITIONS, NO_CONDITION)) | is_clean_pair, items)
+        .otherwise(cleaned)
+    )
 
 
 def model_form(items: Column) -> Column:

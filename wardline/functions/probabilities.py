@@ -52,4 +52,7 @@ def differential(entries: Column, ratio: float = DIFFERENTIAL_RATIO) -> Column:
         floor = F.get(top, 0)["probability"] * ratio
         return F.filter(top, lambda entry, place: (place == 0) | (entry["probability"] >= floor))
 
-    return F.coalesce(let(likeliest, close_to_first), F.array())
+    # A single entry has no rival, which spares it the array functions that Spark interprets.
+    only = F.get(entries, 0)
+    stands_alone = (F.size(entries) == 1) & only["label"].isNotNull() & (F.abs(only["probability"]) < math.inf)
+    return F.when(stands_alone, entries).otherwise(F.coalesce(let(likeliest, close_to_first), F.array()))
