@@ -77,3 +77,23 @@ def test_missing_models_are_trained_in_turn_when_memory_is_short(spark, tmp_path
     overlaps = overlaps_without_memory(RandomForestClassifier)
     assert values(plan_named("form_batch_scoring")(spark, str(tmp_path)), "status") == ["completed"]
     assert overlaps == [1, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("disease_model_train", 100_000),
+    ],
+)
+def test_a_forest_learns_from_all_train_forms_in_few_tasks(spark, tmp_path, monkeypatch, name, rows):
+    layouts, fit = [], RandomForestClassifier.fit
+
+    def watched(self, examples):
+        layouts.append((examples.rdd.getNumPartitions(), examples.count()))
+        return fit(self, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    many = spark.range(100_000).toDF("form_id").crossJoin(table(spark, "labelled_forms", {}).drop("form_id"))
+    many.write.parquet(str(tmp_path / "labelled_forms.parquet"))
+    assert plan_named(name)(spark, str(tmp_path)).count() == rows
+    assert layouts == [(12, 70_000)]
