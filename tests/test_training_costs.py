@@ -84,6 +84,7 @@ def test_missing_models_are_trained_in_turn_when_memory_is_short(spark, tmp_path
     [
         ("disease_model_train", 100_000),
         ("triage_model_train", 100_000),
+        ("triage_model_evaluate", 3),
     ],
 )
 def test_a_forest_learns_from_all_train_forms_in_few_tasks(spark, tmp_path, monkeypatch, name, rows):
