@@ -1,5 +1,6 @@
 """What keeps the time, the shuffles and the memory of the form models in proportion to the forms."""
 
+import re
 import time
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.support import START, deliver, physical_plan, table, values
 from wardline.ml import evaluation, forms, learners
-from wardline.ml.forms import TRIAGE, FormModel
+from wardline.ml.forms import DISEASE, TRIAGE, FormModel
 from wardline.plans.catalog import plan_named
 from wardline.session import materialize
 
@@ -99,3 +100,16 @@ def test_a_forest_learns_from_all_train_forms_in_few_tasks(spark, tmp_path, monk
     many.write.parquet(str(tmp_path / "labelled_forms.parquet"))
     assert plan_named(name)(spark, str(tmp_path)).count() == rows
     assert layouts == [(12, 70_000)]
+
+
+def test_a_learner_reads_its_examples_without_shuffling_or_sorting_them_again(few_forms):
+    examples = FormModel.fit(DISEASE, few_forms, learner=SimpleNamespace(fit=lambda rows, classes, seed: rows)).trees
+    assert not re.search("Exchange|Sort", physical_plan(examples))
+    assert [row.form_id for row in examples.collect()] == values(few_forms, "form_id")
+
+
+def test_scoring_finds_the_top_probability_once_per_form(few_forms):
+    scored = FormModel.fit(DISEASE, few_forms).score(few_forms)
+    assert len(re.findall(r"greatest\(|array_max\(", physical_plan(scored.select("predicted_class")))) == 1
+    assert scored.columns == [*few_forms.columns, "probabilities", "predicted_class"]
+    assert values(scored, "form_id", "predicted_class") == values(few_forms, "form_id", "disease_target")
