@@ -2,6 +2,7 @@
 
 import re
 import time
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,9 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from tests.support import START, deliver, physical_plan, table, values
 from wardline.ml import evaluation, forms, learners
 from wardline.ml.forms import DISEASE, TRIAGE, FormModel
+from wardline.operators import joins
+from wardline.operators.ordering import with_random_rank
+from wardline.operators.sampling import stratified_split
 from wardline.plans.catalog import plan_named
 from wardline.session import materialize
 
@@ -113,3 +117,25 @@ def test_scoring_finds_the_top_probability_once_per_form(few_forms):
     assert len(re.findall(r"greatest\(|array_max\(", physical_plan(scored.select("predicted_class")))) == 1
     assert scored.columns == [*few_forms.columns, "probabilities", "predicted_class"]
     assert values(scored, "form_id", "predicted_class") == values(few_forms, "form_id", "disease_target")
+
+
+def test_a_split_leaves_nearly_all_rows_in_their_tasks(spark):
+    rows = spark.range(50_000, numPartitions=5).selectExpr("id", "id % 3 AS label", "spark_partition_id() AS task")
+    split = materialize(stratified_split(materialize(rows), "label", "id"))
+    assert split.count() == 50_000 and split.where("task != spark_partition_id()").count() < 500
+
+
+@pytest.mark.parametrize(("limit", "broadcast_rows"), [(0, 1_000_000), (7, 1_000_000), (5000, 0)])
+def test_a_split_equals_that_of_ranking_every_row(spark, monkeypatch, limit, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    label = "CASE WHEN id < 4 THEN 'rare' WHEN id < 20001 THEN 'common' END AS label"
+    rows = spark.range(30_000).selectExpr("if(id % 50 = 0, NULL, id div 3) AS id", label)
+
+    def split(rank, total):
+        used = min(total, limit or total)
+        held_out = (used * 15 + 50) // 100
+        return ["test", "val", "train", "unused"][sum(rank > end for end in (held_out, 2 * held_out, used))]
+
+    ranked = values(with_random_rank(rows, ["label"], "id", 42, "split"), "id", "label", "rank", "rank_total")
+    found = values(stratified_split(rows, "label", "id", 42, limit), "id", "label", "split")
+    assert Counter(found) == Counter((*row[:2], split(*row[2:])) for row in ranked)

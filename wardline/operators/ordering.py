@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from wardline.functions import sql
 from wardline.functions.draws import random_bits
+from wardline.operators.joins import broadcast_if_few
 from wardline.session import materialize, shuffle_width
 
 SLICE = "_slice"
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
 _POSITION_BITS = 33
+# A border between two bands then has about a thousandth of a key's rows sorted.
+_BAND_SLICE_BITS = 10
 
 
 class Numbered(NamedTuple):
@@ -91,32 +94,69 @@ def with_random_rank(rows: DataFrame, keys: Sequence[str], row_id: str, seed: in
 
     The draws are uniform, so their leading bits are even slices and nothing has to be sampled or stored.
     """
-    bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
-    drawn = rows.withColumn("_draw", random_bits(row_id, seed, purpose))
-    sliced = drawn.withColumn(SLICE, F.shiftright("_draw", 64 - bits))
+    sliced = _random_slices(rows, row_id, seed, purpose)
     return _sum_across_slices(sliced, keys, ["_draw", row_id], {"rank": F.lit(1)}).drop("_draw")
 
 
-def _sum_across_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: dict[str, Column]
+def with_random_band(
+    rows: DataFrame, keys: Sequence[str], row_id: str, seed: int, purpose: str, band: Column
 ) -> DataFrame:
-    # A piece is one key's share of one slice. As a struct it matches null keys, and lets the join and the
-    # window below share one shuffle.
-    pieces = sliced.withColumns({"_piece": F.struct(*keys, SLICE), **amounts}).drop(SLICE)
+    """Add a column named ``purpose``: the ``band`` given by the ``rank`` and ``rank_total`` of ``with_random_rank``.
+
+    Each band must be an unbroken range of ranks. A slice that begins and ends in the same band then needs no ranks,
+    and its rows stay where they are. Only the slices on a border are shuffled, sorted and materialised.
+    """
+    pieces = _pieces(_random_slices(rows, row_id, seed, purpose, _BAND_SLICE_BITS), keys, {"rank": F.lit(1)})
+    spans = materialize(
+        _offsets(pieces, keys, ["rank"])
+        .withColumn("rank", F.col("_before_rank") + F.col("rank"))
+        .withColumn("_last", band)
+        .withColumn("rank", F.col("_before_rank") + 1)
+        .select("_piece", "_before_rank", "rank_total", F.when(band == F.col("_last"), band).alias("_band"))
+    )
+    # The keys are unpacked so that their bytes count towards the bound of a broadcast.
+    placed = pieces.join(broadcast_if_few(spans.select("*", "_piece.*")).select(*spans.columns), "_piece")
+    inside = placed.where("_band IS NOT NULL").withColumn(purpose, F.col("_band"))
+    rank = F.col("_before_rank") + F.row_number().over(Window.partitionBy("_piece").orderBy("_draw", row_id))
+    bordering = placed.where("_band IS NULL").withColumn("rank", rank).withColumn(purpose, band)
+    helpers = ("_piece", "_draw", "_before_rank", "_band", "rank", "rank_total")
+    return inside.drop(*helpers).union(materialize(bordering.drop(*helpers)))
+
+
+def _random_slices(rows: DataFrame, row_id: str, seed: int, purpose: str, min_bits: int = 1) -> DataFrame:
+    bits = max((4 * shuffle_width(rows.sparkSession)).bit_length(), min_bits)
+    drawn = rows.withColumn("_draw", random_bits(row_id, seed, purpose))
+    return drawn.withColumn(SLICE, F.shiftright("_draw", 64 - bits))
+
+
+def _pieces(sliced: DataFrame, keys: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+    # A piece is one key's share of one slice. As a struct it matches null keys, and lets a join and a window
+    # share one shuffle.
+    return sliced.withColumns({"_piece": F.struct(*keys, SLICE), **amounts}).drop(SLICE)
+
+
+def _offsets(pieces: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Each amount's sum over each piece, over the key's pieces before it, and over the whole key."""
     whole_key = Window.partitionBy(*(F.col("_piece")[key] for key in keys))
     up_to_piece = whole_key.orderBy(F.col("_piece")[SLICE]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
+    return (
         pieces.groupBy("_piece")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            "_piece",
+            "*",
             *((F.sum(name).over(up_to_piece) - F.col(name)).alias(f"_before_{name}") for name in amounts),
             *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in amounts),
         )
     )
+
+
+def _sum_across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: dict[str, Column]
+) -> DataFrame:
+    pieces = _pieces(sliced, keys, amounts)
     up_to_row = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pieces.join(offsets, "_piece")
+        pieces.join(_offsets(pieces, keys, list(amounts)).drop(*amounts), "_piece")
         .withColumns({name: F.col(f"_before_{name}") + F.sum(name).over(up_to_row) for name in amounts})
         .drop("_piece", *(f"_before_{name}" for name in amounts))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import DEFAULT_SEED
-from wardline.operators.ordering import with_random_rank
+from wardline.operators.ordering import with_random_band, with_random_rank
 
 SPLITS = ("train", "val", "test")
 # The share of a class that each of val and test gets, rounded half up.
@@ -18,8 +18,7 @@ def stratified_split(rows: DataFrame, label: str, row_id: str, seed: int = DEFAU
     """
     if limit < 0:
         raise ValueError(f"limit must be 0 (no limit) or more, not {limit}")
-    ranked = with_random_rank(rows, [label], row_id, seed, "split")
-    return ranked.withColumn("split", _split_of_rank(limit)).drop("rank", "rank_total")
+    return with_random_band(rows, [label], row_id, seed, "split", _split_of_rank(limit))
 
 
 def stratified_folds(rows: DataFrame, label: str, row_id: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
