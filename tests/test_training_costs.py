@@ -139,3 +139,14 @@ def test_a_split_equals_that_of_ranking_every_row(spark, monkeypatch, limit, bro
     ranked = values(with_random_rank(rows, ["label"], "id", 42, "split"), "id", "label", "rank", "rank_total")
     found = values(stratified_split(rows, "label", "id", 42, limit), "id", "label", "split")
     assert Counter(found) == Counter((*row[:2], split(*row[2:])) for row in ranked)
+
+
+def test_evaluating_a_saved_model_stores_no_copy_of_the_forms(spark, registry, few_forms, tmp_path, monkeypatch):
+    forms.train(registry, TRIAGE, forms.split_forms(few_forms), START.date())
+    stored, checkpoint = [], type(few_forms).checkpoint
+    monkeypatch.setattr(type(few_forms), "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    many = spark.range(20_000).toDF("form_id").crossJoin(table(spark, "labelled_forms", {}).drop("form_id"))
+    many.write.parquet(str(tmp_path / "labelled_forms.parquet"))
+    scores = plan_named("triage_model_evaluate")(spark, str(tmp_path), models_dir=registry.folder.uri)
+    assert sum(values(scores, "support")) == 3000 and values(scores, "accuracy") == [1, 1, 1]
+    assert sum(rows.count() for rows in stored) < 2000
